@@ -1,0 +1,23 @@
+"""Generated ids that do not depend on how Spark happens to partition or retry the work."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+LANES = 1 << 16
+
+
+def with_new_ids(rows: DataFrame, id_column: str, above: int, identity: Sequence[str]) -> DataFrame:
+    """Give every row its own id, greater than `above`, in a single pass.
+
+    The `identity` columns tell the rows apart. Their hash deals each row into one of `LANES`
+    lanes, and lane `l` hands out every `LANES`-th id, starting at `above + 1 + l`. No lane needs to
+    know the size of another, and the same rows always get the same ids, also when a lost task is
+    computed again. Lanes are not equally long, so the ids have gaps.
+    """
+    hashed = rows.withColumn("_hash", F.xxhash64(*identity)).withColumn("_lane", F.pmod("_hash", F.lit(LANES)))
+    place = F.row_number().over(Window.partitionBy("_lane").orderBy("_hash", *identity)).cast("bigint")
+    return hashed.withColumn(id_column, (place - 1) * LANES + F.col("_lane") + (above + 1)).drop("_hash", "_lane")
