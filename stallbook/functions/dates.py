@@ -26,6 +26,12 @@ def month_number(day: Column | str) -> Column:
     return F.year(day) * 12 + F.month(day) - 1
 
 
+def shift_month(day: date, months: int) -> date:
+    """The first day of the month that lies `months` after the given day's."""
+    year, month = divmod(day.year * 12 + day.month - 1 + months, 12)
+    return date(year, month + 1, 1)
+
+
 def completion_days() -> Column:
     """Days from an order's creation to its completion; negative if the dates are reversed."""
     return F.datediff("order_completion_date", "order_created_date")

@@ -7,7 +7,15 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# By default JSON drops a stamp's microseconds and writes it in the session's time zone.
+_EXACT_JSON = {"timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS", "timeZone": "UTC"}
+
 
 def is_complete(key: Iterable[str]) -> Column:
     """True if no part of the key is null. Only complete keys ever match."""
     return F.expr(" AND ".join(f"`{part}` IS NOT NULL" for part in key))
+
+
+def digest(columns: Iterable[str]) -> Column:
+    """A SHA-256 of whole values, to stand in for wide columns in comparisons. Null equals null."""
+    return F.unhex(F.sha2(F.to_json(F.struct(*columns), _EXACT_JSON), 256))

@@ -30,7 +30,7 @@ def exact_fee(spend: Column) -> Column:
 
 def platform_fee(spend: Column) -> Column:
     """The platform's share in whole units. It is rounded first, because a cast would truncate."""
-    return F.round(exact_fee(spend)).cast("bigint")
+    return F.round(exact_fee(spend)).try_cast("bigint")
 
 
 def craftsman_takings(spend: Column) -> Column:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from stallbook.functions.keys import is_complete
 from stallbook.jobs.load import LoadResult, merge_into
 from stallbook.operators.execution import cached
-from stallbook.operators.joins import lookup
+from stallbook.operators.joins import missing_from
 from stallbook.operators.merge import outranks
 from stallbook.operators.ordered import with_consecutive_ids
 from stallbook.operators.ranking import greatest_per_key
@@ -35,14 +35,13 @@ def merge_fact_backlog(spark: SparkSession, queue_dir: str, warehouse_dir: str)
     return LoadResult(draft.publish(), counts)
 
 
-def number_new_customers(spark: SparkSession, location: str) -> DataFrame:
+def assign_customer_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ids for the queued customers that the dimension lacks: gap-free, in order of name and e-mail.
 
     The numbering continues from the dimension's highest id and depends only on the set of keys.
     """
-    tables = open_tables(spark, location)
+    tables = open_tables(spark, data_dir)
     customers, key = tables.read(CUSTOMERS), CUSTOMERS.key
     queued = tables.read(STAGED_CUSTOMERS).where(is_complete(key)).select(*key).distinct()
-    known = lookup(customers.select(*key), queued, key, "left_semi").distinct()
     highest = customers.agg({CUSTOMERS.id: "max"}).first()[0] or 0
-    return with_consecutive_ids(lookup(queued, known, key, "left_anti"), CUSTOMERS.id, highest, key)
+    return with_consecutive_ids(missing_from(queued, customers, key), CUSTOMERS.id, highest, key)

@@ -4,35 +4,15 @@ from __future__ import annotations
 
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
+from stallbook.functions.dates import shift_month
 from stallbook.plans.changes import after
-from stallbook.plans.report import monthly_figures
+from stallbook.plans.report import known_figures
 from stallbook.plans.star import Warehouse
 from stallbook.sources.releases import Release, Store, open_tables, publish_table
-from stallbook.sources.tables import BIGINT, DAYS, PRICE, STATUS_COUNTS, TEXT, TOTAL, Table
-
-# The report's figures without its favourites, which depend on other months.
-FIGURES = Table(
-    "customer_monthly_figures",
-    {
-        "customer_id": BIGINT,
-        "report_period": TEXT,
-        "customer_money": TOTAL,
-        "platform_money": BIGINT,
-        "count_order": BIGINT,
-        "avg_price_order": PRICE,
-        "median_time_order_completed": DAYS,
-        **STATUS_COUNTS,
-    },
-    monthly_by="report_period",
-)
-
-
-def figures_of(warehouse: Warehouse) -> DataFrame:
-    """The figures of every customer and month. Undated orders form a null period."""
-    return warehouse.of_known_customers(monthly_figures(warehouse.sales())).select(*FIGURES.columns)
+from stallbook.sources.tables import FIGURES
 
 
 def store_figures(spark: SparkSession, warehouse_dir: str, figures_dir: str, loaded_by: date | None = None) -> Release:
@@ -40,7 +20,7 @@ def store_figures(spark: SparkSession, warehouse_dir: str, figures_dir: str, loa
     warehouse = Warehouse.at(spark, warehouse_dir).dated()
     if loaded_by:
         warehouse = warehouse.where(~after(loaded_by))
-    return publish_table(spark, figures_dir, FIGURES, figures_of(warehouse))
+    return publish_table(spark, figures_dir, FIGURES, known_figures(warehouse))
 
 
 def backfill_figures(spark: SparkSession, warehouse_dir: str, figures_dir: str, first: str, last: str) -> Release:
@@ -52,11 +32,11 @@ def backfill_figures(spark: SparkSession, warehouse_dir: str, figures_dir: str,
     start, end = (datetime.strptime(month, "%Y-%m").date() for month in (first, last))
     if start > end:
         raise ValueError(f"The first month, {first}, lies after the last, {last}.")
-    numbers = range(start.year * 12 + start.month - 1, end.year * 12 + end.month)
-    months = [f"{number // 12:04d}-{number % 12 + 1:02d}" for number in numbers]
+    span = (end.year - start.year) * 12 + end.month - start.month
+    months = [f"{shift_month(start, step):%Y-%m}" for step in range(span + 1)]
 
     in_range = F.col("order_created_date").between(start, F.last_day(F.lit(end)))
-    rebuilt = figures_of(Warehouse.of(open_tables(spark, warehouse_dir), months).where(in_range))
+    rebuilt = known_figures(Warehouse.of(open_tables(spark, warehouse_dir), months).where(in_range))
     draft = Store(spark, figures_dir).draft()
     draft.create_missing(FIGURES)
     # Empty, unless the figures were taken over from a folder that is not split by month.

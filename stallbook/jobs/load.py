@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from collections import Counter
 from dataclasses import dataclass
-from datetime import datetime
-from functools import partial
+from datetime import datetime, timedelta
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from stallbook.functions.dates import from_micros, to_micros
 from stallbook.operators.execution import cached, side_by_side
 from stallbook.operators.merge import merge
 from stallbook.plans.export import Export
@@ -21,8 +23,9 @@ from stallbook.plans.load import (
     held_back,
     lost_orders,
 )
+from stallbook.sources.frames import small_frame
 from stallbook.sources.releases import Draft, Release, Store
-from stallbook.sources.tables import DIMENSIONS, FACTS, LOST_ORDERS, WAREHOUSE_TABLES, Table
+from stallbook.sources.tables import DIMENSIONS, FACTS, INSERTED, LOST_ORDERS, STAMP, UPDATED, WAREHOUSE_TABLES, Table
 
 
 class MergeConflictError(ValueError):
@@ -36,8 +39,28 @@ class LoadResult:
     release: Release
     counts: dict[str, Counter]
 
+    def summary(self) -> DataFrame:
+        """One row per table and side table: the rows inserted, updated and written in all."""
+        rows = [
+            {"table_name": name, INSERTED: counts[INSERTED], UPDATED: counts[UPDATED], "written": counts["rows"]}
+            for name, counts in sorted(self.counts.items())
+        ]
+        return small_frame(self.release.spark, rows, "table_name string, inserted long, updated long, written long")
 
-def merge_into(draft: Draft, table: Table, incoming: DataFrame, update_if=None) -> Counter:
+
+def next_batch_time(warehouse: Release, wanted: datetime) -> datetime:
+    """`wanted`, or just after the warehouse's newest stamp if that is later.
+
+    A refresh only sees stamps after its mark, so a load must never be stamped before an earlier one.
+    """
+    stamps = [warehouse.read(table).select(STAMP) for table in WAREHOUSE_TABLES if warehouse.has(table)]
+    newest = reduce(DataFrame.union, stamps).agg(F.unix_micros(F.max(STAMP))).first()[0] if stamps else None
+    if newest is None or newest < to_micros(wanted):
+        return from_micros(to_micros(wanted))
+    return from_micros(newest) + timedelta(seconds=1)
+
+
+def merge_into(draft: Draft, table: Table, incoming: DataFrame, update_if: Column | None = None) -> Counter:
     """Upsert cached rows into a table of a draft, rewriting only the months in which they fall."""
     months = draft.months_touched(table, incoming)
     merged = merge(draft.read(table, months), incoming, table, draft.highest_id, update_if)
@@ -60,15 +83,13 @@ class WarehouseLoad:
         """Upsert the export's craftsmen, customers and products, or only the dimensions named."""
         dimensions = dimensions or DIMENSIONS
         self.draft.create_missing(*dimensions)
-        self.draft.notes["highest_id"] = self.draft.highest_id
         side_by_side(self.draft.spark, *(partial(self._merge_dimension, dimension) for dimension in dimensions))
 
     def merge_facts(self) -> None:
         """Resolve the export's orders against the merged dimensions and upsert them."""
         self.draft.create_missing(FACTS)
-        dimensions = {dimension: self.draft.read(dimension) for dimension in DIMENSIONS}
         with (
-            cached(self.export.resolve(dimensions, how="left")) as resolved,
+            cached(self.export.resolve(self.draft.read_all(DIMENSIONS), how="left")) as resolved,
             cached(fact_versions(resolved, self.batch_time, self.rules)) as screened,
         ):
             self._quarantine(FACTS, screened)
@@ -101,25 +122,28 @@ class WarehouseLoad:
 
 
 def load_warehouse(
-    spark: SparkSession,
-    export: Export | str,
-    warehouse_dir: str,
-    batch_time: datetime,
-    rules: LoadRules = LoadRules(),
-    seed_dir: str | None = None,
+    spark: SparkSession, export_dir: str, warehouse_dir: str, batch_time: datetime, rules: LoadRules = LoadRules()
 ) -> LoadResult:
-    """Merge an export, or the one at a location, into the warehouse and publish the result.
+    """Merge an export into the warehouse, or create the warehouse from it, and publish the result.
 
     The four tables are published together with this load's side tables: `<table>_quarantine` for
     versions that were held back, and `lost_orders` for source rows that gave no fact.
-
-    If `warehouse_dir` is empty, the load starts from the warehouse in `seed_dir`, which it does not
-    change, or else from nothing.
     """
-    store = Store(spark, warehouse_dir)
-    if seed_dir:
-        store.seed(seed_dir, WAREHOUSE_TABLES)
-    load = WarehouseLoad(store, Export.at(spark, export) if isinstance(export, str) else export, batch_time, rules)
+    load = WarehouseLoad(Store(spark, warehouse_dir), Export.at(spark, export_dir), batch_time, rules)
     load.merge_dimensions()
     load.merge_facts()
     return load.publish()
+
+
+def load_dimension(
+    spark: SparkSession,
+    export_dir: str,
+    warehouse_dir: str,
+    dimension: Table,
+    batch_time: datetime,
+    rules: LoadRules = LoadRules(),
+) -> LoadResult:
+    """Merge one dimension of an export and publish it with its quarantine. The facts stay as they are."""
+    load = WarehouseLoad(Store(spark, warehouse_dir), Export.at(spark, export_dir), batch_time, rules)
+    load.merge_dimensions(dimension)
+    return load.publish()

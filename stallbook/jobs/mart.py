@@ -8,7 +8,7 @@ for, and a refresh that dies halfway is simply run again.
 from __future__ import annotations
 
 from collections import Counter
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, fields
 from datetime import date
 from functools import partial
 from typing import Literal
@@ -19,17 +19,10 @@ from pyspark.sql import functions as F
 from stallbook.functions.dates import utc_date
 from stallbook.operators.execution import cached, side_by_side
 from stallbook.operators.ids import with_new_ids
-from stallbook.plans.changes import (
-    DIMENSION_STAMPS,
-    after,
-    changed_since,
-    history_of,
-    newest_stamp,
-    next_log_entry,
-    read_mark,
-)
+from stallbook.plans.changes import DIMENSION_STAMPS, after, changed_since, newest_stamp, read_mark, with_log_entry
 from stallbook.plans.report import ReportShape, customer_report
 from stallbook.plans.star import Warehouse
+from stallbook.sources.frames import small_frame
 from stallbook.sources.releases import Draft, Months, Release, Store, open_tables
 from stallbook.sources.tables import ACTION, INSERTED, KEPT, LOAD_LOG, MART, MART_NULLABLE, MART_REJECTS, UPDATED
 
@@ -78,6 +71,12 @@ class RefreshStatus:
     previous_mark: date
     logged_date: date
 
+    def to_frame(self, spark: SparkSession) -> DataFrame:
+        """The status as a one-row DataFrame."""
+        types = {"str": "string", "int": "long", "date": "date"}
+        schema = ", ".join(f"{field.name} {types[field.type]}" for field in fields(self))
+        return small_frame(spark, [asdict(self)], schema)
+
 
 class MartRefresh:
     """One refresh in two steps: write the report, in full or in part, then `log_and_publish`."""
@@ -109,7 +108,8 @@ class MartRefresh:
         with cached(changed_since(self.warehouse, mark).groupBy("customer_id").agg(*self._per_customer())) as affected:
             summary = _summarise(affected)
             customers = affected.select("customer_id")
-            with cached(customer_report(history_of(self.warehouse, customers), shape)) as report:
+            history = self.warehouse.joined(customers, "customer_id", "left_semi")
+            with cached(customer_report(history, shape)) as report:
                 others = draft.read(MART_REJECTS).join(customers, "customer_id", "left_anti")
                 rejected = _write_rejects(draft, report, self.rules, others)
                 months = draft.months_touched(MART, report)
@@ -118,8 +118,7 @@ class MartRefresh:
 
     def log_and_publish(self) -> RefreshStatus:
         """Append the load to the log and show the new mart to readers."""
-        entry = next_log_entry(self.draft.read(LOAD_LOG), self._status["logged_date"])
-        self.draft.replace(LOAD_LOG, self.draft.read(LOAD_LOG).union(entry).coalesce(1))
+        self.draft.replace(LOAD_LOG, with_log_entry(self.draft.read(LOAD_LOG), self._status["logged_date"]))
         return RefreshStatus(release=self.draft.publish().number, **self._status)
 
     def _per_customer(self) -> list[Column]:
@@ -237,7 +236,7 @@ def advance_log(
     log = draft.read(LOAD_LOG)
     mark = read_mark(log)
     newest = changed_since(Warehouse.at(spark, warehouse_dir), mark).agg(rules.load_date()).first()[0]
-    draft.replace(LOAD_LOG, log.union(next_log_entry(log, newest or rules.idle_date or mark)).coalesce(1))
+    draft.replace(LOAD_LOG, with_log_entry(log, newest or rules.idle_date or mark))
     return draft.publish()
 
 

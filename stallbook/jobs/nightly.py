@@ -2,30 +2,15 @@
 
 from __future__ import annotations
 
-from datetime import UTC, datetime, timedelta
-from functools import reduce
+from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import SparkSession
 
-from stallbook.functions.dates import from_micros, to_micros
-from stallbook.jobs.load import LoadResult, load_warehouse
+from stallbook.jobs.load import LoadResult, load_warehouse, next_batch_time
 from stallbook.jobs.mart import RefreshRules, RefreshStatus, rebuild_mart, refresh_mart
 from stallbook.plans.load import LoadRules
-from stallbook.sources.releases import Release, open_tables
-from stallbook.sources.tables import MART, STAMP, WAREHOUSE_TABLES
-
-
-def next_batch_time(warehouse: Release, wanted: datetime) -> datetime:
-    """`wanted`, or just after the warehouse's newest stamp if that is later.
-
-    A refresh only sees stamps after its mark, so a load must never be stamped before an earlier one.
-    """
-    stamps = [warehouse.read(table).select(STAMP) for table in WAREHOUSE_TABLES if warehouse.has(table)]
-    newest = reduce(DataFrame.union, stamps).agg(F.unix_micros(F.max(STAMP))).first()[0] if stamps else None
-    if newest is None or newest < to_micros(wanted):
-        return from_micros(to_micros(wanted))
-    return from_micros(newest) + timedelta(seconds=1)
+from stallbook.sources.releases import open_tables
+from stallbook.sources.tables import MART
 
 
 def load_and_refresh(

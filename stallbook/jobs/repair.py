@@ -26,15 +26,13 @@ def repair_warehouse(spark: SparkSession, warehouse_dir: str) -> Release:
     afterwards instead of refreshing it.
     """
     draft = Store(spark, warehouse_dir).draft()
-    # Removed ids must never be handed out again, so the highest is noted before they go.
-    draft.notes["highest_id"] = draft.highest_id
 
     def fold(table: Table, rows: DataFrame, surplus: DataFrame) -> DataFrame:
         draft.replace(ID_MAPS[table], surplus)
         draft.replace(table, without(rows, table, draft.read(ID_MAPS[table])))
         return draft.read(ID_MAPS[table])
 
-    stored = {dimension: draft.read(dimension) for dimension in DIMENSIONS}
+    stored = draft.read_all(DIMENSIONS)
     steps = [partial(fold, table, rows, surplus_members(rows, table)) for table, rows in stored.items()]
     facts = repoint(draft.read(FACTS), dict(zip(DIMENSIONS, side_by_side(spark, *steps))))
     fold(FACTS, facts, surplus_facts(facts))

@@ -16,8 +16,7 @@ def stage_export(spark: SparkSession, export_dir: str, staging_dir: str) -> Rele
 
 def stage_facts(spark: SparkSession, export_dir: str, warehouse_dir: str, staging_dir: str) -> Release:
     """Replace `resolved_orders` by the staged orders that the dimensions know, with the warehouse's ids."""
-    warehouse = open_tables(spark, warehouse_dir)
-    dimensions = {dimension: warehouse.read(dimension) for dimension in DIMENSIONS}
+    dimensions = open_tables(spark, warehouse_dir).read_all(DIMENSIONS)
     resolved = Export.at(spark, export_dir).resolve(dimensions, repeats=True)
     return publish_table(spark, staging_dir, RESOLVED_ORDERS, resolved)
 

@@ -5,10 +5,13 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+Result = TypeVar("Result")
+
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
@@ -24,7 +27,7 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def side_by_side[T](spark: SparkSession, *steps: Callable[[], T]) -> list[T]:
+def side_by_side(spark: SparkSession, *steps: Callable[[], Result]) -> list[Result]:
     """Run independent actions at the same time, so that one's last tasks do not idle the cluster.
 
     Returns their results in order. If one fails, its error is raised after all have ended.

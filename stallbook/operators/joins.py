@@ -8,6 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stallbook.functions.keys import is_complete
+from stallbook.operators.skew import SALT, Skew, is_small
+
+
+def _parts(on: str | Sequence[str]) -> list[str]:
+    return [on] if isinstance(on, str) else list(on)
 
 
 def lookup(rows: DataFrame, side: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
@@ -20,7 +25,7 @@ def lookup(rows: DataFrame, side: DataFrame, on: str | Sequence[str], how: str =
 
     `how` is inner, left, left_semi or left_anti. The columns of `rows` keep their order.
     """
-    key = [on] if isinstance(on, str) else list(on)
+    key = _parts(on)
     theirs = {part: f"_side_{part}" for part in key}
     if how in ("inner", "left_semi"):
         rows = rows.where(is_complete(key))
@@ -32,6 +37,31 @@ def lookup(rows: DataFrame, side: DataFrame, on: str | Sequence[str], how: str =
     return rows.join(side, F.expr(" AND ".join(equal)), how).drop(*theirs.values())
 
 
+def salted_lookup(
+    rows: DataFrame, side: DataFrame, on: str | Sequence[str], skew: Skew, spread_by: str, how: str = "inner"
+) -> DataFrame:
+    """A `lookup` for the largest tables: hot keys are cut into pieces before the shuffle, not after.
+
+    `skew` describes the table that `rows` come from, and `spread_by` is a column that varies
+    among the rows of one key. Nothing is measured if `side` is going to be broadcast anyway.
+    """
+    if skew.harmless or is_small(side):
+        return lookup(rows, side, on, how)
+    hot = skew.hot(_parts(on))
+    return lookup(hot.salt(rows, spread_by), hot.replicate(side), hot.salted_key, how).drop(SALT)
+
+
 def having(rows: DataFrame, others: DataFrame, on: str | Sequence[str]) -> DataFrame:
     """The rows whose key occurs in `others`, where it may repeat any number of times."""
-    return lookup(rows, others.select(on).distinct(), on, "left_semi")
+    return lookup(rows, others.select(_parts(on)).distinct(), on, "left_semi")
+
+
+def missing_from(rows: DataFrame, stored: DataFrame, on: str | Sequence[str]) -> DataFrame:
+    """The rows whose key `stored` lacks, or holds a null. Complete keys must not repeat in `rows`.
+
+    A plain anti-join cannot broadcast its left side. Here `stored` is only streamed past the keys
+    of `rows`, so a few rows are checked against a large table without shuffling that table.
+    """
+    key = _parts(on)
+    known = lookup(stored.select(key), rows.select(key), key, "left_semi").distinct()
+    return lookup(rows, known, key, "left_anti")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from stallbook.functions.keys import is_complete
 from stallbook.operators.ids import with_new_ids
-from stallbook.operators.joins import lookup
+from stallbook.operators.joins import lookup, missing_from
 from stallbook.sources.tables import ACTION, INSERTED, KEPT, STAMP, UNCHANGED, UPDATED, Table
 
 
@@ -63,7 +63,6 @@ def merge(
         .withColumns({name: F.expr(f"if({ACTION} = '{UPDATED}', incoming.{name}, {name})") for name in values})
     )
 
-    known = lookup(stored.select(*key), offers.select(*key), key, "left_semi").distinct()
-    unknown = lookup(incoming, known, key, "left_anti")
+    unknown = missing_from(incoming, stored, key)
     inserted = with_new_ids(unknown, table.id, ids_above, [*key, *values]).withColumn(ACTION, F.lit(INSERTED))
     return existing.select(*table.columns, ACTION).union(inserted.select(*table.columns, ACTION))

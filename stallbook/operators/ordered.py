@@ -1,70 +1,102 @@
 """Running aggregates over ordered groups of any size.
 
-A window puts each group into one task. Here the rows are cut into ranges of equal size instead;
-each range is scanned on its own, and only a summary per range crosses the cuts.
+A window puts each group into one task, which is fine for ordinary groups. Hot ones are cut into
+ranges of equal size instead; each range is scanned on its own, and only a summary per range
+crosses the cuts.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from stallbook.functions.keys import is_complete
+from stallbook.operators.skew import Skew
 from stallbook.sources.scratch import stash
 
 
 @dataclass(frozen=True)
 class Fold:
-    """An aggregate of `value` that can be computed in pieces and put together with `combine`."""
+    """An aggregate of `value` over a row's predecessors in its group or, if `ahead`, its successors.
+
+    It can be computed in pieces, which `combine` puts together; a missing piece is null.
+    """
 
     value: Column | str
     aggregate: Callable[[Column | str], Column]
     combine: Callable[[Column, Column], Column]
+    ahead: bool = False
+
+    def over(self, value: Column | str, group: Sequence[str], order: Sequence[str]) -> Column:
+        # Looking ahead reverses the order, because a frame that runs to the end costs quadratic time.
+        window = Window.partitionBy(*group).orderBy(*map(F.desc if self.ahead else F.asc, order))
+        return self.aggregate(value).over(window.rowsBetween(Window.unboundedPreceding, -1))
 
 
-def sum_of(value: Column | str) -> Fold:
-    """The sum of `value`; 0 over no rows."""
+def sum_before(value: Column | str) -> Fold:
+    """The sum over the earlier rows; 0 if there are none."""
     return Fold(value, F.sum, lambda left, right: F.coalesce(left, F.lit(0)) + F.coalesce(right, F.lit(0)))
 
 
-def min_of(value: Column | str) -> Fold:
-    """The least `value`; null over no rows."""
+def min_before(value: Column | str) -> Fold:
+    """The least value of the earlier rows; null if there are none."""
     return Fold(value, F.min, F.least)
 
 
-def max_of(value: Column | str) -> Fold:
-    """The greatest `value`; null over no rows. Of a struct led by the order, this is the previous row."""
+def max_before(value: Column | str) -> Fold:
+    """The greatest value of the earlier rows. Of a struct led by the order, this is the previous row."""
     return Fold(value, F.max, F.greatest)
 
 
-def with_preceding(rows: DataFrame, group: Sequence[str], order: Sequence[str], **folds: Fold) -> DataFrame:
-    """Add one column per fold: its aggregate over the earlier rows of the same group.
+def min_after(value: Column | str) -> Fold:
+    """The least value of the later rows. Of a struct led by the order, this is the next row."""
+    return Fold(value, F.min, F.least, ahead=True)
 
-    `order` must tell the rows of a group apart. With an empty `group`, all rows form one group.
+
+def with_running(
+    rows: DataFrame, group: Sequence[str], order: Sequence[str], skew: Skew | None = None, **folds: Fold
+) -> DataFrame:
+    """Add one column per fold. With an empty `group`, all rows form one group.
+
+    `order` must tell the rows of a group apart. `skew` may describe a table that `rows` come from
+    and that is cheaper to measure.
     """
+    skew = skew or Skew(rows)
+    if not group:
+        return _in_windows(rows, group, order, folds) if skew.harmless else _in_ranges(rows, group, order, folds)
+    hot = skew.hot(group)
+    if not hot:
+        return _in_windows(rows, group, order, folds)
+    ordinary = _in_windows(rows.where(~hot.is_hot()), group, order, folds)
+    return ordinary.union(_in_ranges(rows.where(hot.is_hot()), group, order, folds))
+
+
+def _in_windows(rows: DataFrame, group: Sequence[str], order: Sequence[str], folds: Mapping[str, Fold]) -> DataFrame:
+    return rows.withColumns(
+        {name: fold.combine(F.lit(None), fold.over(fold.value, group, order)) for name, fold in folds.items()}
+    )
+
+
+def _in_ranges(rows: DataFrame, group: Sequence[str], order: Sequence[str], folds: Mapping[str, Fold]) -> DataFrame:
     # Range boundaries come from a sample, so they are fixed by writing the rows out once.
     ranged = stash(rows.repartitionByRange(*group, *order).withColumn("_range", F.spark_partition_id()))
     ranged = ranged.withColumn("_group", F.struct(*group) if group else F.lit(0))
 
     # Only the first and the last group of a range can reach into another: two rows per range.
     edges = ranged.groupBy("_range").agg(F.explode(F.array(F.min("_group"), F.max("_group"))).alias("_group"))
-    pieces = (
+    carried = (
         ranged.join(F.broadcast(edges), ["_range", "_group"], "left_semi")
         .groupBy("_group", "_range")
         .agg(*(fold.aggregate(fold.value).alias(f"_{name}") for name, fold in folds.items()))
+        .withColumns({f"_{name}": fold.over(f"_{name}", ["_group"], ["_range"]) for name, fold in folds.items()})
     )
-    earlier_ranges = Window.partitionBy("_group").orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    carried = pieces.withColumns(
-        {f"_{name}": fold.aggregate(f"_{name}").over(earlier_ranges) for name, fold in folds.items()}
-    )
-
-    earlier_rows = Window.partitionBy("_range", *group).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     return ranged.join(F.broadcast(carried), ["_range", "_group"], "left").select(
         *rows.columns,
         *(
-            fold.combine(F.col(f"_{name}"), fold.aggregate(fold.value).over(earlier_rows)).alias(name)
+            fold.combine(F.col(f"_{name}"), fold.over(fold.value, ["_range", *group], order)).alias(name)
             for name, fold in folds.items()
         ),
     )
@@ -72,5 +104,46 @@ def with_preceding(rows: DataFrame, group: Sequence[str], order: Sequence[str],
 
 def with_consecutive_ids(rows: DataFrame, id_column: str, above: int, order: Sequence[str]) -> DataFrame:
     """Number the rows without gaps in the given order, starting at `above + 1`."""
-    counted = with_preceding(rows, [], order, **{id_column: sum_of(F.lit(1))})
+    counted = with_running(rows, [], order, **{id_column: sum_before(F.lit(1))})
     return counted.withColumn(id_column, F.col(id_column) + (above + 1))
+
+
+def runs(events: DataFrame, key: Sequence[str], time: str, value: str) -> DataFrame:
+    """One row per stretch of time in which a key keeps its `value`. Null equals null.
+
+    Of several values at one time the greatest counts. Beside `key` and `value`, a run has its
+    `run_no` from 1, the time `since` which it holds, and the `next_value` with the time `until`
+    which it holds; these two are null for the last run.
+    """
+    skew, state = Skew(events), F.struct(time, value)
+    states = events.groupBy(*key, time).agg(F.max(value).alias(value))
+    starts = (
+        with_running(states, key, [time], skew, previous=max_before(state))
+        .where(F.isnull("previous") | ~F.col(value).eqNullSafe(F.col("previous")[value]))
+        .drop("previous")
+    )
+    return with_running(starts, key, [time], skew, earlier=sum_before(F.lit(1)), successor=min_after(state)).select(
+        *key,
+        value,
+        (F.col("earlier") + 1).alias("run_no"),
+        F.col(time).alias("since"),
+        F.col("successor")[time].alias("until"),
+        F.col("successor")[value].alias("next_value"),
+    )
+
+
+def as_of(rows: DataFrame, events: DataFrame, key: Sequence[str], at: str, time: str, spread_by: str) -> DataFrame:
+    """Add to each row, as the struct `event`, its key's latest event with a `time` up to `at`.
+
+    `events` has one row per key and time; keys that hold a null match nothing. Both sides are laid
+    on one timeline per key, so no row is ever paired with all the events before it. `spread_by`
+    varies among the rows of one key and moment, so that these can be cut apart as well.
+    """
+    details = [name for name in events.columns if name not in (*key, time)]
+    timeline = rows.withColumns({"_time": F.col(at), "_spread": F.xxhash64(spread_by)}).unionByName(
+        events.where(is_complete(key)).select(*key, F.col(time).alias("_time"), F.struct(time, *details).alias("_own")),
+        allowMissingColumns=True,
+    )
+    # Events have no `_spread`, which sorts them ahead of the rows of the same moment.
+    filled = with_running(timeline, key, ["_time", "_spread"], event=max_before("_own"))
+    return filled.where("_own IS NULL").select(*rows.columns, "event")

@@ -5,34 +5,40 @@ from __future__ import annotations
 from datetime import date
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stallbook.functions.dates import instant, midnight
-from stallbook.operators.joins import having
 from stallbook.plans.star import Warehouse, stamp_of
 from stallbook.sources.frames import small_frame
+from stallbook.sources.releases import open_tables
 from stallbook.sources.tables import DIMENSIONS, LOAD_LOG, STAMP
 
 # The mark of a report that has never been loaded.
 NEVER_LOADED = date(1900, 1, 1)
 
 # Up to this many changed dimension ids (8 bytes each, plus the hash table) are broadcast.
-BROADCAST_IDS = 4_000_000
+BROADCAST_IDS = 2_000_000
 
 DIMENSION_STAMPS = [stamp_of(dimension) for dimension in DIMENSIONS]
 
 
 def read_mark(log: DataFrame) -> date:
     """The latest date in the load log. Everything stamped after its midnight is unreported."""
-    return log.agg(F.max(STAMP)).first()[0] or NEVER_LOADED
+    latest = log.select(STAMP).orderBy(F.desc(STAMP)).first()
+    return latest[STAMP] if latest else NEVER_LOADED
 
 
-def next_log_entry(log: DataFrame, load_date: date) -> DataFrame:
-    """The row that records a load: the next id and the date."""
-    last_id = log.agg(F.max("id")).first()[0]
-    entry = {"id": 1 if last_id is None else last_id + 1, STAMP: load_date}
-    return small_frame(log.sparkSession, [entry], LOAD_LOG.schema)
+def mark_at(spark: SparkSession, location: str) -> date:
+    """The mark of the load log at a location."""
+    return read_mark(open_tables(spark, location).read(LOAD_LOG))
+
+
+def with_log_entry(log: DataFrame, load_date: date) -> DataFrame:
+    """The load log with one more row: the next id and the date."""
+    last = log.select("id").orderBy(F.desc("id")).first()
+    entry = {"id": last.id + 1 if last else 1, STAMP: load_date}
+    return log.union(small_frame(log.sparkSession, [entry], LOAD_LOG.schema)).coalesce(1)
 
 
 def after(mark: date, stamp: Column | str = STAMP) -> Column:
@@ -52,17 +58,11 @@ def changed_since(warehouse: Warehouse, mark: date, broadcast_ids: int = BROADCA
     have changed; if counting confirms that, their ids sift the facts during the scan and only the
     changed facts are joined at all.
     """
-    changed_ids = [warehouse.rows(dimension).where(after(mark)).select(dimension.id) for dimension in DIMENSIONS]
-    if reduce(DataFrame.union, changed_ids).count() <= broadcast_ids:
+    changed_ids = {table.id: rows.where(after(mark)).select(table.id) for table, rows in warehouse.dimensions.items()}
+    if reduce(DataFrame.union, changed_ids.values()).count() <= broadcast_ids:
         facts, touched = warehouse.facts, after(mark)
-        for dimension, ids in zip(DIMENSIONS, changed_ids):
-            flag = f"_new_{dimension.id}"
-            facts = facts.join(F.broadcast(ids.withColumn(flag, F.lit(True))), dimension.id, "left")
-            touched |= F.col(flag)
+        for id_column, ids in changed_ids.items():
+            facts = facts.join(F.broadcast(ids.withColumn(f"_new_{id_column}", F.lit(True))), id_column, "left")
+            touched |= F.col(f"_new_{id_column}")
         warehouse = warehouse.with_facts(facts.where(touched).select(*warehouse.facts.columns))
     return warehouse.orders().where(after(mark, newest_stamp()))
-
-
-def history_of(warehouse: Warehouse, customers: DataFrame) -> Warehouse:
-    """The warehouse cut down to the facts of some customers, each fact once."""
-    return warehouse.with_facts(having(warehouse.facts, customers, "customer_id"))

@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stallbook.functions.keys import is_complete
-from stallbook.operators.joins import having, lookup
+from stallbook.operators.joins import having, lookup, salted_lookup
 from stallbook.operators.ranking import greatest_per_key
+from stallbook.operators.skew import Skew
 from stallbook.sources.releases import open_tables
 from stallbook.sources.tables import CRAFTSMEN, CUSTOMERS, PRODUCTS, SOURCE_CUSTOMERS, SOURCE_ORDERS, Table
 
@@ -18,12 +18,6 @@ from stallbook.sources.tables import CRAFTSMEN, CUSTOMERS, PRODUCTS, SOURCE_CUST
 SOURCE_IDS = {name: f"source_{name}" for name in ("order_id", "craftsman_id", "product_id", "customer_id")}
 
 
-def with_warehouse_id(rows: DataFrame, dimension: Table, stored: DataFrame, how: str = "inner") -> DataFrame:
-    """Look up a dimension's id by natural key. A key stored several times gives several rows."""
-    return lookup(rows, stored.select(*dimension.key, dimension.id), dimension.key, how)
-
-
-@dataclass(frozen=True)
 class Export:
     """The two source tables.
 
@@ -31,34 +25,36 @@ class Export:
     builds it; everything else reduces each side to what it needs first.
     """
 
-    orders: DataFrame
-    customers: DataFrame
+    def __init__(self, orders: DataFrame, customers: DataFrame):
+        self.orders = orders
+        self.customers = customers
+        self._skew = Skew(orders)
 
     @classmethod
     def at(cls, spark: SparkSession, location: str) -> Export:
         tables = open_tables(spark, location)
         return cls(tables.read(SOURCE_ORDERS), tables.read(SOURCE_CUSTOMERS))
 
-    def staged(self, how: str = "inner") -> DataFrame:
+    def staged(self) -> DataFrame:
         """Every order row with every row of its customer, repeats included."""
-        return lookup(self.orders, self.customers, "customer_id", how)
+        return self._lookup(self.orders, self.customers, "customer_id")
 
     def staged_keys(self) -> DataFrame:
         """Every order row with each distinct name and e-mail of its customer."""
-        return Export(self.orders, self._customer_keys().distinct()).staged()
+        return self._lookup(self.orders, self._customer_keys().distinct(), "customer_id")
 
     def mentions(self, dimension: Table) -> DataFrame:
         """The source rows that describe a dimension and would survive the staging join."""
         if dimension is CUSTOMERS:
             return having(self.customers, self.orders, "customer_id")
-        return having(self.orders, self.customers, "customer_id")
+        return self._lookup(self.orders, self.customers.select("customer_id").distinct(), "customer_id", "left_semi")
 
     def versions(self, dimension: Table) -> DataFrame:
         """The distinct descriptions that the export gives of a dimension's members."""
         return self.mentions(dimension).select(*dimension.version_columns).distinct()
 
     def latest_versions(self, dimension: Table) -> DataFrame:
-        """Like `versions`, but each complete key has only the version of its most recent order.
+        """For each complete key, the one description that came with its most recent order.
 
         Ties go to the greater order id, then to the greater attributes, last column first.
         """
@@ -67,25 +63,31 @@ class Export:
             mentions = lookup(self.customers, greatest_per_key(self.orders, ["customer_id"], recency), "customer_id")
         else:
             mentions = self.mentions(dimension)
-        complete = is_complete(dimension.key)
-        latest = greatest_per_key(mentions.where(complete), dimension.key, [*recency, *dimension.attributes[::-1]])
-        return latest.select(*dimension.version_columns).union(self.versions(dimension).where(~complete))
+        rank = [*recency, *reversed(dimension.attributes)]
+        latest = greatest_per_key(mentions.where(is_complete(dimension.key)), dimension.key, rank)
+        return latest.select(*dimension.version_columns)
 
     def resolve(self, dimensions: Mapping[Table, DataFrame], how: str = "inner", repeats: bool = False) -> DataFrame:
         """The order rows with the warehouse's three ids; their own are renamed by `SOURCE_IDS`.
 
-        With `how="left"`, an id that cannot be found is null. With `repeats`, an order appears once
-        for each source row of its customer, as it does when staged.
+        A natural key that is stored several times gives several rows. With `how="left"`, an id that
+        cannot be found is null. With `repeats`, an order appears once for each source row of its
+        customer, as it does when staged.
         """
-        keys = self._customer_keys().withColumnsRenamed(SOURCE_IDS)
-        customers = with_warehouse_id(keys if repeats else keys.distinct(), CUSTOMERS, dimensions[CUSTOMERS])
-        rows = self.orders.withColumnsRenamed(SOURCE_IDS)
+        ids = {table: rows.select(*table.key, F.col(table.id).alias(f"_{table.id}")) for table, rows in dimensions.items()}
+        keys = self._customer_keys() if repeats else self._customer_keys().distinct()
+        customers = lookup(keys, ids[CUSTOMERS], CUSTOMERS.key).drop(*CUSTOMERS.key)
+        rows = self.orders
         for dimension in (PRODUCTS, CRAFTSMEN):
-            rows = with_warehouse_id(rows, dimension, dimensions[dimension], how)
-        return lookup(rows, customers.drop(*CUSTOMERS.key), "source_customer_id", how)
+            rows = self._lookup(rows, ids[dimension], dimension.key, how)
+        rows = self._lookup(rows, customers, "customer_id", how)
+        return rows.withColumnsRenamed(SOURCE_IDS).withColumnsRenamed({f"_{table.id}": table.id for table in ids})
+
+    def with_loss_reason(self, orders: DataFrame | None = None) -> DataFrame:
+        """The order rows, or some of them, with the first `reason` why no warehouse could match them.
 
-    def with_loss_reason(self) -> DataFrame:
-        """The order rows with the first `reason` why no warehouse could match them; null if none."""
+        The reason is null if there is none.
+        """
         usable = self.customers.groupBy("customer_id").agg(F.bool_or(is_complete(CUSTOMERS.key)).alias("_usable"))
         reason = (
             F.when(F.col("_usable").isNull(), "no_customer")
@@ -93,7 +95,11 @@ class Export:
             .when(~F.col("_usable"), "customer_key")
             .when(~is_complete(PRODUCTS.key), "product_key")
         )
-        return lookup(self.orders, usable, "customer_id", "left").withColumn("reason", reason).drop("_usable")
+        rows = self._lookup(self.orders if orders is None else orders, usable, "customer_id", "left")
+        return rows.withColumn("reason", reason).drop("_usable")
 
     def _customer_keys(self) -> DataFrame:
         return self.customers.select("customer_id", *CUSTOMERS.key)
+
+    def _lookup(self, orders: DataFrame, side: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
+        return salted_lookup(orders, side, on, self._skew, "order_id", how)

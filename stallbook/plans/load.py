@@ -66,7 +66,9 @@ def held_back(screened: DataFrame) -> DataFrame:
 
 def dimension_versions(export: Export, dimension: Table, batch_time: datetime, rules: LoadRules) -> DataFrame:
     """The export's versions of a dimension's members, screened and stamped."""
-    versions = export.latest_versions(dimension) if rules.on_conflict == "latest" else export.versions(dimension)
+    versions = export.versions(dimension)
+    if rules.on_conflict == "latest":
+        versions = export.latest_versions(dimension).union(versions.where(~is_complete(dimension.key)))
     return screen(versions, dimension.key, rules.insert_null_keys).withColumn(STAMP, instant(batch_time))
 
 
@@ -101,5 +103,5 @@ def lost_orders(export: Export, resolved: DataFrame, screened_facts: DataFrame)
         .union(refused.union(refused_undated).selectExpr(*as_exported, "'quarantined_fact'"))
         .distinct()
     )
-    explained = Export(lost, export.customers).with_loss_reason()
+    explained = export.with_loss_reason(lost)
     return explained.withColumn("reason", F.coalesce("reason", "_otherwise")).drop("_otherwise")

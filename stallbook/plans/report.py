@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Literal
 
@@ -12,10 +13,13 @@ from stallbook.functions.dates import median_days, report_period
 from stallbook.functions.money import mean_price, platform_fee, total
 from stallbook.operators.ranking import most_frequent
 from stallbook.plans.star import Warehouse
-from stallbook.sources.tables import DONE, MART, MART_NULLABLE, MART_REJECTS, STATUSES
+from stallbook.sources.tables import DONE, FIGURES, MART, MART_NULLABLE, MART_REJECTS, STATUSES
 
 FAVOURITES = ("top_product_category", "top_craftsman_id")
 
+# The columns of a sale that `monthly_figures` reads.
+FIGURE_INPUTS = ("customer_id", "month", "days", "order_status", "product_price")
+
 
 @dataclass(frozen=True)
 class ReportShape:
@@ -45,15 +49,22 @@ def count_status(status: str) -> Column:
     return F.count_if(F.col("order_status") == status).alias(f"count_order_{status.replace(' ', '_')}")
 
 
+def money_figures() -> list[Column]:
+    """The aggregates for spend, fee and mean price, under their column names in the report."""
+    return [
+        total("product_price").alias("customer_money"),
+        platform_fee(total("product_price")).alias("platform_money"),
+        mean_price("product_price").alias("avg_price_order"),
+    ]
+
+
 def monthly_figures(sales: DataFrame) -> DataFrame:
     """Spend, fee, prices, completion time and status counts per customer and `month`."""
     return (
         sales.groupBy("customer_id", "month")
         .agg(
-            total("product_price").alias("customer_money"),
-            platform_fee(total("product_price")).alias("platform_money"),
+            *money_figures(),
             F.count("*").alias("count_order"),
-            mean_price("product_price").alias("avg_price_order"),
             median_days("days").alias("median_time_order_completed"),
             *map(count_status, STATUSES),
             F.count_if(F.col("order_status") != DONE).alias("count_order_not_done"),
@@ -62,6 +73,11 @@ def monthly_figures(sales: DataFrame) -> DataFrame:
     )
 
 
+def known_figures(warehouse: Warehouse) -> DataFrame:
+    """The figures of every known customer and month. Undated orders form a null period."""
+    return warehouse.of_known_customers(monthly_figures(warehouse.sales())).select(*FIGURES.columns)
+
+
 def top_categories(sales: DataFrame, group: list[str], keep_ties: bool) -> DataFrame:
     """The most ordered `product_type` of each group, with its `category_orders`."""
     return most_frequent(sales, group, "product_type", "category_orders", keep_ties)
@@ -78,7 +94,7 @@ def customer_report(warehouse: Warehouse, shape: ReportShape = ReportShape()) ->
     Figures and favourites are each reduced on their own and only then joined, so no step sees a
     customer's months times categories times craftsmen.
     """
-    sales = warehouse.sales()
+    sales = warehouse.shared_sales(*FIGURE_INPUTS, "product_type", "craftsman_id")
     group = ["customer_id"]
     if shape.favourites_per == "month":
         # Undated orders have a month of their own, and as a struct it equals itself in a join.
@@ -93,12 +109,12 @@ def customer_report(warehouse: Warehouse, shape: ReportShape = ReportShape()) ->
         .join(warehouse.customers, "customer_id")
         .withColumnsRenamed({"product_type": "top_product_category", "craftsman_id": "top_craftsman_id"})
     )
-    return report.withColumn("violations", _violations()).select(*MART_REJECTS.columns)
+    return report.withColumn("violations", violations(MART.version_columns)).select(*MART_REJECTS.columns)
 
 
-def _violations() -> Column:
-    """The mart's rules that a report row breaks, as (column_name, problem) pairs."""
-    rules = [(name, "null", f"{name} IS NULL") for name in MART.version_columns if name not in MART_NULLABLE]
+def violations(columns: Sequence[str]) -> Column:
+    """The mart's rules that a report row breaks, as (column_name, problem) pairs; null if none."""
+    rules = [(name, "null", f"{name} IS NULL") for name in columns if name not in MART_NULLABLE]
     for name in ("customer_money", "avg_price_order"):
         narrow = MART.types[name]
         rules.append((name, "overflow", f"abs({name}) >= {10 ** (narrow.precision - narrow.scale)}"))

@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass, replace
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from stallbook.functions.dates import completion_days, month_start
-from stallbook.operators.joins import lookup
+from stallbook.operators.joins import salted_lookup
+from stallbook.operators.skew import Skew, is_small
 from stallbook.sources.releases import Months, Release, open_tables
-from stallbook.sources.tables import CRAFTSMEN, CUSTOMERS, FACTS, PRODUCTS, STAMP, Table
+from stallbook.sources.scratch import stash
+from stallbook.sources.tables import CRAFTSMEN, CUSTOMERS, DIMENSIONS, FACTS, PRODUCTS, STAMP, Table
 
 
 def role_of(dimension: Table) -> str:
@@ -22,49 +24,57 @@ def stamp_of(dimension: Table) -> str:
     return f"{role_of(dimension)}_{STAMP}"
 
 
-@dataclass(frozen=True)
 class Warehouse:
-    """The four warehouse tables. A fact counts as an order if all three dimensions know its ids."""
+    """Facts and dimensions. A fact counts as an order if all three dimensions know its ids."""
 
-    facts: DataFrame
-    craftsmen: DataFrame
-    customers: DataFrame
-    products: DataFrame
+    def __init__(self, facts: DataFrame, dimensions: Mapping[Table, DataFrame], skew: Skew | None = None):
+        self.facts = facts
+        self.dimensions = dimensions
+        self._skew = skew or Skew(facts)
 
     @classmethod
     def of(cls, release: Release, months: Months = None) -> Warehouse:
         """The warehouse in a release. With `months`, fact folders of other months are skipped."""
-        return cls(release.read(FACTS, months), *map(release.read, (CRAFTSMEN, CUSTOMERS, PRODUCTS)))
+        return cls(release.read(FACTS, months), release.read_all(DIMENSIONS))
 
     @classmethod
-    def at(cls, spark: SparkSession, location: str) -> Warehouse:
-        """The warehouse that is current at a location."""
-        return cls.of(open_tables(spark, location))
+    def at(cls, spark: SparkSession, location: str, dimensions: tuple[Table, ...] = DIMENSIONS) -> Warehouse:
+        """The warehouse that is current at a location, or its facts with only some dimensions."""
+        release = open_tables(spark, location)
+        return cls(release.read(FACTS), release.read_all(dimensions))
 
-    def rows(self, table: Table) -> DataFrame:
-        return {FACTS: self.facts, CRAFTSMEN: self.craftsmen, CUSTOMERS: self.customers, PRODUCTS: self.products}[table]
+    @property
+    def customers(self) -> DataFrame:
+        return self.dimensions[CUSTOMERS]
 
     def with_facts(self, facts: DataFrame) -> Warehouse:
-        return replace(self, facts=facts)
+        """The same dimensions with a part of the facts."""
+        return Warehouse(facts, self.dimensions, self._skew)
 
     def where(self, condition: Column | str) -> Warehouse:
-        """The same dimensions with fewer facts."""
         return self.with_facts(self.facts.where(condition))
 
     def dated(self) -> Warehouse:
         """Without the facts that lack a created date and so belong to no month."""
         return self.where("order_created_date IS NOT NULL")
 
-    def describe(self, rows: DataFrame, *dimensions: Table, how: str = "inner") -> DataFrame:
-        """Add the columns of some dimensions by id. Those that go unused are never read."""
+    def joined(self, side: DataFrame, on: str, how: str = "inner") -> Warehouse:
+        """The facts with the columns of `side`, matched by one of their ids. Hot ids are salted."""
+        return self.with_facts(salted_lookup(self.facts, side, on, self._skew, FACTS.id, how))
+
+    def described(self, *dimensions: Table, how: str = "inner") -> DataFrame:
+        """The facts with their `month`, completion `days` and the columns of some dimensions.
+
+        Columns that go unused are never read.
+        """
+        star = self
         for dimension in dimensions:
-            described = self.rows(dimension).withColumnRenamed(STAMP, stamp_of(dimension))
-            rows = lookup(rows, described, dimension.id, how)
-        return rows
+            star = star.joined(self.dimensions[dimension].withColumnRenamed(STAMP, stamp_of(dimension)), dimension.id, how)
+        return star.facts.withColumns({"month": month_start("order_created_date"), "days": completion_days()})
 
     def orders(self) -> DataFrame:
-        """One row per order, with all dimension columns, its `month` and its completion `days`."""
-        return self.describe(self.sales(), CUSTOMERS)
+        """One row per order, with the columns of all three dimensions."""
+        return self.described(CRAFTSMEN, PRODUCTS, CUSTOMERS)
 
     def sales(self) -> DataFrame:
         """Like `orders`, but the customer is neither looked up nor checked yet.
@@ -72,9 +82,24 @@ class Warehouse:
         Reports that group by customer aggregate these rows first and call `of_known_customers`
         afterwards. The largest dimension then meets a few rows per customer instead of every fact.
         """
-        derived = {"month": month_start("order_created_date"), "days": completion_days()}
-        return self.describe(self.facts, CRAFTSMEN, PRODUCTS).withColumns(derived)
+        return self.described(CRAFTSMEN, PRODUCTS)
+
+    def shared_sales(self, *columns: str) -> DataFrame:
+        """Some columns of `sales`, for a report that aggregates them in several ways.
+
+        While the dimensions are broadcast, it is cheapest to scan the facts again each time. Once
+        the joins shuffle the facts, they are done once and their result is written out.
+        """
+        sales = self.sales().select(*columns)
+        sides = (
+            self.dimensions[CRAFTSMEN].select(CRAFTSMEN.id),
+            self.dimensions[PRODUCTS].select(PRODUCTS.id, "product_type", "product_price"),
+        )
+        return sales if self._skew.harmless or all(map(is_small, sides)) else stash(sales)
 
     def of_known_customers(self, per_customer: DataFrame) -> DataFrame:
-        """Keep the aggregated rows whose customer is in the dimension."""
-        return per_customer.join(self.customers.select("customer_id"), "customer_id", "left_semi")
+        """Keep the aggregated rows whose customer is in the dimension.
+
+        Each customer must be down to a few rows, say one per month, since a task gets all of them.
+        """
+        return per_customer.join(self.customers.select(CUSTOMERS.id), CUSTOMERS.id, "left_semi")

@@ -20,20 +20,25 @@ from collections import Counter
 from collections.abc import Collection, Iterable
 from copy import deepcopy
 from functools import cached_property, reduce
+from threading import Lock
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from stallbook.functions.dates import report_period
+from stallbook.functions.dates import report_period, utc_date
 from stallbook.sources.files import Files
 from stallbook.sources.frames import small_frame
-from stallbook.sources.tables import ACTION, ACTIONS, DATE, KEPT, TEXT, WAREHOUSE_TABLES, Table
+from stallbook.sources.tables import ACTION, ACTIONS, KEPT, TABLES_WITH_IDS, TEXT, TIMESTAMP, Table
 
 # The label of folders that are not split by month and may therefore hold any month.
 ALL_MONTHS = "*"
 UNDATED = "undated"
 
+# Once appends have left this many folders for one month, the next append first makes one of them.
+MAX_FOLDERS = 32
+
 Months = Collection[str] | None
 
 
@@ -42,8 +47,10 @@ class ConcurrentRunError(RuntimeError):
 
 
 def _month_of(table: Table) -> Column:
-    is_date = table.types[table.monthly_by] == DATE
-    return F.coalesce(report_period(table.monthly_by) if is_date else F.col(table.monthly_by), F.lit(UNDATED))
+    column, kind = F.col(table.monthly_by), table.types[table.monthly_by]
+    if kind != TEXT:
+        column = report_period(utc_date(column) if kind == TIMESTAMP else column)
+    return F.coalesce(column, F.lit(UNDATED))
 
 
 def _covers(label: str, months: Months) -> bool:
@@ -77,6 +84,9 @@ class Release:
         """The table with its declared schema. With `months`, folders of other months are skipped."""
         return self._scan(self.folders(table, months), table.schema)
 
+    def read_all(self, tables: Iterable[Table]) -> dict[Table, DataFrame]:
+        return {table: self.read(table) for table in tables}
+
     def read_with_actions(self, table: Table) -> DataFrame:
         """A merged table, with what the run that made this release did to each row."""
         folders = self.folders(table)
@@ -99,10 +109,10 @@ class Release:
         """
         if "highest_id" in self.notes:
             return self.notes["highest_id"]
-        tops = [self.read(table).agg(_highest_id_in(table)) for table in WAREHOUSE_TABLES if self.has(table)]
+        tops = [self.read(table).agg(_highest_id_in(table)) for table in TABLES_WITH_IDS if self.has(table)]
         return max((row[0] or 0 for row in reduce(DataFrame.union, tops).collect()), default=0) if tops else 0
 
-    def _scan(self, folders: list[str], schema) -> DataFrame:
+    def _scan(self, folders: list[str], schema: StructType) -> DataFrame:
         if not folders:
             return small_frame(self.spark, [], schema)
         return self.spark.read.schema(schema).parquet(*folders)
@@ -118,9 +128,17 @@ class Draft(Release):
         number = base.number + 1
         folder = f"{store.location}/data/{number:08d}-{uuid4().hex[:12]}"
         super().__init__(store.spark, number, deepcopy(base.tables), deepcopy(base.notes), folder)
+        self._base = base
         self._files = store.files
         self._manifest = store.manifest(number)
         self._ids_written: list[int] = []
+        self._lock = Lock()
+
+    @property
+    def highest_id(self) -> int:
+        """The highest id used before this draft. Ids of rows that it drops are never handed out again."""
+        with self._lock:
+            return self._base.highest_id
 
     def create_missing(self, *tables: Table) -> None:
         """Declare as empty those tables that do not exist yet."""
@@ -146,6 +164,8 @@ class Draft(Release):
 
     def append(self, table: Table, rows: DataFrame) -> Counter:
         """Add `rows` to the table. Returns counts of rows written."""
+        if crowded := [label for label, paths in self.tables.get(table.name, {}).items() if len(paths) >= MAX_FOLDERS]:
+            self.replace(table, self.read(table, crowded), crowded)
         written, counts = self._write(table, rows)
         self._extend(table, self.tables.get(table.name, {}), written)
         return counts
@@ -234,7 +254,7 @@ class Store:
         origin = open_tables(self.spark, location)
         draft = Draft(self, current)
         draft.adopt(origin, *tables)
-        draft.notes["highest_id"] = origin.notes.get("highest_id") or draft.highest_id
+        draft.notes["highest_id"] = Release(self.spark, 0, draft.tables, origin.notes).highest_id
         return draft.publish()
 
 

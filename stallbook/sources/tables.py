@@ -29,6 +29,7 @@ INSERTED, UPDATED, UNCHANGED, KEPT = ACTIONS = ("inserted", "updated", "unchange
 
 # The statuses of an order, in the order of its life.
 CREATED, IN_PROGRESS, DELIVERY, DONE = STATUSES = ("created", "in progress", "delivery", "done")
+OPEN_STATUSES = (CREATED, IN_PROGRESS, DELIVERY)
 
 
 @dataclass(frozen=True, eq=False)
@@ -36,7 +37,7 @@ class Table:
     """A declared table.
 
     `id` is its generated id, `key` its natural key, and `foreign_ids` point into other tables.
-    If `monthly_by` names a date or period column, the table is stored month by month, so that
+    If `monthly_by` names a date, stamp or period column, the table is stored month by month, so that
     jobs can read and rewrite single months.
     """
 
@@ -76,6 +77,11 @@ class Table:
         types = {name: kind for name, kind in self.types.items() if name != self.id}
         return Table(f"{self.name}_quarantine", {**types, "reason": TEXT})
 
+    @property
+    def set_aside(self) -> Table:
+        """The side table for streamed rows of this table that could not be used."""
+        return Table(f"{self.name}_set_aside", {**self.types, "reason": TEXT})
+
 
 def _person(role: str) -> dict[str, DataType]:
     return {f"{role}_name": TEXT, f"{role}_address": TEXT, f"{role}_birthday": DATE, f"{role}_email": TEXT}
@@ -140,6 +146,7 @@ FACTS = Table(
 )
 DIMENSIONS = (CRAFTSMEN, CUSTOMERS, PRODUCTS)
 WAREHOUSE_TABLES = (*DIMENSIONS, FACTS)
+DIMENSION_KEYS = tuple(part for dimension in DIMENSIONS for part in dimension.key)
 
 # --- The customer report.
 
@@ -183,5 +190,23 @@ MART_REJECTS = Table(
     },
 )
 
+# The report's figures without its favourites, which depend on other months.
+FIGURES = Table(
+    "customer_monthly_figures",
+    {
+        "customer_id": BIGINT,
+        "report_period": TEXT,
+        "customer_money": TOTAL,
+        "platform_money": BIGINT,
+        "count_order": BIGINT,
+        "avg_price_order": PRICE,
+        "median_time_order_completed": DAYS,
+        **STATUS_COUNTS,
+    },
+    monthly_by="report_period",
+)
+
+TABLES_WITH_IDS = (*WAREHOUSE_TABLES, MART)
+
 # One row per refresh of the mart. The latest date is the high-water mark.
 LOAD_LOG = Table("load_dates", {"id": BIGINT, STAMP: DATE})
