@@ -19,13 +19,13 @@ from stallbook.sources.tables import ACTION, DIMENSIONS, FACTS, INSERTED, KEPT,
 PREVIEW_SCHEMA = "table_name string, inserted long, changed long, unchanged long, kept long, conflict_keys long"
 
 
-def preview_load(spark: SparkSession, export_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def warehouse_load_preview(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Per warehouse table, how many rows a load would insert, change, confirm and leave alone.
 
     `conflict_keys` counts the keys it would quarantine. The numbers come from the load's own merge,
-    counted instead of written. Without `warehouse_dir`, the warehouse lies beside the export.
+    counted instead of written. The export lies in `data_dir`, and by default the warehouse too.
     """
-    export, release = Export.at(spark, export_dir), open_tables(spark, warehouse_dir or export_dir)
+    export, release = Export.at(spark, data_dir), open_tables(spark, warehouse_dir or data_dir)
     ids_above = release.highest_id
     dimensions: dict[Table, DataFrame] = {}
 

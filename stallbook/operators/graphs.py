@@ -12,8 +12,8 @@ from stallbook.operators.joins import lookup
 from stallbook.operators.skew import Skew
 from stallbook.sources.scratch import stash
 
-# Rounds of PageRank between two written copies of the scores: all that a lost executor can cost.
-ROUNDS_PER_STASH = 5
+# Iterations of PageRank between two written copies of the scores: all that a lost executor can cost.
+ITERATIONS_PER_STASH = 5
 
 
 def component_roots(links: DataFrame) -> DataFrame:
@@ -21,7 +21,7 @@ def component_roots(links: DataFrame) -> DataFrame:
 
     `links` has the same two columns, with `parent` less than `node`. Large-star and small-star
     steps alternate (Kiveris et al., "Connected Components in MapReduce and Beyond", 2014). They
-    never add links, and the number of rounds grows only with the logarithm of the longest chain.
+    never add links, and the number of passes grows only with the logarithm of the longest chain.
     """
     links = stash(links.distinct())
     while not _forms_stars(links):
@@ -51,12 +51,12 @@ def _forms_stars(links: DataFrame) -> bool:
     return ends.groupBy("id").agg(F.expr("bool_or(is_child) AND count(*) > 1 AS unsettled")).where("unsettled").isEmpty()
 
 
-def bipartite_pagerank(edges: DataFrame, ranked: str, other: str, rounds: int, damping: float) -> DataFrame:
+def bipartite_pagerank(edges: DataFrame, ranked: str, other: str, iterations: int, damping: float) -> DataFrame:
     """Weighted PageRank of the nodes in column `ranked`: their `score` and number of `neighbours`.
 
     `edges` has one row per pair of a `ranked` and an `other` node, with its `weight`. All scores
     start at 1 and are updated simultaneously. As a score only depends on the opposite side's
-    previous ones, each round needs to compute just one of the two sides.
+    previous ones, each iteration needs to compute just one of the two sides.
     """
     edges = stash(edges)
     skew = Skew(edges)
@@ -71,14 +71,14 @@ def bipartite_pagerank(edges: DataFrame, ranked: str, other: str, rounds: int, d
             placed = keys.salt(edges, opposite[side]).repartition(*keys.salted_key)
             leaving[side] = caches.enter_context(cached(placed.sortWithinPartitions(*keys.salted_key)))
 
-        side = other if rounds % 2 else ranked
+        side = other if iterations % 2 else ranked
         scores = edges.groupBy(side).agg(F.lit(1.0).alias("score"), *totals)
-        for remaining in reversed(range(rounds)):
+        for remaining in reversed(range(iterations)):
             shares = hot[side].replicate(scores.selectExpr(side, "score / strength AS share"))
             sent = leaving[side].join(shares.hint("merge"), hot[side].salted_key)
             side = opposite[side]
             score = 1 - damping + damping * F.sum(F.col("share") * F.col("weight"))
             scores = sent.groupBy(side).agg(score.alias("score"), *totals)
-            if remaining % ROUNDS_PER_STASH == 0:
+            if remaining % ITERATIONS_PER_STASH == 0:
                 scores = stash(scores)
     return scores.drop("strength")
