@@ -38,10 +38,10 @@ def craftsman_takings(spend: Column) -> Column:
     return F.round(spend * F.lit(1 - PLATFORM_SHARE), 2).cast(TOTAL_TYPE)
 
 
-def mean_price(price: Column | str) -> Column:
-    """The mean of the known prices, to the cent.
+def mean_price(spend: Column, priced_orders: Column) -> Column:
+    """The spend per order that has a price, to the cent; null if none has.
 
     `avg` rounds to six places first, which can tip a value just below half a cent over the edge;
     the quotient of sum and count keeps fifteen.
     """
-    return F.round(F.try_divide(F.sum(price), F.count(price)), 2).cast("decimal(15,2)")
+    return F.round(F.try_divide(spend, priced_orders), 2).cast("decimal(15,2)")

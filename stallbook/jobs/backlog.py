@@ -5,14 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from stallbook.functions.keys import is_complete
-from stallbook.jobs.load import LoadResult, merge_into
-from stallbook.operators.execution import cached
+from stallbook.jobs.load import LoadResult, admit, merge_into
 from stallbook.operators.joins import missing_from
 from stallbook.operators.merge import outranks
 from stallbook.operators.ordered import with_consecutive_ids
 from stallbook.operators.ranking import greatest_per_key
-from stallbook.plans.load import accepted, held_back, screen
+from stallbook.plans.load import screen
 from stallbook.sources.releases import Store, open_tables
+from stallbook.sources.scratch import stash
 from stallbook.sources.tables import CUSTOMERS, FACTS, STAGED_CUSTOMERS, STAGED_FACTS, STAMP
 
 
@@ -25,14 +25,11 @@ def merge_fact_backlog(spark: SparkSession, queue_dir: str, warehouse_dir: str)
     """
     queue = open_tables(spark, queue_dir).read(STAGED_FACTS)
     draft = Store(spark, warehouse_dir).draft()
-    draft.create_missing(FACTS)
-    with cached(screen(queue.distinct(), [*FACTS.key, STAMP])) as screened:
-        counts = {FACTS.quarantine.name: draft.replace(FACTS.quarantine, held_back(screened))}
-        usable, dated = accepted(screened), is_complete(FACTS.key)
-        newest = greatest_per_key(usable.where(dated), FACTS.key, [STAMP, *FACTS.attributes])
-        with cached(newest.unionByName(usable.where(~dated))) as incoming:
-            counts[FACTS.name] = merge_into(draft, FACTS, incoming, outranks([STAMP]))
-    return LoadResult(draft.publish(), counts)
+    admitted = admit(draft, FACTS, screen(queue.distinct(), [*FACTS.key, STAMP]))
+    usable, dated = draft.read(FACTS.incoming), is_complete(FACTS.key)
+    newest = greatest_per_key(usable.where(dated), FACTS.key, [STAMP, *FACTS.attributes])
+    merged = merge_into(draft, FACTS, stash(newest.unionByName(usable.where(~dated))), outranks([STAMP]))
+    return LoadResult(draft.publish(), {FACTS.name: admitted | merged})
 
 
 def assign_customer_ids(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stallbook.functions.dates import median_days, report_period
+from stallbook.functions.dates import report_period
 from stallbook.functions.money import craftsman_takings, platform_fee, total
-from stallbook.operators.execution import cached
-from stallbook.plans.report import FIGURE_INPUTS, count_status, top_categories
+from stallbook.operators.medians import aggregate_with_median
+from stallbook.plans.report import FIGURE_INPUTS, MEDIAN, top_categories
 from stallbook.plans.star import Warehouse
 from stallbook.sources.releases import Release, publish_table
 from stallbook.sources.tables import BIGINT, DAYS, DONE, TEXT, TOTAL, Table
@@ -30,25 +30,30 @@ CRAFTSMAN_MART = Table(
 )
 
 
-def craftsman_report(orders: DataFrame) -> DataFrame:
+def craftsman_report(warehouse: Warehouse) -> DataFrame:
     """Per craftsman and month: takings after the fee, orders, customers, completion time and best category."""
     group = ["craftsman_id", "month"]
-    figures = orders.groupBy(*group).agg(
+    orders = warehouse.dated().orders(*FIGURE_INPUTS, "craftsman_id", "product_type", shared=True)
+    tallies = orders.selectExpr(
+        *group, "days", "1L AS orders", f"if(order_status = '{DONE}', 1L, 0L) AS done", "product_price AS money"
+    )
+    figures = aggregate_with_median(
+        warehouse.skew.hot(["craftsman_id"]).condense(tallies, orders=F.sum, done=F.sum, money=F.sum),
+        group,
+        "days",
+        "orders",
+        MEDIAN,
         report_period("month").alias("report_period"),
-        craftsman_takings(total("product_price")).alias("craftsman_money"),
-        platform_fee(total("product_price")).alias("platform_money"),
-        F.count("*").alias("count_order"),
-        count_status(DONE),
-        median_days("days").alias("median_time_order_completed"),
+        craftsman_takings(total("money")).alias("craftsman_money"),
+        platform_fee(total("money")).alias("platform_money"),
+        F.sum("orders").alias("count_order"),
+        F.sum("done").alias("count_order_done"),
     )
-    # Counted apart: beside the median, a distinct count would carry one histogram per customer.
     customers = orders.groupBy(*group).agg(F.count_distinct("customer_id").alias("customers"))
     best = top_categories(orders, group, keep_ties=False).withColumnRenamed("product_type", "top_product_category")
-    return figures.join(customers, group).join(best, group).select(*CRAFTSMAN_MART.columns)
+    return figures.join(customers.hint("merge"), group).join(best.hint("merge"), group).select(*CRAFTSMAN_MART.columns)
 
 
 def rebuild_craftsman_mart(spark: SparkSession, warehouse_dir: str, mart_dir: str) -> Release:
     """Replace the craftsman mart by a report of all dated orders."""
-    orders = Warehouse.at(spark, warehouse_dir).dated().orders()
-    with cached(orders.select(*FIGURE_INPUTS, "craftsman_id", "product_type")) as narrow:
-        return publish_table(spark, mart_dir, CRAFTSMAN_MART, craftsman_report(narrow))
+    return publish_table(spark, mart_dir, CRAFTSMAN_MART, craftsman_report(Warehouse.at(spark, warehouse_dir)))

@@ -11,6 +11,7 @@ from stallbook.functions.dates import shift_month
 from stallbook.plans.changes import after
 from stallbook.plans.report import known_figures
 from stallbook.plans.star import Warehouse
+from stallbook.sources.layout import by_month
 from stallbook.sources.releases import Release, Store, open_tables, publish_table
 from stallbook.sources.tables import FIGURES
 
@@ -41,5 +42,5 @@ def backfill_figures(spark: SparkSession, warehouse_dir: str, figures_dir: str,
     draft.create_missing(FIGURES)
     # Empty, unless the figures were taken over from a folder that is not split by month.
     others = draft.read(FIGURES, months=()).where(~F.col("report_period").isin(months))
-    draft.replace(FIGURES, rebuilt.union(others), months)
+    draft.replace(FIGURES, by_month(rebuilt.union(others), FIGURES), months)
     return draft.publish()

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections import Counter
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 from functools import partial, reduce
@@ -10,22 +9,17 @@ from functools import partial, reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stallbook.functions.dates import from_micros, to_micros
-from stallbook.operators.execution import cached, side_by_side
+from stallbook.functions.dates import from_micros, instant, to_micros
+from stallbook.operators.execution import side_by_side
 from stallbook.operators.merge import merge
 from stallbook.plans.export import Export
-from stallbook.plans.load import (
-    CONFLICT,
-    LoadRules,
-    accepted,
-    dimension_versions,
-    fact_versions,
-    held_back,
-    lost_orders,
-)
+from stallbook.plans.load import CONFLICT, LoadRules, dimension_versions, fact_versions, unloaded_orders
 from stallbook.sources.frames import small_frame
 from stallbook.sources.releases import Draft, Release, Store
-from stallbook.sources.tables import DIMENSIONS, FACTS, INSERTED, LOST_ORDERS, STAMP, UPDATED, WAREHOUSE_TABLES, Table
+from stallbook.sources.scratch import stash
+from stallbook.sources.tables import DIMENSIONS, FACTS, INSERTED, STAMP, UNLOADED_ORDERS, UPDATED, WAREHOUSE_TABLES, Table
+
+SUMMARY_SCHEMA = "table_name string, accepted long, quarantined long, inserted long, updated long"
 
 
 class MergeConflictError(ValueError):
@@ -34,18 +28,19 @@ class MergeConflictError(ValueError):
 
 @dataclass(frozen=True)
 class LoadResult:
-    """The published warehouse, and per table the number of rows written, in all and by action."""
+    """The published warehouse, and what the load did to each table.
+
+    `counts` has, by table name, the source versions `accepted` and `quarantined`, and the rows
+    `inserted` and `updated`.
+    """
 
     release: Release
-    counts: dict[str, Counter]
+    counts: dict[str, dict[str, int]]
 
     def summary(self) -> DataFrame:
-        """One row per table and side table: the rows inserted, updated and written in all."""
-        rows = [
-            {"table_name": name, INSERTED: counts[INSERTED], UPDATED: counts[UPDATED], "written": counts["rows"]}
-            for name, counts in sorted(self.counts.items())
-        ]
-        return small_frame(self.release.spark, rows, "table_name string, inserted long, updated long, written long")
+        """The counts as one row per table."""
+        rows = [{"table_name": name, **counts} for name, counts in sorted(self.counts.items())]
+        return small_frame(self.release.spark, rows, SUMMARY_SCHEMA)
 
 
 def next_batch_time(warehouse: Release, wanted: datetime) -> datetime:
@@ -53,83 +48,98 @@ def next_batch_time(warehouse: Release, wanted: datetime) -> datetime:
 
     A refresh only sees stamps after its mark, so a load must never be stamped before an earlier one.
     """
-    stamps = [warehouse.read(table).select(STAMP) for table in WAREHOUSE_TABLES if warehouse.has(table)]
+    too_late = F.col(STAMP) >= instant(wanted)
+    stamps = [warehouse.read(table).select(STAMP).where(too_late) for table in WAREHOUSE_TABLES if warehouse.has(table)]
     newest = reduce(DataFrame.union, stamps).agg(F.unix_micros(F.max(STAMP))).first()[0] if stamps else None
-    if newest is None or newest < to_micros(wanted):
-        return from_micros(to_micros(wanted))
-    return from_micros(newest) + timedelta(seconds=1)
+    return from_micros(to_micros(wanted)) if newest is None else from_micros(newest) + timedelta(seconds=1)
+
 
+def admit(draft: Draft, table: Table, screened: DataFrame) -> dict[str, int]:
+    """Store screened versions: those without a `reason` in `table.incoming`, the others in its quarantine."""
+    counts = draft.divide(table.incoming, table.quarantine, screened, F.isnotnull("reason"))
+    return {"accepted": counts["rows"], "quarantined": counts["aside"]}
 
-def merge_into(draft: Draft, table: Table, incoming: DataFrame, update_if: Column | None = None) -> Counter:
-    """Upsert cached rows into a table of a draft, rewriting only the months in which they fall."""
+
+def merge_into(draft: Draft, table: Table, incoming: DataFrame, update_if: Column | None = None) -> dict[str, int]:
+    """Upsert stored or stashed rows into a table of a draft, rewriting only the months in which they fall."""
+    draft.create_missing(table)
     months = draft.months_touched(table, incoming)
-    merged = merge(draft.read(table, months), incoming, table, draft.highest_id, update_if)
-    return draft.replace(table, merged, months)
+    counts = draft.replace(table, merge(draft.read(table, months), incoming, table, update_if), months)
+    return {action: counts[action] for action in (INSERTED, UPDATED)}
 
 
 class WarehouseLoad:
     """One load, step by step. Readers see nothing of it before `publish`.
 
-    A load that stops earlier needs no cleaning up: the next one starts from the last release and,
-    given the same export and batch time, produces the very same rows and ids.
+    A load that stops earlier needs no cleaning up: the next one starts from the last release. If it
+    has the same `run_id`, which promises the same export and batch time, it skips the finished steps.
     """
 
-    def __init__(self, store: Store, export: Export, batch_time: datetime, rules: LoadRules = LoadRules()):
+    def __init__(
+        self,
+        store: Store,
+        export: Export,
+        batch_time: datetime,
+        rules: LoadRules = LoadRules(),
+        run_id: str | None = None,
+    ):
         self.export, self.batch_time, self.rules = export, batch_time, rules
-        self.draft = store.draft()
-        self.counts: dict[str, Counter] = {}
+        self.draft = store.draft(run_id)
+        self.counts: dict[str, dict[str, int]] = {}
 
-    def merge_dimensions(self, *dimensions: Table) -> None:
-        """Upsert the export's craftsmen, customers and products, or only the dimensions named."""
-        dimensions = dimensions or DIMENSIONS
-        self.draft.create_missing(*dimensions)
-        side_by_side(self.draft.spark, *(partial(self._merge_dimension, dimension) for dimension in dimensions))
+    def merge_dimensions(self, dimensions: tuple[Table, ...] = DIMENSIONS) -> None:
+        """Upsert the export's craftsmen, customers and products, or only some of them."""
+        self.counts |= self.draft.step("dimensions", partial(self._merge_dimensions, dimensions))
 
     def merge_facts(self) -> None:
         """Resolve the export's orders against the merged dimensions and upsert them."""
-        self.draft.create_missing(FACTS)
-        with (
-            cached(self.export.resolve(self.draft.read_all(DIMENSIONS), how="left")) as resolved,
-            cached(fact_versions(resolved, self.batch_time, self.rules)) as screened,
-        ):
-            self._quarantine(FACTS, screened)
-            side_by_side(
-                self.draft.spark,
-                partial(self._merge, FACTS, screened),
-                partial(self._replace, LOST_ORDERS, lost_orders(self.export, resolved, screened)),
-            )
+        self.counts[FACTS.name] = self.draft.step("facts", self._merge_facts)
 
     def publish(self) -> LoadResult:
         return LoadResult(self.draft.publish(), self.counts)
 
-    def _merge_dimension(self, dimension: Table) -> None:
-        with cached(dimension_versions(self.export, dimension, self.batch_time, self.rules)) as screened:
-            self._quarantine(dimension, screened)
-            self._merge(dimension, screened)
+    def _merge_dimensions(self, dimensions: tuple[Table, ...]) -> dict:
+        def merge_one(table: Table) -> tuple[str, dict]:
+            admitted = self._admit(table, dimension_versions(self.export, table, self.batch_time, self.rules))
+            return table.name, admitted | self._merge(table)
+
+        return dict(side_by_side(self.draft.spark, *(partial(merge_one, table) for table in dimensions)))
+
+    def _merge_facts(self) -> dict:
+        draft = self.draft
+        resolved = stash(self.export.resolve(draft.read_all(DIMENSIONS), how="left"))
+        admitted = self._admit(FACTS, fact_versions(resolved, self.batch_time, self.rules))
+        unloaded = unloaded_orders(self.export, resolved, draft.read(FACTS.quarantine))
+        merged, _ = side_by_side(draft.spark, partial(self._merge, FACTS), partial(draft.replace, UNLOADED_ORDERS, unloaded))
+        return admitted | merged
 
-    def _quarantine(self, table: Table, screened: DataFrame) -> None:
+    def _admit(self, table: Table, screened: DataFrame) -> dict[str, int]:
+        counts = admit(self.draft, table, screened)
         if self.rules.on_conflict == "fail":
-            example = screened.where(f"reason = '{CONFLICT}'").select(*table.key).first()
-            if example:
+            conflicts = self.draft.read(table.quarantine).where(F.col("reason") == CONFLICT)
+            if example := conflicts.select(*table.key).first():
                 raise MergeConflictError(f"Several versions for a key of {table.name}, such as {example.asDict()}.")
-        self._replace(table.quarantine, held_back(screened))
+        return counts
 
-    def _merge(self, table: Table, screened: DataFrame) -> None:
-        self.counts[table.name] = merge_into(self.draft, table, accepted(screened), self.rules.update_if(table))
-
-    def _replace(self, table: Table, rows: DataFrame) -> None:
-        self.counts[table.name] = self.draft.replace(table, rows)
+    def _merge(self, table: Table) -> dict[str, int]:
+        return merge_into(self.draft, table, self.draft.read(table.incoming), self.rules.update_if(table))
 
 
 def load_warehouse(
-    spark: SparkSession, export_dir: str, warehouse_dir: str, batch_time: datetime, rules: LoadRules = LoadRules()
+    spark: SparkSession,
+    export_dir: str,
+    warehouse_dir: str,
+    batch_time: datetime,
+    rules: LoadRules = LoadRules(),
+    run_id: str | None = None,
 ) -> LoadResult:
     """Merge an export into the warehouse, or create the warehouse from it, and publish the result.
 
-    The four tables are published together with this load's side tables: `<table>_quarantine` for
-    versions that were held back, and `lost_orders` for source rows that gave no fact.
+    The four tables are published together with this load's side tables: `<table>_incoming` for the
+    versions that were merged, `<table>_quarantine` for those held back, and `unloaded_orders` for
+    the source rows that gave no fact.
     """
-    load = WarehouseLoad(Store(spark, warehouse_dir), Export.at(spark, export_dir), batch_time, rules)
+    load = WarehouseLoad(Store(spark, warehouse_dir), Export.at(spark, export_dir), batch_time, rules, run_id)
     load.merge_dimensions()
     load.merge_facts()
     return load.publish()
@@ -143,7 +153,7 @@ def load_dimension(
     batch_time: datetime,
     rules: LoadRules = LoadRules(),
 ) -> LoadResult:
-    """Merge one dimension of an export and publish it with its quarantine. The facts stay as they are."""
+    """Merge one dimension of an export and publish it with its side tables. The facts stay as they are."""
     load = WarehouseLoad(Store(spark, warehouse_dir), Export.at(spark, export_dir), batch_time, rules)
-    load.merge_dimensions(dimension)
+    load.merge_dimensions((dimension,))
     return load.publish()

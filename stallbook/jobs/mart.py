@@ -1,14 +1,13 @@
 """Building the customer report mart and keeping it current.
 
-A mart location holds three tables that are always published together: the mart, the report rows
-it had to reject, and the load log. So the high-water mark cannot move without the rows it stands
+The mart, the report rows it had to reject and the load log lie at one location and are always
+published together. So the high-water mark cannot move without the rows it stands
 for, and a refresh that dies halfway is simply run again.
 """
 
 from __future__ import annotations
 
-from collections import Counter
-from dataclasses import asdict, dataclass, fields
+from dataclasses import asdict, dataclass
 from datetime import date
 from functools import partial
 from typing import Literal
@@ -17,14 +16,33 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stallbook.functions.dates import utc_date
-from stallbook.operators.execution import cached, side_by_side
-from stallbook.operators.ids import with_new_ids
-from stallbook.plans.changes import DIMENSION_STAMPS, after, changed_since, newest_stamp, read_mark, with_log_entry
-from stallbook.plans.report import ReportShape, customer_report
+from stallbook.operators.execution import side_by_side
+from stallbook.operators.sizing import for_broadcast
+from stallbook.plans.changes import (
+    ALL_STAMPS,
+    DIMENSION_STAMPS,
+    NEVER_LOADED,
+    after,
+    changed_since,
+    read_mark,
+    with_log_entry,
+)
+from stallbook.plans.report import ReportShape, customer_report, in_mart_types
 from stallbook.plans.star import Warehouse
 from stallbook.sources.frames import small_frame
-from stallbook.sources.releases import Draft, Months, Release, Store, open_tables
-from stallbook.sources.tables import ACTION, INSERTED, KEPT, LOAD_LOG, MART, MART_NULLABLE, MART_REJECTS, UPDATED
+from stallbook.sources.releases import Draft, Release, Store, open_tables
+from stallbook.sources.tables import (
+    ACTION,
+    AFFECTED_CUSTOMERS,
+    INSERTED,
+    KEPT,
+    LOAD_LOG,
+    MART,
+    MART_AMOUNTS,
+    MART_NULLABLE,
+    MART_REJECTS,
+    UPDATED,
+)
 
 
 class MartConstraintError(ValueError):
@@ -52,50 +70,61 @@ class RefreshRules:
         if self.on_violation not in ("reject", "fail") or self.mark_from not in ("dimensions", "all"):
             raise ValueError(f"Unknown rule in {self}.")
 
+    @property
+    def stamps(self) -> tuple[str, ...]:
+        """The stamps that set the next mark."""
+        return ALL_STAMPS if self.mark_from == "all" else DIMENSION_STAMPS
+
     def load_date(self) -> Column:
-        """The aggregate that gives the date to log for a set of orders."""
-        return utc_date(F.max(newest_stamp() if self.mark_from == "all" else F.greatest(*DIMENSION_STAMPS)))
+        """The aggregate that gives the newest of those stamps for a set of orders, as a date."""
+        return utc_date(F.max(F.greatest(*self.stamps))).alias("load_date")
+
+    def date_to_log(self, load_date: date | None, mark: date) -> date:
+        return load_date or self.idle_date or mark
 
 
 @dataclass(frozen=True)
 class RefreshStatus:
-    """What a refresh did. `rejected` counts all rows in the side table, earlier ones included."""
+    """What a refresh did.
+
+    `rejected` counts all rows in the side table, earlier ones included. A full refresh does not look
+    for changes, so its `changed_orders` and `affected_customers` are None.
+    """
 
     mode: str
     release: int
-    changed_orders: int
-    affected_customers: int
     inserted: int
     updated: int
+    kept: int
     rejected: int
     previous_mark: date
     logged_date: date
+    changed_orders: int | None = None
+    affected_customers: int | None = None
 
-    def to_frame(self, spark: SparkSession) -> DataFrame:
+    def summary(self, spark: SparkSession) -> DataFrame:
         """The status as a one-row DataFrame."""
-        types = {"str": "string", "int": "long", "date": "date"}
-        schema = ", ".join(f"{field.name} {types[field.type]}" for field in fields(self))
-        return small_frame(spark, [asdict(self)], schema)
+        types = {"mode": "string", "previous_mark": "date", "logged_date": "date"}
+        return small_frame(spark, [asdict(self)], ", ".join(f"{name} {types.get(name, 'long')}" for name in asdict(self)))
 
 
 class MartRefresh:
-    """One refresh in two steps: write the report, in full or in part, then `log_and_publish`."""
+    """One refresh in two steps: write the report, in full or in part, then `log_and_publish`.
 
-    def __init__(self, store: Store, warehouse: Warehouse, rules: RefreshRules = RefreshRules()):
+    Started again with the same `run_id`, a refresh does not repeat a report that it has written.
+    """
+
+    def __init__(
+        self, store: Store, warehouse: Warehouse, rules: RefreshRules = RefreshRules(), run_id: str | None = None
+    ):
         self.warehouse, self.rules = warehouse, rules
-        self.draft = store.draft()
+        self.draft = store.draft(run_id)
         self.draft.create_missing(MART, MART_REJECTS, LOAD_LOG)
         self._status: dict = {}
 
     def write_all(self, shape: ReportShape) -> None:
         """Report every order, dropping the stored mart and its log."""
-        draft = self.draft
-        draft.clear(LOAD_LOG)
-        totals = self.warehouse.orders().groupBy("customer_id").agg(*self._per_customer())
-        summary, written = side_by_side(
-            draft.spark, partial(_summarise, totals), partial(_write_whole, draft, self.warehouse, shape, self.rules)
-        )
-        self._note("full", read_mark(draft.read(LOAD_LOG)), summary, *written)
+        self._status = self.draft.step("full_report", partial(self._write_all, shape))
 
     def write_changes(self) -> None:
         """Report anew, from their whole history, the customers with an order changed since the mark.
@@ -103,89 +132,94 @@ class MartRefresh:
         All of their rows are replaced, which covers new customers, new months and restated months
         alike and gives what a full refresh would. Other customers' rows stay as they are.
         """
-        draft, shape = self.draft, ReportShape(**self.draft.notes.get("shape", {}))
-        mark = read_mark(draft.read(LOAD_LOG))
-        with cached(changed_since(self.warehouse, mark).groupBy("customer_id").agg(*self._per_customer())) as affected:
-            summary = _summarise(affected)
-            customers = affected.select("customer_id")
-            history = self.warehouse.joined(customers, "customer_id", "left_semi")
-            with cached(customer_report(history, shape)) as report:
-                others = draft.read(MART_REJECTS).join(customers, "customer_id", "left_anti")
-                rejected = _write_rejects(draft, report, self.rules, others)
-                months = draft.months_touched(MART, report)
-                rows = _restate(draft.read(MART, months), customers, _sound(report), shape, draft.highest_id)
-                self._note("incremental", mark, summary, _write_mart(draft, rows, months), rejected)
+        self._status = self.draft.step("changed_report", self._write_changes)
 
     def log_and_publish(self) -> RefreshStatus:
         """Append the load to the log and show the new mart to readers."""
-        self.draft.replace(LOAD_LOG, with_log_entry(self.draft.read(LOAD_LOG), self._status["logged_date"]))
-        return RefreshStatus(release=self.draft.publish().number, **self._status)
+        dates = {name: date.fromisoformat(self._status[name]) for name in ("previous_mark", "logged_date")}
+        self.draft.replace(LOAD_LOG, with_log_entry(self.draft.read(LOAD_LOG), dates["logged_date"]))
+        return RefreshStatus(release=self.draft.publish().number, **(self._status | dates))
+
+    def _write_all(self, shape: ReportShape) -> dict:
+        self.draft.clear(LOAD_LOG, AFFECTED_CUSTOMERS)
+        counts = _write_whole(self.draft, self.warehouse, shape, self.rules)
+        return self._describe("full", counts, NEVER_LOADED, counts["load_date"])
 
-    def _per_customer(self) -> list[Column]:
-        return [F.count("*").alias("orders"), self.rules.load_date().alias("load_date")]
+    def _write_changes(self) -> dict:
+        draft, shape = self.draft, ReportShape(**self.draft.notes.get("shape", {}))
+        mark = read_mark(draft.read(LOAD_LOG))
+        changes = changed_since(self.warehouse, mark, "customer_id").groupBy("customer_id")
+        draft.replace(AFFECTED_CUSTOMERS, changes.agg(F.count("*").alias("changed_orders"), self.rules.load_date()))
+        affected = draft.read(AFFECTED_CUSTOMERS)
+
+        customers = affected.select("customer_id")
+        report = customer_report(self.warehouse.joined(customers, "customer_id", "left_semi"), shape).drop("load_date")
+        counts, (number, orders, load_date) = side_by_side(
+            draft.spark,
+            partial(_write_report, draft, _restated(draft, customers, in_mart_types(report), shape), self.rules),
+            affected.agg(F.count("*"), F.sum("changed_orders"), F.max("load_date")).first,
+        )
+        status = self._describe("incremental", counts, mark, load_date)
+        return {**status, "changed_orders": orders or 0, "affected_customers": number}
 
-    def _note(self, mode: str, mark: date, summary: dict, mart: Counter, rejected: Counter) -> None:
-        self._status = {
+    def _describe(self, mode: str, counts: dict, mark: date, load_date: date | None) -> dict:
+        return {
             "mode": mode,
-            "changed_orders": summary["orders"] or 0,
-            "affected_customers": summary["customers"],
-            "inserted": mart[INSERTED],
-            "updated": mart[UPDATED],
-            "rejected": rejected["rows"],
-            "previous_mark": mark,
-            "logged_date": summary["load_date"] or self.rules.idle_date or mark,
+            **{action: counts[action] for action in (INSERTED, UPDATED, KEPT)},
+            "rejected": counts["aside"],
+            "previous_mark": mark.isoformat(),
+            "logged_date": self.rules.date_to_log(load_date, mark).isoformat(),
         }
 
 
-def _summarise(per_customer: DataFrame) -> dict:
-    totals = [F.count("*").alias("customers"), F.sum("orders").alias("orders"), F.max("load_date").alias("load_date")]
-    return per_customer.agg(*totals).first().asDict()
+def _with_action(report: DataFrame, action: Column) -> DataFrame:
+    return report.withColumn(ACTION, F.when(F.isnull("violations"), action))
 
 
-def _sound(report: DataFrame) -> DataFrame:
-    return report.where("violations IS NULL").drop("violations")
+def _restated(stored: Release, customers: DataFrame, report: DataFrame, shape: ReportShape) -> DataFrame:
+    """The stored report with the rows of `customers` replaced by `report`. Rows that stay keep their ids."""
+    if (few := for_broadcast(customers)) is not None:
+        customers = few
+    mart = stored.read(MART)
+    earlier_ids = mart.select(*shape.row_key, MART.id).join(customers, "customer_id", "left_semi")
+    restated = report.join(earlier_ids, shape.row_key, "left")
+    everyone = mart.unionByName(stored.read(MART_REJECTS), allowMissingColumns=True)
+    return _with_action(everyone.join(customers, "customer_id", "left_anti"), F.lit(KEPT)).unionByName(
+        _with_action(restated, F.when(F.isnull(MART.id), INSERTED).otherwise(UPDATED))
+    )
 
 
-def _inserted(rows: DataFrame, shape: ReportShape, ids_above: int) -> DataFrame:
-    return with_new_ids(rows, MART.id, ids_above, shape.row_key).withColumn(ACTION, F.lit(INSERTED))
-
-
-def _restate(stored: DataFrame, customers: DataFrame, report: DataFrame, shape: ReportShape, ids_above: int):
-    """The stored rows with those of `customers` replaced by `report`. Rows that stay keep their ids."""
-    earlier_ids = stored.join(customers, "customer_id", "left_semi").select(*shape.row_key, MART.id)
-    kept = stored.join(customers, "customer_id", "left_anti").withColumn(ACTION, F.lit(KEPT))
-    updated = report.join(earlier_ids, shape.row_key).withColumn(ACTION, F.lit(UPDATED))
-    inserted = _inserted(report.join(earlier_ids, shape.row_key, "left_anti"), shape, ids_above)
-    return kept.unionByName(updated).unionByName(inserted)
-
-
-def _write_whole(draft: Draft, warehouse: Warehouse, shape: ReportShape, rules: RefreshRules):
+def _write_whole(draft: Draft, warehouse: Warehouse, shape: ReportShape, rules: RefreshRules) -> dict:
     draft.notes["shape"] = asdict(shape)
-    with cached(customer_report(warehouse, shape)) as report:
-        rejected = _write_rejects(draft, report, rules)
-        return _write_mart(draft, _inserted(_sound(report), shape, draft.highest_id)), rejected
+    report = in_mart_types(customer_report(warehouse, shape, rules.stamps)).withColumn(MART.id, F.lit(None))
+    return _write_report(draft, _with_action(report, F.lit(INSERTED)), rules, load_date=F.max("load_date"))
 
 
-def _write_rejects(draft: Draft, report: DataFrame, rules: RefreshRules, earlier: DataFrame | None = None) -> Counter:
-    rejects = report.where("violations IS NOT NULL")
-    if rules.on_violation == "fail" and (example := rejects.select(*MART.key, "violations").first()):
-        raise MartConstraintError(f"The report has rows that the mart cannot take, such as {example.asDict(True)}.")
-    return draft.replace(MART_REJECTS, rejects if earlier is None else earlier.unionByName(rejects))
-
-
-def _write_mart(draft: Draft, rows: DataFrame, months: Months = None) -> Counter:
-    """Write mart rows, then check the files, since Parquet enforces neither keys nor NOT NULL."""
-    counts = draft.replace(MART, rows, months)
-    check_mart(draft.read(MART, months))
+def _write_report(draft: Draft, report: DataFrame, rules: RefreshRules, **metrics: Column) -> dict:
+    """Write the mart and its rejects, then check the files, since Parquet enforces neither keys nor NOT NULL."""
+    counts = draft.divide(MART, MART_REJECTS, report, F.isnotnull("violations"), **metrics)
+    if rules.on_violation == "fail" and counts["aside"]:
+        example = draft.read(MART_REJECTS).select(*MART.key, "violations").first().asDict(recursive=True)
+        raise MartConstraintError(f"The report has {counts['aside']} rows that the mart cannot take, such as {example}.")
+    check_mart(draft.read(MART))
     return counts
 
 
 def check_mart(mart: DataFrame) -> None:
-    """Raise MartConstraintError if a required value is missing or an id is repeated."""
-    missing = " OR ".join(f"{name} IS NULL" for name in MART.columns if name not in MART_NULLABLE)
-    per_id = mart.groupBy(MART.id).agg(F.count("*").alias("copies"), F.expr(f"count_if({missing}) AS incomplete"))
-    if example := per_id.where("copies > 1 OR incomplete > 0").coalesce(1).first():
-        raise MartConstraintError(f"The mart has a repeated id or a missing value: {example.asDict()}.")
+    """Raise MartConstraintError if a required value is missing or an id is repeated.
+
+    The files' statistics answer the first question. For the second, 64 neighbouring ids share one
+    bitmap, which must have as many bits set as it has rows.
+    """
+    incomplete = mart.where(" OR ".join(f"{name} IS NULL" for name in MART.columns if name not in MART_NULLABLE))
+    repeats = mart.groupBy(F.shiftright(MART.id, 6)).agg(
+        F.expr(f"count(*) - bit_count(bit_or(shiftleft(1L, int({MART.id} & 63)))) AS surplus")
+    )
+    example, (surplus,) = side_by_side(mart.sparkSession, incomplete.first, repeats.agg(F.sum("surplus")).first)
+    if example:
+        raise MartConstraintError(f"The mart lacks a required value in {example.asDict()}.")
+    if surplus:
+        raise MartConstraintError(f"The mart has {surplus} rows that repeat an id.")
 
 
 def rebuild_mart(
@@ -194,21 +228,26 @@ def rebuild_mart(
     mart_dir: str,
     shape: ReportShape = ReportShape(),
     rules: RefreshRules = RefreshRules(),
+    run_id: str | None = None,
 ) -> RefreshStatus:
     """Replace the mart by a report of the whole warehouse, and start a new load log.
 
     Later refreshes keep the `shape` chosen here.
     """
-    refresh = MartRefresh(Store(spark, mart_dir), Warehouse.at(spark, warehouse_dir), rules)
+    refresh = MartRefresh(Store(spark, mart_dir), Warehouse.at(spark, warehouse_dir), rules, run_id)
     refresh.write_all(shape)
     return refresh.log_and_publish()
 
 
 def refresh_mart(
-    spark: SparkSession, warehouse_dir: str, mart_dir: str, rules: RefreshRules = RefreshRules()
+    spark: SparkSession,
+    warehouse_dir: str,
+    mart_dir: str,
+    rules: RefreshRules = RefreshRules(),
+    run_id: str | None = None,
 ) -> RefreshStatus:
     """Bring the mart up to date from its high-water mark. A missing mart counts as never loaded."""
-    refresh = MartRefresh(Store(spark, mart_dir), Warehouse.at(spark, warehouse_dir), rules)
+    refresh = MartRefresh(Store(spark, mart_dir), Warehouse.at(spark, warehouse_dir), rules, run_id)
     refresh.write_changes()
     return refresh.log_and_publish()
 
@@ -227,19 +266,18 @@ def take_over_log(
     return draft.publish()
 
 
-def advance_log(
-    spark: SparkSession, warehouse_dir: str, log_dir: str, rules: RefreshRules = RefreshRules()
-) -> Release:
+def advance_log(spark: SparkSession, warehouse_dir: str, log_dir: str, rules: RefreshRules = RefreshRules()) -> Release:
     """Append the next mark to a load log, for a report that is refreshed by other means."""
     draft = Store(spark, log_dir).draft()
     draft.create_missing(LOAD_LOG)
     log = draft.read(LOAD_LOG)
     mark = read_mark(log)
-    newest = changed_since(Warehouse.at(spark, warehouse_dir), mark).agg(rules.load_date()).first()[0]
-    draft.replace(LOAD_LOG, with_log_entry(log, newest or rules.idle_date or mark))
+    load_date = changed_since(Warehouse.at(spark, warehouse_dir), mark).agg(rules.load_date()).first()[0]
+    draft.replace(LOAD_LOG, with_log_entry(log, rules.date_to_log(load_date, mark)))
     return draft.publish()
 
 
 def whole_report(release: Release) -> DataFrame:
-    """The mart's rows together with the rejected ones, in the wider types of the latter."""
-    return release.read(MART_REJECTS).unionByName(release.read(MART).drop(MART.id), allowMissingColumns=True)
+    """The mart's rows together with the rejected ones, in types wide enough for the latter."""
+    rejects = release.read(MART_REJECTS).withColumns({name: F.col(f"amounts.{name}") for name in MART_AMOUNTS})
+    return rejects.drop("amounts").unionByName(release.read(MART).drop(MART.id), allowMissingColumns=True)

@@ -2,54 +2,63 @@
 
 from __future__ import annotations
 
-from contextlib import ExitStack
-from functools import partial
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from stallbook.functions.dates import EPOCH
-from stallbook.operators.execution import cached, side_by_side
-from stallbook.operators.merge import differs, merge
+from stallbook.functions.keys import is_complete
+from stallbook.operators.joins import missing_from
 from stallbook.plans.export import Export
-from stallbook.plans.load import LoadRules, accepted, dimension_versions, fact_versions, held_back
-from stallbook.sources.frames import small_frame
 from stallbook.sources.releases import open_tables
-from stallbook.sources.tables import ACTION, DIMENSIONS, FACTS, INSERTED, KEPT, UNCHANGED, UPDATED, Table
-
-PREVIEW_SCHEMA = "table_name string, inserted long, changed long, unchanged long, kept long, conflict_keys long"
+from stallbook.sources.tables import DIMENSIONS, FACTS, WAREHOUSE_TABLES, Table
 
 
 def warehouse_load_preview(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Per warehouse table, how many rows a load would insert, change, confirm and leave alone.
 
-    `conflict_keys` counts the keys it would quarantine. The numbers come from the load's own merge,
-    counted instead of written. The export lies in `data_dir`, and by default the warehouse too.
+    `conflict_keys` counts the keys it would quarantine. The export lies in `data_dir`, and by
+    default the warehouse too.
     """
-    export, release = Export.at(spark, data_dir), open_tables(spark, warehouse_dir or data_dir)
-    ids_above = release.highest_id
-    dimensions: dict[Table, DataFrame] = {}
-
-    with ExitStack() as caches:
-
-        def outcome(table: Table, versions: DataFrame) -> dict:
-            screened = caches.enter_context(cached(versions))
-            conflicts = held_back(screened).select(*table.key).distinct().count()
-            merged = merge(release.read(table), accepted(screened), table, ids_above, differs(table.attributes))
-            if table is not FACTS:
-                merged = merged.select(*table.key, table.id, ACTION)
-                merged = dimensions[table] = caches.enter_context(cached(merged))
-            actions = dict(merged.groupBy(ACTION).count().collect())
-            return {
-                "table_name": table.name,
-                "inserted": actions.get(INSERTED, 0),
-                "changed": actions.get(UPDATED, 0),
-                "unchanged": actions.get(UNCHANGED, 0),
-                "kept": actions.get(KEPT, 0),
-                "conflict_keys": conflicts,
-            }
-
-        rules = LoadRules()
-        steps = [partial(outcome, table, dimension_versions(export, table, EPOCH, rules)) for table in DIMENSIONS]
-        outcomes = side_by_side(spark, *steps)
-        outcomes.append(outcome(FACTS, fact_versions(export.resolve(dimensions), EPOCH, rules)))
-    return small_frame(spark, outcomes, PREVIEW_SCHEMA)
+    export = Export.at(spark, data_dir)
+    stored = open_tables(spark, warehouse_dir or data_dir).read_all(WAREHOUSE_TABLES)
+    offered = {table: export.mentions(table) for table in DIMENSIONS}
+    offered[FACTS] = export.resolve({table: _ids_after_load(stored[table], export, table) for table in DIMENSIONS})
+    return reduce(DataFrame.union, (_outcome(stored[table], offered[table], table) for table in WAREHOUSE_TABLES))
+
+
+def _ids_after_load(stored: DataFrame, export: Export, table: Table) -> DataFrame:
+    """The keys and ids that a dimension would have. A hash of the key stands in for an id not given out yet."""
+    undisputed = export.versions(table).groupBy(*table.key).count().where("count = 1")
+    new = missing_from(undisputed, stored, table.key)
+    return stored.select(*table.key, table.id).union(new.select(*table.key, F.xxhash64(*table.key)))
+
+
+def _outcome(stored: DataFrame, offered: DataFrame, table: Table) -> DataFrame:
+    """One row of counts. It takes only aggregations, first per version and then per key, and no join."""
+    sides = (
+        rows.select(*table.version_columns, F.lit(is_stored).alias("is_stored"))
+        for rows, is_stored in ((stored, True), (offered, False))
+    )
+    return (
+        DataFrame.union(*sides)
+        .groupBy(*table.version_columns)
+        .agg(F.count_if("is_stored").alias("stored"), F.expr("bool_or(NOT is_stored) AS offered"))
+        .groupBy(*table.key)
+        .agg(
+            F.count_if("offered").alias("versions"),
+            F.sum("stored").alias("stored"),
+            F.expr("sum(if(offered, stored, 0)) AS confirmed"),
+        )
+        .withColumn("complete", is_complete(table.key))
+        .withColumn("merged", F.expr("complete AND versions = 1"))
+        .selectExpr(
+            f"'{table.name}' AS table_name",
+            "sum(if(complete, int(merged AND stored = 0), versions)) AS inserted",
+            "sum(if(merged, stored - confirmed, 0)) AS changed",
+            "sum(if(merged, confirmed, 0)) AS unchanged",
+            "sum(if(merged, 0, stored)) AS kept",
+            "count_if(complete AND versions > 1) AS conflict_keys",
+        )
+        .fillna(0)
+    )

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from stallbook.operators.execution import side_by_side
 from stallbook.plans.duplicates import repoint, surplus_facts, surplus_members, without
+from stallbook.sources.layout import by_month
 from stallbook.sources.releases import Release, Store
 from stallbook.sources.tables import BIGINT, DIMENSIONS, FACTS, WAREHOUSE_TABLES, Table
 
@@ -29,7 +30,7 @@ def repair_warehouse(spark: SparkSession, warehouse_dir: str) -> Release:
 
     def fold(table: Table, rows: DataFrame, surplus: DataFrame) -> DataFrame:
         draft.replace(ID_MAPS[table], surplus)
-        draft.replace(table, without(rows, table, draft.read(ID_MAPS[table])))
+        draft.replace(table, by_month(without(rows, table, draft.read(ID_MAPS[table])), table))
         return draft.read(ID_MAPS[table])
 
     stored = draft.read_all(DIMENSIONS)

@@ -23,5 +23,4 @@ def stage_facts(spark: SparkSession, export_dir: str, warehouse_dir: str, stagin
 
 def stage_lost_orders(spark: SparkSession, export_dir: str, staging_dir: str) -> Release:
     """Replace `lost_orders` by the order rows that lack a customer or part of a natural key."""
-    lost = Export.at(spark, export_dir).with_loss_reason().where("reason IS NOT NULL")
-    return publish_table(spark, staging_dir, LOST_ORDERS, lost)
+    return publish_table(spark, staging_dir, LOST_ORDERS, Export.at(spark, export_dir).lost_orders())

@@ -27,7 +27,7 @@ def unusual_customer_months(spark: SparkSession, data_dir: str, threshold: float
     """
     warehouse = Warehouse.at(spark, data_dir).dated()
     figures = (
-        warehouse.sales()
+        warehouse.sales("customer_id", "month", "order_status", "product_price")
         .groupBy("customer_id", "month")
         .agg(F.count("*").alias("count_order"), count_status(DONE), total("product_price").alias("customer_money"))
         .withColumn("log_spend", F.asinh(F.col("customer_money").cast("double")))

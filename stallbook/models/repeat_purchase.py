@@ -5,7 +5,7 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,19 +39,20 @@ def repeat_purchase_model(
             _ordered(cutoff, end).alias("ordered_again"),
         )
     )
-    training, current = (
-        customers.where(F.isnotnull(habits)).withColumn("features", array_to_vector(habits))
-        for habits in (F.col("habits_then"), F.col("habits_now"))
-    )
+    training = customers.where("habits_then IS NOT NULL").select(array_to_vector("habits_then").alias("features"), "label")
+    probability = _fitted_probability(training, F.col("habits_now")).alias("probability")
+    return customers.where("habits_now IS NOT NULL").select("customer_id", probability, "ordered_again")
+
 
+def _fitted_probability(training: DataFrame, habits: Column) -> Column:
+    """Fit the regression and return it as a plain expression, which scores rows without shipping a model."""
     examples, returned = training.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
-    if 0 < returned < examples:
-        model = LogisticRegression(regParam=0.001, maxIter=25, tol=1e-4, aggregationDepth=3).fit(training)
-        scored = model.transform(current).withColumn("probability", vector_to_array(F.col("probability"))[1])
-    else:
+    if returned in (0, examples):
         # With only one outcome there is nothing to fit; Laplace's rule keeps the guess away from 0 and 1.
-        scored = current.withColumn("probability", F.lit((returned + 1) / (examples + 2)))
-    return scored.select("customer_id", "probability", "ordered_again")
+        return F.lit((returned + 1) / (examples + 2))
+    model = LogisticRegression(regParam=0.001, maxIter=25, tol=1e-4, aggregationDepth=3).fit(training)
+    log_odds = sum((habits[place] * weight for place, weight in enumerate(model.coefficients.tolist())), model.intercept)
+    return 1 / (1 + F.exp(-log_odds))
 
 
 def _habits(day: date) -> Column:

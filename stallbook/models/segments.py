@@ -26,9 +26,9 @@ def customer_segments(
     do not claim the segments for themselves. Segments are numbered from 0 by rising spend.
     """
     customers = stash(
-        Warehouse.at(spark, data_dir, (PRODUCTS,))
+        Warehouse.at(spark, data_dir, [PRODUCTS])
         .where(F.col("order_created_date") < as_of)
-        .described(PRODUCTS, how="left")
+        .all_facts("customer_id", "order_created_date", "product_price")
         .groupBy("customer_id")
         .agg(
             F.datediff(F.lit(as_of), F.max("order_created_date")).alias("recency_days"),

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stallbook.functions.keys import is_complete
-from stallbook.operators.skew import SALT, Skew, is_small
+from stallbook.operators.sizing import is_small
+from stallbook.operators.skew import SALT, Skew
 
 
 def _parts(on: str | Sequence[str]) -> list[str]:

@@ -8,10 +8,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stallbook.functions.keys import is_complete
-from stallbook.operators.ids import with_new_ids
-from stallbook.operators.joins import lookup, missing_from
+from stallbook.operators.joins import lookup, missing_from, salted_lookup
+from stallbook.operators.sizing import estimated_bytes, for_broadcast
+from stallbook.operators.skew import Skew
+from stallbook.sources.layout import by_month
 from stallbook.sources.tables import ACTION, INSERTED, KEPT, STAMP, UNCHANGED, UPDATED, Table
 
+# Broadcasting a batch means reading the table twice. That pays if the table is this many times larger.
+BROADCAST_RATIO = 4
+
 
 def _side(name: str, columns: Sequence[str]) -> Column:
     return F.struct(*(f"{name}.{column}" for column in columns))
@@ -29,40 +34,47 @@ def outranks(columns: Sequence[str]) -> Column:
 
 def conflicting_keys(versions: DataFrame, key: Sequence[str]) -> DataFrame:
     """The complete keys that several of the distinct rows share, with their number of `versions`."""
-    return versions.where(is_complete(key)).groupBy(*key).agg(F.count("*").alias("versions")).where("versions > 1")
+    return versions.groupBy(*key).agg(F.count_if(is_complete(key)).alias("versions")).where("versions > 1")
 
 
-def merge(
-    stored: DataFrame, incoming: DataFrame, table: Table, ids_above: int, update_if: Column | None = None
-) -> DataFrame:
-    """The rows of `table` after upserting `incoming` into `stored`, each with its `action`.
+def merge(stored: DataFrame, incoming: DataFrame, table: Table, update_if: Column | None = None) -> DataFrame:
+    """The rows of `table` after upserting `incoming` into `stored`, each with its `action`, ready to write.
 
     `incoming` has the table's columns but for the id, and at most one row per complete key. It is
-    read three times, so it should be cached.
+    read several times, so it should be a stored table or a stash.
 
     * updated: a stored row with an incoming key takes the incoming attributes and stamp, nulls
       too, and keeps its id. If the key is stored several times, this holds for each such row.
     * unchanged: the key came in, but `update_if` is false. That condition sees both rows, as
       the structs `stored` and `incoming`.
     * kept: the key did not come in. Nothing is ever deleted.
-    * inserted: the key is not stored, or holds a null and so matches nothing. The row gets an id
-      above `ids_above`.
-
-    Both joins that read `stored` only stream it past `incoming`, so a small batch is merged into
-    a large table without shuffling that table.
+    * inserted: the key is not stored, or holds a null and so matches nothing. The row's id is null
+      until it is written.
     """
-    key, values = table.key, [*table.attributes, STAMP]
-    offers = incoming.select(*key, F.struct(*values).alias("incoming"))
-
-    action = F.when(F.col("incoming").isNull(), KEPT)
+    values = [*table.attributes, STAMP]
+    action = F.when(F.isnull(table.id), INSERTED).when(F.isnull("incoming"), KEPT)
     action = action.otherwise(UPDATED) if update_if is None else action.when(update_if, UPDATED).otherwise(UNCHANGED)
-    existing = (
-        lookup(stored, offers, key, "left")
-        .withColumn("stored", F.struct(*values))
-        .withColumn(ACTION, action)
-        .withColumns({name: F.expr(f"if({ACTION} = '{UPDATED}', incoming.{name}, {name})") for name in values})
-    )
-
-    unknown = missing_from(incoming, stored, key)
-    inserted = with_new_ids(unknown, table.id, ids_above, [*key, *values]).withColumn(ACTION, F.lit(INSERTED))
-    return existing.select(*table.columns, ACTION).union(inserted.select(*table.columns, ACTION))
+    taken = f"{ACTION} IN ('{INSERTED}', '{UPDATED}')"
+    columns = [f"if({taken}, incoming.{name}, {name}) AS {name}" if name in values else name for name in table.columns]
+    paired = _paired(stored, incoming, table, values).withColumn("stored", F.struct(*values))
+    return paired.withColumn(ACTION, action).selectExpr(*columns, ACTION)
+
+
+def _paired(stored: DataFrame, incoming: DataFrame, table: Table, values: Sequence[str]) -> DataFrame:
+    """The full outer join of both sides, in whichever of three ways suits their sizes and keys."""
+    key, skew = list(table.key), Skew(stored)
+    lopsided = not skew.harmless and estimated_bytes(stored) >= BROADCAST_RATIO * estimated_bytes(incoming)
+    few = for_broadcast(incoming) if lopsided else None
+    offers = (incoming if few is None else few).select(*key, F.struct(*values).alias("incoming"))
+
+    if few is not None:
+        # The stored rows go from file to file without a shuffle, and so stay together by month.
+        new = by_month(missing_from(offers, stored, key), table)
+        return lookup(stored, offers, key, "left").unionByName(new, allowMissingColumns=True)
+
+    if skew.hot(key):
+        # Spark cannot split a hot key in a full join, and salting it would report false misses.
+        joined, new = salted_lookup(stored, offers, key, skew, table.id, "left"), missing_from(offers, stored, key)
+    else:
+        joined, new = stored.join(offers.where(is_complete(key)), key, "full"), offers.where(~is_complete(key))
+    return by_month(joined.unionByName(new, allowMissingColumns=True), table)

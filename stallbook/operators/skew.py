@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stallbook.operators.sizing import is_small
+
 SALT = "_salt"
 
 # The share of a table that is looked at to find its hot keys.
@@ -22,17 +24,6 @@ HOT_LOAD = 0.5
 PIECES_PER_TASK = 16
 
 
-def is_small(rows: DataFrame) -> bool:
-    """Whether Spark's estimate of the rows' size is within `spark.sql.autoBroadcastJoinThreshold`."""
-    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(size)) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
-
-
-def shuffle_tasks(rows: DataFrame) -> int:
-    """The number of tasks that a shuffle of the rows starts out with."""
-    return rows.sparkSession._jconf.numShufflePartitions()
-
-
 @dataclass(frozen=True)
 class HotKeys:
     """The hot values of a key, as `hashes`, and the number of `pieces` to cut each into.
@@ -69,6 +60,17 @@ class HotKeys:
         last_piece = F.when(self.is_hot(), self.pieces - 1).otherwise(0)
         return rows.withColumn(SALT, F.explode(F.sequence(F.lit(0), last_piece)))
 
+    def condense(self, rows: DataFrame, **measures: Callable[[str], Column]) -> DataFrame:
+        """Aggregate the `measures` over those rows of hot keys that are equal in all other columns.
+
+        Ordinary keys have too few rows to gain from that, so they are spared the extra shuffle.
+        """
+        if not self:
+            return rows
+        cells = rows.where(self.is_hot()).groupBy(*(name for name in rows.columns if name not in measures))
+        condensed = cells.agg(*(aggregate(name).alias(name) for name, aggregate in measures.items()))
+        return rows.where(~self.is_hot()).unionByName(condensed)
+
 
 class Skew:
     """The hot keys of a table, each key measured once and only when asked for.
@@ -93,7 +95,8 @@ class Skew:
 
     def _measure(self, key: tuple[str, ...]) -> HotKeys:
         counts = self._table.select(F.xxhash64(*key).alias("hash")).sample(SAMPLE, seed=0).groupBy("hash").count()
-        load = F.col("count") * shuffle_tasks(counts) / counts.agg(F.sum("count")).scalar()
+        tasks = int(counts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        load = F.col("count") * tasks / counts.agg(F.sum("count")).scalar()
         # The loads add up to the number of tasks, which bounds what is collected.
         hot = dict(counts.select("hash", load.alias("load")).where(F.col("load") >= HOT_LOAD).collect())
         return HotKeys(key, tuple(sorted(hot)), math.ceil(max(hot.values(), default=0) * PIECES_PER_TASK))

@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 from datetime import date
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stallbook.functions.dates import instant, midnight
+from stallbook.operators.sizing import BROADCAST_BYTES, is_small, measured_bytes
 from stallbook.plans.star import Warehouse, stamp_of
 from stallbook.sources.frames import small_frame
 from stallbook.sources.releases import open_tables
@@ -17,10 +17,8 @@ from stallbook.sources.tables import DIMENSIONS, LOAD_LOG, STAMP
 # The mark of a report that has never been loaded.
 NEVER_LOADED = date(1900, 1, 1)
 
-# Up to this many changed dimension ids (8 bytes each, plus the hash table) are broadcast.
-BROADCAST_IDS = 2_000_000
-
-DIMENSION_STAMPS = [stamp_of(dimension) for dimension in DIMENSIONS]
+DIMENSION_STAMPS = tuple(stamp_of(dimension) for dimension in DIMENSIONS)
+ALL_STAMPS = (STAMP, *DIMENSION_STAMPS)
 
 
 def read_mark(log: DataFrame) -> date:
@@ -35,7 +33,7 @@ def mark_at(spark: SparkSession, location: str) -> date:
 
 
 def with_log_entry(log: DataFrame, load_date: date) -> DataFrame:
-    """The load log with one more row: the next id and the date."""
+    """The load log with one more row: the next id and the date. It has a row per run, so one file holds it."""
     last = log.select("id").orderBy(F.desc("id")).first()
     entry = {"id": last.id + 1 if last else 1, STAMP: load_date}
     return log.union(small_frame(log.sparkSession, [entry], LOAD_LOG.schema)).coalesce(1)
@@ -48,21 +46,28 @@ def after(mark: date, stamp: Column | str = STAMP) -> Column:
 
 def newest_stamp() -> Column:
     """When an order was last touched, through the fact or any of its dimensions."""
-    return F.greatest(STAMP, *DIMENSION_STAMPS)
+    return F.greatest(*ALL_STAMPS)
+
+
+def changed_since(warehouse: Warehouse, mark: date, *columns: str) -> DataFrame:
+    """The orders with any of their four stamps after the mark: those stamps and the given columns."""
+    return _sifted(warehouse, mark).orders(*columns, *ALL_STAMPS).where(after(mark, newest_stamp()))
 
 
-def changed_since(warehouse: Warehouse, mark: date, broadcast_ids: int = BROADCAST_IDS) -> DataFrame:
-    """The orders with any of their four stamps after the mark.
+def _sifted(warehouse: Warehouse, mark: date) -> Warehouse:
+    """The warehouse without the facts that are sure to be unchanged, if dropping them early pays.
 
     A condition over four tables cannot be pushed below their joins. But usually few dimension rows
-    have changed; if counting confirms that, their ids sift the facts during the scan and only the
-    changed facts are joined at all.
+    have changed; if measuring confirms that, their ids sift the facts during the scan and only the
+    changed facts are shuffled.
     """
-    changed_ids = {table.id: rows.where(after(mark)).select(table.id) for table, rows in warehouse.dimensions.items()}
-    if reduce(DataFrame.union, changed_ids.values()).count() <= broadcast_ids:
-        facts, touched = warehouse.facts, after(mark)
-        for id_column, ids in changed_ids.items():
-            facts = facts.join(F.broadcast(ids.withColumn(f"_new_{id_column}", F.lit(True))), id_column, "left")
-            touched |= F.col(f"_new_{id_column}")
-        warehouse = warehouse.with_facts(facts.where(touched).select(*warehouse.facts.columns))
-    return warehouse.orders().where(after(mark, newest_stamp()))
+    if all(is_small(rows.select(table.id, STAMP)) for table, rows in warehouse.dimensions.items()):
+        return warehouse
+    facts, touched = warehouse.facts, after(mark)
+    for table, rows in warehouse.dimensions.items():
+        changed = rows.where(after(mark)).select(table.id, F.lit(True).alias(f"_new_{table.id}"))
+        if measured_bytes(changed) > BROADCAST_BYTES:
+            return warehouse
+        facts = facts.join(F.broadcast(changed), table.id, "left")
+        touched |= F.col(f"_new_{table.id}")
+    return warehouse.with_facts(facts.where(touched).select(*warehouse.facts.columns))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stallbook.functions.keys import is_complete
@@ -12,10 +12,12 @@ from stallbook.operators.joins import having, lookup, salted_lookup
 from stallbook.operators.ranking import greatest_per_key
 from stallbook.operators.skew import Skew
 from stallbook.sources.releases import open_tables
-from stallbook.sources.tables import CRAFTSMEN, CUSTOMERS, PRODUCTS, SOURCE_CUSTOMERS, SOURCE_ORDERS, Table
+from stallbook.sources.tables import CRAFTSMEN, CUSTOMERS, PRODUCTS, SOURCE_CUSTOMERS, SOURCE_IDS, SOURCE_ORDERS, Table
 
-# The export's ids, renamed so that they can stand beside the warehouse's.
-SOURCE_IDS = {name: f"source_{name}" for name in ("order_id", "craftsman_id", "product_id", "customer_id")}
+
+def _key_gap() -> Column:
+    """Which of the natural keys in an order row holds a null, if any."""
+    return F.when(~is_complete(CRAFTSMEN.key), "craftsman_key").when(~is_complete(PRODUCTS.key), "product_key")
 
 
 class Export:
@@ -68,35 +70,36 @@ class Export:
         return latest.select(*dimension.version_columns)
 
     def resolve(self, dimensions: Mapping[Table, DataFrame], how: str = "inner", repeats: bool = False) -> DataFrame:
-        """The order rows with the warehouse's three ids; their own are renamed by `SOURCE_IDS`.
+        """The orders' dates and status with the warehouse's three ids; their own are renamed by `SOURCE_IDS`.
 
         A natural key that is stored several times gives several rows. With `how="left"`, an id that
-        cannot be found is null. With `repeats`, an order appears once for each source row of its
-        customer, as it does when staged.
+        cannot be found is null, and `explain_losses` can tell why. With `repeats`, an order appears
+        once for each source row of its customer, as it does when staged.
+
+        The widest key is looked up first and each is dropped once used, so the rows shrink as they go.
         """
         ids = {table: rows.select(*table.key, F.col(table.id).alias(f"_{table.id}")) for table, rows in dimensions.items()}
         keys = self._customer_keys() if repeats else self._customer_keys().distinct()
         customers = lookup(keys, ids[CUSTOMERS], CUSTOMERS.key).drop(*CUSTOMERS.key)
-        rows = self.orders
+        rows = self.orders.withColumn("key_gap", _key_gap())
         for dimension in (PRODUCTS, CRAFTSMEN):
-            rows = self._lookup(rows, ids[dimension], dimension.key, how)
+            rows = self._lookup(rows, ids[dimension], dimension.key, how).drop(*dimension.version_columns)
         rows = self._lookup(rows, customers, "customer_id", how)
         return rows.withColumnsRenamed(SOURCE_IDS).withColumnsRenamed({f"_{table.id}": table.id for table in ids})
 
-    def with_loss_reason(self, orders: DataFrame | None = None) -> DataFrame:
-        """The order rows, or some of them, with the first `reason` why no warehouse could match them.
+    def lost_orders(self) -> DataFrame:
+        """The whole order rows that no warehouse could match, with the first `reason` why."""
+        return self.explain_losses(self.orders.withColumn("key_gap", _key_gap())).where("reason IS NOT NULL")
 
-        The reason is null if there is none.
-        """
+    def explain_losses(self, orders: DataFrame) -> DataFrame:
+        """Turn the `key_gap` of order rows into a `reason` that also considers their source `customer_id`."""
         usable = self.customers.groupBy("customer_id").agg(F.bool_or(is_complete(CUSTOMERS.key)).alias("_usable"))
         reason = (
-            F.when(F.col("_usable").isNull(), "no_customer")
-            .when(~is_complete(CRAFTSMEN.key), "craftsman_key")
-            .when(~F.col("_usable"), "customer_key")
-            .when(~is_complete(PRODUCTS.key), "product_key")
+            F.when(F.isnull("_usable"), "no_customer")
+            .when(F.col("_usable") | (F.col("key_gap") == "craftsman_key"), F.col("key_gap"))
+            .otherwise("customer_key")
         )
-        rows = self._lookup(self.orders if orders is None else orders, usable, "customer_id", "left")
-        return rows.withColumn("reason", reason).drop("_usable")
+        return self._lookup(orders, usable, "customer_id", "left").withColumn("reason", reason).drop("_usable", "key_gap")
 
     def _customer_keys(self) -> DataFrame:
         return self.customers.select("customer_id", *CUSTOMERS.key)

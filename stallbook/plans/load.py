@@ -12,11 +12,11 @@ from pyspark.sql import functions as F
 
 from stallbook.functions.dates import instant
 from stallbook.functions.keys import is_complete
-from stallbook.operators.joins import having, lookup
+from stallbook.operators.joins import lookup
 from stallbook.operators.merge import conflicting_keys, differs
 from stallbook.operators.ranking import greatest_per_key
-from stallbook.plans.export import SOURCE_IDS, Export
-from stallbook.sources.tables import FACTS, SOURCE_ORDERS, STAMP, Table
+from stallbook.plans.export import Export
+from stallbook.sources.tables import FACTS, STAMP, Table
 
 # Why a source row is held back.
 CONFLICT, NULL_KEY = "conflict", "null_key"
@@ -49,21 +49,15 @@ class LoadRules:
 
 def screen(versions: DataFrame, key: Sequence[str], insert_null_keys: bool = True) -> DataFrame:
     """Add to distinct rows the `reason` for holding them back; null for those fit to merge."""
-    conflicts = conflicting_keys(versions, key).select(*key, F.lit(CONFLICT).alias("reason"))
-    screened = lookup(versions, conflicts, key, "left")
+    # A struct is never null, so no filter sets the two sides apart and Spark computes `versions` once.
+    whole_key = F.struct(*key).alias("_key")
+    conflicts = conflicting_keys(versions, key).select(whole_key, F.lit(CONFLICT).alias("reason"))
+    screened = lookup(versions.select("*", whole_key), conflicts, "_key", "left").drop("_key")
     if insert_null_keys:
         return screened
     return screened.withColumn("reason", F.when(is_complete(key), F.col("reason")).otherwise(NULL_KEY))
 
 
-def accepted(screened: DataFrame) -> DataFrame:
-    return screened.where("reason IS NULL").drop("reason")
-
-
-def held_back(screened: DataFrame) -> DataFrame:
-    return screened.where("reason IS NOT NULL")
-
-
 def dimension_versions(export: Export, dimension: Table, batch_time: datetime, rules: LoadRules) -> DataFrame:
     """The export's versions of a dimension's members, screened and stamped."""
     versions = export.versions(dimension)
@@ -82,26 +76,18 @@ def fact_versions(resolved: DataFrame, batch_time: datetime, rules: LoadRules) -
     return screen(versions, FACTS.key, rules.insert_null_keys).withColumn(STAMP, instant(batch_time))
 
 
-def lost_orders(export: Export, resolved: DataFrame, screened_facts: DataFrame) -> DataFrame:
-    """The distinct order rows that gave no fact, or a quarantined one, and the `reason`.
+def unloaded_orders(export: Export, resolved: DataFrame, quarantined_facts: DataFrame) -> DataFrame:
+    """The resolved order rows that gave no fact, or a quarantined one, and the `reason`.
 
-    Beside the reasons of `Export.with_loss_reason` there are `quarantined_key` (a dimension has no
-    row for it because of a conflict) and `quarantined_fact`.
+    Beside the reasons of `Export.lost_orders` there are `quarantined_key` (a dimension has no row
+    for it because of a conflict) and `quarantined_fact`.
     """
-    found = is_complete(FACTS.foreign_ids)
-    refused_keys = held_back(screened_facts)
-    refused = having(resolved, refused_keys, FACTS.key)
-    refused_undated = having(
-        resolved.where("order_created_date IS NULL"),
-        refused_keys.where("order_created_date IS NULL"),
-        FACTS.foreign_ids,
-    )
-    as_exported = [f"{SOURCE_IDS.get(name, name)} AS {name}" for name in SOURCE_ORDERS.columns]
-    lost = (
-        resolved.where(~found)
-        .selectExpr(*as_exported, "'quarantined_key' AS _otherwise")
-        .union(refused.union(refused_undated).selectExpr(*as_exported, "'quarantined_fact'"))
-        .distinct()
+    # As a struct, the key of an undated fact equals itself.
+    whole_key = F.struct(*FACTS.key).alias("_key")
+    refused = quarantined_facts.select(whole_key, F.lit("quarantined_fact").alias("_refusal")).distinct()
+    unloaded = (
+        lookup(resolved.select("*", whole_key), refused, "_key", "left")
+        .where(F.isnotnull("_refusal") | ~is_complete(FACTS.foreign_ids))
+        .withColumn("customer_id", F.col("source_customer_id"))
     )
-    explained = export.with_loss_reason(lost)
-    return explained.withColumn("reason", F.coalesce("reason", "_otherwise")).drop("_otherwise")
+    return export.explain_losses(unloaded).withColumn("reason", F.coalesce("reason", "_refusal", F.lit("quarantined_key")))

@@ -9,13 +9,17 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stallbook.functions.dates import median_days, report_period
+from stallbook.functions.dates import report_period, utc_date
 from stallbook.functions.money import mean_price, platform_fee, total
+from stallbook.operators.medians import aggregate_with_median
 from stallbook.operators.ranking import most_frequent
-from stallbook.plans.star import Warehouse
-from stallbook.sources.tables import DONE, FIGURES, MART, MART_NULLABLE, MART_REJECTS, STATUSES
+from stallbook.operators.skew import Skew
+from stallbook.plans.changes import DIMENSION_STAMPS
+from stallbook.plans.star import Warehouse, stamp_of
+from stallbook.sources.tables import CUSTOMERS, DONE, FIGURES, MART, MART_AMOUNTS, MART_NULLABLE, STAMP, STATUSES
 
 FAVOURITES = ("top_product_category", "top_craftsman_id")
+MEDIAN = "median_time_order_completed"
 
 # The columns of a sale that `monthly_figures` reads.
 FIGURE_INPUTS = ("customer_id", "month", "days", "order_status", "product_price")
@@ -44,38 +48,61 @@ class ReportShape:
         return [*MART.key, *(FAVOURITES if self.keep_ties else ())]
 
 
+def status_column(status: str) -> str:
+    """The report's column for the number of orders with a status."""
+    return f"count_order_{status.replace(' ', '_')}"
+
+
 def count_status(status: str) -> Column:
     """The number of orders with exactly this status, under its column name in the report."""
-    return F.count_if(F.col("order_status") == status).alias(f"count_order_{status.replace(' ', '_')}")
+    return F.count_if(F.col("order_status") == status).alias(status_column(status))
 
 
-def money_figures() -> list[Column]:
-    """The aggregates for spend, fee and mean price, under their column names in the report."""
+def money_figures(spend: Column, priced_orders: Column) -> list[Column]:
+    """Spend, fee and mean price, under their column names in the report."""
     return [
-        total("product_price").alias("customer_money"),
-        platform_fee(total("product_price")).alias("platform_money"),
-        mean_price("product_price").alias("avg_price_order"),
+        spend.alias("customer_money"),
+        platform_fee(spend).alias("platform_money"),
+        mean_price(spend, priced_orders).alias("avg_price_order"),
     ]
 
 
-def monthly_figures(sales: DataFrame) -> DataFrame:
-    """Spend, fee, prices, completion time and status counts per customer and `month`."""
-    return (
-        sales.groupBy("customer_id", "month")
-        .agg(
-            *money_figures(),
-            F.count("*").alias("count_order"),
-            median_days("days").alias("median_time_order_completed"),
-            *map(count_status, STATUSES),
-            F.count_if(F.col("order_status") != DONE).alias("count_order_not_done"),
-        )
-        .withColumn("report_period", report_period("month"))
+def monthly_figures(sales: DataFrame, skew: Skew, maxima: Sequence[str] = ()) -> DataFrame:
+    """Spend, fee, prices, completion time, status counts and any `maxima` per customer and `month`.
+
+    The sales are shuffled once, by customer, so further joins by customer need no shuffle of the result.
+    The largest customers are condensed beforehand to one row per month, duration and status.
+    """
+    known = ", ".join(f"'{status}'" for status in STATUSES)
+    tallies = sales.selectExpr(
+        "customer_id",
+        "month",
+        "days",
+        f"array_position(array({known}), order_status) AS stage",
+        "1L AS orders",
+        "if(product_price IS NULL, 0L, 1L) AS priced",
+        "product_price AS money",
+        *maxima,
     )
+    measures = {"orders": F.sum, "priced": F.sum, "money": F.sum, **dict.fromkeys(maxima, F.max)}
+    tallies = skew.hot(["customer_id"]).condense(tallies, **measures).repartition("customer_id")
+
+    stages = {status_column(status): f"stage = {stage}" for stage, status in enumerate(STATUSES, 1)}
+    stages["count_order_not_done"] = f"NOT {stages[status_column(DONE)]}"
+    figures = [
+        report_period("month").alias("report_period"),
+        *money_figures(total("money"), F.sum("priced")),
+        F.sum("orders").alias("count_order"),
+        *(F.expr(f"sum(if({applies}, orders, 0)) AS {name}") for name, applies in stages.items()),
+        *(F.max(name).alias(name) for name in maxima),
+    ]
+    return aggregate_with_median(tallies, ["customer_id", "month"], "days", "orders", MEDIAN, *figures)
 
 
 def known_figures(warehouse: Warehouse) -> DataFrame:
     """The figures of every known customer and month. Undated orders form a null period."""
-    return warehouse.of_known_customers(monthly_figures(warehouse.sales())).select(*FIGURES.columns)
+    figures = monthly_figures(warehouse.sales(*FIGURE_INPUTS), warehouse.skew)
+    return warehouse.of_known_customers(figures).select(*FIGURES.columns)
 
 
 def top_categories(sales: DataFrame, group: list[str], keep_ties: bool) -> DataFrame:
@@ -88,34 +115,37 @@ def top_craftsmen(sales: DataFrame, group: list[str], keep_ties: bool) -> DataFr
     return most_frequent(sales, group, "craftsman_id", "craftsman_orders", keep_ties)
 
 
-def customer_report(warehouse: Warehouse, shape: ReportShape = ReportShape()) -> DataFrame:
-    """The report's rows without their ids, each with the `violations` that would bar it from the mart.
+def customer_report(
+    warehouse: Warehouse, shape: ReportShape = ReportShape(), stamps: Sequence[str] = DIMENSION_STAMPS
+) -> DataFrame:
+    """The report's rows without their ids, in types wide enough for any amount.
 
-    Figures and favourites are each reduced on their own and only then joined, so no step sees a
-    customer's months times categories times craftsmen.
+    `load_date` is the day of the newest of the `stamps` among a row's orders. Figures and favourites
+    are each reduced on their own and only then joined, so no step sees a customer's months times
+    categories times craftsmen.
     """
-    sales = warehouse.shared_sales(*FIGURE_INPUTS, "product_type", "craftsman_id")
-    group = ["customer_id"]
-    if shape.favourites_per == "month":
-        # Undated orders have a month of their own, and as a struct it equals itself in a join.
-        sales = sales.withColumn("_month", F.struct("month"))
-        group.append("_month")
-
-    report = (
-        monthly_figures(sales)
-        .withColumn("_month", F.struct("month"))
-        .join(top_categories(sales, group, shape.keep_ties), group)
+    sale_stamps = [name for name in stamps if name != stamp_of(CUSTOMERS)]
+    sales = warehouse.sales(*FIGURE_INPUTS, "product_type", "craftsman_id", *sale_stamps, shared=True)
+    # Undated orders have a month of their own, and as a struct it equals itself in a join.
+    any_month = F.struct("month")
+    sales = sales.withColumns({"load_date": utc_date(F.greatest(*sale_stamps)), "_month": any_month})
+
+    group = ["customer_id", "_month"] if shape.favourites_per == "month" else ["customer_id"]
+    favourites = (
+        top_categories(sales, group, shape.keep_ties)
         .join(top_craftsmen(sales, group, shape.keep_ties), group)
-        .join(warehouse.customers, "customer_id")
-        .withColumnsRenamed({"product_type": "top_product_category", "craftsman_id": "top_craftsman_id"})
+        .withColumnsRenamed(dict(zip(("product_type", "craftsman_id"), FAVOURITES)))
+        # Asked for by name, since all three sides are sorted by customer for their windows anyway.
+        .join(warehouse.customers.hint("merge"), "customer_id")
     )
-    return report.withColumn("violations", violations(MART.version_columns)).select(*MART_REJECTS.columns)
+    report = monthly_figures(sales, warehouse.skew, ["load_date"]).withColumn("_month", any_month).join(favourites, group)
+    return report.select(*MART.version_columns, F.greatest("load_date", utc_date(STAMP)).alias("load_date"))
 
 
 def violations(columns: Sequence[str]) -> Column:
     """The mart's rules that a report row breaks, as (column_name, problem) pairs; null if none."""
     rules = [(name, "null", f"{name} IS NULL") for name in columns if name not in MART_NULLABLE]
-    for name in ("customer_money", "avg_price_order"):
+    for name in MART_AMOUNTS:
         narrow = MART.types[name]
         rules.append((name, "overflow", f"abs({name}) >= {10 ** (narrow.precision - narrow.scale)}"))
     findings = ", ".join(
@@ -124,4 +154,14 @@ def violations(columns: Sequence[str]) -> Column:
     )
     # Nearly all rows are sound, and testing that is much cheaper than building the list.
     any_broken = " OR ".join(broken for _, _, broken in rules)
-    return F.expr(f"if({any_broken}, array_compact(array({findings})), NULL)")
+    return F.expr(f"if({any_broken}, array_except(array({findings}), array(NULL)), NULL)")
+
+
+def in_mart_types(report: DataFrame) -> DataFrame:
+    """Report rows in the mart's narrower types. Those it cannot take have `violations` and their full `amounts`."""
+    return report.withColumn("violations", violations(MART.version_columns)).withColumns(
+        {
+            "amounts": F.when(F.isnotnull("violations"), F.struct(*MART_AMOUNTS)),
+            **{name: F.col(name).try_cast(MART.types[name]) for name in MART_AMOUNTS},
+        }
+    )

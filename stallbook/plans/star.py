@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from stallbook.functions.dates import completion_days, month_start
 from stallbook.operators.joins import salted_lookup
-from stallbook.operators.skew import Skew, is_small
+from stallbook.operators.sizing import auto_broadcast_bytes, for_broadcast
+from stallbook.operators.skew import Skew
 from stallbook.sources.releases import Months, Release, open_tables
 from stallbook.sources.scratch import stash
 from stallbook.sources.tables import CRAFTSMEN, CUSTOMERS, DIMENSIONS, FACTS, PRODUCTS, STAMP, Table
@@ -25,12 +26,19 @@ def stamp_of(dimension: Table) -> str:
 
 
 class Warehouse:
-    """Facts and dimensions. A fact counts as an order if all three dimensions know its ids."""
+    """Facts and dimensions. A fact counts as an order if all the dimensions know its ids.
 
-    def __init__(self, facts: DataFrame, dimensions: Mapping[Table, DataFrame], skew: Skew | None = None):
+    Callers name the columns they need, from the facts or the dimensions, or the derived `month` and
+    completion `days`. Only those columns decide whether a dimension is small enough to broadcast.
+    """
+
+    def __init__(
+        self, facts: DataFrame, dimensions: Mapping[Table, DataFrame], skew: Skew | None = None, shuffled: bool = False
+    ):
         self.facts = facts
         self.dimensions = dimensions
-        self._skew = skew or Skew(facts)
+        self.skew = skew or Skew(facts)
+        self._shuffled = shuffled
 
     @classmethod
     def of(cls, release: Release, months: Months = None) -> Warehouse:
@@ -38,7 +46,7 @@ class Warehouse:
         return cls(release.read(FACTS, months), release.read_all(DIMENSIONS))
 
     @classmethod
-    def at(cls, spark: SparkSession, location: str, dimensions: tuple[Table, ...] = DIMENSIONS) -> Warehouse:
+    def at(cls, spark: SparkSession, location: str, dimensions: Iterable[Table] = DIMENSIONS) -> Warehouse:
         """The warehouse that is current at a location, or its facts with only some dimensions."""
         release = open_tables(spark, location)
         return cls(release.read(FACTS), release.read_all(dimensions))
@@ -49,7 +57,7 @@ class Warehouse:
 
     def with_facts(self, facts: DataFrame) -> Warehouse:
         """The same dimensions with a part of the facts."""
-        return Warehouse(facts, self.dimensions, self._skew)
+        return Warehouse(facts, self.dimensions, self.skew, self._shuffled)
 
     def where(self, condition: Column | str) -> Warehouse:
         return self.with_facts(self.facts.where(condition))
@@ -59,47 +67,75 @@ class Warehouse:
         return self.where("order_created_date IS NOT NULL")
 
     def joined(self, side: DataFrame, on: str, how: str = "inner") -> Warehouse:
-        """The facts with the columns of `side`, matched by one of their ids. Hot ids are salted."""
-        return self.with_facts(salted_lookup(self.facts, side, on, self._skew, FACTS.id, how))
-
-    def described(self, *dimensions: Table, how: str = "inner") -> DataFrame:
-        """The facts with their `month`, completion `days` and the columns of some dimensions.
+        """The facts joined by one of their ids to a stored `side` that has each id once.
 
-        Columns that go unused are never read.
+        The side is broadcast if its size allows. Otherwise the facts are shuffled, with hot ids salted.
         """
-        star = self
-        for dimension in dimensions:
-            star = star.joined(self.dimensions[dimension].withColumnRenamed(STAMP, stamp_of(dimension)), dimension.id, how)
-        return star.facts.withColumns({"month": month_start("order_created_date"), "days": completion_days()})
+        few = for_broadcast(side)
+        return self._shuffle_join(side, on, how) if few is None else self.with_facts(self.facts.join(few, on, how))
 
-    def orders(self) -> DataFrame:
-        """One row per order, with the columns of all three dimensions."""
-        return self.described(CRAFTSMEN, PRODUCTS, CUSTOMERS)
+    def orders(self, *columns: str, shared: bool = False) -> DataFrame:
+        """One row per order.
 
-    def sales(self) -> DataFrame:
+        Pass `shared` if they will be aggregated in several ways. While the dimensions are broadcast,
+        it is cheapest to scan the facts again each time; joins that shuffle are done once and stashed.
+        """
+        return self._described(self.dimensions, columns, shared)
+
+    def sales(self, *columns: str, shared: bool = False) -> DataFrame:
         """Like `orders`, but the customer is neither looked up nor checked yet.
 
         Reports that group by customer aggregate these rows first and call `of_known_customers`
         afterwards. The largest dimension then meets a few rows per customer instead of every fact.
         """
-        return self.described(CRAFTSMEN, PRODUCTS)
+        return self._described((CRAFTSMEN, PRODUCTS), columns, shared)
 
-    def shared_sales(self, *columns: str) -> DataFrame:
-        """Some columns of `sales`, for a report that aggregates them in several ways.
-
-        While the dimensions are broadcast, it is cheapest to scan the facts again each time. Once
-        the joins shuffle the facts, they are done once and their result is written out.
-        """
-        sales = self.sales().select(*columns)
-        sides = (
-            self.dimensions[CRAFTSMEN].select(CRAFTSMEN.id),
-            self.dimensions[PRODUCTS].select(PRODUCTS.id, "product_type", "product_price"),
-        )
-        return sales if self._skew.harmless or all(map(is_small, sides)) else stash(sales)
+    def all_facts(self, *columns: str) -> DataFrame:
+        """Like `orders`, but a fact that a dimension does not know stays, with nulls for its columns."""
+        star = self
+        for dimension, side in self._sides(self.dimensions, columns):
+            star = star.joined(side, dimension.id, "left")
+        return star._select(columns)
 
     def of_known_customers(self, per_customer: DataFrame) -> DataFrame:
         """Keep the aggregated rows whose customer is in the dimension.
 
         Each customer must be down to a few rows, say one per month, since a task gets all of them.
         """
-        return per_customer.join(self.customers.select(CUSTOMERS.id), CUSTOMERS.id, "left_semi")
+        return per_customer.join(self.customers.select(CUSTOMERS.id), CUSTOMERS.id)
+
+    def _sides(self, dimensions: Iterable[Table], columns: Sequence[str]) -> list[tuple[Table, DataFrame]]:
+        """Each dimension with its id and wanted columns, narrowest first, so that the facts grow wide late."""
+        sides = []
+        for dimension in dimensions:
+            side = self.dimensions[dimension].withColumnRenamed(STAMP, stamp_of(dimension))
+            sides.append((dimension, side.select(*(name for name in side.columns if name in (dimension.id, *columns)))))
+        return sorted(sides, key=lambda pair: len(pair[1].columns))
+
+    def _described(self, dimensions: Iterable[Table], columns: Sequence[str], shared: bool) -> DataFrame:
+        star = self
+        for dimension, side in self._sides(dimensions, columns):
+            star = star.joined(side, dimension.id) if len(side.columns) > 1 else star._known_to(side, dimension.id)
+        rows = star._select(columns)
+        return stash(rows) if shared and star._shuffled else rows
+
+    def _known_to(self, ids: DataFrame, on: str) -> Warehouse:
+        """The facts whose id is among `ids`.
+
+        If those are too many to broadcast, the unknown ids are usually few. Finding them shuffles
+        the distinct values of one column instead of all the facts.
+        """
+        if (few := for_broadcast(ids)) is not None:
+            return self.with_facts(self.facts.join(few, on, "left_semi"))
+        if self._shuffled or auto_broadcast_bytes(ids) < 0:
+            return self._shuffle_join(ids, on, "left_semi")
+        unknown = self.facts.select(on).distinct().join(ids, on, "left_anti")
+        return self.joined(stash(unknown.hint("rebalance")), on, "left_anti")
+
+    def _shuffle_join(self, side: DataFrame, on: str, how: str) -> Warehouse:
+        facts = salted_lookup(self.facts, side, on, self.skew, FACTS.id, how)
+        return Warehouse(facts, self.dimensions, self.skew, shuffled=True)
+
+    def _select(self, columns: Sequence[str]) -> DataFrame:
+        derived = {"month": month_start("order_created_date"), "days": completion_days()}
+        return self.facts.select(*(derived[name].alias(name) if name in derived else name for name in columns))

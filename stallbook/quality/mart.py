@@ -18,12 +18,13 @@ def check_mart_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
     A missing category counts as soon as it ties for the customer's favourite.
     """
     warehouse = Warehouse.at(spark, data_dir)
-    sales = warehouse.shared_sales("customer_id", "month", "product_price", "product_type")
+    sales = warehouse.sales("customer_id", "month", "product_price", "product_type", shared=True)
     worst_favourite = F.when(F.bool_and(F.isnotnull("product_type")), "known").alias("top_product_category")
     favourites = top_categories(sales, ["customer_id"], keep_ties=True).groupBy("customer_id").agg(worst_favourite)
     report = (
         sales.groupBy("customer_id", "month")
-        .agg(report_period("month").alias("report_period"), *money_figures())
+        .agg(*money_figures(total("product_price"), F.count("product_price")))
+        .withColumn("report_period", report_period("month"))
         .join(favourites, "customer_id")
         .join(warehouse.customers, "customer_id")
     )
@@ -34,7 +35,7 @@ def check_mart_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_report_grain(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customer months that a mart with ties kept holds more than once, and the spend so overcounted."""
     warehouse = Warehouse.at(spark, data_dir)
-    sales = warehouse.shared_sales("customer_id", "month", "product_price", "product_type", "craftsman_id")
+    sales = warehouse.sales("customer_id", "month", "product_price", "product_type", "craftsman_id", shared=True)
     categories, craftsmen = (
         top(sales, ["customer_id"], keep_ties=True).groupBy("customer_id").agg(F.count("*").alias(name))
         for top, name in ((top_categories, "tied_categories"), (top_craftsmen, "tied_craftsmen"))

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stallbook.functions.keys import is_complete
 from stallbook.operators.joins import having, lookup
+from stallbook.plans.changes import DIMENSION_STAMPS
 from stallbook.plans.export import Export
 from stallbook.plans.star import Warehouse, role_of, stamp_of
 from stallbook.sources.releases import open_tables
@@ -50,12 +52,9 @@ def check_order_facts(spark: SparkSession, data_dir: str) -> DataFrame:
         "completed_before_created": F.col("days") < 0,
     }
     found = F.array(*(F.when(applies, problem) for problem, applies in problems.items()))
-    return (
-        Warehouse.at(spark, data_dir)
-        .described(*DIMENSIONS, how="left")
-        .select("order_id", F.explode(found).alias("problem"))
-        .where("problem IS NOT NULL")
-    )
+    facts = Warehouse.at(spark, data_dir).all_facts(*FACTS.columns, "days", *DIMENSION_STAMPS)
+    faulty = facts.where(reduce(or_, problems.values()))
+    return faulty.select("order_id", F.explode(found).alias("problem")).where("problem IS NOT NULL")
 
 
 def orders_per_customer(spark: SparkSession, data_dir: str) -> DataFrame:

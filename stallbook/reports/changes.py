@@ -8,16 +8,27 @@ from pyspark.sql import functions as F
 from stallbook.functions.dates import month_start, report_period, utc_date
 from stallbook.functions.money import total
 from stallbook.operators.joins import having, lookup
-from stallbook.plans.changes import DIMENSION_STAMPS, NEVER_LOADED, after, changed_since, mark_at, newest_stamp
+from stallbook.plans.changes import (
+    ALL_STAMPS,
+    DIMENSION_STAMPS,
+    NEVER_LOADED,
+    after,
+    changed_since,
+    mark_at,
+    newest_stamp,
+)
 from stallbook.plans.star import Warehouse, role_of, stamp_of
 from stallbook.sources.releases import open_tables
+from stallbook.sources.scratch import stash
 from stallbook.sources.tables import CRAFTSMEN, CUSTOMERS, DIMENSIONS, FACTS, LOAD_LOG, PRODUCTS, STAMP
 
+_SALE_STAMPS = (STAMP, stamp_of(CRAFTSMEN), stamp_of(PRODUCTS))
+
 
 def changed_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders touched since the high-water mark, with flags for the tables that touched them."""
     mark = mark_at(spark, data_dir)
-    return changed_since(Warehouse.at(spark, data_dir), mark).select(
+    return changed_since(Warehouse.at(spark, data_dir), mark, "order_id", "customer_id", "month").select(
         "order_id",
         "customer_id",
         report_period("month").alias("report_period"),
@@ -34,7 +45,7 @@ def report_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     stamp of any kind. Both are null if nothing has changed.
     """
     mark = mark_at(spark, data_dir)
-    return changed_since(Warehouse.at(spark, data_dir), mark).agg(
+    return changed_since(Warehouse.at(spark, data_dir), mark, "customer_id", "month").agg(
         F.lit(mark).alias("mark"),
         F.count("*").alias("changed_orders"),
         F.count_distinct("customer_id").alias("affected_customers"),
@@ -50,13 +61,12 @@ def classify_changed_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     An order counts as reported if the fact itself was loaded by the mark.
     """
     mark, warehouse = mark_at(spark, data_dir), Warehouse.at(spark, data_dir)
-    sale_changed = after(mark, F.greatest(STAMP, stamp_of(CRAFTSMEN), stamp_of(PRODUCTS)))
     per_customer = (
-        warehouse.sales()
+        warehouse.sales("customer_id", "month", *_SALE_STAMPS)
         .groupBy("customer_id", "month")
         .agg(
             F.count("*").alias("orders"),
-            F.count_if(sale_changed).alias("changed"),
+            F.count_if(after(mark, F.greatest(*_SALE_STAMPS))).alias("changed"),
             F.bool_and(after(mark)).alias("unreported"),
         )
         .groupBy("customer_id")
@@ -79,17 +89,13 @@ def classify_changed_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 def affected_customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every order, once, of each customer who has a changed one: the input of an incremental refresh."""
     mark, warehouse = mark_at(spark, data_dir), Warehouse.at(spark, data_dir)
-    affected = changed_since(warehouse, mark).select("customer_id", stamp_of(CUSTOMERS)).distinct()
+    affected = changed_since(warehouse, mark, "customer_id").select("customer_id", stamp_of(CUSTOMERS)).distinct()
+    shown = ["order_id", "customer_id", "craftsman_id", "product_type", "product_price", "order_status"]
     return (
-        warehouse.joined(affected, "customer_id")
-        .sales()
+        warehouse.joined(stash(affected), "customer_id")
+        .sales(*shown, "month", "days", *ALL_STAMPS)
         .select(
-            "order_id",
-            "customer_id",
-            "craftsman_id",
-            "product_type",
-            "product_price",
-            "order_status",
+            *shown,
             report_period("month").alias("report_period"),
             F.col("days").alias("diff_order_date"),
             after(mark, newest_stamp()).alias("changed"),
@@ -103,7 +109,7 @@ def mart_change_set(spark: SparkSession, data_dir: str) -> DataFrame:
     facts = warehouse.facts.withColumn("month", month_start("order_created_date"))
     reopened = warehouse.with_facts(having(facts, facts.where(is_new), ["customer_id", "month"]))
     figures = (
-        reopened.sales()
+        reopened.sales("customer_id", "month", "product_price", STAMP)
         .groupBy("customer_id", "month")
         .agg(
             F.count_if(~is_new).alias("old_count"),

@@ -20,7 +20,8 @@ from stallbook.sources.scratch import stash
 _BY_MONTH = ["customer_id", "month"]
 
 
-def _monthly_spend(sales: DataFrame) -> DataFrame:
+def _monthly_spend(warehouse: Warehouse) -> DataFrame:
+    sales = warehouse.sales(*_BY_MONTH, "product_price")
     return sales.groupBy(*_BY_MONTH).agg(total("product_price").alias("customer_money"))
 
 
@@ -32,21 +33,21 @@ def monthly_measures(spark: SparkSession, data_dir: str) -> DataFrame:
 def customer_top_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's most ordered product types over all time. Ties all stay, and null can win."""
     warehouse = Warehouse.at(spark, data_dir)
-    favourites = top_categories(warehouse.sales(), ["customer_id"], keep_ties=True)
+    favourites = top_categories(warehouse.sales("customer_id", "product_type"), ["customer_id"], keep_ties=True)
     return warehouse.of_known_customers(favourites).withColumnRenamed("category_orders", "count_product")
 
 
 def customer_top_craftsmen(spark: SparkSession, data_dir: str) -> DataFrame:
     """The craftsmen from whom each customer has ordered most over all time. Ties all stay."""
     warehouse = Warehouse.at(spark, data_dir)
-    favourites = top_craftsmen(warehouse.sales(), ["customer_id"], keep_ties=True)
+    favourites = top_craftsmen(warehouse.sales("customer_id", "craftsman_id"), ["customer_id"], keep_ties=True)
     return warehouse.of_known_customers(favourites).withColumnRenamed("craftsman_orders", "count_craftsman_orders")
 
 
 def monthly_favourites(spark: SparkSession, data_dir: str) -> DataFrame:
     """One favourite category and one favourite craftsman per customer and month. Ties go to the smallest."""
     warehouse = Warehouse.at(spark, data_dir).dated()
-    sales = warehouse.shared_sales(*_BY_MONTH, "product_type", "craftsman_id")
+    sales = warehouse.sales(*_BY_MONTH, "product_type", "craftsman_id", shared=True)
     categories, craftsmen = (top(sales, _BY_MONTH, keep_ties=False) for top in (top_categories, top_craftsmen))
     return warehouse.of_known_customers(categories.join(craftsmen, _BY_MONTH)).select(
         "customer_id",
@@ -61,7 +62,7 @@ def monthly_favourites(spark: SparkSession, data_dir: str) -> DataFrame:
 def customer_lifetime_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per customer, with or without orders. `median_gap_days` is the usual wait between order days."""
     warehouse = Warehouse.at(spark, data_dir).dated()
-    sales = warehouse.shared_sales("customer_id", "order_created_date", "product_price", "craftsman_id")
+    sales = warehouse.sales("customer_id", "order_created_date", "product_price", "craftsman_id", shared=True)
     history = (
         sales.groupBy("customer_id", F.col("order_created_date").alias("day"))
         .agg(F.count("*").alias("orders"), total("product_price").alias("money"))
@@ -95,7 +96,7 @@ def customer_rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     warehouse = Warehouse.at(spark, data_dir).dated()
     totals = (
-        warehouse.sales()
+        warehouse.sales("customer_id", "order_created_date", "product_price")
         .groupBy("customer_id")
         .agg(
             F.max("order_created_date").alias("last_order_date"),
@@ -130,7 +131,7 @@ def customer_spend_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     timeline = Window.partitionBy("customer_id").orderBy("month")
     months_to_next = F.coalesce(month_number(F.lead("month").over(timeline)) - month_number("month"), F.lit(1))
     series = (
-        warehouse.of_known_customers(_monthly_spend(warehouse.sales()))
+        warehouse.of_known_customers(_monthly_spend(warehouse))
         .withColumn("months_to_next", months_to_next)
         .withColumn("idle_months", F.expr("explode(sequence(0, months_to_next - 1))"))
         .select(
@@ -156,7 +157,7 @@ def customer_spend_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_customers_by_month(spark: SparkSession, data_dir: str, places: int = 10) -> DataFrame:
     """The highest-spending customers of every month, and their share of its turnover."""
     warehouse = Warehouse.at(spark, data_dir).dated()
-    spend = _monthly_spend(warehouse.sales().where("product_price IS NOT NULL")).join(warehouse.customers, "customer_id")
+    spend = _monthly_spend(warehouse).where("customer_money IS NOT NULL").join(warehouse.customers, "customer_id")
     turnover = spend.groupBy("month").agg(total("customer_money").cast("double").alias("turnover"))
     return (
         top_rows(spend, ["month"], [F.desc("customer_money"), "customer_id"], places)
@@ -176,7 +177,7 @@ def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many customers of each first-order month order again in later months, and what they spend."""
     warehouse = Warehouse.at(spark, data_dir).dated()
     activity = (
-        warehouse.of_known_customers(_monthly_spend(warehouse.sales()))
+        warehouse.of_known_customers(_monthly_spend(warehouse))
         .withColumn("first_month", F.min("month").over(Window.partitionBy("customer_id")))
         .groupBy("first_month", "month")
         .agg(F.count("*").alias("active_customers"), total("customer_money").alias("customer_money"))

@@ -21,8 +21,8 @@ SKETCH_LANES, TRACKED_IDS, REPORTED_IDS = 256, 3_000, 1_000
 DOMINANT_SHARE = 0.0075
 
 
-def _facts_with_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Warehouse.at(spark, data_dir, (PRODUCTS,)).dated().described(PRODUCTS)
+def _by_category_and_month(spark: SparkSession, data_dir: str, column: str) -> DataFrame:
+    return Warehouse.at(spark, data_dir, [PRODUCTS]).dated().orders("product_type", "month", column)
 
 
 def approx_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,7 +31,7 @@ def approx_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     The facts are read once into HyperLogLog sketches; the trailing year is a union of twelve of them.
     """
     months = (
-        _facts_with_products(spark, data_dir)
+        _by_category_and_month(spark, data_dir, "customer_id")
         .groupBy("product_type", "month")
         .agg(F.count("*").alias("count_order"), F.hll_sketch_agg("customer_id", HLL_PRECISION).alias("sketch"))
     )
@@ -52,8 +52,8 @@ def approx_completion_percentiles(spark: SparkSession, data_dir: str) -> DataFra
     """
     group = Window.partitionBy("product_type", "month")
     histogram = (
-        _facts_with_products(spark, data_dir)
-        .where("order_completion_date IS NOT NULL")
+        _by_category_and_month(spark, data_dir, "days")
+        .where("days IS NOT NULL")
         .groupBy("product_type", "month", "days")
         .count()
         .withColumns({"up_to": F.sum("count").over(group.orderBy("days")), "orders": F.sum("count").over(group)})

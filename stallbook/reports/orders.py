@@ -18,23 +18,14 @@ from stallbook.sources.tables import FACTS, STAGED_FACTS, STAMP
 
 def order_details(spark: SparkSession, data_dir: str, age_on: date = date(2025, 2, 28)) -> DataFrame:
     """The star schema flattened: each order with its month, completion days and the customer's age."""
-    return (
-        Warehouse.at(spark, data_dir)
-        .orders()
-        .select(
-            "order_id",
-            "customer_id",
-            "customer_name",
-            "craftsman_id",
-            "craftsman_name",
-            "product_id",
-            "product_type",
-            "product_price",
-            "order_status",
-            report_period("month").alias("report_period"),
-            F.col("days").alias("diff_order_date"),
-            whole_years("customer_birthday", F.lit(age_on)).alias("customer_age"),
-        )
+    people = ["customer_id", "customer_name", "craftsman_id", "craftsman_name"]
+    shown = ["order_id", *people, "product_id", "product_type", "product_price", "order_status"]
+    orders = Warehouse.at(spark, data_dir).orders(*shown, "month", "days", "customer_birthday")
+    return orders.select(
+        *shown,
+        report_period("month").alias("report_period"),
+        F.col("days").alias("diff_order_date"),
+        whole_years("customer_birthday", F.lit(age_on)).alias("customer_age"),
     )
 
 
@@ -47,7 +38,7 @@ def open_order_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.at(spark, data_dir).dated()
     spans = (
         warehouse.where("order_completion_date IS NULL OR order_completion_date >= order_created_date")
-        .orders()
+        .orders("order_created_date", "order_completion_date", "product_price")
         .groupBy(F.col("order_created_date").alias("start"), F.col("order_completion_date").alias("stop"))
         .agg(F.count("*").alias("orders"), total("product_price").alias("money"))
     )

@@ -19,7 +19,7 @@ def platform_revenue_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     warehouse = Warehouse.at(spark, data_dir).dated()
     per_customer = (
-        warehouse.sales()
+        warehouse.sales("customer_id", "month", "product_type", "product_price")
         .groupBy("customer_id", "month", "product_type")
         .agg(F.count("*").alias("orders"), total("product_price").alias("money"))
     )
@@ -69,7 +69,7 @@ def platform_fee_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame
     """Per month, the fees as the mart books them (whole units per customer) against the exact tenth."""
     warehouse = Warehouse.at(spark, data_dir).dated()
     spend = (
-        warehouse.sales()
+        warehouse.sales("customer_id", "month", "product_price")
         .where("product_price IS NOT NULL")
         .groupBy("customer_id", "month")
         .agg(total("product_price").alias("money"))
@@ -101,7 +101,7 @@ def spend_by_age_band(spark: SparkSession, data_dir: str) -> DataFrame:
     return (
         Warehouse.at(spark, data_dir)
         .dated()
-        .orders()
+        .orders("customer_id", "customer_birthday", "order_created_date", "product_type", "product_price")
         .groupBy(band.alias("age_band"), "product_type")
         .agg(
             F.count("*").alias("count_order"),

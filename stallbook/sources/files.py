@@ -26,13 +26,13 @@ class Files:
     def is_file(self, path: str) -> bool:
         return self._system.isFile(self._path(path))
 
-    def names(self, pattern: str) -> list[str]:
-        """The last parts of the paths that match a glob pattern, sorted."""
-        return [status.getPath().getName() for status in self._system.globStatus(self._path(pattern)) or ()]
+    def names(self, folder: str, pattern: str = "*") -> list[str]:
+        """The names in a folder that match a glob pattern, sorted."""
+        return [status.getPath().getName() for status in self._system.globStatus(self._path(folder, pattern)) or ()]
 
-    def last_name(self, pattern: str) -> str | None:
-        """The last of `names(pattern)`, without fetching the others."""
-        matches = self._system.globStatus(self._path(pattern))
+    def last_name(self, folder: str, pattern: str) -> str | None:
+        """The last of `names(folder, pattern)`, without fetching the others."""
+        matches = self._system.globStatus(self._path(folder, pattern))
         return matches[len(matches) - 1].getPath().getName() if matches else None
 
     def read_text(self, path: str) -> str:

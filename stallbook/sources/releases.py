@@ -16,25 +16,25 @@ A plain folder of `<table>.parquet` files or folders counts as release 0.
 from __future__ import annotations
 
 import json
-from collections import Counter
-from collections.abc import Collection, Iterable
+import re
+from collections.abc import Callable, Collection, Iterable
 from copy import deepcopy
 from functools import cached_property, reduce
 from threading import Lock
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from stallbook.functions.dates import report_period, utc_date
+from stallbook.functions.ids import fresh_id
 from stallbook.sources.files import Files
 from stallbook.sources.frames import small_frame
-from stallbook.sources.tables import ACTION, ACTIONS, KEPT, TABLES_WITH_IDS, TEXT, TIMESTAMP, Table
+from stallbook.sources.layout import by_month, month_of, write_files
+from stallbook.sources.tables import ACTION, KEPT, TABLES_WITH_IDS, TEXT, Table
 
 # The label of folders that are not split by month and may therefore hold any month.
 ALL_MONTHS = "*"
-UNDATED = "undated"
 
 # Once appends have left this many folders for one month, the next append first makes one of them.
 MAX_FOLDERS = 32
@@ -46,19 +46,12 @@ class ConcurrentRunError(RuntimeError):
     """Another run published first. Nothing of this run is visible; it can simply be repeated."""
 
 
-def _month_of(table: Table) -> Column:
-    column, kind = F.col(table.monthly_by), table.types[table.monthly_by]
-    if kind != TEXT:
-        column = report_period(utc_date(column) if kind == TIMESTAMP else column)
-    return F.coalesce(column, F.lit(UNDATED))
-
-
 def _covers(label: str, months: Months) -> bool:
     return months is None or label == ALL_MONTHS or label in months
 
 
-def _highest_id_in(table: Table) -> Column:
-    return F.max(F.greatest(F.lit(0), *table.id_columns)).alias("highest_id")
+def _highest_id_of_row(table: Table) -> Column:
+    return F.greatest(F.lit(0), *table.id_columns)
 
 
 class Release:
@@ -76,9 +69,7 @@ class Release:
 
     def folders(self, table: Table, months: Months = None) -> list[str]:
         """The folders that may hold rows of the given months; all folders without `months`."""
-        if not self.has(table):
-            raise FileNotFoundError(f"No table {table.name} here; found: {sorted(self.tables) or 'nothing'}.")
-        return [path for label, paths in self.tables[table.name].items() if _covers(label, months) for path in paths]
+        return [path for label, paths in self._listing(table).items() if _covers(label, months) for path in paths]
 
     def read(self, table: Table, months: Months = None) -> DataFrame:
         """The table with its declared schema. With `months`, folders of other months are skipped."""
@@ -91,14 +82,16 @@ class Release:
         """A merged table, with what the run that made this release did to each row."""
         folders = self.folders(table)
         written = [path for path in folders if path.startswith(f"{self.folder}/")]
-        carried = self._scan([path for path in folders if path not in written], table.schema)
-        return self._scan(written, table.schema.add(ACTION, TEXT)).union(carried.withColumn(ACTION, F.lit(KEPT)))
+        rows = self._scan(written, table.schema.add(ACTION, TEXT))
+        if carried := sorted(set(folders).difference(written)):
+            rows = rows.union(self._scan(carried, table.schema).withColumn(ACTION, F.lit(KEPT)))
+        return rows
 
     def months_touched(self, table: Table, rows: DataFrame) -> Months:
         """The months of `table` in which `rows` fall, or None if knowing them would save nothing."""
-        if set(self.tables[table.name]) <= {ALL_MONTHS}:
+        if set(self._listing(table)) <= {ALL_MONTHS}:
             return None
-        return {row[0] for row in rows.select(_month_of(table)).distinct().collect()}
+        return {row[0] for row in rows.select(month_of(table)).distinct().collect()}
 
     @cached_property
     def highest_id(self) -> int:
@@ -109,8 +102,13 @@ class Release:
         """
         if "highest_id" in self.notes:
             return self.notes["highest_id"]
-        tops = [self.read(table).agg(_highest_id_in(table)) for table in TABLES_WITH_IDS if self.has(table)]
-        return max((row[0] or 0 for row in reduce(DataFrame.union, tops).collect()), default=0) if tops else 0
+        ids = [self.read(table).select(_highest_id_of_row(table)) for table in TABLES_WITH_IDS if self.has(table)]
+        return (reduce(DataFrame.union, ids).groupBy().max().first()[0] or 0) if ids else 0
+
+    def _listing(self, table: Table) -> dict[str, list[str]]:
+        if not self.has(table):
+            raise FileNotFoundError(f"No table {table.name} here; found: {sorted(self.tables) or 'nothing'}.")
+        return self.tables[table.name]
 
     def _scan(self, folders: list[str], schema: StructType) -> DataFrame:
         if not folders:
@@ -121,98 +119,102 @@ class Release:
 class Draft(Release):
     """The next release while it is being written. It reads its own writes; nobody else sees them.
 
-    Different tables may be written from different threads.
+    Different tables may be written from different threads. Rows whose id is null get a new one as
+    they are written.
     """
 
-    def __init__(self, store: Store, base: Release):
+    def __init__(self, store: Store, base: Release, run_id: str | None = None):
+        if run_id is not None and not re.fullmatch(r"[\w.-]+", run_id):
+            raise ValueError(f"A run id names a folder, so it cannot be {run_id!r}.")
         number = base.number + 1
-        folder = f"{store.location}/data/{number:08d}-{uuid4().hex[:12]}"
+        folder = f"{store.location}/data/{number:08d}-{run_id or uuid4().hex[:12]}"
         super().__init__(store.spark, number, deepcopy(base.tables), deepcopy(base.notes), folder)
-        self._base = base
-        self._files = store.files
-        self._manifest = store.manifest(number)
-        self._ids_written: list[int] = []
+        self._store, self._base, self._resumable = store, base, run_id is not None
         self._lock = Lock()
 
-    @property
-    def highest_id(self) -> int:
-        """The highest id used before this draft. Ids of rows that it drops are never handed out again."""
-        with self._lock:
-            return self._base.highest_id
-
     def create_missing(self, *tables: Table) -> None:
         """Declare as empty those tables that do not exist yet."""
         for table in tables:
             self.tables.setdefault(table.name, {})
 
-    def clear(self, table: Table) -> None:
-        """Make a table empty. Its files stay, for the readers of earlier releases."""
-        self.tables[table.name] = {}
+    def clear(self, *tables: Table) -> None:
+        """Make tables empty. Their files stay, for the readers of earlier releases."""
+        for table in tables:
+            self.tables[table.name] = {}
 
     def adopt(self, other: Release, *tables: Table) -> None:
         """Take over tables from another release where they lie, without copying a row."""
         for table in tables:
-            other.folders(table)
-            self.tables[table.name] = deepcopy(other.tables[table.name])
-
-    def replace(self, table: Table, rows: DataFrame, months: Months = None) -> Counter:
-        """Put `rows` in the place of what `read(table, months)` returns. Returns counts of rows written."""
-        written, counts = self._write(table, rows)
-        stored = self.tables.get(table.name, {})
-        self._extend(table, {label: paths for label, paths in stored.items() if not _covers(label, months)}, written)
+            self.tables[table.name] = deepcopy(other._listing(table))
+
+    def replace(self, table: Table, rows: DataFrame, months: Months = None) -> dict:
+        """Put `rows` in the place of what `read(table, months)` gives. Returns the counts of `write_files`."""
+        others = {label: paths for label, paths in self.tables.get(table.name, {}).items() if not _covers(label, months)}
+        return self._add(table, rows, others)
+
+    def append(self, table: Table, rows: DataFrame) -> DataFrame:
+        """Add `rows` to the table. Returns them as read back, which is cheaper than computing them again."""
+        self.create_missing(table)
+        if crowded := [label for label, paths in self._listing(table).items() if len(paths) >= MAX_FOLDERS]:
+            self.replace(table, by_month(self.read(table, crowded), table), crowded)
+        earlier = set(self.folders(table))
+        self._add(table, rows, self._listing(table))
+        return self._scan([path for path in self.folders(table) if path not in earlier], table.schema)
+
+    def divide(self, table: Table, side: Table, rows: DataFrame, aside: Column, **metrics: Column) -> dict:
+        """Replace a table and its side table in one pass. Rows go, and are counted as, `aside` if that holds."""
+        metrics = {**metrics, "rows": F.count_if(~aside), "aside": F.count_if(aside)}
+        path, counts = self._write(table, table.types | side.types, rows, {"aside": aside}, metrics)
+        self.tables[table.name] = {ALL_MONTHS: [f"{path}/aside=false"]} if counts["rows"] else {}
+        self.tables[side.name] = {ALL_MONTHS: [f"{path}/aside=true"]} if counts["aside"] else {}
         return counts
 
-    def append(self, table: Table, rows: DataFrame) -> Counter:
-        """Add `rows` to the table. Returns counts of rows written."""
-        if crowded := [label for label, paths in self.tables.get(table.name, {}).items() if len(paths) >= MAX_FOLDERS]:
-            self.replace(table, self.read(table, crowded), crowded)
-        written, counts = self._write(table, rows)
-        self._extend(table, self.tables.get(table.name, {}), written)
-        return counts
+    def step(self, name: str, work: Callable[[], dict]) -> dict:
+        """Do `work` and return its result, unless an earlier attempt with this run id has finished it.
+
+        In that case the draft takes up what that attempt wrote. The result must fit into JSON.
+        """
+        if not self._resumable:
+            return work()
+        files, path = self._store.files, f"{self.folder}/_{name}.json"
+        if not files.exists(path):
+            result = work()
+            files.create_text(path, json.dumps([self.tables, self.notes, result]))
+        self.tables, self.notes, result = json.loads(files.read_text(path))
+        return result
 
     def publish(self) -> Release:
         """Make everything written so far visible at once."""
-        if self._ids_written:
-            self.notes["highest_id"] = max(self.highest_id, *self._ids_written)
         manifest = {"tables": self.tables, "notes": self.notes, "folder": self.folder}
         try:
-            self._files.create_text(self._manifest, json.dumps(manifest, indent=1))
+            self._store.files.create_text(self._store.manifest(self.number), json.dumps(manifest, indent=1))
         except FileExistsError as error:
             raise ConcurrentRunError(f"Release {self.number} was published by another run.") from error
         return Release(self.spark, self.number, **manifest)
 
-    def _extend(self, table: Table, stored: dict[str, list[str]], written: dict[str, str]) -> None:
-        extended = {label: [*stored.get(label, ()), path] for label, path in written.items()}
-        self.tables[table.name] = dict(sorted({**stored, **extended}.items()))
+    def _add(self, table: Table, rows: DataFrame, listing: dict[str, list[str]]) -> dict:
+        """Write rows, and let the table consist of their folders and those in `listing`."""
+        path, counts = self._write(table, table.types, rows, {"month": month_of(table)} if table.monthly_by else {}, {})
+        if table.monthly_by:
+            written = {name.removeprefix("month="): f"{path}/{name}" for name in self._store.files.names(path, "month=*")}
+        else:
+            written = {ALL_MONTHS: path} if counts["rows"] else {}
+        added = {label: [*listing.get(label, ()), folder] for label, folder in written.items()}
+        self.tables[table.name] = dict(sorted((listing | added).items()))
+        return counts
 
-    def _write(self, table: Table, rows: DataFrame) -> tuple[dict[str, str], Counter]:
-        """Write rows in the declared types; return their folders by month, and their counts."""
+    def _write(self, table: Table, types: dict, rows: DataFrame, split: dict, metrics: dict) -> tuple[str, dict]:
         path = f"{self.folder}/{table.name}-{uuid4().hex[:8]}"
-        columns = [f"CAST({name} AS {kind.simpleString()}) AS {name}" for name, kind in table.types.items()]
-        metrics = [F.count("*").alias("rows")]
-        if ACTION in rows.columns:
-            columns.append(ACTION)
-            metrics += [F.expr(f"count_if({ACTION} = '{action}') AS {action}") for action in ACTIONS]
-        if table.id:
-            metrics.append(_highest_id_in(table))
-
-        rows = rows.selectExpr(*columns)
-        layout = []
-        if table.monthly_by:
-            # Rebalancing joins small months into one task and splits large ones over many.
-            layout = ["month"]
-            rows = rows.withColumn("month", _month_of(table)).hint("rebalance", "month")
-        observation = Observation()
-        rows.observe(observation, *metrics).write.partitionBy(*layout).parquet(path)
-
-        counts = Counter(observation.get)
-        if highest := counts.pop("highest_id", None):
-            self._ids_written.append(highest)
-        if not counts["rows"]:
-            return {}, counts
-        if not layout:
-            return {ALL_MONTHS: path}, counts
-        return {name.removeprefix("month="): f"{path}/{name}" for name in self._files.names(f"{path}/month=*")}, counts
+        if not table.id:
+            return path, write_files(rows, types, path, split, metrics)
+
+        with self._lock:
+            above = self.notes.setdefault("highest_id", self._base.highest_id)
+        rows = rows.withColumn(table.id, F.coalesce(table.id, fresh_id(above)))
+        counts = write_files(rows, types, path, split, {**metrics, "highest_id": F.max(_highest_id_of_row(table))})
+        with self._lock:
+            self.notes["highest_id"] = max(self.notes["highest_id"], counts.pop("highest_id") or 0)
+        return path, counts
 
 
 class Store:
@@ -230,18 +232,18 @@ class Store:
         """An earlier or the current state."""
         if number:
             return Release(self.spark, number, **json.loads(self.files.read_text(self.manifest(number))))
-        names = self.files.names(f"{self.location}/*.parquet")
+        names = self.files.names(self.location, "*.parquet")
         tables = {name.removesuffix(".parquet"): {ALL_MONTHS: [f"{self.location}/{name}"]} for name in names}
         return Release(self.spark, 0, tables, {})
 
     def current(self) -> Release:
         """What readers see now."""
-        latest = self.files.last_name(f"{self.location}/_releases/*.json")
+        latest = self.files.last_name(f"{self.location}/_releases", "*.json")
         return self.release(int(latest.removesuffix(".json")) if latest else 0)
 
-    def draft(self) -> Draft:
-        """Begin the next release."""
-        return Draft(self, self.current())
+    def draft(self, run_id: str | None = None) -> Draft:
+        """Begin the next release. Attempts that share a `run_id` share their finished steps."""
+        return Draft(self, self.current(), run_id)
 
     def seed(self, location: str, tables: Iterable[Table]) -> Release:
         """Start from the tables at another location, which stays untouched.
@@ -266,5 +268,5 @@ def open_tables(spark: SparkSession, location: str) -> Release:
 def publish_table(spark: SparkSession, location: str, table: Table, rows: DataFrame) -> Release:
     """Replace one table at a location."""
     draft = Store(spark, location).draft()
-    draft.replace(table, rows)
+    draft.replace(table, by_month(rows, table))
     return draft.publish()

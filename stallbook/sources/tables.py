@@ -71,11 +71,15 @@ class Table:
         """Everything that a source says about a row: its key and attributes."""
         return [name for name in self.types if name not in (self.id, STAMP)]
 
+    @property
+    def incoming(self) -> Table:
+        """The side table for the source rows that the latest load merged into this one."""
+        return Table(f"{self.name}_incoming", {name: kind for name, kind in self.types.items() if name != self.id})
+
     @property
     def quarantine(self) -> Table:
-        """The side table for source rows that could not be merged into this one."""
-        types = {name: kind for name, kind in self.types.items() if name != self.id}
-        return Table(f"{self.name}_quarantine", {**types, "reason": TEXT})
+        """The side table for the source rows that the latest load could not merge into this one."""
+        return Table(f"{self.name}_quarantine", {**self.incoming.types, "reason": TEXT})
 
     @property
     def set_aside(self) -> Table:
@@ -108,11 +112,15 @@ SOURCE_ORDERS = Table(
 )
 SOURCE_CUSTOMERS = Table("source_customers", {"customer_id": BIGINT, **_CUSTOMER})
 
+# What the export's ids are called where they stand beside the warehouse's.
+SOURCE_IDS = {name: f"source_{name}" for name in ("order_id", "craftsman_id", "product_id", "customer_id")}
+
 # --- Staging tables and queues.
 
 STAGED_ORDERS = Table("staged_orders", {**SOURCE_ORDERS.types, **_CUSTOMER})
 RESOLVED_ORDERS = Table("resolved_orders", {"source_order_id": BIGINT, **_FACT_IDS, **_PROGRESS})
 LOST_ORDERS = Table("lost_orders", {**SOURCE_ORDERS.types, "reason": TEXT})
+UNLOADED_ORDERS = Table("unloaded_orders", {**dict.fromkeys(SOURCE_IDS.values(), BIGINT), **_PROGRESS, "reason": TEXT})
 STAGED_FACTS = Table("staged_facts", {**_FACT_IDS, **_PROGRESS, STAMP: TIMESTAMP})
 STAGED_CUSTOMERS = Table("staged_customers", {**_CUSTOMER, STAMP: TIMESTAMP})
 
@@ -157,6 +165,9 @@ STATUS_COUNTS = {
     "count_order_done": BIGINT,
     "count_order_not_done": BIGINT,
 }
+
+# A refresh replaces all months of a customer, so monthly folders could never be skipped. The mart is
+# stored by customer instead, as it is computed, which spares a shuffle and compresses better.
 MART = Table(
     "customer_report_datamart",
     {
@@ -175,21 +186,25 @@ MART = Table(
     },
     id="id",
     key=("customer_id", "report_period"),
-    monthly_by="report_period",
 )
 MART_NULLABLE = ("median_time_order_completed",)
 
-# Report rows that break a rule of the mart, in types that are wide enough to show why.
+# The amounts that can outgrow their columns, with types that are wide enough.
+MART_AMOUNTS = {"customer_money": TOTAL, "avg_price_order": PRICE}
+
+# Report rows that break a rule of the mart. An oversized amount is null, but `amounts` has it in full.
 MART_REJECTS = Table(
     "customer_report_rejects",
     {
         **{name: MART.types[name] for name in MART.version_columns},
-        "customer_money": TOTAL,
-        "avg_price_order": PRICE,
+        "amounts": StructType([StructField(name, kind) for name, kind in MART_AMOUNTS.items()]),
         "violations": ArrayType(StructType([StructField("column_name", TEXT), StructField("problem", TEXT)])),
     },
 )
 
+# The customers whose rows the latest incremental refresh replaced.
+AFFECTED_CUSTOMERS = Table("affected_customers", {"customer_id": BIGINT, "changed_orders": BIGINT, "load_date": DATE})
+
 # The report's figures without its favourites, which depend on other months.
 FIGURES = Table(
     "customer_monthly_figures",

@@ -13,12 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from stallbook.functions.dates import median_days, report_period
+from stallbook.functions.dates import report_period
 from stallbook.functions.money import platform_fee, total
-from stallbook.operators.execution import cached, side_by_side
+from stallbook.operators.execution import side_by_side
 from stallbook.operators.joins import lookup
+from stallbook.operators.medians import aggregate_with_median
 from stallbook.operators.ranking import leaders
-from stallbook.plans.report import FIGURE_INPUTS, count_status
+from stallbook.plans.report import FIGURE_INPUTS, MEDIAN, count_status
 from stallbook.plans.star import Warehouse
 from stallbook.sources.releases import Draft, open_tables
 from stallbook.sources.tables import BIGINT, DATE, DAYS, DIMENSIONS, DONE, FACTS, INT, TEXT, TOTAL, Table
@@ -36,7 +37,6 @@ LIVE_FIGURES = Table(
         "median_time_order_completed": DAYS,
         "top_craftsman_id": BIGINT,
     },
-    monthly_by="report_period",
 )
 DURATION_TALLIES = Table(
     "duration_tallies",
@@ -55,46 +55,52 @@ def start_live_figures(
 
     def apply(draft: Draft, facts: DataFrame) -> None:
         warehouse = Warehouse(facts, open_tables(spark, warehouse_dir).read_all(DIMENSIONS))
-        with cached(warehouse.dated().orders().select(*FIGURE_INPUTS, "craftsman_id")) as orders:
-            _add_to_tallies(draft, orders)
-            _restate(draft, orders.select("customer_id").distinct())
+        orders = warehouse.dated().orders(*FIGURE_INPUTS, "craftsman_id", shared=True)
+        _restate(draft, _add_to_tallies(draft, orders))
 
     return publish_batches(arrivals(spark, inbox, FACTS, pace), "live_figures", figures_dir, apply, pace)
 
 
-def _add_to_tallies(draft: Draft, orders: DataFrame) -> None:
+def _add_to_tallies(draft: Draft, orders: DataFrame) -> DataFrame:
+    """Append the orders to both tallies and return their distinct customers."""
     number = F.count("*").alias("orders")
     durations = orders.groupBy("customer_id", "month", "days").agg(
         number, count_status(DONE), total("product_price").alias("money")
     )
-    side_by_side(
+    _, craftsmen = side_by_side(
         draft.spark,
         partial(draft.append, DURATION_TALLIES, durations),
         partial(draft.append, CRAFTSMAN_TALLIES, orders.groupBy("customer_id", "craftsman_id").agg(number)),
     )
+    return craftsmen.select("customer_id").distinct()
 
 
 def _restate(draft: Draft, customers: DataFrame) -> None:
     """Replace all months of the customers, since a new favourite craftsman shows in each."""
-    durations, craftsmen = (
-        lookup(draft.read(tallies), customers, "customer_id", "left_semi")
-        for tallies in (DURATION_TALLIES, CRAFTSMAN_TALLIES)
-    )
-    figures = durations.groupBy("customer_id", "month").agg(
+    tallies = [draft.read(DURATION_TALLIES), draft.read(CRAFTSMAN_TALLIES)]
+    if draft.has(LIVE_FIGURES):
+        restated = _figures(*(lookup(rows, customers, "customer_id", "left_semi") for rows in tallies))
+        figures = draft.read(LIVE_FIGURES).join(customers, "customer_id", "left_anti").union(restated)
+    else:
+        figures = _figures(*tallies)
+    draft.replace(LIVE_FIGURES, figures)
+
+
+def _figures(durations: DataFrame, craftsmen: DataFrame) -> DataFrame:
+    figures = aggregate_with_median(
+        durations.repartition("customer_id"),
+        ["customer_id", "month"],
+        "days",
+        "orders",
+        MEDIAN,
         report_period("month").alias("report_period"),
         F.sum("orders").alias("count_order"),
         total("money").alias("customer_money"),
         platform_fee(total("money")).alias("platform_money"),
         F.sum("count_order_done").alias("count_order_done"),
-        median_days("days", F.col("orders")).alias("median_time_order_completed"),
     )
     counts = craftsmen.groupBy("customer_id", F.col("craftsman_id").alias("top_craftsman_id")).agg(
         F.sum("orders").alias("orders")
     )
     favourites = leaders(counts, ["customer_id"], "top_craftsman_id", "orders", keep_ties=False)
-
-    draft.create_missing(LIVE_FIGURES)
-    with cached(figures.join(favourites, "customer_id").select(*LIVE_FIGURES.columns)) as restated:
-        months = draft.months_touched(LIVE_FIGURES, restated)
-        others = draft.read(LIVE_FIGURES, months).join(customers, "customer_id", "left_anti")
-        draft.replace(LIVE_FIGURES, others.union(restated), months)
+    return figures.join(favourites, "customer_id").select(*LIVE_FIGURES.columns)

@@ -7,16 +7,14 @@ reads that one column of the months it touches.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-
 from pyspark.sql import DataFrame
 from pyspark.sql.types import BinaryType
 
 from stallbook.functions.keys import digest
-from stallbook.operators.execution import cached
 from stallbook.operators.joins import missing_from
+from stallbook.sources.layout import by_month
 from stallbook.sources.releases import Draft
+from stallbook.sources.scratch import stash
 from stallbook.sources.tables import Table
 
 DIGEST = "row_digest"
@@ -27,9 +25,11 @@ def ledger_of(table: Table, name: str, monthly_by: str) -> Table:
     return Table(name, {**table.types, DIGEST: BinaryType()}, monthly_by=monthly_by)
 
 
-@contextmanager
-def first_deliveries(draft: Draft, ledger: Table, rows: DataFrame) -> Iterator[DataFrame]:
-    """The distinct rows that the ledger does not hold yet. The caller appends them to it."""
+def append_new(draft: Draft, ledger: Table, rows: DataFrame) -> DataFrame:
+    """Append the distinct rows that the ledger does not hold yet, and return them as they were written."""
     draft.create_missing(ledger)
-    with cached(rows.distinct().withColumn(DIGEST, digest(rows.columns))) as delivered:
-        yield missing_from(delivered, draft.read(ledger, draft.months_touched(ledger, delivered)), DIGEST)
+    new = rows.distinct().withColumn(DIGEST, digest(rows.columns))
+    if draft.folders(ledger):
+        delivered = stash(new)
+        new = missing_from(delivered, draft.read(ledger, draft.months_touched(ledger, delivered)), DIGEST)
+    return draft.append(ledger, by_month(new, ledger))

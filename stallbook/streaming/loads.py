@@ -12,13 +12,14 @@ from pyspark.sql.streaming import StreamingQuery
 from stallbook.functions.dates import instant
 from stallbook.functions.keys import is_complete
 from stallbook.jobs.load import merge_into, next_batch_time
-from stallbook.operators.execution import cached, side_by_side
+from stallbook.operators.execution import side_by_side
 from stallbook.operators.joins import lookup
 from stallbook.operators.merge import outranks
 from stallbook.operators.ranking import greatest_per_key
 from stallbook.plans.export import Export
 from stallbook.plans.load import NULL_KEY
 from stallbook.sources.releases import Draft, Release, open_tables
+from stallbook.sources.scratch import stash
 from stallbook.sources.tables import (
     CRAFTSMEN,
     CUSTOMERS,
@@ -32,7 +33,7 @@ from stallbook.sources.tables import (
     WAREHOUSE_TABLES,
     Table,
 )
-from stallbook.streaming.ledger import first_deliveries, ledger_of
+from stallbook.streaming.ledger import append_new, ledger_of
 from stallbook.streaming.runner import Pace, arrivals, publish_batches
 
 STREAMED_ORDERS = ledger_of(STAGED_ORDERS, "streamed_orders", monthly_by="order_created_date")
@@ -50,9 +51,7 @@ def start_order_staging(
     """
 
     def apply(draft: Draft, orders: DataFrame) -> None:
-        staged = Export(orders, _customers(spark, export_dir)).staged()
-        with first_deliveries(draft, STREAMED_ORDERS, staged) as new:
-            draft.append(STREAMED_ORDERS, new)
+        append_new(draft, STREAMED_ORDERS, Export(orders, _customers(spark, export_dir)).staged())
 
     return publish_batches(arrivals(spark, inbox, SOURCE_ORDERS, pace), "order_staging", staging_dir, apply, pace)
 
@@ -75,8 +74,7 @@ def start_warehouse_load(
         stamp = instant(max(began, datetime.now(UTC)))
 
         def upsert(table: Table, versions: DataFrame, update_if: Column | None = None) -> None:
-            with cached(versions.withColumn(STAMP, stamp)) as incoming:
-                merge_into(draft, table, incoming, update_if)
+            merge_into(draft, table, stash(versions).withColumn(STAMP, stamp), update_if)
 
         customers = _customers(spark, export_dir)
         usable = Export(orders.where(is_complete(_ORDER_KEYS)), customers.where(is_complete(CUSTOMERS.key)))

@@ -2,19 +2,18 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from stallbook.functions.keys import is_complete
 from stallbook.jobs.load import merge_into
-from stallbook.operators.execution import cached, side_by_side
+from stallbook.operators.execution import side_by_side
 from stallbook.operators.merge import outranks
 from stallbook.operators.ranking import greatest_per_key
 from stallbook.plans.load import NULL_KEY
 from stallbook.sources.releases import Draft
+from stallbook.sources.scratch import stash
 from stallbook.sources.tables import CUSTOMERS, FACTS, STAGED_CUSTOMERS, STAGED_FACTS, STAMP, Table
 from stallbook.streaming.runner import Pace, arrivals, publish_batches
 
@@ -40,12 +39,10 @@ def _start_merge(
     rank, complete = [STAMP, *table.attributes], is_complete(table.key)
 
     def apply(draft: Draft, rows: DataFrame) -> None:
-        draft.create_missing(table)
-        with cached(greatest_per_key(rows.where(complete), table.key, rank)) as highest:
-            side_by_side(
-                spark,
-                partial(merge_into, draft, table, highest, outranks(rank)),
-                partial(draft.append, queue.set_aside, rows.where(~complete).withColumn("reason", F.lit(NULL_KEY))),
-            )
+        side_by_side(
+            spark,
+            lambda: merge_into(draft, table, stash(greatest_per_key(rows.where(complete), table.key, rank)), outranks(rank)),
+            lambda: draft.append(queue.set_aside, rows.where(~complete).withColumn("reason", F.lit(NULL_KEY))),
+        )
 
     return publish_batches(arrivals(spark, inbox, queue, pace), f"{table.name}_merge", warehouse_dir, apply, pace)

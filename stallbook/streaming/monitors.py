@@ -29,7 +29,7 @@ from stallbook.sources.tables import (
     TOTAL,
     Table,
 )
-from stallbook.streaming.ledger import first_deliveries, ledger_of
+from stallbook.streaming.ledger import append_new, ledger_of
 from stallbook.streaming.runner import Pace, arrivals, publish_batches
 
 COUNTED_UPDATES = ledger_of(STAGED_FACTS, "counted_updates", monthly_by=STAMP)
@@ -53,18 +53,13 @@ def start_status_counts(
     def apply(draft: Draft, updates: DataFrame) -> None:
         draft.create_missing(DAILY_COUNTS)
         prices = open_tables(spark, warehouse_dir).read(PRODUCTS).select("product_id", "product_price")
-        with first_deliveries(draft, COUNTED_UPDATES, updates) as new:
-            per_product = new.groupBy(utc_date(STAMP).alias("load_date"), "order_status", "product_id").count()
-            added = lookup(per_product, prices, "product_id", "left").selectExpr(
-                "load_date", "order_status", "count AS updates", "count * product_price AS order_money"
-            )
-            counts = (
-                draft.read(DAILY_COUNTS)
-                .union(added)
-                .groupBy("load_date", "order_status")
-                .agg(F.sum("updates").alias("updates"), total("order_money").alias("order_money"))
-            )
-            side_by_side(spark, partial(draft.append, COUNTED_UPDATES, new), partial(draft.replace, DAILY_COUNTS, counts))
+        new = append_new(draft, COUNTED_UPDATES, updates)
+        per_product = new.groupBy(utc_date(STAMP).alias("load_date"), "order_status", "product_id").count()
+        added = lookup(per_product, prices, "product_id", "left").selectExpr(
+            "load_date", "order_status", "count AS updates", "count * product_price AS order_money"
+        )
+        days = draft.read(DAILY_COUNTS).union(added).groupBy("load_date", "order_status")
+        draft.replace(DAILY_COUNTS, days.agg(F.sum("updates").alias("updates"), total("order_money").alias("order_money")))
 
     return publish_batches(arrivals(spark, inbox, STAGED_FACTS, pace), "status_counts", counts_dir, apply, pace)
 

@@ -58,29 +58,32 @@ def warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every fact after loading the export, with its dimensions and what the load did to it."""
     sandbox = Sandbox(spark, data_dir, *WAREHOUSE_TABLES)
     loaded = load_warehouse(spark, data_dir, sandbox.location, TRIAL_TIME).release
-    return _described_facts(loaded).select(sandbox.previous_id(FACTS), ACTION, *_READABLE_FACT)
+    warehouse = Warehouse(loaded.read_with_actions(FACTS), loaded.read_all(DIMENSIONS))
+    facts = warehouse.all_facts(FACTS.id, ACTION, *_READABLE_FACT)
+    return facts.select(sandbox.previous_id(FACTS), ACTION, *_READABLE_FACT)
 
 
 def warehouse_load_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What a load reports about itself: per table and side table, the rows it inserted, updated and wrote."""
+    """What a load reports about itself: per table, the versions accepted and quarantined and the rows written."""
     return load_warehouse(spark, data_dir, Sandbox(spark, data_dir, *WAREHOUSE_TABLES).location, TRIAL_TIME).summary()
 
 
 def warehouse_first_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every fact, with its dimensions, of a warehouse created from the export alone."""
     loaded = load_warehouse(spark, data_dir, Sandbox(spark).location, TRIAL_TIME).release
-    return _described_facts(loaded).select(FACTS.id, *_READABLE_FACT)
+    return Warehouse.of(loaded).orders(FACTS.id, *_READABLE_FACT)
 
 
 def warehouse_load_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """A recovery drill: what readers see after a load has stopped halfway, and after its restart.
 
-    The first run writes the three dimensions and is then abandoned. The second knows nothing of it.
+    The first run writes the three dimensions and is then abandoned. The second has only the run's
+    id in common with it, and finds the finished step in storage.
     """
     sandbox = Sandbox(spark, data_dir, *WAREHOUSE_TABLES)
-    WarehouseLoad(sandbox, Export.at(spark, data_dir), TRIAL_TIME).merge_dimensions()
+    WarehouseLoad(sandbox, Export.at(spark, data_dir), TRIAL_TIME, run_id="drill").merge_dimensions()
     stopped = _census("stopped", sandbox.current())
-    load_warehouse(spark, data_dir, sandbox.location, TRIAL_TIME)
+    load_warehouse(spark, data_dir, sandbox.location, TRIAL_TIME, run_id="drill")
     return stopped.union(_census("restarted", sandbox.current()))
 
 
@@ -95,10 +98,6 @@ def repair_duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _described_facts(release: Release) -> DataFrame:
-    return Warehouse(release.read_with_actions(FACTS), release.read_all(DIMENSIONS)).described(*DIMENSIONS, how="left")
-
-
 def _census(phase: str, release: Release) -> DataFrame:
     counts = [
         rows.agg(

@@ -43,7 +43,7 @@ def mart_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mart_refresh_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """The status row of that refresh: how much had changed, what it wrote and which date it logged."""
-    return refresh_mart(spark, data_dir, _mart_at_the_mark(spark, data_dir).location, _RULES).to_frame(spark)
+    return refresh_mart(spark, data_dir, _mart_at_the_mark(spark, data_dir).location, _RULES).summary(spark)
 
 
 def mart_refresh_restart(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,10 +53,10 @@ def mart_refresh_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     `log_rows` shows that only the second run was logged.
     """
     sandbox = _mart_at_the_mark(spark, data_dir)
-    MartRefresh(sandbox, Warehouse.at(spark, data_dir), _RULES).write_changes()
+    MartRefresh(sandbox, Warehouse.at(spark, data_dir), _RULES, run_id="drill").write_changes()
     if mark_at(spark, sandbox.location) != mark_at(spark, data_dir):
         raise RuntimeError("The stopped refresh has moved the high-water mark.")
-    refresh_mart(spark, data_dir, sandbox.location, _RULES)
+    refresh_mart(spark, data_dir, sandbox.location, _RULES, run_id="drill")
     log_rows = sandbox.read(LOAD_LOG).agg(F.count("*")).scalar().alias("log_rows")
     return _dated_report(sandbox).select(*MART.key, "count_order", "customer_money", log_rows)
 

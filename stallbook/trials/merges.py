@@ -10,7 +10,19 @@ from stallbook.jobs.backlog import merge_fact_backlog
 from stallbook.jobs.load import load_dimension
 from stallbook.operators.joins import lookup
 from stallbook.plans.load import LoadRules
-from stallbook.sources.tables import ACTION, CRAFTSMEN, CUSTOMERS, FACTS, INSERTED, PRODUCTS, STAMP, UPDATED, Table
+from stallbook.sources.tables import (
+    ACTION,
+    CRAFTSMEN,
+    CUSTOMERS,
+    FACTS,
+    INSERTED,
+    KEPT,
+    PRODUCTS,
+    STAMP,
+    UNCHANGED,
+    UPDATED,
+    Table,
+)
 from stallbook.trials.sandbox import TRIAL_TIME, Sandbox
 
 
@@ -54,10 +66,13 @@ def merge_customers_on_change(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merge_fact_batches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The order fact after the whole backlog of staged batches has been applied."""
+    """The order fact after the whole backlog of staged batches has been applied.
+
+    A row that was offered only older states counts as kept.
+    """
     sandbox = Sandbox(spark, data_dir, FACTS)
     merge_fact_backlog(spark, data_dir, sandbox.location)
-    return _outcome(sandbox, FACTS)
+    return _outcome(sandbox, FACTS).replace(UNCHANGED, KEPT, ACTION)
 
 
 def customer_address_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -43,9 +43,8 @@ def stream_warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
     start_warehouse_load(spark, _inbox(data_dir, SOURCE_ORDERS), data_dir, sandbox.location).awaitTermination()
     began = streamed_since(sandbox.current())
     streamed = Warehouse.of(sandbox.current()).where(F.col(STAMP) >= instant(began) if began else F.lit(False))
-    return streamed.orders().select(
-        sandbox.previous_id(FACTS), *DIMENSION_KEYS, "order_created_date", *FACTS.attributes
-    )
+    shown = [*DIMENSION_KEYS, "order_created_date", *FACTS.attributes]
+    return streamed.orders(FACTS.id, *shown).select(sandbox.previous_id(FACTS), *shown)
 
 
 def stream_fact_merge(spark: SparkSession, data_dir: str) -> DataFrame:
