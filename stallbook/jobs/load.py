@@ -37,6 +37,12 @@ class LoadResult:
     release: Release
     counts: dict[str, dict[str, int]]
 
+    def __str__(self) -> str:
+        lines = [f"Release {self.release.number} is current."]
+        for name, counts in sorted(self.counts.items()):
+            lines.append(f"{name}: " + ", ".join(f"{number} {what}" for what, number in counts.items()))
+        return "\n".join(lines)
+
     def summary(self) -> DataFrame:
         """The counts as one row per table."""
         rows = [{"table_name": name, **counts} for name, counts in sorted(self.counts.items())]

@@ -16,7 +16,7 @@ from stallbook.operators.joins import lookup
 from stallbook.operators.merge import conflicting_keys, differs
 from stallbook.operators.ranking import greatest_per_key
 from stallbook.plans.export import Export
-from stallbook.sources.tables import FACTS, STAMP, Table
+from stallbook.sources.tables import FACTS, SOURCE_IDS, STAMP, Table
 
 # Why a source row is held back.
 CONFLICT, NULL_KEY = "conflict", "null_key"
@@ -88,6 +88,6 @@ def unloaded_orders(export: Export, resolved: DataFrame, quarantined_facts: Data
     unloaded = (
         lookup(resolved.select("*", whole_key), refused, "_key", "left")
         .where(F.isnotnull("_refusal") | ~is_complete(FACTS.foreign_ids))
-        .withColumn("customer_id", F.col("source_customer_id"))
+        .withColumns({name: F.col(renamed) for name, renamed in SOURCE_IDS.items()})
     )
     return export.explain_losses(unloaded).withColumn("reason", F.coalesce("reason", "_refusal", F.lit("quarantined_key")))

@@ -71,6 +71,9 @@ class Release:
         """The folders that may hold rows of the given months; all folders without `months`."""
         return [path for label, paths in self._listing(table).items() if _covers(label, months) for path in paths]
 
+    def all_folders(self) -> list[str]:
+        return [path for listing in self.tables.values() for paths in listing.values() for path in paths]
+
     def read(self, table: Table, months: Months = None) -> DataFrame:
         """The table with its declared schema. With `months`, folders of other months are skipped."""
         return self._scan(self.folders(table, months), table.schema)
@@ -259,6 +262,18 @@ class Store:
         draft.notes["highest_id"] = Release(self.spark, 0, draft.tables, origin.notes).highest_id
         return draft.publish()
 
+    def obsolete_folders(self, keep: int) -> list[str]:
+        """The folders of past runs that none of the last `keep` releases uses, for a retention job to remove.
+
+        Runs that may still publish are left out. Other locations seeded from this one are not known here.
+        """
+        if keep < 1:
+            raise ValueError("At least the current release must be kept.")
+        latest, data = self.current().number, f"{self.location}/data"
+        kept = [self.release(number) for number in range(max(latest - keep, 0) + 1, latest + 1)]
+        used = {path.removeprefix(f"{data}/").partition("/")[0] for release in kept for path in release.all_folders()}
+        return [f"{data}/{run}" for run in self.files.names(data) if run not in used and run < f"{latest + 1:08d}"]
+
 
 def open_tables(spark: SparkSession, location: str) -> Release:
     """The current tables at a location, whether published by a job or lying there as plain Parquet."""

@@ -41,6 +41,11 @@ def stream_warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The facts that the streamed source orders have written into the warehouse, by their natural keys."""
     sandbox = Sandbox(spark, data_dir, *WAREHOUSE_TABLES)
     start_warehouse_load(spark, _inbox(data_dir, SOURCE_ORDERS), data_dir, sandbox.location).awaitTermination()
+    return streamed_facts(sandbox)
+
+
+def streamed_facts(sandbox: Sandbox) -> DataFrame:
+    """The facts in a sandbox that carry a stamp of the streaming load."""
     began = streamed_since(sandbox.current())
     streamed = Warehouse.of(sandbox.current()).where(F.col(STAMP) >= instant(began) if began else F.lit(False))
     shown = [*DIMENSION_KEYS, "order_created_date", *FACTS.attributes]
