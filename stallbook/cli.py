@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stallbook import models, quality, reports, trials
 from stallbook.jobs.addresses import ADDRESS_HISTORY, rebuild_address_history
+from stallbook.jobs.audit import audit_mart
 from stallbook.jobs.backlog import merge_fact_backlog
 from stallbook.jobs.craftsmen import CRAFTSMAN_MART, rebuild_craftsman_mart
 from stallbook.jobs.figures import backfill_figures, store_figures
@@ -42,6 +43,7 @@ _PLAIN_JOBS = {
     "stage": (stage_export, "export staging"),
     "backlog": (merge_fact_backlog, "queue warehouse"),
     "repair": (repair_warehouse, "warehouse"),
+    "audit": (audit_mart, "warehouse mart"),
     "figures": (store_figures, "warehouse figures"),
     "backfill": (backfill_figures, "warehouse figures first_month last_month"),
     "craftsmen": (rebuild_craftsman_mart, "warehouse mart"),
@@ -73,6 +75,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
 def build_parser() -> ArgumentParser:
     parser = ArgumentParser(prog="stallbook", description="Warehouse loads and reports for a handmade-goods marketplace.")
     parser.add_argument("--conf", type=_setting, action="append", default=[], metavar="KEY=VALUE", help="Spark setting")
+    parser.add_argument("--rows", type=int, default=20, help="how many rows of a result to show")
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def command(name: str, run: Callable, places: str, job: Callable | None = None) -> ArgumentParser:
@@ -100,7 +103,6 @@ def build_parser() -> ArgumentParser:
 
     query = _add_format(command("query", _query, "name tables"))
     query.add_argument("--output", help="write all rows here instead of showing the first")
-    query.add_argument("--rows", type=int, default=20, help="how many rows to show")
     _add_format(command("import", _import, "source table location", import_table))
     _add_format(command("dump", _dump, "location table target", dump_table))
     command("obsolete", _obsolete, "location").add_argument("--keep", type=int, default=7, help="releases to keep")

@@ -10,6 +10,7 @@ from stallbook.operators.joins import missing_from
 from stallbook.operators.merge import outranks
 from stallbook.operators.ordered import with_consecutive_ids
 from stallbook.operators.ranking import greatest_per_key
+from stallbook.operators.skew import Skew
 from stallbook.plans.load import screen
 from stallbook.sources.releases import Store, open_tables
 from stallbook.sources.scratch import stash
@@ -25,7 +26,7 @@ def merge_fact_backlog(spark: SparkSession, queue_dir: str, warehouse_dir: str)
     """
     queue = open_tables(spark, queue_dir).read(STAGED_FACTS)
     draft = Store(spark, warehouse_dir).draft()
-    admitted = admit(draft, FACTS, screen(queue.distinct(), [*FACTS.key, STAMP]))
+    admitted = admit(draft, FACTS, screen(queue.distinct(), Skew(queue).hot([*FACTS.key, STAMP])))
     usable, dated = draft.read(FACTS.incoming), is_complete(FACTS.key)
     newest = greatest_per_key(usable.where(dated), FACTS.key, [STAMP, *FACTS.attributes])
     merged = merge_into(draft, FACTS, stash(newest.unionByName(usable.where(~dated))), outranks([STAMP]))

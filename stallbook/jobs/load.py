@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from stallbook.functions.dates import from_micros, instant, to_micros
 from stallbook.operators.execution import side_by_side
 from stallbook.operators.merge import merge
+from stallbook.operators.skew import Skew
 from stallbook.plans.export import Export
 from stallbook.plans.load import CONFLICT, LoadRules, dimension_versions, fact_versions, unloaded_orders
 from stallbook.sources.frames import small_frame
@@ -114,8 +115,9 @@ class WarehouseLoad:
     def _merge_facts(self) -> dict:
         draft = self.draft
         resolved = stash(self.export.resolve(draft.read_all(DIMENSIONS), how="left"))
-        admitted = self._admit(FACTS, fact_versions(resolved, self.batch_time, self.rules))
-        unloaded = unloaded_orders(self.export, resolved, draft.read(FACTS.quarantine))
+        hot = Skew(resolved).hot(FACTS.key)
+        admitted = self._admit(FACTS, fact_versions(resolved, hot, self.batch_time, self.rules))
+        unloaded = unloaded_orders(self.export, resolved, hot, draft.read(FACTS.quarantine))
         merged, _ = side_by_side(draft.spark, partial(self._merge, FACTS), partial(draft.replace, UNLOADED_ORDERS, unloaded))
         return admitted | merged
 

@@ -3,66 +3,54 @@
 from __future__ import annotations
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stallbook.functions.dates import completion_days
 from stallbook.functions.text import category
-from stallbook.operators.joins import lookup, salted_lookup
-from stallbook.operators.skew import Skew
-from stallbook.sources.releases import open_tables
+from stallbook.operators.execution import side_by_side
+from stallbook.operators.joins import stored_lookup
+from stallbook.plans.star import Warehouse
 from stallbook.sources.scratch import stash
-from stallbook.sources.tables import DONE, FACTS, PRODUCTS
+from stallbook.sources.tables import DONE, PRODUCTS
 
-# From coarse to fine: each level refines the estimate of the one before.
-LEVELS = (["category"], ["category", "craftsman_id"], ["product_id"])
-
-# The coarser estimate weighs as much as this many orders of the finer group.
-PRIOR_ORDERS = 3
-
-_OFFER = ["product_id", "craftsman_id"]
+# Every effect is pulled towards zero as if its group had this many more orders of the usual length.
+PRIOR_ORDERS = 1
 
 
 def completion_time_model(spark: SparkSession, data_dir: str, cutoff: date = date(2024, 7, 1)) -> DataFrame:
     """Predicted days to completion for every order created from `cutoff` on, beside the actual days if known.
 
-    It learns only from orders finished before `cutoff`. The model is a hierarchical mean of log
-    durations: a product with few orders leans on its craftsman, a new craftsman on the category,
-    and the month of the year shifts them all. Training is one aggregation of the facts.
+    It learns only from orders finished before `cutoff`. The logarithm of a duration is the overall
+    mean plus an effect of the category plus one of the craftsman; an effect never seen is zero.
+    Training is one aggregation of the facts.
     """
-    tables = open_tables(spark, data_dir)
+    warehouse = Warehouse.at(spark, data_dir, [PRODUCTS])
     actual = F.when((F.col("order_status") == DONE) & (completion_days() >= 0), completion_days())
-    facts = tables.read(FACTS).withColumns({"actual_days": actual, "season": F.month("order_created_date")})
-    categories = tables.read(PRODUCTS).select("product_id", category("product_type").alias("category"))
-
-    def categorised(rows: DataFrame) -> DataFrame:
-        return lookup(rows, categories, "product_id", "left").fillna({"category": ""})
+    kind = category("product_type").alias("category")
+    evidence = stash(
+        warehouse.where(actual.isNotNull() & (F.col("order_completion_date") < cutoff))
+        .all_facts("product_type", "craftsman_id", "days")
+        .groupBy(kind, "craftsman_id")
+        .agg(F.count("*").alias("orders"), F.sum(F.log1p("days")).alias("log_days"))
+    )
 
-    finished = facts.where(F.isnotnull("actual_days") & (F.col("order_completion_date") < cutoff))
-    sums = [F.count("*").alias("orders"), F.sum(F.log1p("actual_days")).alias("log_days")]
-    evidence = stash(categorised(finished.groupBy(*_OFFER, "season").agg(*sums)))
-    overall, seasonal = _overall_and_seasonal(evidence)
+    overall = F.lit(evidence.agg(F.sum("log_days") / F.sum("orders")).first()[0] or 0.0)
+    for_category = overall + F.zeroifnull("category_effect")
+    categories = _effects(evidence, "category", overall)
+    products = stored_lookup(warehouse.dimensions[PRODUCTS].select("product_id", kind), categories, "category")
+    craftsmen = _effects(stored_lookup(evidence, categories, "category", "left"), "craftsman_id", for_category)
+    products, craftsmen = side_by_side(spark, partial(stash, products.drop("category")), partial(stash, craftsmen))
 
-    upcoming = facts.where(F.col("order_created_date") >= cutoff)
-    offers = categorised(upcoming.select(*_OFFER).distinct()).withColumn("estimate", F.lit(overall))
-    for level in LEVELS:
-        seen = evidence.groupBy(*level).agg(
-            F.sum("orders").alias("orders"), F.sum(F.col("log_days") - F.col("orders") * seasonal).alias("log_days")
-        )
-        refined = (F.col("log_days") + PRIOR_ORDERS * F.col("estimate")) / (F.col("orders") + PRIOR_ORDERS)
-        offers = lookup(offers, seen, level, "left").select(
-            *_OFFER, "category", F.coalesce(refined, "estimate").alias("estimate")
-        )
-    predicted = F.greatest(F.expm1(F.col("estimate") + seasonal), F.lit(0.0))
-    return salted_lookup(upcoming, offers, _OFFER, Skew(upcoming), spread_by="order_id").select(
-        "order_id", predicted.alias("predicted_days"), "actual_days"
-    )
+    upcoming = warehouse.where(F.col("order_created_date") >= cutoff)
+    upcoming = upcoming.joined(products, "product_id", "left").joined(craftsmen, "craftsman_id", "left")
+    predicted = F.greatest(F.expm1(for_category + F.zeroifnull("craftsman_id_effect")), F.lit(0.0))
+    return upcoming.facts.select("order_id", predicted.alias("predicted_days"), actual.alias("actual_days"))
 
 
-def _overall_and_seasonal(evidence: DataFrame) -> tuple[float, Column]:
-    """The mean log duration, and by how much a row's `season` (its month of the year) departs from it."""
-    seasons = evidence.groupBy("season").agg(F.sum("orders"), F.sum("log_days")).collect()
-    overall = sum(log_days for *_, log_days in seasons) / max(1, sum(orders for _, orders, _ in seasons))
-    shifts = {season: (log_days - orders * overall) / (orders + PRIOR_ORDERS) for season, orders, log_days in seasons}
-    return overall, F.element_at(F.lit([shifts.get(season, 0.0) for season in range(1, 13)]), F.col("season"))
+def _effects(evidence: DataFrame, group: str, expected: Column) -> DataFrame:
+    """By how much the log durations of each group exceed the `expected` ones, as `<group>_effect`."""
+    excess = F.sum(F.col("log_days") - F.col("orders") * expected)
+    return evidence.groupBy(group).agg((excess / (F.sum("orders") + PRIOR_ORDERS)).alias(f"{group}_effect"))

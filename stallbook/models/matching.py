@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 
 from stallbook.functions.keys import is_complete
 from stallbook.functions.text import mailbox, plain_words
-from stallbook.operators.joins import lookup, salted_lookup
+from stallbook.operators.joins import stored_lookup
 from stallbook.operators.ranking import top_rows
-from stallbook.operators.skew import Skew
+from stallbook.operators.sizing import on_all_cores
 from stallbook.sources.releases import open_tables
 from stallbook.sources.scratch import stash
 from stallbook.sources.tables import CUSTOMERS, SOURCE_CUSTOMERS
@@ -45,15 +45,12 @@ def customer_fuzzy_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     tables = open_tables(spark, data_dir)
     known = tables.read(CUSTOMERS)
-    source = tables.read(SOURCE_CUSTOMERS).distinct().withColumnRenamed("customer_id", "source_customer_id")
-    keyed = stash(lookup(source, _first_and_count(known, *CUSTOMERS.key), CUSTOMERS.key, "left"))
+    source = tables.read(SOURCE_CUSTOMERS).withColumnRenamed("customer_id", "source_customer_id")
+    keyed = stash(stored_lookup(source, _first_and_count(known, *CUSTOMERS.key), CUSTOMERS.key, "left").distinct())
 
     unplaced = stash(_with_traits(keyed.where("customer_id IS NULL").select(*_SOURCE)))
-    near = _sharing_a_block(stash(_with_traits(known).select("customer_id", *WEIGHTS)), unplaced)
-    clues = _with_clues(unplaced)
-    found = salted_lookup(
-        clues, _first_and_count(_with_clues(near), "clue"), "clue", Skew(clues), "source_customer_id", "left"
-    ).selectExpr(
+    near = _sharing_a_block(stash(_with_traits(on_all_cores(known)).select("customer_id", *WEIGHTS)), unplaced)
+    found = stored_lookup(_with_clues(unplaced), _first_and_count(_with_clues(near), "clue"), "clue", "left").selectExpr(
         *_SOURCE,
         "customer_id",
         "candidates",
@@ -97,7 +94,7 @@ def _sharing_a_block(known: DataFrame, others: DataFrame) -> DataFrame:
     block = F.explode(F.array(*(F.when(is_complete(traits), F.xxhash64(*traits)) for traits in BLOCKS)))
     listed = known.withColumn("block", block).where("block IS NOT NULL")
     wanted = others.select(block.alias("block")).distinct()
-    return salted_lookup(listed, wanted, "block", Skew(listed), "customer_id", "left_semi").drop("block").distinct()
+    return stored_lookup(listed, wanted, "block", "left_semi").drop("block").distinct()
 
 
 def _with_clues(people: DataFrame) -> DataFrame:

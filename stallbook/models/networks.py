@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from stallbook.functions.text import plain_email, unless_blank
 from stallbook.operators.graphs import bipartite_pagerank, component_roots
-from stallbook.operators.joins import salted_lookup
-from stallbook.operators.skew import Skew
+from stallbook.operators.joins import stored_lookup
 from stallbook.sources.releases import open_tables
 from stallbook.sources.tables import CUSTOMERS, FACTS
 
@@ -26,13 +25,11 @@ def customer_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
     # Linking each row only to the first with the same trait connects just as much as all pairs would.
     shared = traits.groupBy("trait").agg(F.min("customer_id").alias("parent"), F.count("*").alias("rows"))
-    links = salted_lookup(traits, shared.where("rows > 1"), "trait", Skew(traits), spread_by="customer_id")
+    links = stored_lookup(traits, shared.where("rows > 1"), "trait")
     members = component_roots(links.where("parent < customer_id").selectExpr("customer_id AS node", "parent"))
 
     sizes = members.groupBy("parent").agg((F.count("*") + 1).alias("size"))
-    clustered = salted_lookup(members, sizes, "parent", Skew(members), spread_by="node").unionByName(
-        sizes.withColumn("node", F.col("parent"))
-    )
+    clustered = stored_lookup(members, sizes, "parent").unionByName(sizes.withColumn("node", F.col("parent")))
     return customers.join(clustered.withColumnRenamed("node", "customer_id"), "customer_id", "left").selectExpr(
         "customer_id", "coalesce(parent, customer_id) AS cluster_id", "coalesce(size, 1) AS cluster_size"
     )

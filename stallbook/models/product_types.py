@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from stallbook.functions.dates import instant, midnight
 from stallbook.functions.text import category
 from stallbook.operators.execution import cached
+from stallbook.operators.sizing import on_all_cores
 from stallbook.sources.releases import open_tables
 from stallbook.sources.tables import PRODUCTS, STAMP
 
@@ -30,9 +31,8 @@ def product_type_model(spark: SparkSession, data_dir: str, cutoff: date = date(2
     # Each word counts once, so a long description does not drown out the name. The empty word is in
     # every product, which keeps the vocabulary from being empty.
     words = F.array_distinct(F.array_append(F.split(text, r"[^\p{L}\p{M}]+"), ""))
-    products = (
-        open_tables(spark, data_dir).read(PRODUCTS).withColumns({"actual_type": category("product_type"), "words": words})
-    )
+    products = on_all_cores(open_tables(spark, data_dir).read(PRODUCTS))
+    products = products.withColumns({"actual_type": category("product_type"), "words": words})
     is_example = F.isnotnull("actual_type") & (F.col(STAMP) < instant(midnight(cutoff)))
     with cached(products.where(is_example).select("words", "actual_type")) as examples:
         predicted = _classify(examples, products.where(~is_example))

@@ -8,12 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stallbook.operators.execution import cached
-from stallbook.operators.joins import lookup
-from stallbook.operators.skew import Skew
+from stallbook.operators.joins import stored_lookup
+from stallbook.operators.sizing import broadcast_limit, measured_bytes, partitions_for
+from stallbook.operators.skew import HotKeys, Skew
 from stallbook.sources.scratch import stash
 
 # Iterations of PageRank between two written copies of the scores: all that a lost executor can cost.
-ITERATIONS_PER_STASH = 5
+ITERATIONS_PER_STASH = 4
 
 
 def component_roots(links: DataFrame) -> DataFrame:
@@ -36,12 +37,12 @@ def _lowest_parents(links: DataFrame) -> DataFrame:
 def _large_star(links: DataFrame) -> DataFrame:
     """Let every link skip its parent if that has a parent of its own."""
     grandparents = _lowest_parents(links).withColumnRenamed("node", "parent")
-    return lookup(links, grandparents, "parent", "left").select("node", F.coalesce("lowest", "parent").alias("parent"))
+    return stored_lookup(links, grandparents, "parent", "left").selectExpr("node", "coalesce(lowest, parent) AS parent")
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Leave every node its lowest parent, and hang its other parents under that one."""
-    moved = lookup(links, _lowest_parents(links), "node")
+    moved = stored_lookup(links, _lowest_parents(links), "node")
     return moved.selectExpr("if(parent = lowest, node, parent) AS node", "lowest AS parent").distinct()
 
 
@@ -59,26 +60,35 @@ def bipartite_pagerank(edges: DataFrame, ranked: str, other: str, iterations: in
     previous ones, each iteration needs to compute just one of the two sides.
     """
     edges = stash(edges)
-    skew = Skew(edges)
-    hot = {side: skew.hot([side]) for side in (ranked, other)}
     opposite = {ranked: other, other: ranked}
-    totals = [F.sum("weight").alias("strength"), F.count("*").alias("neighbours")]
+    strength = F.sum("weight").alias("strength")
+    nodes = stash(edges.groupBy(ranked).agg(F.count("*").alias("neighbours")))
 
     with ExitStack() as caches:
-        # The edges are laid out once for each direction. From then on only the scores travel.
-        leaving = {}
-        for side, keys in hot.items():
-            placed = keys.salt(edges, opposite[side]).repartition(*keys.salted_key)
-            leaving[side] = caches.enter_context(cached(placed.sortWithinPartitions(*keys.salted_key)))
+        # The edges are laid out once. From then on only the scores travel.
+        def lay_out(hot: HotKeys) -> DataFrame:
+            placed = hot.salt(edges, opposite[hot.key[0]]).repartition(partitions_for(edges), *hot.salted_key)
+            placed = caches.enter_context(cached(placed.sortWithinPartitions(*hot.salted_key)))
+            # Spark relies on the layout of a cache only once that is filled.
+            placed.count()
+            return placed
+
+        if measured_bytes(nodes) <= broadcast_limit(nodes):
+            # Few ranked nodes can go everywhere, and no other node has more edges than there are of them.
+            hot = {side: HotKeys((side,)) for side in opposite}
+            leaving, joins = dict.fromkeys(opposite, lay_out(hot[other])), {ranked: "broadcast", other: "merge"}
+        else:
+            hot = {side: Skew(edges).hot([side]) for side in opposite}
+            leaving, joins = {side: lay_out(hot[side]) for side in opposite}, dict.fromkeys(opposite, "merge")
 
         side = other if iterations % 2 else ranked
-        scores = edges.groupBy(side).agg(F.lit(1.0).alias("score"), *totals)
+        scores = edges.groupBy(side).agg(F.lit(1.0).alias("score"), strength)
+        score = (1 - damping + damping * F.sum(F.col("share") * F.col("weight"))).alias("score")
         for remaining in reversed(range(iterations)):
             shares = hot[side].replicate(scores.selectExpr(side, "score / strength AS share"))
-            sent = leaving[side].join(shares.hint("merge"), hot[side].salted_key)
+            sent = leaving[side].join(shares.hint(joins[side]), hot[side].salted_key)
             side = opposite[side]
-            score = 1 - damping + damping * F.sum(F.col("share") * F.col("weight"))
-            scores = sent.groupBy(side).agg(score.alias("score"), *totals)
+            scores = sent.groupBy(side).agg(score, strength)
             if remaining % ITERATIONS_PER_STASH == 0:
                 scores = stash(scores)
-    return scores.drop("strength")
+    return nodes.join(scores.drop("strength"), ranked)

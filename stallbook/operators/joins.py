@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stallbook.functions.keys import is_complete
 from stallbook.operators.sizing import is_small
-from stallbook.operators.skew import SALT, Skew
+from stallbook.operators.skew import SALT, HotKeys, Skew, row_position
 
 
 def _parts(on: str | Sequence[str]) -> list[str]:
@@ -39,7 +39,7 @@ def lookup(rows: DataFrame, side: DataFrame, on: str | Sequence[str], how: str =
 
 
 def salted_lookup(
-    rows: DataFrame, side: DataFrame, on: str | Sequence[str], skew: Skew, spread_by: str, how: str = "inner"
+    rows: DataFrame, side: DataFrame, on: str | Sequence[str], skew: Skew, spread_by: Column | str, how: str = "inner"
 ) -> DataFrame:
     """A `lookup` for the largest tables: hot keys are cut into pieces before the shuffle, not after.
 
@@ -52,17 +52,28 @@ def salted_lookup(
     return lookup(hot.salt(rows, spread_by), hot.replicate(side), hot.salted_key, how).drop(SALT)
 
 
-def having(rows: DataFrame, others: DataFrame, on: str | Sequence[str]) -> DataFrame:
-    """The rows whose key occurs in `others`, where it may repeat any number of times."""
-    return lookup(rows, others.select(_parts(on)).distinct(), on, "left_semi")
+def stored_lookup(stored: DataFrame, side: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
+    """A `salted_lookup` for rows that come straight from files, and so are cheap to search for hot keys."""
+    return salted_lookup(stored, side, on, Skew(stored), row_position(), how)
+
+
+def null_safe_lookup(rows: DataFrame, side: DataFrame, hot: HotKeys, spread_by: Column | str, how: str) -> DataFrame:
+    """A salted lookup by `hot.key` in which null equals null.
+
+    It joins on a struct of the key. That is never null, so no null filter is pushed into `side`,
+    and if `side` is an aggregate of `rows`, Spark computes their common part once.
+    """
+    whole_key = F.struct(*hot.salted_key).alias("_key")
+    side = hot.replicate(side).select("*", whole_key).drop(*hot.salted_key)
+    return lookup(hot.salt(rows, spread_by).select("*", whole_key), side, "_key", how).drop("_key", SALT)
 
 
 def missing_from(rows: DataFrame, stored: DataFrame, on: str | Sequence[str]) -> DataFrame:
     """The rows whose key `stored` lacks, or holds a null. Complete keys must not repeat in `rows`.
 
-    A plain anti-join cannot broadcast its left side. Here `stored` is only streamed past the keys
-    of `rows`, so a few rows are checked against a large table without shuffling that table.
+    A plain anti-join cannot broadcast its left side. Here, if `rows` are few, Spark moves the
+    semi-join below the `distinct` and only streams `stored` past their keys, without shuffling it.
     """
     key = _parts(on)
-    known = lookup(stored.select(key), rows.select(key), key, "left_semi").distinct()
+    known = lookup(stored.select(key).distinct(), rows.select(key), key, "left_semi")
     return lookup(rows, known, key, "left_anti")

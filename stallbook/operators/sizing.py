@@ -1,4 +1,4 @@
-"""Deciding whether rows are few enough to be sent to every executor."""
+"""Choices that depend on the size of a DataFrame, above all whether it may be sent to every executor."""
 
 from __future__ import annotations
 
@@ -13,6 +13,12 @@ BROADCAST_BYTES = 128 << 20
 _SLOT_BYTES = 16
 _FIXED_WIDTH = (BooleanType, DateType, NumericType, TimestampType)
 
+# A scan cannot split a row group, and even a small one takes up about this much.
+_ROW_GROUP_BYTES = 8 << 20
+
+# With less compressed input than this, a task costs more to start than to run.
+_LEAST_TASK_BYTES = 256 << 10
+
 
 def estimated_bytes(rows: DataFrame) -> int:
     """Spark's guess at the rows' size, from the compressed files behind them. It runs no job."""
@@ -27,14 +33,18 @@ def measured_bytes(rows: DataFrame) -> int:
     return rows.agg(F.sum(width)).first()[0] or 0
 
 
-def auto_broadcast_bytes(rows: DataFrame) -> int:
-    """The session's `spark.sql.autoBroadcastJoinThreshold`; negative if it forbids broadcasts."""
+def _auto_broadcast_bytes(rows: DataFrame) -> int:
     return rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
+def broadcast_limit(rows: DataFrame) -> int:
+    """The most measured bytes that may be broadcast; negative if the session has turned broadcasts off."""
+    return BROADCAST_BYTES if _auto_broadcast_bytes(rows) >= 0 else -1
+
+
 def is_small(rows: DataFrame) -> bool:
-    """Whether Spark would broadcast the rows of its own accord."""
-    return estimated_bytes(rows) <= auto_broadcast_bytes(rows)
+    """Whether the rows are within `spark.sql.autoBroadcastJoinThreshold`, so that Spark itself broadcasts them."""
+    return estimated_bytes(rows) <= _auto_broadcast_bytes(rows)
 
 
 def for_broadcast(side: DataFrame) -> DataFrame | None:
@@ -43,9 +53,23 @@ def for_broadcast(side: DataFrame) -> DataFrame | None:
     Spark's own threshold is low because it rests on a guess. Above it the rows are measured, so
     they should be cheap to compute: a stored table, or a stash.
     """
-    estimate, threshold = estimated_bytes(side), auto_broadcast_bytes(side)
-    if estimate <= threshold:
+    if is_small(side):
         return side
-    if threshold >= 0 and estimate <= BROADCAST_BYTES and measured_bytes(side) <= BROADCAST_BYTES:
-        return F.broadcast(side)
-    return None
+    limit = broadcast_limit(side)
+    return F.broadcast(side) if estimated_bytes(side) <= limit and measured_bytes(side) <= limit else None
+
+
+def shuffle_tasks(rows: DataFrame) -> int:
+    """The number of tasks that a shuffle starts out with."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def partitions_for(rows: DataFrame) -> int:
+    """A fixed number of partitions for stored rows, where adaptive execution must not choose one."""
+    return min(shuffle_tasks(rows), 1 + estimated_bytes(rows) // _LEAST_TASK_BYTES)
+
+
+def on_all_cores(rows: DataFrame) -> DataFrame:
+    """Spread a table over all cores if its files are too few and small for that. It pays before heavy work per row."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores) if estimated_bytes(rows) < cores * _ROW_GROUP_BYTES else rows

@@ -6,11 +6,12 @@ import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import cached_property
+from threading import Lock
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stallbook.operators.sizing import is_small
+from stallbook.operators.sizing import is_small, shuffle_tasks
 
 SALT = "_salt"
 
@@ -24,6 +25,15 @@ HOT_LOAD = 0.5
 PIECES_PER_TASK = 16
 
 
+def row_position() -> Column:
+    """What to spread rows by if they may be exact copies of each other.
+
+    Take it from rows that come straight from files: a repeated task reads those in the same order,
+    which is not so after a shuffle.
+    """
+    return F.monotonically_increasing_id()
+
+
 @dataclass(frozen=True)
 class HotKeys:
     """The hot values of a key, as `hashes`, and the number of `pieces` to cut each into.
@@ -46,8 +56,11 @@ class HotKeys:
     def is_hot(self) -> Column:
         return F.expr(f"xxhash64({', '.join(self.key)}) IN ({', '.join(f'{value}L' for value in self.hashes)})")
 
-    def salt(self, rows: DataFrame, spread_by: str) -> DataFrame:
-        """Deal the rows of hot keys into pieces by another column. A repeated task deals them alike."""
+    def salt(self, rows: DataFrame, spread_by: Column | str) -> DataFrame:
+        """Deal the rows of hot keys into pieces by another column, or by all ("*").
+
+        Unlike a random salt, this deals them alike when a lost task is computed again.
+        """
         if not self:
             return rows
         piece = F.pmod(F.hash(spread_by), F.lit(self.pieces))
@@ -81,6 +94,7 @@ class Skew:
     def __init__(self, table: DataFrame):
         self._table = table
         self._measured: dict[tuple[str, ...], HotKeys] = {}
+        self._lock = Lock()
 
     @cached_property
     def harmless(self) -> bool:
@@ -89,14 +103,14 @@ class Skew:
 
     def hot(self, key: Sequence[str]) -> HotKeys:
         key = tuple(key)
-        if key not in self._measured:
-            self._measured[key] = HotKeys(key) if self.harmless else self._measure(key)
+        with self._lock:
+            if key not in self._measured:
+                self._measured[key] = HotKeys(key) if self.harmless else self._measure(key)
         return self._measured[key]
 
     def _measure(self, key: tuple[str, ...]) -> HotKeys:
         counts = self._table.select(F.xxhash64(*key).alias("hash")).sample(SAMPLE, seed=0).groupBy("hash").count()
-        tasks = int(counts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        load = F.col("count") * tasks / counts.agg(F.sum("count")).scalar()
+        load = F.col("count") * shuffle_tasks(counts) / counts.agg(F.sum("count")).scalar()
         # The loads add up to the number of tasks, which bounds what is collected.
         hot = dict(counts.select("hash", load.alias("load")).where(F.col("load") >= HOT_LOAD).collect())
         return HotKeys(key, tuple(sorted(hot)), math.ceil(max(hot.values(), default=0) * PIECES_PER_TASK))

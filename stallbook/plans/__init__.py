@@ -1 +1 @@
-"""What the load and the report compute, as functions from DataFrames to DataFrames. Nothing here writes."""
+"""What the load and the report compute, as functions from DataFrames to DataFrames."""

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stallbook.functions.dates import instant, midnight
-from stallbook.operators.sizing import BROADCAST_BYTES, is_small, measured_bytes
+from stallbook.operators.sizing import broadcast_limit, is_small, measured_bytes
 from stallbook.plans.star import Warehouse, stamp_of
 from stallbook.sources.frames import small_frame
 from stallbook.sources.releases import open_tables
@@ -66,7 +66,7 @@ def _sifted(warehouse: Warehouse, mark: date) -> Warehouse:
     facts, touched = warehouse.facts, after(mark)
     for table, rows in warehouse.dimensions.items():
         changed = rows.where(after(mark)).select(table.id, F.lit(True).alias(f"_new_{table.id}"))
-        if measured_bytes(changed) > BROADCAST_BYTES:
+        if measured_bytes(changed) > broadcast_limit(changed):
             return warehouse
         facts = facts.join(F.broadcast(changed), table.id, "left")
         touched |= F.col(f"_new_{table.id}")

@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stallbook.functions.keys import is_complete
-from stallbook.operators.joins import lookup
+from stallbook.operators.joins import stored_lookup
+from stallbook.plans.star import Warehouse
+from stallbook.sources.scratch import stash
 from stallbook.sources.tables import FACTS, STAMP, Table
 
 
@@ -20,7 +22,7 @@ def surplus_members(rows: DataFrame, dimension: Table) -> DataFrame:
         .agg(F.min(dimension.id).alias("surviving_id"), F.count("*").alias("copies"))
         .where("copies > 1")
     )
-    return _removed(lookup(rows, repeated, dimension.key), dimension)
+    return _removed(rows, repeated, dimension)
 
 
 def surplus_facts(facts: DataFrame) -> DataFrame:
@@ -29,24 +31,25 @@ def surplus_facts(facts: DataFrame) -> DataFrame:
     Equal stamps go to the greater id. Undated facts have no key and all stay.
     """
     # Counting is much cheaper than choosing, so the choice is made among repeated keys only.
-    repeated = facts.where(is_complete(FACTS.key)).groupBy(*FACTS.key).count().where("count > 1")
-    copies = lookup(facts, repeated, FACTS.key, "left_semi")
+    repeated = stash(facts.where(is_complete(FACTS.key)).groupBy(*FACTS.key).count().where("count > 1"))
+    copies = stash(stored_lookup(facts.select(FACTS.id, *FACTS.key, STAMP), repeated, FACTS.key, "left_semi"))
     newest = copies.groupBy(*FACTS.key).agg(F.max(F.struct(STAMP, FACTS.id))[FACTS.id].alias("surviving_id"))
-    return _removed(lookup(facts, newest, FACTS.key), FACTS)
+    return _removed(copies, newest, FACTS)
 
 
 def without(rows: DataFrame, table: Table, surplus: DataFrame) -> DataFrame:
     """The rows that survive a fold."""
-    return lookup(rows, surplus.select(F.col("removed_id").alias(table.id)), table.id, "left_anti")
+    return rows.join(surplus.select(F.col("removed_id").alias(table.id)), table.id, "left_anti")
 
 
 def repoint(facts: DataFrame, surplus: Mapping[Table, DataFrame]) -> DataFrame:
-    """Make facts that point to a removed dimension row point to its survivor."""
-    for dimension, moves in surplus.items():
-        moved = lookup(facts, moves.withColumnRenamed("removed_id", dimension.id), dimension.id, "left")
-        facts = moved.withColumn(dimension.id, F.coalesce("surviving_id", dimension.id)).drop("surviving_id")
-    return facts
+    """Make facts that point to a removed dimension row point to its survivor. The result is cheap to read again."""
+    survivors = {dimension.id: f"surviving_{dimension.id}" for dimension in surplus}
+    moves = {dimension: ids.toDF(dimension.id, survivors[dimension.id]) for dimension, ids in surplus.items()}
+    moved = Warehouse(facts, moves).all_facts(*FACTS.columns, *survivors.values(), shared=True)
+    return moved.withColumns({old: F.coalesce(new, old) for old, new in survivors.items()}).select(*FACTS.columns)
 
 
-def _removed(rows: DataFrame, table: Table) -> DataFrame:
-    return rows.where(f"{table.id} <> surviving_id").select(F.col(table.id).alias("removed_id"), "surviving_id")
+def _removed(rows: DataFrame, survivors: DataFrame, table: Table) -> DataFrame:
+    folded = stored_lookup(rows, survivors, table.key).where(f"{table.id} <> surviving_id")
+    return folded.select(F.col(table.id).alias("removed_id"), "surviving_id")

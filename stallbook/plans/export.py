@@ -8,12 +8,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stallbook.functions.keys import is_complete
-from stallbook.operators.joins import having, lookup, salted_lookup
+from stallbook.operators.joins import salted_lookup
 from stallbook.operators.ranking import greatest_per_key
-from stallbook.operators.skew import Skew
+from stallbook.operators.skew import HotKeys, Skew, row_position
 from stallbook.sources.releases import open_tables
 from stallbook.sources.tables import CRAFTSMEN, CUSTOMERS, PRODUCTS, SOURCE_CUSTOMERS, SOURCE_IDS, SOURCE_ORDERS, Table
 
+_POSITION = "_position"
+
 
 def _key_gap() -> Column:
     """Which of the natural keys in an order row holds a null, if any."""
@@ -28,27 +30,47 @@ class Export:
     """
 
     def __init__(self, orders: DataFrame, customers: DataFrame):
-        self.orders = orders
-        self.customers = customers
-        self._skew = Skew(orders)
+        """Both tables must come straight from files, since copies of a row are told apart by position."""
+        self.orders, self._order_skew = orders.withColumn(_POSITION, row_position()), Skew(orders)
+        self.customers, self._customer_skew = customers, Skew(customers)
 
     @classmethod
     def at(cls, spark: SparkSession, location: str) -> Export:
         tables = open_tables(spark, location)
         return cls(tables.read(SOURCE_ORDERS), tables.read(SOURCE_CUSTOMERS))
 
+    def hot_keys(self, dimension: Table) -> HotKeys:
+        """The natural keys of a dimension that a large share of the export mentions."""
+        return (self._customer_skew if dimension is CUSTOMERS else self._order_skew).hot(dimension.key)
+
     def staged(self) -> DataFrame:
         """Every order row with every row of its customer, repeats included."""
-        return self._lookup(self.orders, self.customers, "customer_id")
+        return self._lookup(self.orders, self.customers, "customer_id").drop(_POSITION)
+
+    def staged_once(self, how: str = "inner") -> DataFrame:
+        """Every order row with each distinct row of its customer, and whether it `has_customer` at all."""
+        customers = self.customers.distinct().withColumn("has_customer", F.lit(True))
+        return self._lookup(self.orders, customers, "customer_id", how).drop(_POSITION)
 
     def staged_keys(self) -> DataFrame:
         """Every order row with each distinct name and e-mail of its customer."""
         return self._lookup(self.orders, self._customer_keys().distinct(), "customer_id")
 
+    def orders_with(self, dimension: Table, keys: DataFrame) -> DataFrame:
+        """The natural key and `order_id` of the staged rows that have one of some distinct keys of a dimension."""
+        orders, customers = self.orders, self._customer_keys()
+        if dimension is CUSTOMERS:
+            customers = self._lookup_customers(customers, keys, dimension.key, "left_semi")
+        else:
+            orders = self._lookup(orders, keys, dimension.key, "left_semi")
+            customers = customers.select("customer_id")
+        return self._lookup(orders, customers.distinct(), "customer_id").select(*dimension.key, "order_id")
+
     def mentions(self, dimension: Table) -> DataFrame:
         """The source rows that describe a dimension and would survive the staging join."""
         if dimension is CUSTOMERS:
-            return having(self.customers, self.orders, "customer_id")
+            ordering = self.orders.select("customer_id").distinct()
+            return self._lookup_customers(self.customers, ordering, "customer_id", "left_semi")
         return self._lookup(self.orders, self.customers.select("customer_id").distinct(), "customer_id", "left_semi")
 
     def versions(self, dimension: Table) -> DataFrame:
@@ -62,7 +84,8 @@ class Export:
         """
         recency = ["order_created_date", "order_id"]
         if dimension is CUSTOMERS:
-            mentions = lookup(self.customers, greatest_per_key(self.orders, ["customer_id"], recency), "customer_id")
+            last_orders = greatest_per_key(self.orders, ["customer_id"], recency)
+            mentions = self._lookup_customers(self.customers, last_orders, "customer_id")
         else:
             mentions = self.mentions(dimension)
         rank = [*recency, *reversed(dimension.attributes)]
@@ -78,13 +101,12 @@ class Export:
 
         The widest key is looked up first and each is dropped once used, so the rows shrink as they go.
         """
-        ids = {table: rows.select(*table.key, F.col(table.id).alias(f"_{table.id}")) for table, rows in dimensions.items()}
-        keys = self._customer_keys() if repeats else self._customer_keys().distinct()
-        customers = lookup(keys, ids[CUSTOMERS], CUSTOMERS.key).drop(*CUSTOMERS.key)
+        ids = {table: rows.selectExpr(*table.key, f"{table.id} AS _{table.id}") for table, rows in dimensions.items()}
+        customers = self._lookup_customers(self._customer_keys(), ids[CUSTOMERS], CUSTOMERS.key).drop(*CUSTOMERS.key)
         rows = self.orders.withColumn("key_gap", _key_gap())
         for dimension in (PRODUCTS, CRAFTSMEN):
             rows = self._lookup(rows, ids[dimension], dimension.key, how).drop(*dimension.version_columns)
-        rows = self._lookup(rows, customers, "customer_id", how)
+        rows = self._lookup(rows, customers if repeats else customers.distinct(), "customer_id", how)
         return rows.withColumnsRenamed(SOURCE_IDS).withColumnsRenamed({f"_{table.id}": table.id for table in ids})
 
     def lost_orders(self) -> DataFrame:
@@ -99,10 +121,14 @@ class Export:
             .when(F.col("_usable") | (F.col("key_gap") == "craftsman_key"), F.col("key_gap"))
             .otherwise("customer_key")
         )
-        return self._lookup(orders, usable, "customer_id", "left").withColumn("reason", reason).drop("_usable", "key_gap")
+        explained = self._lookup(orders, usable, "customer_id", "left").withColumn("reason", reason)
+        return explained.drop("_usable", "key_gap", _POSITION)
 
     def _customer_keys(self) -> DataFrame:
         return self.customers.select("customer_id", *CUSTOMERS.key)
 
-    def _lookup(self, orders: DataFrame, side: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
-        return salted_lookup(orders, side, on, self._skew, "order_id", how)
+    def _lookup(self, orders: DataFrame, side: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+        return salted_lookup(orders, side, on, self._order_skew, _POSITION, how)
+
+    def _lookup_customers(self, rows: DataFrame, side: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+        return salted_lookup(rows, side, on, self._customer_skew, row_position(), how)

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
 from typing import Literal
@@ -12,9 +11,10 @@ from pyspark.sql import functions as F
 
 from stallbook.functions.dates import instant
 from stallbook.functions.keys import is_complete
-from stallbook.operators.joins import lookup
+from stallbook.operators.joins import null_safe_lookup
 from stallbook.operators.merge import conflicting_keys, differs
 from stallbook.operators.ranking import greatest_per_key
+from stallbook.operators.skew import HotKeys, row_position
 from stallbook.plans.export import Export
 from stallbook.sources.tables import FACTS, SOURCE_IDS, STAMP, Table
 
@@ -47,15 +47,13 @@ class LoadRules:
         return None if self.stamp_unchanged else differs(table.attributes)
 
 
-def screen(versions: DataFrame, key: Sequence[str], insert_null_keys: bool = True) -> DataFrame:
-    """Add to distinct rows the `reason` for holding them back; null for those fit to merge."""
-    # A struct is never null, so no filter sets the two sides apart and Spark computes `versions` once.
-    whole_key = F.struct(*key).alias("_key")
-    conflicts = conflicting_keys(versions, key).select(whole_key, F.lit(CONFLICT).alias("reason"))
-    screened = lookup(versions.select("*", whole_key), conflicts, "_key", "left").drop("_key")
+def screen(versions: DataFrame, hot: HotKeys, insert_null_keys: bool = True) -> DataFrame:
+    """Add to distinct rows the `reason` for holding them back from a merge by `hot.key`; null if there is none."""
+    conflicts = conflicting_keys(versions, hot.key).select(*hot.key, F.lit(CONFLICT).alias("reason"))
+    screened = null_safe_lookup(versions, conflicts, hot, "*", "left")
     if insert_null_keys:
         return screened
-    return screened.withColumn("reason", F.when(is_complete(key), F.col("reason")).otherwise(NULL_KEY))
+    return screened.withColumn("reason", F.when(is_complete(hot.key), F.col("reason")).otherwise(NULL_KEY))
 
 
 def dimension_versions(export: Export, dimension: Table, batch_time: datetime, rules: LoadRules) -> DataFrame:
@@ -63,30 +61,28 @@ def dimension_versions(export: Export, dimension: Table, batch_time: datetime, r
     versions = export.versions(dimension)
     if rules.on_conflict == "latest":
         versions = export.latest_versions(dimension).union(versions.where(~is_complete(dimension.key)))
-    return screen(versions, dimension.key, rules.insert_null_keys).withColumn(STAMP, instant(batch_time))
+    return screen(versions, export.hot_keys(dimension), rules.insert_null_keys).withColumn(STAMP, instant(batch_time))
 
 
-def fact_versions(resolved: DataFrame, batch_time: datetime, rules: LoadRules) -> DataFrame:
-    """The distinct facts among resolved order rows, screened and stamped."""
+def fact_versions(resolved: DataFrame, hot: HotKeys, batch_time: datetime, rules: LoadRules) -> DataFrame:
+    """The distinct facts among resolved order rows, screened and stamped. `hot` has their hot fact keys."""
     versions = resolved.where(is_complete(FACTS.foreign_ids)).select(*FACTS.version_columns).distinct()
     if rules.on_conflict == "latest":
         complete = is_complete(FACTS.key)
         latest = greatest_per_key(versions.where(complete), FACTS.key, FACTS.attributes)
         versions = latest.unionByName(versions.where(~complete))
-    return screen(versions, FACTS.key, rules.insert_null_keys).withColumn(STAMP, instant(batch_time))
+    return screen(versions, hot, rules.insert_null_keys).withColumn(STAMP, instant(batch_time))
 
 
-def unloaded_orders(export: Export, resolved: DataFrame, quarantined_facts: DataFrame) -> DataFrame:
+def unloaded_orders(export: Export, resolved: DataFrame, hot: HotKeys, quarantined_facts: DataFrame) -> DataFrame:
     """The resolved order rows that gave no fact, or a quarantined one, and the `reason`.
 
     Beside the reasons of `Export.lost_orders` there are `quarantined_key` (a dimension has no row
     for it because of a conflict) and `quarantined_fact`.
     """
-    # As a struct, the key of an undated fact equals itself.
-    whole_key = F.struct(*FACTS.key).alias("_key")
-    refused = quarantined_facts.select(whole_key, F.lit("quarantined_fact").alias("_refusal")).distinct()
+    refused = quarantined_facts.select(*FACTS.key, F.lit("quarantined_fact").alias("_refusal")).distinct()
     unloaded = (
-        lookup(resolved.select("*", whole_key), refused, "_key", "left")
+        null_safe_lookup(resolved, refused, hot, row_position(), "left")
         .where(F.isnotnull("_refusal") | ~is_complete(FACTS.foreign_ids))
         .withColumns({name: F.col(renamed) for name, renamed in SOURCE_IDS.items()})
     )

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 from stallbook.functions.dates import completion_days, month_start
 from stallbook.operators.joins import salted_lookup
-from stallbook.operators.sizing import auto_broadcast_bytes, for_broadcast
+from stallbook.operators.sizing import broadcast_limit, for_broadcast
 from stallbook.operators.skew import Skew
 from stallbook.sources.releases import Months, Release, open_tables
 from stallbook.sources.scratch import stash
@@ -90,12 +90,12 @@ class Warehouse:
         """
         return self._described((CRAFTSMEN, PRODUCTS), columns, shared)
 
-    def all_facts(self, *columns: str) -> DataFrame:
+    def all_facts(self, *columns: str, shared: bool = False) -> DataFrame:
         """Like `orders`, but a fact that a dimension does not know stays, with nulls for its columns."""
         star = self
         for dimension, side in self._sides(self.dimensions, columns):
             star = star.joined(side, dimension.id, "left")
-        return star._select(columns)
+        return star._select(columns, shared)
 
     def of_known_customers(self, per_customer: DataFrame) -> DataFrame:
         """Keep the aggregated rows whose customer is in the dimension.
@@ -116,8 +116,7 @@ class Warehouse:
         star = self
         for dimension, side in self._sides(dimensions, columns):
             star = star.joined(side, dimension.id) if len(side.columns) > 1 else star._known_to(side, dimension.id)
-        rows = star._select(columns)
-        return stash(rows) if shared and star._shuffled else rows
+        return star._select(columns, shared)
 
     def _known_to(self, ids: DataFrame, on: str) -> Warehouse:
         """The facts whose id is among `ids`.
@@ -127,7 +126,7 @@ class Warehouse:
         """
         if (few := for_broadcast(ids)) is not None:
             return self.with_facts(self.facts.join(few, on, "left_semi"))
-        if self._shuffled or auto_broadcast_bytes(ids) < 0:
+        if self._shuffled or broadcast_limit(ids) < 0:
             return self._shuffle_join(ids, on, "left_semi")
         unknown = self.facts.select(on).distinct().join(ids, on, "left_anti")
         return self.joined(stash(unknown.hint("rebalance")), on, "left_anti")
@@ -136,6 +135,7 @@ class Warehouse:
         facts = salted_lookup(self.facts, side, on, self.skew, FACTS.id, how)
         return Warehouse(facts, self.dimensions, self.skew, shuffled=True)
 
-    def _select(self, columns: Sequence[str]) -> DataFrame:
+    def _select(self, columns: Sequence[str], shared: bool) -> DataFrame:
         derived = {"month": month_start("order_created_date"), "days": completion_days()}
-        return self.facts.select(*(derived[name].alias(name) if name in derived else name for name in columns))
+        rows = self.facts.select(*(derived[name].alias(name) if name in derived else name for name in columns))
+        return stash(rows) if shared and self._shuffled else rows

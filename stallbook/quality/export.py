@@ -2,42 +2,38 @@
 
 from __future__ import annotations
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stallbook.functions.keys import is_complete
 from stallbook.functions.money import TOTAL_TYPE
-from stallbook.operators.joins import lookup
+from stallbook.operators.execution import side_by_side
+from stallbook.operators.joins import stored_lookup
 from stallbook.operators.merge import conflicting_keys
 from stallbook.plans.export import Export
 from stallbook.plans.star import role_of
 from stallbook.sources.frames import small_frame
 from stallbook.sources.releases import open_tables
+from stallbook.sources.scratch import stash
 from stallbook.sources.tables import DIMENSION_KEYS, DIMENSIONS, PRICE, SOURCE_CUSTOMERS, SOURCE_ORDERS, TEXT, Table
 
 
 def source_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, nulls and exact distinct values of every source column; for text also blanks and the longest."""
     sources = open_tables(spark, data_dir).read_all([SOURCE_ORDERS, SOURCE_CUSTOMERS])
-    columns = [
-        {"table_name": table.name, "position": position, "column_name": name, "is_text": kind == TEXT}
-        for table in sources
-        for position, (name, kind) in enumerate(table.types.items())
-    ]
+    columns = [(table, name) for table in sources for name in table.columns]
+    # Each column is scanned on its own, which a columnar format makes free, and all share one shuffle.
     cells = [
-        rows.select(
-            F.lit(table.name).alias("table_name"),
-            F.posexplode(F.array(*(F.col(name).cast(TEXT) for name in table.columns))).alias("position", "value"),
-        )
-        for table, rows in sources.items()
+        sources[table].selectExpr(f"{number} AS number", f"CAST({name} AS string) AS value")
+        for number, (table, name) in enumerate(columns)
     ]
     measured = (
         reduce(DataFrame.union, cells)
-        .groupBy("table_name", "position", "value")
+        .groupBy("number", "value")
         .count()
-        .groupBy("table_name", "position")
+        .groupBy("number")
         .agg(
             F.sum("count").alias("row_count"),
             F.expr("sum(count) FILTER (WHERE value IS NULL) AS null_count"),
@@ -46,8 +42,12 @@ def source_profile(spark: SparkSession, data_dir: str) -> DataFrame:
             F.max(F.length("value")).alias("max_length"),
         )
     )
-    declared = small_frame(spark, columns, "table_name string, position int, column_name string, is_text boolean")
-    return declared.join(measured, ["table_name", "position"], "left").selectExpr(
+    names = [
+        {"number": number, "table_name": table.name, "column_name": name, "is_text": table.types[name] == TEXT}
+        for number, (table, name) in enumerate(columns)
+    ]
+    declared = small_frame(spark, names, "number int, table_name string, column_name string, is_text boolean")
+    return declared.join(measured, "number", "left").selectExpr(
         "table_name",
         "column_name",
         *(f"coalesce({name}, 0) AS {name}" for name in ("row_count", "null_count", "distinct_count")),
@@ -62,29 +62,30 @@ def check_merge_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     `orders` counts the source orders that carry the key, `target_rows` the dimension rows that have it.
     """
     export, stored = Export.at(spark, data_dir), open_tables(spark, data_dir).read_all(DIMENSIONS)
-    staged = export.staged_keys()
+    steps = [partial(_conflicts, export, rows, dimension) for dimension, rows in stored.items()]
+    return reduce(DataFrame.union, side_by_side(spark, *steps))
 
-    def conflicts(dimension: Table) -> DataFrame:
-        name, detail, *price = dimension.key
-        uses = staged.select(*dimension.key, "order_id", F.lit(False).alias("is_stored")).union(
-            stored[dimension].select(*dimension.key, F.lit(None), F.lit(True))
-        )
-        return (
-            lookup(uses, conflicting_keys(export.versions(dimension), dimension.key), dimension.key)
-            .groupBy(*dimension.key, "versions")
-            .agg(F.count_distinct("order_id").alias("orders"), F.count_if("is_stored").alias("target_rows"))
-            .select(
-                F.lit(role_of(dimension)).alias("dimension"),
-                F.col(name).alias("key_name"),
-                F.col(detail).alias("key_detail"),
-                (F.col(*price) if price else F.lit(None).cast(PRICE)).alias("key_price"),
-                "versions",
-                "orders",
-                "target_rows",
-            )
-        )
 
-    return reduce(DataFrame.union, map(conflicts, DIMENSIONS))
+def _conflicts(export: Export, stored: DataFrame, dimension: Table) -> DataFrame:
+    """The few conflicting keys are found first, so that only their own rows have to be joined and counted."""
+    key = dimension.key
+    conflicts = stash(conflicting_keys(export.versions(dimension), key))
+    orders = export.orders_with(dimension, conflicts).groupBy(*key).agg(F.count_distinct("order_id").alias("orders"))
+    targets = stored_lookup(stored, conflicts, key, "left_semi").groupBy(*key).count()
+    name, detail, *price = key
+    return (
+        conflicts.join(orders, list(key))
+        .join(targets, list(key), "left")
+        .select(
+            F.lit(role_of(dimension)).alias("dimension"),
+            F.col(name).alias("key_name"),
+            F.col(detail).alias("key_detail"),
+            (F.col(*price) if price else F.lit(None).cast(PRICE)).alias("key_price"),
+            "versions",
+            "orders",
+            F.coalesce("count", F.lit(0)).alias("target_rows"),
+        )
+    )
 
 
 def collapsed_orders(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stallbook.functions.keys import is_complete
-from stallbook.operators.joins import having, lookup
+from stallbook.operators.joins import null_safe_lookup, salted_lookup, stored_lookup
+from stallbook.operators.skew import Skew, row_position
 from stallbook.plans.changes import DIMENSION_STAMPS
 from stallbook.plans.export import Export
 from stallbook.plans.star import Warehouse, role_of, stamp_of
@@ -78,26 +79,26 @@ def orders_per_customer(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reconcile_source_to_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every source order, whether the warehouse has it (`current`), in another state (`differs`) or not (`missing`).
+    """For every source order, whether the warehouse has it (`current`), in another state (`differs`) or is `missing` it.
 
-    Both sides are reduced to their distinct states per fact key before they meet, so a key that is
-    repeated on both sides does not multiply.
+    The facts are reduced to one row per key, and to one per key and state, before the orders meet
+    them. So a key that is repeated on both sides does not multiply.
     """
     export, warehouse = Export.at(spark, data_dir), Warehouse.at(spark, data_dir)
-    key, state = FACTS.key, F.struct(*FACTS.attributes).alias("state")
-    claimed = stash(export.resolve(warehouse.dimensions).select(F.col("source_order_id").alias("order_id"), *key, state))
-    stored = having(warehouse.facts, claimed, key).groupBy(*key, state).agg(F.count("*").alias("alike"))
-    # The states of one key are limited by the calendar and the statuses, however many facts have it.
-    stored = stored.groupBy(*key).agg(F.sum("alike").alias("facts"), F.collect_list("state").alias("states"))
-    matches = (
-        lookup(claimed, stored, key)
-        .groupBy("order_id", *key, "facts")
-        .agg(F.bool_or(F.array_contains("states", F.col("state"))).alias("agrees"))
-        .select("order_id", "facts", "agrees")
+    key, version = FACTS.key, FACTS.version_columns
+    claimed = stash(export.resolve(warehouse.dimensions).selectExpr("source_order_id AS order_id", *version))
+    skew = Skew(claimed)
+    mentioned = stored_lookup(warehouse.facts, claimed.select(*key).distinct(), key, "left_semi")
+    stored = stash(mentioned.groupBy(*version).count())
+
+    per_key = stored.groupBy(*key).agg(F.sum("count").alias("facts"))
+    matching = salted_lookup(claimed.select("order_id", *key).distinct(), per_key, key, skew, "order_id")
+    agreeing = null_safe_lookup(claimed, stored, skew.hot(version), row_position(), "left_semi")
+    findings = (
+        matching.selectExpr("order_id", "facts", "false AS agrees"),
+        agreeing.selectExpr("order_id", "0", "true"),
+        export.orders.selectExpr("order_id", "0", "false"),
     )
     verdict = F.when(F.sum("facts") == 0, "missing").when(F.bool_or("agrees"), "current").otherwise("differs")
-    return (
-        matches.union(export.orders.select("order_id", F.lit(0), F.lit(False)))
-        .groupBy("order_id")
-        .agg(F.sum("facts").alias("matched_facts"), verdict.alias("verdict"))
-    )
+    per_order = reduce(DataFrame.union, findings).groupBy("order_id")
+    return per_order.agg(F.sum("facts").alias("matched_facts"), verdict.alias("verdict"))

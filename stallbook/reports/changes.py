@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from stallbook.functions.dates import month_start, report_period, utc_date
 from stallbook.functions.money import total
-from stallbook.operators.joins import having, lookup
+from stallbook.operators.joins import lookup
 from stallbook.plans.changes import (
     ALL_STAMPS,
     DIMENSION_STAMPS,
@@ -106,8 +106,9 @@ def affected_customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def mart_change_set(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customer months that facts loaded since the mark add or restate, before and after."""
     warehouse, is_new = Warehouse.at(spark, data_dir).dated(), after(mark_at(spark, data_dir))
-    facts = warehouse.facts.withColumn("month", month_start("order_created_date"))
-    reopened = warehouse.with_facts(having(facts, facts.where(is_new), ["customer_id", "month"]))
+    first_month = month_start(F.min("order_created_date")).alias("reopened_from")
+    customers = stash(warehouse.facts.where(is_new).groupBy("customer_id").agg(first_month))
+    reopened = warehouse.joined(customers, "customer_id").where("order_created_date >= reopened_from")
     figures = (
         reopened.sales("customer_id", "month", "product_price", STAMP)
         .groupBy("customer_id", "month")
@@ -136,7 +137,8 @@ def late_arrivals_by_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     tables = open_tables(spark, data_dir)
     marks = tables.read(LOAD_LOG).select(F.col(STAMP).alias("mark")).distinct()
-    # One row per calendar day turns the search for a fact's mark into an equi-join.
+    # One row per calendar day turns the search for a fact's mark into an equi-join. The calendar
+    # also bounds the window and the broadcast, however long the log and the facts get.
     days_in_force = F.coalesce(F.datediff(F.lead("mark").over(Window.orderBy("mark")), "mark"), F.lit(1))
     calendar = (
         marks.withColumn("days", days_in_force)

@@ -13,7 +13,6 @@ from stallbook.functions.dates import instant
 from stallbook.functions.keys import is_complete
 from stallbook.jobs.load import merge_into, next_batch_time
 from stallbook.operators.execution import side_by_side
-from stallbook.operators.joins import lookup
 from stallbook.operators.merge import outranks
 from stallbook.operators.ranking import greatest_per_key
 from stallbook.plans.export import Export
@@ -51,7 +50,8 @@ def start_order_staging(
     """
 
     def apply(draft: Draft, orders: DataFrame) -> None:
-        append_new(draft, STREAMED_ORDERS, Export(orders, _customers(spark, export_dir)).staged())
+        staged = Export(orders, _customers(spark, export_dir)).staged_once()
+        append_new(draft, STREAMED_ORDERS, staged.select(*STAGED_ORDERS.columns))
 
     return publish_batches(arrivals(spark, inbox, SOURCE_ORDERS, pace), "order_staging", staging_dir, apply, pace)
 
@@ -80,7 +80,7 @@ def start_warehouse_load(
         usable = Export(orders.where(is_complete(_ORDER_KEYS)), customers.where(is_complete(CUSTOMERS.key)))
         side_by_side(
             spark,
-            partial(draft.append, STAGED_ORDERS.set_aside, _unusable(orders, customers)),
+            partial(draft.append, STAGED_ORDERS.set_aside, _unusable(Export(orders, customers))),
             *(partial(upsert, dimension, usable.latest_versions(dimension)) for dimension in DIMENSIONS),
         )
         facts = greatest_per_key(usable.resolve(draft.read_all(DIMENSIONS)), FACTS.key, FACTS.attributes)
@@ -96,9 +96,9 @@ def streamed_since(warehouse: Release) -> datetime | None:
 
 
 def _customers(spark: SparkSession, export_dir: str) -> DataFrame:
-    return open_tables(spark, export_dir).read(SOURCE_CUSTOMERS).distinct()
+    return open_tables(spark, export_dir).read(SOURCE_CUSTOMERS)
 
 
-def _unusable(orders: DataFrame, customers: DataFrame) -> DataFrame:
-    staged = lookup(orders, customers.withColumn("reason", F.lit(NULL_KEY)), "customer_id", "left")
-    return staged.where(~is_complete([*_ORDER_KEYS, *CUSTOMERS.key])).fillna({"reason": "no_customer"})
+def _unusable(export: Export) -> DataFrame:
+    incomplete = export.staged_once("left").where(~is_complete([*_ORDER_KEYS, *CUSTOMERS.key]))
+    return incomplete.withColumn("reason", F.when(F.col("has_customer"), NULL_KEY).otherwise("no_customer"))

@@ -15,8 +15,10 @@ from stallbook.trials.loads import (
     warehouse_load,
     warehouse_load_restart,
     warehouse_load_summary,
+    warehouse_unloaded_orders,
 )
 from stallbook.trials.marts import (
+    check_mart_drift,
     craftsman_monthly_report,
     load_log_advance,
     load_then_report,
@@ -48,6 +50,7 @@ from stallbook.trials.streams import (
 __all__ = [
     "assign_customer_ids",
     "check_lost_orders",
+    "check_mart_drift",
     "craftsman_monthly_report",
     "customer_address_history",
     "load_log_advance",
@@ -78,4 +81,5 @@ __all__ = [
     "warehouse_load_preview",
     "warehouse_load_restart",
     "warehouse_load_summary",
+    "warehouse_unloaded_orders",
 ]

@@ -22,6 +22,7 @@ from stallbook.sources.tables import (
     RESOLVED_ORDERS,
     STAGED_ORDERS,
     STAMP,
+    UNLOADED_ORDERS,
     WAREHOUSE_TABLES,
 )
 from stallbook.trials.sandbox import TRIAL_TIME, Sandbox
@@ -68,6 +69,12 @@ def warehouse_load_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_warehouse(spark, data_dir, Sandbox(spark, data_dir, *WAREHOUSE_TABLES).location, TRIAL_TIME).summary()
 
 
+def warehouse_unloaded_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The source orders that a load leaves without a fact, and why; conflicts included."""
+    sandbox = Sandbox(spark, data_dir, *DIMENSIONS)
+    return load_warehouse(spark, data_dir, sandbox.location, TRIAL_TIME).release.read(UNLOADED_ORDERS)
+
+
 def warehouse_first_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every fact, with its dimensions, of a warehouse created from the export alone."""
     loaded = load_warehouse(spark, data_dir, Sandbox(spark).location, TRIAL_TIME).release

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stallbook.jobs.audit import audit_mart
 from stallbook.jobs.craftsmen import CRAFTSMAN_MART, rebuild_craftsman_mart
 from stallbook.jobs.figures import backfill_figures, store_figures
 from stallbook.jobs.mart import (
@@ -61,6 +62,11 @@ def mart_refresh_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     return _dated_report(sandbox).select(*MART.key, "count_order", "customer_money", log_rows)
 
 
+def check_mart_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What an audit finds in a mart that has not been refreshed since the given load log's mark."""
+    return audit_mart(spark, data_dir, _mart_at_the_mark(spark, data_dir).location)
+
+
 def load_then_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The report, rejected months included, after a night's run: load the export, then refresh the mart."""
     warehouse, mart = Sandbox(spark, data_dir, *WAREHOUSE_TABLES), Sandbox(spark)

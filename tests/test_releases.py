@@ -5,6 +5,7 @@ from pathlib import Path
 from unittest.mock import Mock
 
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
@@ -92,6 +93,20 @@ def test_ids_of_dropped_rows_are_not_given_out_again(spark, store, numbers):
     assert max(first) < min(second)
 
 
+def test_a_task_that_dies_halfway_doubles_neither_rows_nor_ids_nor_counts(store, numbers):
+    def unreliable(batches):
+        attempt = TaskContext.get().attemptNumber()
+        for batch in batches:
+            yield batch.sort_by([("n", "descending" if attempt else "ascending")])
+        if attempt == 0 and TaskContext.get().partitionId() == 1:
+            raise OSError("executor lost")
+
+    draft = store.draft()
+    counts = draft.replace(THINGS, numbers(50_000).mapInArrow(unreliable, "n long").withColumn("id", F.lit(None)))
+    stored = draft.read(THINGS).agg(F.count("*"), F.count_distinct("id"), F.count_distinct("n")).first()
+    assert (counts["rows"], *stored) == (50_000,) * 4
+
+
 def test_a_finished_step_is_only_taken_up_by_the_same_run_on_the_same_release(spark, store, numbers):
     stopped = store.draft("monday")
     stopped.step("write", lambda: stopped.replace(NUMBERS, numbers(3)))
