@@ -14,8 +14,8 @@ from stallbook.jobs.audit import audit_mart
 from stallbook.jobs.backlog import merge_fact_backlog
 from stallbook.jobs.craftsmen import CRAFTSMAN_MART, rebuild_craftsman_mart
 from stallbook.jobs.figures import backfill_figures, store_figures
-from stallbook.jobs.load import load_warehouse
-from stallbook.jobs.mart import RefreshRules, rebuild_mart, refresh_mart, take_over_log
+from stallbook.jobs.load import LoadResult, load_warehouse
+from stallbook.jobs.mart import RefreshRules, RefreshStatus, rebuild_mart, refresh_mart, take_over_log
 from stallbook.jobs.nightly import load_and_refresh
 from stallbook.jobs.repair import repair_warehouse
 from stallbook.jobs.staging import stage_export
@@ -73,7 +73,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 
 def build_parser() -> ArgumentParser:
-    parser = ArgumentParser(prog="stallbook", description="Warehouse loads and reports for a handmade-goods marketplace.")
+    parser = ArgumentParser(prog="stallbook", description="Warehouse loads and reports for a craft marketplace.")
     parser.add_argument("--conf", type=_setting, action="append", default=[], metavar="KEY=VALUE", help="Spark setting")
     parser.add_argument("--rows", type=int, default=20, help="how many rows of a result to show")
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -168,21 +168,21 @@ def _init(spark: SparkSession, options: Namespace) -> Release:
     return Store(spark, options.warehouse).seed(options.tables, tables.WAREHOUSE_TABLES)
 
 
-def _load(spark: SparkSession, options: Namespace) -> object:
+def _load(spark: SparkSession, options: Namespace) -> LoadResult:
     return load_warehouse(spark, *_places(options), options.batch_time, _load_rules(options), options.run_id)
 
 
-def _rebuild(spark: SparkSession, options: Namespace) -> object:
+def _rebuild(spark: SparkSession, options: Namespace) -> RefreshStatus:
     return rebuild_mart(spark, *_places(options), _shape(options), _refresh_rules(options), options.run_id)
 
 
-def _refresh(spark: SparkSession, options: Namespace) -> object:
+def _refresh(spark: SparkSession, options: Namespace) -> RefreshStatus:
     return refresh_mart(spark, *_places(options), _refresh_rules(options), options.run_id)
 
 
 def _nightly(spark: SparkSession, options: Namespace) -> str:
-    results = load_and_refresh(spark, *_places(options), options.batch_time, _load_rules(options), _refresh_rules(options))
-    return "\n".join(map(str, results))
+    rules = _load_rules(options), _refresh_rules(options)
+    return "\n".join(map(str, load_and_refresh(spark, *_places(options), options.batch_time, *rules)))
 
 
 def _take_over(spark: SparkSession, options: Namespace) -> Release:

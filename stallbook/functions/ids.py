@@ -22,4 +22,5 @@ def fresh_id(above: int, block: int = BLOCK) -> Column:
     them: Spark keeps the files of exactly one attempt.
     """
     row = f"(monotonically_increasing_id() % {1 << _ROW_BITS})"
-    return F.expr(f"{above + 1}L + ({row} div {block} * {MAX_TASKS} + spark_partition_id()) * {block} + {row} % {block}")
+    blocks_before = f"({row} div {block} * {MAX_TASKS} + spark_partition_id())"
+    return F.expr(f"{above + 1}L + {blocks_before} * {block} + {row} % {block}")

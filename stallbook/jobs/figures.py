@@ -42,5 +42,6 @@ def backfill_figures(spark: SparkSession, warehouse_dir: str, figures_dir: str,
     draft.create_missing(FIGURES)
     # Empty, unless the figures were taken over from a folder that is not split by month.
     others = draft.read(FIGURES, months=()).where(~F.col("report_period").isin(months))
-    draft.replace(FIGURES, by_month(rebuilt.union(others), FIGURES), months)
+    draft.take(FIGURES, draft.folders(FIGURES, months))
+    draft.add(FIGURES, by_month(rebuilt.union(others), FIGURES))
     return draft.publish()

@@ -17,8 +17,18 @@ from stallbook.plans.export import Export
 from stallbook.plans.load import CONFLICT, LoadRules, dimension_versions, fact_versions, unloaded_orders
 from stallbook.sources.frames import small_frame
 from stallbook.sources.releases import Draft, Release, Store
+from stallbook.sources.rewrites import take_touched
 from stallbook.sources.scratch import stash
-from stallbook.sources.tables import DIMENSIONS, FACTS, INSERTED, STAMP, UNLOADED_ORDERS, UPDATED, WAREHOUSE_TABLES, Table
+from stallbook.sources.tables import (
+    DIMENSIONS,
+    FACTS,
+    INSERTED,
+    STAMP,
+    UNLOADED_ORDERS,
+    UPDATED,
+    WAREHOUSE_TABLES,
+    Table,
+)
 
 SUMMARY_SCHEMA = "table_name string, accepted long, quarantined long, inserted long, updated long"
 
@@ -63,15 +73,14 @@ def next_batch_time(warehouse: Release, wanted: datetime) -> datetime:
 
 def admit(draft: Draft, table: Table, screened: DataFrame) -> dict[str, int]:
     """Store screened versions: those without a `reason` in `table.incoming`, the others in its quarantine."""
+    draft.clear(table.incoming, table.quarantine)
     counts = draft.divide(table.incoming, table.quarantine, screened, F.isnotnull("reason"))
     return {"accepted": counts["rows"], "quarantined": counts["aside"]}
 
 
 def merge_into(draft: Draft, table: Table, incoming: DataFrame, update_if: Column | None = None) -> dict[str, int]:
-    """Upsert stored or stashed rows into a table of a draft, rewriting only the months in which they fall."""
-    draft.create_missing(table)
-    months = draft.months_touched(table, incoming)
-    counts = draft.replace(table, merge(draft.read(table, months), incoming, table, update_if), months)
+    """Upsert stored or stashed rows into a table of a draft, rewriting only the part of it that they touch."""
+    counts = draft.add(table, merge(take_touched(draft, table, incoming, table.key), incoming, table, update_if))
     return {action: counts[action] for action in (INSERTED, UPDATED)}
 
 
@@ -118,7 +127,9 @@ class WarehouseLoad:
         hot = Skew(resolved).hot(FACTS.key)
         admitted = self._admit(FACTS, fact_versions(resolved, hot, self.batch_time, self.rules))
         unloaded = unloaded_orders(self.export, resolved, hot, draft.read(FACTS.quarantine))
-        merged, _ = side_by_side(draft.spark, partial(self._merge, FACTS), partial(draft.replace, UNLOADED_ORDERS, unloaded))
+        merged, _ = side_by_side(
+            draft.spark, partial(self._merge, FACTS), partial(draft.replace, UNLOADED_ORDERS, unloaded)
+        )
         return admitted | merged
 
     def _admit(self, table: Table, screened: DataFrame) -> dict[str, int]:

@@ -31,6 +31,7 @@ from stallbook.plans.report import ReportShape, customer_report, in_mart_types
 from stallbook.plans.star import Warehouse
 from stallbook.sources.frames import small_frame
 from stallbook.sources.releases import Draft, Release, Store, open_tables
+from stallbook.sources.rewrites import take_touched
 from stallbook.sources.tables import (
     ACTION,
     AFFECTED_CUSTOMERS,
@@ -44,6 +45,8 @@ from stallbook.sources.tables import (
     UPDATED,
 )
 
+_REJECTED = "rejected"
+
 
 class MartConstraintError(ValueError):
     """The mart would break one of its rules. Nothing has been published."""
@@ -85,17 +88,15 @@ class RefreshRules:
 
 @dataclass(frozen=True)
 class RefreshStatus:
-    """What a refresh did.
+    """What a refresh did: every report row that it computed was inserted, updated or rejected.
 
-    `rejected` counts all rows in the side table, earlier ones included. A full refresh does not look
-    for changes, so its `changed_orders` and `affected_customers` are None.
+    A full refresh does not look for changes, so its `changed_orders` and `affected_customers` are None.
     """
 
     mode: str
     release: int
     inserted: int
     updated: int
-    kept: int
     rejected: int
     previous_mark: date
     logged_date: date
@@ -105,7 +106,8 @@ class RefreshStatus:
     def summary(self, spark: SparkSession) -> DataFrame:
         """The status as a one-row DataFrame."""
         types = {"mode": "string", "previous_mark": "date", "logged_date": "date"}
-        return small_frame(spark, [asdict(self)], ", ".join(f"{name} {types.get(name, 'long')}" for name in asdict(self)))
+        schema = ", ".join(f"{name} {types.get(name, 'long')}" for name in asdict(self))
+        return small_frame(spark, [asdict(self)], schema)
 
 
 class MartRefresh:
@@ -165,31 +167,35 @@ class MartRefresh:
     def _describe(self, mode: str, counts: dict, mark: date, load_date: date | None) -> dict:
         return {
             "mode": mode,
-            **{action: counts[action] for action in (INSERTED, UPDATED, KEPT)},
-            "rejected": counts["aside"],
+            "inserted": counts[INSERTED],
+            "updated": counts[UPDATED],
+            "rejected": counts["rejected"],
             "previous_mark": mark.isoformat(),
             "logged_date": self.rules.date_to_log(load_date, mark).isoformat(),
         }
 
 
 def _with_action(report: DataFrame, action: Column) -> DataFrame:
-    return report.withColumn(ACTION, F.when(F.isnull("violations"), action))
+    return report.withColumn(ACTION, F.when(F.isnull("violations"), action).otherwise(_REJECTED))
+
 
+def _restated(draft: Draft, customers: DataFrame, report: DataFrame, shape: ReportShape) -> DataFrame:
+    """The part of the stored report that holds `customers`, with their rows replaced by `report`.
 
-def _restated(stored: Release, customers: DataFrame, report: DataFrame, shape: ReportShape) -> DataFrame:
-    """The stored report with the rows of `customers` replaced by `report`. Rows that stay keep their ids."""
+    Rows that stay keep their ids.
+    """
+    mart, rejects = (take_touched(draft, table, customers, ["customer_id"]) for table in (MART, MART_REJECTS))
     if (few := for_broadcast(customers)) is not None:
         customers = few
-    mart = stored.read(MART)
     earlier_ids = mart.select(*shape.row_key, MART.id).join(customers, "customer_id", "left_semi")
     restated = report.join(earlier_ids, shape.row_key, "left")
-    everyone = mart.unionByName(stored.read(MART_REJECTS), allowMissingColumns=True)
-    return _with_action(everyone.join(customers, "customer_id", "left_anti"), F.lit(KEPT)).unionByName(
-        _with_action(restated, F.when(F.isnull(MART.id), INSERTED).otherwise(UPDATED))
-    )
+    everyone = mart.unionByName(rejects, allowMissingColumns=True)
+    others = everyone.join(customers, "customer_id", "left_anti").withColumn(ACTION, F.lit(KEPT))
+    return others.unionByName(_with_action(restated, F.when(F.isnull(MART.id), INSERTED).otherwise(UPDATED)))
 
 
 def _write_whole(draft: Draft, warehouse: Warehouse, shape: ReportShape, rules: RefreshRules) -> dict:
+    draft.clear(MART, MART_REJECTS)
     draft.notes["shape"] = asdict(shape)
     report = in_mart_types(customer_report(warehouse, shape, rules.stamps)).withColumn(MART.id, F.lit(None))
     return _write_report(draft, _with_action(report, F.lit(INSERTED)), rules, load_date=F.max("load_date"))
@@ -197,11 +203,14 @@ def _write_whole(draft: Draft, warehouse: Warehouse, shape: ReportShape, rules:
 
 def _write_report(draft: Draft, report: DataFrame, rules: RefreshRules, **metrics: Column) -> dict:
     """Write the mart and its rejects, then check the files, since Parquet enforces neither keys nor NOT NULL."""
-    counts = draft.divide(MART, MART_REJECTS, report, F.isnotnull("violations"), **metrics)
-    if rules.on_violation == "fail" and counts["aside"]:
-        example = draft.read(MART_REJECTS).select(*MART.key, "violations").first().asDict(recursive=True)
-        raise MartConstraintError(f"The report has {counts['aside']} rows that the mart cannot take, such as {example}.")
-    check_mart(draft.read(MART))
+    untouched, broken = set(draft.folders(MART)), F.isnotnull("violations")
+    rejected = F.count_if(F.col(ACTION) == _REJECTED)
+    counts = draft.divide(MART, MART_REJECTS, report, broken, rejected=rejected, **metrics)
+    if rules.on_violation == "fail" and counts["rejected"]:
+        newly_rejected = draft.read_with_actions(MART_REJECTS).where(F.col(ACTION) == _REJECTED)
+        example = newly_rejected.select(*MART.key, "violations").first().asDict(recursive=True)
+        raise MartConstraintError(f"The mart cannot take {counts['rejected']} rows of the report, such as {example}.")
+    check_mart(draft.scan([path for path in draft.folders(MART) if path not in untouched], MART.schema))
     return counts
 
 

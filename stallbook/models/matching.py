@@ -50,7 +50,8 @@ def customer_fuzzy_matching(spark: SparkSession, data_dir: str) -> DataFrame:
 
     unplaced = stash(_with_traits(keyed.where("customer_id IS NULL").select(*_SOURCE)))
     near = _sharing_a_block(stash(_with_traits(on_all_cores(known)).select("customer_id", *WEIGHTS)), unplaced)
-    found = stored_lookup(_with_clues(unplaced), _first_and_count(_with_clues(near), "clue"), "clue", "left").selectExpr(
+    holders = _first_and_count(_with_clues(near), "clue")
+    found = stored_lookup(_with_clues(unplaced), holders, "clue", "left").selectExpr(
         *_SOURCE,
         "customer_id",
         "candidates",

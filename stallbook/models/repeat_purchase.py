@@ -39,7 +39,7 @@ def repeat_purchase_model(
             _ordered(cutoff, end).alias("ordered_again"),
         )
     )
-    training = customers.where("habits_then IS NOT NULL").select(array_to_vector("habits_then").alias("features"), "label")
+    training = customers.where("habits_then IS NOT NULL").withColumn("features", array_to_vector("habits_then"))
     probability = _fitted_probability(training, F.col("habits_now")).alias("probability")
     return customers.where("habits_now IS NOT NULL").select("customer_id", probability, "ordered_again")
 
@@ -51,8 +51,8 @@ def _fitted_probability(training: DataFrame, habits: Column) -> Column:
         # With only one outcome there is nothing to fit; Laplace's rule keeps the guess away from 0 and 1.
         return F.lit((returned + 1) / (examples + 2))
     model = LogisticRegression(regParam=0.001, maxIter=25, tol=1e-4, aggregationDepth=3).fit(training)
-    log_odds = sum((habits[place] * weight for place, weight in enumerate(model.coefficients.tolist())), model.intercept)
-    return 1 / (1 + F.exp(-log_odds))
+    terms = (habits[place] * weight for place, weight in enumerate(model.coefficients.tolist()))
+    return 1 / (1 + F.exp(-sum(terms, model.intercept)))
 
 
 def _habits(day: date) -> Column:

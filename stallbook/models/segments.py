@@ -37,7 +37,8 @@ def customer_segments(
         )
     )
     logs = [F.log1p(F.greatest(F.col(name).cast("double"), F.lit(0.0))) for name in MEASURES]
-    size, means, spreads = customers.agg(F.count("*"), F.array(*map(F.avg, logs)), F.array(*map(F.stddev_pop, logs))).first()
+    moments = (F.array(*map(moment, logs)) for moment in (F.avg, F.stddev_pop))
+    size, means, spreads = customers.agg(F.count("*"), *moments).first()
     if not size:
         return customers.withColumn("segment", F.lit(0))
 

@@ -49,7 +49,8 @@ def _small_star(links: DataFrame) -> DataFrame:
 def _forms_stars(links: DataFrame) -> bool:
     """True if no node with a parent takes part in any other link."""
     ends = links.selectExpr("stack(2, node, true, parent, false) AS (id, is_child)")
-    return ends.groupBy("id").agg(F.expr("bool_or(is_child) AND count(*) > 1 AS unsettled")).where("unsettled").isEmpty()
+    nodes = ends.groupBy("id").agg(F.expr("bool_or(is_child) AND count(*) > 1 AS unsettled"))
+    return not nodes.agg(F.bool_or("unsettled")).first()[0]
 
 
 def bipartite_pagerank(edges: DataFrame, ranked: str, other: str, iterations: int, damping: float) -> DataFrame:

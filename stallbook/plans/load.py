@@ -86,4 +86,5 @@ def unloaded_orders(export: Export, resolved: DataFrame, hot: HotKeys, quarantin
         .where(F.isnotnull("_refusal") | ~is_complete(FACTS.foreign_ids))
         .withColumns({name: F.col(renamed) for name, renamed in SOURCE_IDS.items()})
     )
-    return export.explain_losses(unloaded).withColumn("reason", F.coalesce("reason", "_refusal", F.lit("quarantined_key")))
+    reason = F.coalesce("reason", "_refusal", F.lit("quarantined_key"))
+    return export.explain_losses(unloaded).withColumn("reason", reason)

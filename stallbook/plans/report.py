@@ -138,8 +138,9 @@ def customer_report(
         # Asked for by name, since all three sides are sorted by customer for their windows anyway.
         .join(warehouse.customers.hint("merge"), "customer_id")
     )
-    report = monthly_figures(sales, warehouse.skew, ["load_date"]).withColumn("_month", any_month).join(favourites, group)
-    return report.select(*MART.version_columns, F.greatest("load_date", utc_date(STAMP)).alias("load_date"))
+    figures = monthly_figures(sales, warehouse.skew, ["load_date"]).withColumn("_month", any_month)
+    load_date = F.greatest("load_date", utc_date(STAMP)).alias("load_date")
+    return figures.join(favourites, group).select(*MART.version_columns, load_date)
 
 
 def violations(columns: Sequence[str]) -> Column:

@@ -79,7 +79,7 @@ def orders_per_customer(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reconcile_source_to_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every source order, whether the warehouse has it (`current`), in another state (`differs`) or is `missing` it.
+    """For every source order, whether the warehouse's state of it is `current`, `differs` or is `missing`.
 
     The facts are reduced to one row per key, and to one per key and state, before the orders meet
     them. So a key that is repeated on both sides does not multiply.

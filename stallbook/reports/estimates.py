@@ -70,12 +70,12 @@ def approx_dominant_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     One scan fills frequent-item sketches. They are merged in lanes, so that no single task has to
     take in the sketches of all the others.
     """
-    facts = open_tables(spark, data_dir).read(FACTS)
+    facts, roles = open_tables(spark, data_dir).read(FACTS), [role_of(table) for table in DIMENSIONS]
     sketches = facts.groupBy(F.pmod(F.spark_partition_id(), F.lit(SKETCH_LANES)).alias("lane")).agg(
-        *(F.expr(f"approx_top_k({table.id}, {REPORTED_IDS}, {TRACKED_IDS}) AS {role_of(table)}") for table in DIMENSIONS)
+        *(F.expr(f"approx_top_k({role}_id, {REPORTED_IDS}, {TRACKED_IDS}) AS {role}") for role in roles)
     )
     return (
-        sketches.unpivot([], [role_of(table) for table in DIMENSIONS], "dimension", "frequent")
+        sketches.unpivot([], roles, "dimension", "frequent")
         .select("dimension", F.inline("frequent"))
         .groupBy("dimension", F.col("item").alias("id"))
         .agg(F.sum("count").alias("estimated_orders"))

@@ -43,7 +43,8 @@ def open_order_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(F.count("*").alias("orders"), total("product_price").alias("money"))
     )
     busy_days = (
-        spans.selectExpr("stack(2, start, orders, 0L, money, stop, 0L, orders, -money) AS (day, opened, completed, money)")
+        spans.selectExpr("stack(2, start, orders, 0L, money, stop, 0L, orders, -money)")
+        .toDF("day", "opened", "completed", "money")
         .where("day IS NOT NULL")
         .groupBy("day")
         .agg(*(F.sum(name).alias(name) for name in ("opened", "completed", "money")))
@@ -62,7 +63,8 @@ def open_order_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     return (
         balances.where("busy_day <= last_day")
-        .withColumn("quiet_days", F.expr("explode(sequence(0, datediff(least(next_busy_day - 1, last_day), busy_day)))"))
+        .withColumn("holds_until", F.expr("least(next_busy_day - 1, last_day)"))
+        .withColumn("quiet_days", F.expr("explode(sequence(0, datediff(holds_until, busy_day)))"))
         .selectExpr(
             "busy_day + quiet_days AS day",
             "if(quiet_days = 0, opened, 0) AS opened",

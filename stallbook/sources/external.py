@@ -52,7 +52,8 @@ class External:
         rows.write.format(self.format).options(**self._settings(_WRITE_DEFAULTS)).save()
 
     def _settings(self, defaults: Mapping[str, dict]) -> dict:
-        return {**defaults.get(self.format, {}), "dbtable" if self.format == "jdbc" else "path": self.path, **self.options}
+        place = "dbtable" if self.format == "jdbc" else "path"
+        return {**defaults.get(self.format, {}), place: self.path, **self.options}
 
 
 def import_table(spark: SparkSession, source: External, table: Table, location: str) -> Release:

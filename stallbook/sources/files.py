@@ -26,6 +26,10 @@ class Files:
     def is_file(self, path: str) -> bool:
         return self._system.isFile(self._path(path))
 
+    def size(self, path: str) -> int:
+        """The bytes in a file, or in all files of a folder."""
+        return self._system.getContentSummary(self._path(path)).getLength()
+
     def names(self, folder: str, pattern: str = "*") -> list[str]:
         """The names in a folder that match a glob pattern, sorted."""
         return [status.getPath().getName() for status in self._system.globStatus(self._path(folder, pattern)) or ()]

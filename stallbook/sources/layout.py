@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
@@ -34,7 +32,7 @@ def by_month(rows: DataFrame, table: Table) -> DataFrame:
 
 
 def write_files(
-    rows: DataFrame, types: Mapping[str, DataType], path: str, split: Mapping[str, Column], metrics: Mapping[str, Column]
+    rows: DataFrame, types: dict[str, DataType], path: str, split: dict[str, Column], metrics: dict[str, Column]
 ) -> dict:
     """Write the declared columns, and the `action` if there is one, into subfolders by the `split` values.
 
@@ -51,5 +49,6 @@ def write_files(
     observed = rows.observe(observation, *(metric.alias(name) for name, metric in metrics.items()))
     # Ids hardly repeat within a file, so a dictionary of them would only be built to be thrown away.
     options = {f"parquet.enable.dictionary#{name}": False for name in types if name.rpartition("_")[2] == "id"}
-    observed.withColumns(dict(split)).selectExpr(*columns, *split).write.options(**options).partitionBy(*split).parquet(path)
+    writer = observed.withColumns(split).selectExpr(*columns, *split).write
+    writer.options(**options).partitionBy(*split).parquet(path)
     return observation.get

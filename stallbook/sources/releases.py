@@ -6,8 +6,8 @@ one small file that says where each table now lies:
     <location>/_releases/00000007.json
     <location>/data/00000007-<run>/<table>-<write>/[month=2024-10/]part-*.parquet
 
-Readers take the highest release. Tables and months that a job did not touch stay where they are
-and are only pointed to. Nothing is ever overwritten or removed, so a job that dies leaves no
+Readers take the highest release. Whatever a job did not touch stays where it is
+and is only pointed to. Nothing is ever overwritten or removed, so a job that dies leaves no
 trace a reader could see, and earlier releases stay readable.
 
 A plain folder of `<table>.parquet` files or folders counts as release 0.
@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import json
 import re
+from collections import defaultdict
 from collections.abc import Callable, Collection, Iterable
 from copy import deepcopy
 from functools import cached_property, reduce
@@ -36,9 +37,6 @@ from stallbook.sources.tables import ACTION, KEPT, TABLES_WITH_IDS, TEXT, Table
 # The label of folders that are not split by month and may therefore hold any month.
 ALL_MONTHS = "*"
 
-# Once appends have left this many folders for one month, the next append first makes one of them.
-MAX_FOLDERS = 32
-
 Months = Collection[str] | None
 
 
@@ -74,9 +72,12 @@ class Release:
     def all_folders(self) -> list[str]:
         return [path for listing in self.tables.values() for paths in listing.values() for path in paths]
 
+    def scan(self, folders: list[str], schema: StructType) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(*folders) if folders else small_frame(self.spark, [], schema)
+
     def read(self, table: Table, months: Months = None) -> DataFrame:
         """The table with its declared schema. With `months`, folders of other months are skipped."""
-        return self._scan(self.folders(table, months), table.schema)
+        return self.scan(self.folders(table, months), table.schema)
 
     def read_all(self, tables: Iterable[Table]) -> dict[Table, DataFrame]:
         return {table: self.read(table) for table in tables}
@@ -85,9 +86,9 @@ class Release:
         """A merged table, with what the run that made this release did to each row."""
         folders = self.folders(table)
         written = [path for path in folders if path.startswith(f"{self.folder}/")]
-        rows = self._scan(written, table.schema.add(ACTION, TEXT))
+        rows = self.scan(written, table.schema.add(ACTION, TEXT))
         if carried := sorted(set(folders).difference(written)):
-            rows = rows.union(self._scan(carried, table.schema).withColumn(ACTION, F.lit(KEPT)))
+            rows = rows.union(self.scan(carried, table.schema).withColumn(ACTION, F.lit(KEPT)))
         return rows
 
     def months_touched(self, table: Table, rows: DataFrame) -> Months:
@@ -113,11 +114,6 @@ class Release:
             raise FileNotFoundError(f"No table {table.name} here; found: {sorted(self.tables) or 'nothing'}.")
         return self.tables[table.name]
 
-    def _scan(self, folders: list[str], schema: StructType) -> DataFrame:
-        if not folders:
-            return small_frame(self.spark, [], schema)
-        return self.spark.read.schema(schema).parquet(*folders)
-
 
 class Draft(Release):
     """The next release while it is being written. It reads its own writes; nobody else sees them.
@@ -150,26 +146,48 @@ class Draft(Release):
         for table in tables:
             self.tables[table.name] = deepcopy(other._listing(table))
 
-    def replace(self, table: Table, rows: DataFrame, months: Months = None) -> dict:
-        """Put `rows` in the place of what `read(table, months)` gives. Returns the counts of `write_files`."""
-        others = {label: paths for label, paths in self.tables.get(table.name, {}).items() if not _covers(label, months)}
-        return self._add(table, rows, others)
-
-    def append(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Add `rows` to the table. Returns them as read back, which is cheaper than computing them again."""
+    def list_by_file(self, table: Table, files: Iterable[str]) -> None:
+        """List all the files of some folders in the folders' place, so that single ones can be taken."""
+        contents = defaultdict(list)
+        for file in sorted(files):
+            contents[file.rpartition("/")[0]].append(file)
+        for paths in self._listing(table).values():
+            paths[:] = [file for path in paths for file in contents.get(path, [path])]
+
+    def take(self, table: Table, paths: Iterable[str]) -> DataFrame:
+        """Let a table no longer point to some of its folders or files, and return their rows."""
+        taken = set(paths)
+        if strangers := taken.difference(self.folders(table)):
+            raise ValueError(f"{min(strangers)} is not listed for {table.name}.")
+        rest = {label: [path for path in listed if path not in taken] for label, listed in self._listing(table).items()}
+        self.tables[table.name] = {label: listed for label, listed in rest.items() if listed}
+        return self.scan(sorted(taken), table.schema)
+
+    def add(self, table: Table, rows: DataFrame) -> dict:
+        """Write more rows of a table. Returns the counts of `write_files`."""
+        path, counts = self._write(table, table.types, rows, {"month": month_of(table)} if table.monthly_by else {}, {})
         self.create_missing(table)
-        if crowded := [label for label, paths in self._listing(table).items() if len(paths) >= MAX_FOLDERS]:
-            self.replace(table, by_month(self.read(table, crowded), table), crowded)
-        earlier = set(self.folders(table))
-        self._add(table, rows, self._listing(table))
-        return self._scan([path for path in self.folders(table) if path not in earlier], table.schema)
+        if table.monthly_by:
+            for name in self._store.files.names(path, "month=*"):
+                self._point_to(table, f"{path}/{name}", name.removeprefix("month="))
+        elif counts["rows"]:
+            self._point_to(table, path)
+        return counts
+
+    def replace(self, table: Table, rows: DataFrame) -> dict:
+        """Put `rows` in the place of a whole table."""
+        self.clear(table)
+        return self.add(table, rows)
 
     def divide(self, table: Table, side: Table, rows: DataFrame, aside: Column, **metrics: Column) -> dict:
-        """Replace a table and its side table in one pass. Rows go, and are counted as, `aside` if that holds."""
+        """Add to a table and its side table in one pass. Rows go, and are counted as, `aside` if that holds."""
         metrics = {**metrics, "rows": F.count_if(~aside), "aside": F.count_if(aside)}
         path, counts = self._write(table, table.types | side.types, rows, {"aside": aside}, metrics)
-        self.tables[table.name] = {ALL_MONTHS: [f"{path}/aside=false"]} if counts["rows"] else {}
-        self.tables[side.name] = {ALL_MONTHS: [f"{path}/aside=true"]} if counts["aside"] else {}
+        self.create_missing(table, side)
+        if counts["rows"]:
+            self._point_to(table, f"{path}/aside=false")
+        if counts["aside"]:
+            self._point_to(side, f"{path}/aside=true")
         return counts
 
     def step(self, name: str, work: Callable[[], dict]) -> dict:
@@ -195,16 +213,8 @@ class Draft(Release):
             raise ConcurrentRunError(f"Release {self.number} was published by another run.") from error
         return Release(self.spark, self.number, **manifest)
 
-    def _add(self, table: Table, rows: DataFrame, listing: dict[str, list[str]]) -> dict:
-        """Write rows, and let the table consist of their folders and those in `listing`."""
-        path, counts = self._write(table, table.types, rows, {"month": month_of(table)} if table.monthly_by else {}, {})
-        if table.monthly_by:
-            written = {name.removeprefix("month="): f"{path}/{name}" for name in self._store.files.names(path, "month=*")}
-        else:
-            written = {ALL_MONTHS: path} if counts["rows"] else {}
-        added = {label: [*listing.get(label, ()), folder] for label, folder in written.items()}
-        self.tables[table.name] = dict(sorted((listing | added).items()))
-        return counts
+    def _point_to(self, table: Table, folder: str, label: str = ALL_MONTHS) -> None:
+        self._listing(table).setdefault(label, []).append(folder)
 
     def _write(self, table: Table, types: dict, rows: DataFrame, split: dict, metrics: dict) -> tuple[str, dict]:
         path = f"{self.folder}/{table.name}-{uuid4().hex[:8]}"

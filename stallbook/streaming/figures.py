@@ -16,12 +16,14 @@ from pyspark.sql.streaming import StreamingQuery
 from stallbook.functions.dates import report_period
 from stallbook.functions.money import platform_fee, total
 from stallbook.operators.execution import side_by_side
-from stallbook.operators.joins import lookup
+from stallbook.operators.joins import stored_lookup
 from stallbook.operators.medians import aggregate_with_median
 from stallbook.operators.ranking import leaders
 from stallbook.plans.report import FIGURE_INPUTS, MEDIAN, count_status
 from stallbook.plans.star import Warehouse
 from stallbook.sources.releases import Draft, open_tables
+from stallbook.sources.rewrites import append, take_touched
+from stallbook.sources.scratch import stash
 from stallbook.sources.tables import BIGINT, DATE, DAYS, DIMENSIONS, DONE, FACTS, INT, TEXT, TOTAL, Table
 from stallbook.streaming.runner import Pace, arrivals, publish_batches
 
@@ -69,21 +71,26 @@ def _add_to_tallies(draft: Draft, orders: DataFrame) -> DataFrame:
     )
     _, craftsmen = side_by_side(
         draft.spark,
-        partial(draft.append, DURATION_TALLIES, durations),
-        partial(draft.append, CRAFTSMAN_TALLIES, orders.groupBy("customer_id", "craftsman_id").agg(number)),
+        partial(append, draft, DURATION_TALLIES, durations),
+        partial(append, draft, CRAFTSMAN_TALLIES, orders.groupBy("customer_id", "craftsman_id").agg(number)),
     )
     return craftsmen.select("customer_id").distinct()
 
 
 def _restate(draft: Draft, customers: DataFrame) -> None:
     """Replace all months of the customers, since a new favourite craftsman shows in each."""
-    tallies = [draft.read(DURATION_TALLIES), draft.read(CRAFTSMAN_TALLIES)]
-    if draft.has(LIVE_FIGURES):
-        restated = _figures(*(lookup(rows, customers, "customer_id", "left_semi") for rows in tallies))
-        figures = draft.read(LIVE_FIGURES).join(customers, "customer_id", "left_anti").union(restated)
-    else:
-        figures = _figures(*tallies)
-    draft.replace(LIVE_FIGURES, figures)
+    durations, craftsmen = draft.read(DURATION_TALLIES), draft.read(CRAFTSMAN_TALLIES)
+    if not draft.has(LIVE_FIGURES):
+        draft.add(LIVE_FIGURES, _figures(durations, craftsmen))
+        return
+    customers = stash(customers)
+    durations, craftsmen = (stored_lookup(rows, customers, "customer_id") for rows in (durations, craftsmen))
+    # Added up over the batches, even the largest customer has only one row per month and duration.
+    durations = durations.groupBy("customer_id", "month", "days").agg(
+        *(F.sum(name).alias(name) for name in ("orders", "count_order_done", "money"))
+    )
+    others = take_touched(draft, LIVE_FIGURES, customers, ["customer_id"]).join(customers, "customer_id", "left_anti")
+    draft.add(LIVE_FIGURES, others.union(_figures(durations, craftsmen)))
 
 
 def _figures(durations: DataFrame, craftsmen: DataFrame) -> DataFrame:

@@ -12,8 +12,8 @@ from pyspark.sql.types import BinaryType
 
 from stallbook.functions.keys import digest
 from stallbook.operators.joins import missing_from
-from stallbook.sources.layout import by_month
 from stallbook.sources.releases import Draft
+from stallbook.sources.rewrites import append
 from stallbook.sources.scratch import stash
 from stallbook.sources.tables import Table
 
@@ -32,4 +32,4 @@ def append_new(draft: Draft, ledger: Table, rows: DataFrame) -> DataFrame:
     if draft.folders(ledger):
         delivered = stash(new)
         new = missing_from(delivered, draft.read(ledger, draft.months_touched(ledger, delivered)), DIGEST)
-    return draft.append(ledger, by_month(new, ledger))
+    return append(draft, ledger, new)

@@ -18,6 +18,7 @@ from stallbook.operators.ranking import greatest_per_key
 from stallbook.plans.export import Export
 from stallbook.plans.load import NULL_KEY
 from stallbook.sources.releases import Draft, Release, open_tables
+from stallbook.sources.rewrites import append
 from stallbook.sources.scratch import stash
 from stallbook.sources.tables import (
     CRAFTSMEN,
@@ -80,7 +81,7 @@ def start_warehouse_load(
         usable = Export(orders.where(is_complete(_ORDER_KEYS)), customers.where(is_complete(CUSTOMERS.key)))
         side_by_side(
             spark,
-            partial(draft.append, STAGED_ORDERS.set_aside, _unusable(Export(orders, customers))),
+            partial(append, draft, STAGED_ORDERS.set_aside, _unusable(Export(orders, customers))),
             *(partial(upsert, dimension, usable.latest_versions(dimension)) for dimension in DIMENSIONS),
         )
         facts = greatest_per_key(usable.resolve(draft.read_all(DIMENSIONS)), FACTS.key, FACTS.attributes)

@@ -13,6 +13,7 @@ from stallbook.operators.merge import outranks
 from stallbook.operators.ranking import greatest_per_key
 from stallbook.plans.load import NULL_KEY
 from stallbook.sources.releases import Draft
+from stallbook.sources.rewrites import append
 from stallbook.sources.scratch import stash
 from stallbook.sources.tables import CUSTOMERS, FACTS, STAGED_CUSTOMERS, STAGED_FACTS, STAMP, Table
 from stallbook.streaming.runner import Pace, arrivals, publish_batches
@@ -39,10 +40,11 @@ def _start_merge(
     rank, complete = [STAMP, *table.attributes], is_complete(table.key)
 
     def apply(draft: Draft, rows: DataFrame) -> None:
+        highest = greatest_per_key(rows.where(complete), table.key, rank)
         side_by_side(
             spark,
-            lambda: merge_into(draft, table, stash(greatest_per_key(rows.where(complete), table.key, rank)), outranks(rank)),
-            lambda: draft.append(queue.set_aside, rows.where(~complete).withColumn("reason", F.lit(NULL_KEY))),
+            lambda: merge_into(draft, table, stash(highest), outranks(rank)),
+            lambda: append(draft, queue.set_aside, rows.where(~complete).withColumn("reason", F.lit(NULL_KEY))),
         )
 
     return publish_batches(arrivals(spark, inbox, queue, pace), f"{table.name}_merge", warehouse_dir, apply, pace)

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from datetime import timedelta
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,10 +11,11 @@ from pyspark.sql.streaming import StreamingQuery
 from stallbook.functions.dates import from_micros, instant, utc_date
 from stallbook.functions.keys import is_complete
 from stallbook.functions.money import total
-from stallbook.operators.execution import cached, side_by_side
 from stallbook.operators.joins import lookup
 from stallbook.operators.ranking import greatest_per_key
 from stallbook.sources.releases import Draft, open_tables
+from stallbook.sources.rewrites import take_touched
+from stallbook.sources.scratch import stash
 from stallbook.sources.tables import (
     BIGINT,
     DATE,
@@ -59,7 +59,8 @@ def start_status_counts(
             "load_date", "order_status", "count AS updates", "count * product_price AS order_money"
         )
         days = draft.read(DAILY_COUNTS).union(added).groupBy("load_date", "order_status")
-        draft.replace(DAILY_COUNTS, days.agg(F.sum("updates").alias("updates"), total("order_money").alias("order_money")))
+        counts = days.agg(F.sum("updates").alias("updates"), total("order_money").alias("order_money"))
+        draft.replace(DAILY_COUNTS, counts)
 
     return publish_batches(arrivals(spark, inbox, STAGED_FACTS, pace), "status_counts", counts_dir, apply, pace)
 
@@ -76,13 +77,13 @@ def start_stalled_orders(
 
     def apply(draft: Draft, rows: DataFrame) -> None:
         draft.create_missing(OPEN_ORDERS, STALLED_ORDERS)
-        with cached(rows.withColumnRenamed(STAMP, "last_seen")) as mentioned:
-            newest = mentioned.agg(F.unix_micros(F.max("last_seen"))).first()[0]
-            if newest is None:
-                return
-            still_open = mentioned.where(is_complete(FACTS.key) & F.col("order_status").isin(*OPEN_STATUSES))
-            unmentioned = lookup(draft.read(OPEN_ORDERS), mentioned.select(*FACTS.key), FACTS.key, "left_anti")
-            draft.replace(OPEN_ORDERS, unmentioned.unionByName(still_open))
+        mentioned = stash(rows.withColumnRenamed(STAMP, "last_seen"))
+        newest = mentioned.agg(F.unix_micros(F.max("last_seen"))).first()[0]
+        if newest is None:
+            return
+        still_open = mentioned.where(is_complete(FACTS.key) & F.col("order_status").isin(*OPEN_STATUSES))
+        nearby = take_touched(draft, OPEN_ORDERS, mentioned, FACTS.key)
+        draft.add(OPEN_ORDERS, nearby.join(mentioned, list(FACTS.key), "left_anti").unionByName(still_open))
         clock = draft.notes["stream_clock"] = max(newest, draft.notes.get("stream_clock", newest))
         overdue = F.col("last_seen") < instant(from_micros(clock) - patience)
         draft.replace(STALLED_ORDERS, draft.read(OPEN_ORDERS).where(overdue))

@@ -84,7 +84,9 @@ def load_then_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def mart_backfill_months(spark: SparkSession, data_dir: str, first: str = "2024-09", last: str = "2024-11") -> DataFrame:
+def mart_backfill_months(
+    spark: SparkSession, data_dir: str, first: str = "2024-09", last: str = "2024-11"
+) -> DataFrame:
     """The monthly figures as of the mark, after the months from `first` to `last` have been rebuilt."""
     sandbox = Sandbox(spark, data_dir, LOAD_LOG)
     store_figures(spark, data_dir, sandbox.location, loaded_by=mark_at(spark, data_dir))

@@ -7,13 +7,14 @@ import pytest
 from pyspark.sql import SparkSession
 
 from stallbook.session import build_session
+from stallbook.sources import rewrites
 from tests.market import Market, odd_market
-from tests.support import as_if_large
+from tests.support import as_if_large, settings
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> Iterator[SparkSession]:
-    settings = {
+    options = {
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         "spark.sql.shuffle.partitions": "4",
@@ -24,7 +25,7 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
         # The tests are too short to gain from the JVM's optimising compiler.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
     }
-    session = build_session("local[*, 2]", settings)
+    session = build_session("local[*, 2]", options)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
@@ -50,3 +51,12 @@ def empty_dir(tmp_path_factory) -> str:
 def large(spark) -> Iterator[None]:
     with as_if_large(spark):
         yield
+
+
+@pytest.fixture
+def file_by_file(spark, monkeypatch) -> Iterator[None]:
+    """Write tables as many files, and treat them as too large to be rewritten whole."""
+    monkeypatch.setattr(rewrites, "REWRITE_BYTES", 1)
+    monkeypatch.setattr(rewrites, "SMALL_FILE_BYTES", 0)
+    with settings(spark, {"spark.sql.files.maxRecordsPerFile": 20}):
+        yield

@@ -77,7 +77,8 @@ def test_every_order_without_a_fact_is_listed_with_its_reason(load):
         (9, "quarantined_fact"),
         (9, "quarantined_fact"),
     ]
-    assert records(loaded.read(PRODUCTS.quarantine), "product_type", "reason") == [("clay", "conflict"), ("toys", "conflict")]
+    quarantined = records(loaded.read(PRODUCTS.quarantine), "product_type", "reason")
+    assert quarantined == [("clay", "conflict"), ("toys", "conflict")]
 
 
 def two_addresses() -> Market:

@@ -8,6 +8,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from stallbook.jobs.audit import audit_mart
 from stallbook.jobs.figures import backfill_figures, store_figures
 from stallbook.jobs.mart import (
     MartConstraintError,
@@ -23,7 +24,7 @@ from stallbook.plans.report import FAVOURITES, ReportShape
 from stallbook.plans.star import Warehouse
 from stallbook.reports import changed_orders, monthly_measures
 from stallbook.sources.releases import Store
-from stallbook.sources.tables import FIGURES, LOAD_LOG, MART, MART_REJECTS, STATUS_COUNTS
+from stallbook.sources.tables import FACTS, FIGURES, LOAD_LOG, MART, MART_REJECTS, STATUS_COUNTS
 from tests.market import Market, one_of_each
 from tests.support import records
 
@@ -122,10 +123,34 @@ def test_a_refresh_restates_and_adds_months_without_multiplying_orders(spark, st
     assert status.logged_date == date(2023, 1, 1), "by default only the dimensions' stamps move the mark"
 
 
+def test_a_small_refresh_leaves_the_files_of_other_customers(spark, stored, mart, file_by_file):
+    market = one_of_each().fact()
+    for customer in range(2, 101):
+        market.customer(customer).fact(customer)
+    rebuild_mart(spark, stored(market), mart.location)
+    status = refresh_mart(spark, stored(market.fact(50, stamp="2024-03-02")), mart.location)
+    before, after = (set(mart.release(number).read(MART).inputFiles()) for number in (1, 2))
+    assert len(before) > len(before - after) == status.updated == 1
+    assert mart.current().read(MART).agg(F.count("*"), F.sum("count_order")).first() == (100, 101)
+
+
+def test_an_audit_finds_what_stamps_do_not_show(spark, stored, mart):
+    market = two_of_each().fact().fact(product=2).fact(created=None).fact(customer=2).fact(created="2024-02-01")
+    rebuild_mart(spark, stored(market), mart.location, ReportShape(keep_ties=True))
+    market.rows[FACTS].pop()
+    found = audit_mart(spark, stored(market.fact(customer=2).fact(created="2024-03-01")), mart.location)
+    assert records(found, *MART.key, "drift") == [
+        (1, "2024-02", "surplus"),
+        (1, "2024-03", "missing"),
+        (2, "2024-01", "differs"),
+    ]
+
+
 def test_the_mark_can_follow_the_facts_and_rests_when_nothing_changes(spark, stored, mart):
     warehouse, rules = stored(one_of_each().fact(stamp="2024-03-02")), RefreshRules(mark_from="all")
     first, second = (refresh_mart(spark, warehouse, mart.location, rules) for _ in range(2))
-    assert (first.inserted, second.changed_orders, second.kept) == (1, 0, 1)
+    assert (first.inserted, second.changed_orders) == (1, 0)
+    assert records(mart.current().read_with_actions(MART), "action") == [("kept",)]
     assert records(mart.current().read(LOAD_LOG)) == [(1, date(2024, 3, 2)), (2, date(2024, 3, 2))]
     assert rebuild_mart(spark, warehouse, mart.location, rules=rules).logged_date == date(2024, 3, 2)
 
@@ -137,7 +162,7 @@ def test_a_rebuild_logs_the_newest_stamp_of_a_dimension_row_with_orders(spark, s
 
 
 @pytest.mark.parametrize("shape", [ReportShape(), ReportShape(keep_ties=True, favourites_per="month")])
-def test_a_stopped_and_restarted_refresh_equals_a_rebuild(spark, odd_dir, mart, shape):
+def test_a_stopped_and_restarted_refresh_equals_a_rebuild(spark, odd_dir, mart, shape, file_by_file):
     before = take_over_log(spark, odd_dir, odd_dir, mart.location, shape)
     MartRefresh(mart, Warehouse.at(spark, odd_dir)).write_changes()
     assert mart.current().tables == before.tables

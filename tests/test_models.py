@@ -73,7 +73,8 @@ def test_a_product_type_can_hang_on_the_last_word_of_a_long_text(spark, tmp_path
         market.product(number, "Item", description=word, category=category)
     market.product(10, None, description="lovely " * 5000 + "yarn", category=None)
     market.product(11, "Glaze", "2024-01-01", description=None, category="Wool")
-    assert records(models.product_type_model(spark, market.write(tmp_path))) == [(10, "wool", None), (11, "clay", "wool")]
+    proposed = models.product_type_model(spark, market.write(tmp_path))
+    assert records(proposed) == [(10, "wool", None), (11, "clay", "wool")]
 
 
 def test_segments_explain_most_of_the_variance(spark, sample):
@@ -174,7 +175,8 @@ def test_only_the_planted_months_are_unusual(spark, tmp_path):
     market.fact(2, product=2, created="2024-03-09", status="done")
     for _ in range(30):
         market.fact(3, created="2024-06-09", status="created")
-    found = records(models.unusual_customer_months(spark, market.write(tmp_path)), "customer_id", "report_period", "reasons")
+    flagged = models.unusual_customer_months(spark, market.write(tmp_path))
+    found = records(flagged, "customer_id", "report_period", "reasons")
     assert found == [(2, "2024-03", "spend"), (3, "2024-06", "spend, orders, status")]
 
 

@@ -9,7 +9,7 @@ from pyspark import TaskContext
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from stallbook.sources import releases
+from stallbook.sources import rewrites
 from stallbook.sources.releases import ConcurrentRunError, Store, publish_table
 from stallbook.sources.scratch import shared_folder, stash
 from stallbook.sources.tables import BIGINT, DATE, Table
@@ -63,16 +63,28 @@ def test_replacing_a_month_leaves_the_files_of_the_others(spark, store):
     days = spark.sql("VALUES DATE '2024-01-05', DATE '2024-02-05', DATE '2024-03-05', NULL AS diary(day)")
     before = publish_table(spark, store.location, DIARY, days)
     draft = store.draft()
-    draft.replace(DIARY, spark.sql("SELECT DATE '2024-02-09' AS day"), ["2024-02", "2024-03"])
+    taken = draft.take(DIARY, draft.folders(DIARY, ["2024-02", "2024-03"]))
+    draft.add(DIARY, taken.where("month(day) = 2").selectExpr("day + 4 AS day"))
     assert records(draft.read(DIARY)) == [(None,), (date(2024, 1, 5),), (date(2024, 2, 9),)]
     assert draft.folders(DIARY, ["2024-01", "undated"]) == before.folders(DIARY, ["2024-01", "undated"])
 
 
+def test_a_small_change_takes_only_its_own_files_and_the_small_ones(spark, store, numbers, file_by_file, monkeypatch):
+    publish_table(spark, store.location, NUMBERS, numbers(200))
+    draft = store.draft()
+    assert records(rewrites.take_touched(draft, NUMBERS, numbers(45, 47), ["n"])) == records(numbers(40, 60))
+    assert rewrites.take_touched(draft, NUMBERS, numbers(900, 901), ["n"]).isEmpty()
+    assert records(draft.read(NUMBERS)) == records(numbers(40).union(numbers(60, 200)))
+    monkeypatch.setattr(rewrites, "SMALL_FILE_BYTES", 1 << 20)
+    assert rewrites.take_touched(draft, NUMBERS, numbers(900, 901), ["n"]).count() == 180
+    assert not draft.folders(NUMBERS)
+
+
 def test_many_appends_are_compacted(store, numbers, monkeypatch):
-    monkeypatch.setattr(releases, "MAX_FOLDERS", 3)
+    monkeypatch.setattr(rewrites, "FOLDERS_PER_COMPACTION", 3)
     draft = store.draft()
     for n in range(7):
-        assert records(draft.append(NUMBERS, numbers(n, n + 1))) == [(n,)]
+        assert records(rewrites.append(draft, NUMBERS, numbers(n, n + 1))) == [(n,)]
     assert records(draft.read(NUMBERS)) == [(n,) for n in range(7)]
     assert len(draft.folders(NUMBERS)) <= 3
 

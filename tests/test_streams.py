@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 from pathlib import Path
 from random import Random
 from unittest.mock import patch
@@ -37,6 +38,8 @@ from tests.support import assert_matches_sql, records
 
 ROWS = odd_market().rows
 
+pytestmark = pytest.mark.usefixtures("file_by_file")
+
 
 @dataclass
 class Inbox:
@@ -76,13 +79,15 @@ def inbox(tmp_path) -> Inbox:
 
 def test_order_staging(spark, odd_dir, inbox):
     sandbox = Sandbox(spark)
-    inbox.feed_with_crashes(SOURCE_ORDERS, lambda: start_order_staging(spark, str(inbox), odd_dir, sandbox.location), 60)
+    start = partial(start_order_staging, spark, str(inbox), odd_dir, sandbox.location)
+    inbox.feed_with_crashes(SOURCE_ORDERS, start, repeats=60)
     assert_matches_sql(sandbox.read(STREAMED_ORDERS), odd_dir, sql_for(trials.stream_source_staging))
 
 
 def test_warehouse_load(spark, odd_dir, inbox):
     sandbox = Sandbox(spark, odd_dir, *WAREHOUSE_TABLES)
-    inbox.feed_with_crashes(SOURCE_ORDERS, lambda: start_warehouse_load(spark, str(inbox), odd_dir, sandbox.location), 60)
+    start = partial(start_warehouse_load, spark, str(inbox), odd_dir, sandbox.location)
+    inbox.feed_with_crashes(SOURCE_ORDERS, start, repeats=60)
     assert_matches_sql(streamed_facts(sandbox), odd_dir, sql_for(trials.stream_warehouse_load))
     assert set(records(sandbox.read(STAGED_ORDERS.set_aside), "reason")) == {("no_customer",), ("null_key",)}
 
