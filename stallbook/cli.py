@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import inspect
+import logging
 from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
@@ -63,6 +65,8 @@ _STREAMS = {
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command and print what it did."""
     options = build_parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("stallbook").setLevel(logging.INFO)
     result = options.run(SparkSession.getActiveSession() or build_session(settings=dict(options.conf)), options)
     if isinstance(result, DataFrame):
         result.show(options.rows, truncate=False)
@@ -102,6 +106,7 @@ def build_parser() -> ArgumentParser:
         stream.add_argument("--every", help="keep running and look for files this often, such as '5 minutes'")
 
     query = _add_format(command("query", _query, "name tables"))
+    query.add_argument("--set", type=_setting, action="append", default=[], metavar="PARAMETER=VALUE")
     query.add_argument("--output", help="write all rows here instead of showing the first")
     _add_format(command("import", _import, "source table location", import_table))
     _add_format(command("dump", _dump, "location table target", dump_table))
@@ -159,6 +164,15 @@ def _shape(options: Namespace) -> ReportShape:
     return ReportShape(options.keep_ties, options.favourites_per)
 
 
+def _argument(query: Callable, name: str, text: str) -> object:
+    """The value for an optional parameter of a query, in the type of its default."""
+    _, _, *optional = inspect.signature(query).parameters.values()
+    defaults = {parameter.name: parameter.default for parameter in optional}
+    if name not in defaults:
+        raise SystemExit(f"{query.__name__} has no parameter {name}. It has: {', '.join(defaults) or 'none'}.")
+    return {date: date.fromisoformat, int: int, float: float}.get(type(defaults[name]), str)(text)
+
+
 def _external(options: Namespace, path: str) -> External:
     return External(options.format, path, dict(options.option))
 
@@ -199,7 +213,8 @@ def _stream(spark: SparkSession, options: Namespace) -> None:
 
 def _query(spark: SparkSession, options: Namespace) -> DataFrame | None:
     """Run a report, check, model or trial on the tables at a location."""
-    rows = QUERIES[options.name](spark, options.tables)
+    query = QUERIES[options.name]
+    rows = query(spark, options.tables, **{name: _argument(query, name, text) for name, text in options.set})
     return _external(options, options.output).write(rows) if options.output else rows
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stallbook.functions.keys import is_complete
-from stallbook.operators.joins import salted_lookup
+from stallbook.operators.joins import salted_lookup, stored_lookup
 from stallbook.operators.ranking import greatest_per_key
 from stallbook.operators.skew import HotKeys, Skew, row_position
 from stallbook.sources.releases import open_tables
@@ -101,7 +101,7 @@ class Export:
 
         The widest key is looked up first and each is dropped once used, so the rows shrink as they go.
         """
-        ids = {table: rows.selectExpr(*table.key, f"{table.id} AS _{table.id}") for table, rows in dimensions.items()}
+        ids = {table: self._ids_by_key(rows, table) for table, rows in dimensions.items()}
         customers = self._lookup_customers(self._customer_keys(), ids[CUSTOMERS], CUSTOMERS.key).drop(*CUSTOMERS.key)
         rows = self.orders.withColumn("key_gap", _key_gap())
         for dimension in (PRODUCTS, CRAFTSMEN):
@@ -124,6 +124,14 @@ class Export:
         explained = self._lookup(orders, usable, "customer_id", "left").withColumn("reason", reason)
         return explained.drop("_usable", "key_gap", _POSITION)
 
+    def _ids_by_key(self, stored: DataFrame, dimension: Table) -> DataFrame:
+        """A dimension's keys and ids. A key that it repeats over and over is left out unless the export has it."""
+        ids = stored.selectExpr(*dimension.key, f"{dimension.id} AS _{dimension.id}").where(is_complete(dimension.key))
+        if not Skew(ids).hot(dimension.key):
+            return ids
+        mentioned = (self.customers if dimension is CUSTOMERS else self.orders).select(*dimension.key).distinct()
+        return stored_lookup(ids, mentioned, dimension.key, "left_semi")
+
     def _customer_keys(self) -> DataFrame:
         return self.customers.select("customer_id", *CUSTOMERS.key)
 

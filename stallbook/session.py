@@ -13,8 +13,16 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "3",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
-    # Cached rows keep the number of partitions that adaptive execution found right for them.
-    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # Facts need no sorting for a join if every partition of the dimension turns out this small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # A task writes a table and its side table, or a few months, without sorting its rows first.
+    "spark.sql.maxConcurrentOutputFileWriters": "4",
+    # Years of monthly folders are listed sooner than a job for listing them has started.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "64",
+    # One load has more generated classes than the default keeps, and a stream needs them for every batch.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # No session adds classes of its own, and looking for them slows down every compilation.
+    "spark.sql.artifact.isolation.enabled": "false",
     # Unlike the default INT96, this type has min/max statistics, so stamp filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Streams never forget a row, so their state belongs on disk rather than on the heap.

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
@@ -31,6 +31,13 @@ def by_month(rows: DataFrame, table: Table) -> DataFrame:
     return rows.withColumn("_month", month_of(table)).hint("rebalance", "_month").drop("_month")
 
 
+def writer_for(rows: DataFrame) -> DataFrameWriter:
+    """A writer for a folder that nobody looks at before it is complete, and that therefore needs no marker."""
+    # Ids hardly repeat within a file, so a dictionary of them would only be built to be thrown away.
+    plain = {f"parquet.enable.dictionary#{name}": False for name in rows.columns if name.rpartition("_")[2] == "id"}
+    return rows.write.options(**plain).option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
+
+
 def write_files(
     rows: DataFrame, types: dict[str, DataType], path: str, split: dict[str, Column], metrics: dict[str, Column]
 ) -> dict:
@@ -47,8 +54,5 @@ def write_files(
 
     observation = Observation()
     observed = rows.observe(observation, *(metric.alias(name) for name, metric in metrics.items()))
-    # Ids hardly repeat within a file, so a dictionary of them would only be built to be thrown away.
-    options = {f"parquet.enable.dictionary#{name}": False for name in types if name.rpartition("_")[2] == "id"}
-    writer = observed.withColumns(split).selectExpr(*columns, *split).write
-    writer.options(**options).partitionBy(*split).parquet(path)
+    writer_for(observed.withColumns(split).selectExpr(*columns, *split)).partitionBy(*split).parquet(path)
     return observation.get

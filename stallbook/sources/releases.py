@@ -16,6 +16,7 @@ A plain folder of `<table>.parquet` files or folders counts as release 0.
 from __future__ import annotations
 
 import json
+import logging
 import re
 from collections import defaultdict
 from collections.abc import Callable, Collection, Iterable
@@ -39,6 +40,8 @@ ALL_MONTHS = "*"
 
 Months = Collection[str] | None
 
+_log = logging.getLogger(__name__)
+
 
 class ConcurrentRunError(RuntimeError):
     """Another run published first. Nothing of this run is visible; it can simply be repeated."""
@@ -211,6 +214,7 @@ class Draft(Release):
             self._store.files.create_text(self._store.manifest(self.number), json.dumps(manifest, indent=1))
         except FileExistsError as error:
             raise ConcurrentRunError(f"Release {self.number} was published by another run.") from error
+        _log.info("Published release %s of %s", self.number, self._store.location)
         return Release(self.spark, self.number, **manifest)
 
     def _point_to(self, table: Table, folder: str, label: str = ALL_MONTHS) -> None:
@@ -218,15 +222,16 @@ class Draft(Release):
 
     def _write(self, table: Table, types: dict, rows: DataFrame, split: dict, metrics: dict) -> tuple[str, dict]:
         path = f"{self.folder}/{table.name}-{uuid4().hex[:8]}"
-        if not table.id:
-            return path, write_files(rows, types, path, split, metrics)
-
-        with self._lock:
-            above = self.notes.setdefault("highest_id", self._base.highest_id)
-        rows = rows.withColumn(table.id, F.coalesce(table.id, fresh_id(above)))
-        counts = write_files(rows, types, path, split, {**metrics, "highest_id": F.max(_highest_id_of_row(table))})
-        with self._lock:
-            self.notes["highest_id"] = max(self.notes["highest_id"], counts.pop("highest_id") or 0)
+        if table.id:
+            with self._lock:
+                above = self.notes.setdefault("highest_id", self._base.highest_id)
+            rows = rows.withColumn(table.id, F.coalesce(table.id, fresh_id(above)))
+            metrics = {**metrics, "highest_id": F.max(_highest_id_of_row(table))}
+        counts = write_files(rows, types, path, split, metrics)
+        if highest := counts.pop("highest_id", None):
+            with self._lock:
+                self.notes["highest_id"] = max(self.notes["highest_id"], highest)
+        _log.info("Wrote %s rows of %s to %s", counts["rows"], table.name, path)
         return path, counts
 
 

@@ -36,6 +36,15 @@ def test_a_stream_command_works_off_its_inbox_and_stops(spark, odd_dir, tmp_path
     assert not open_tables(spark, str(tmp_path)).read(CUSTOMERS).isEmpty()
 
 
+def test_a_query_takes_its_parameters_from_the_command_line(spark, odd_dir, capsys):
+    main(["query", "category_demand_forecast", odd_dir, "--set", "first_month=2024-08-01", "--set", "months=1"])
+    printed = capsys.readouterr().out
+    assert "2024-08" in printed
+    assert "2024-09" not in printed
+    with pytest.raises(SystemExit, match="first_month, months"):
+        main(["query", "category_demand_forecast", odd_dir, "--set", "weeks=1"])
+
+
 def test_a_query_never_overwrites_its_output(spark, odd_dir, tmp_path):
     command = ["query", "source_profile", odd_dir, "--output", str(tmp_path / "profile")]
     main(command)
