@@ -132,6 +132,7 @@ def _add_load_rules(parser: ArgumentParser) -> ArgumentParser:
 def _add_refresh_rules(parser: ArgumentParser) -> ArgumentParser:
     parser.add_argument("--on-violation", choices=("reject", "fail"), default="reject")
     parser.add_argument("--mark-from", choices=("dimensions", "all"), default="dimensions")
+    parser.add_argument("--exact-mark", action="store_true", help="start from the last stamp, not its midnight")
     parser.add_argument("--idle-date", type=date.fromisoformat, help="the date to log if nothing has changed")
     return parser
 
@@ -157,7 +158,7 @@ def _load_rules(options: Namespace) -> LoadRules:
 
 
 def _refresh_rules(options: Namespace) -> RefreshRules:
-    return RefreshRules(options.on_violation, options.mark_from, options.idle_date)
+    return RefreshRules(options.on_violation, options.mark_from, options.exact_mark, options.idle_date)
 
 
 def _shape(options: Namespace) -> ReportShape:

@@ -30,7 +30,7 @@ def merge_fact_backlog(spark: SparkSession, queue_dir: str, warehouse_dir: str)
     usable, dated = draft.read(FACTS.incoming), is_complete(FACTS.key)
     newest = greatest_per_key(usable.where(dated), FACTS.key, [STAMP, *FACTS.attributes])
     merged = merge_into(draft, FACTS, stash(newest.unionByName(usable.where(~dated))), outranks([STAMP]))
-    return LoadResult(draft.publish(), {FACTS.name: admitted | merged})
+    return LoadResult(draft.publish({FACTS.name: admitted | merged}))
 
 
 def assign_customer_ids(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -39,14 +39,14 @@ class MergeConflictError(ValueError):
 
 @dataclass(frozen=True)
 class LoadResult:
-    """The published warehouse, and what the load did to each table.
-
-    `counts` has, by table name, the source versions `accepted` and `quarantined`, and the rows
-    `inserted` and `updated`.
-    """
+    """The published warehouse, and what the load did to each table."""
 
     release: Release
-    counts: dict[str, dict[str, int]]
+
+    @property
+    def counts(self) -> dict[str, dict[str, int]]:
+        """By table name: the source versions `accepted` and `quarantined`, and the rows `inserted` and `updated`."""
+        return self.release.notes["status"]
 
     def __str__(self) -> str:
         lines = [f"Release {self.release.number} is current."]
@@ -112,7 +112,7 @@ class WarehouseLoad:
         self.counts[FACTS.name] = self.draft.step("facts", self._merge_facts)
 
     def publish(self) -> LoadResult:
-        return LoadResult(self.draft.publish(), self.counts)
+        return LoadResult(self.draft.publish(self.counts))
 
     def _merge_dimensions(self, dimensions: tuple[Table, ...]) -> dict:
         def merge_one(table: Table) -> tuple[str, dict]:

@@ -8,14 +8,14 @@ for, and a refresh that dies halfway is simply run again.
 from __future__ import annotations
 
 from dataclasses import asdict, dataclass
-from datetime import date
+from datetime import date, datetime
 from functools import partial
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stallbook.functions.dates import utc_date
+from stallbook.functions.dates import from_micros, midnight
 from stallbook.operators.execution import side_by_side
 from stallbook.operators.sizing import for_broadcast
 from stallbook.plans.changes import (
@@ -61,12 +61,15 @@ class RefreshRules:
     mark_from: which stamps of the changed orders set the next mark. With "dimensions", facts that
         are newer than all their dimension rows are read again by the next refresh; "all" counts the
         facts' own stamps too.
+    exact_mark: the log holds only dates, so a refresh goes over the mark's whole day again. True
+        starts from the very stamp at which the last refresh ended, which is kept with the release.
     idle_date: the date to log if no order has changed. Rows that later turn up with a stamp
         before it are never seen, so by default the mark stays where it is.
     """
 
     on_violation: Literal["reject", "fail"] = "reject"
     mark_from: Literal["dimensions", "all"] = "dimensions"
+    exact_mark: bool = False
     idle_date: date | None = None
 
     def __post_init__(self):
@@ -78,12 +81,21 @@ class RefreshRules:
         """The stamps that set the next mark."""
         return ALL_STAMPS if self.mark_from == "all" else DIMENSION_STAMPS
 
-    def load_date(self) -> Column:
-        """The aggregate that gives the newest of those stamps for a set of orders, as a date."""
-        return utc_date(F.max(F.greatest(*self.stamps))).alias("load_date")
+    def loaded_at(self) -> Column:
+        """The aggregate that gives the newest of those stamps for a set of orders."""
+        return F.max(F.greatest(*self.stamps)).alias("loaded_at")
 
-    def date_to_log(self, load_date: date | None, mark: date) -> date:
-        return load_date or self.idle_date or mark
+    def mark_of(self, stored: Release) -> datetime:
+        """The moment after which a stamp counts as a change."""
+        if self.exact_mark and "mark" in stored.notes:
+            return datetime.fromisoformat(stored.notes["mark"])
+        return midnight(read_mark(stored.read(LOAD_LOG)))
+
+    def next_mark(self, mark: datetime, newest_micros: int | None) -> datetime:
+        """Where the mark moves, given `loaded_at` of the changed orders in microseconds."""
+        if newest_micros is not None:
+            return from_micros(newest_micros)
+        return midnight(self.idle_date) if self.idle_date else mark
 
 
 @dataclass(frozen=True)
@@ -121,7 +133,7 @@ class MartRefresh:
     ):
         self.warehouse, self.rules = warehouse, rules
         self.draft = store.draft(run_id)
-        self.draft.create_missing(MART, MART_REJECTS, LOAD_LOG)
+        self.draft.create_missing(LOAD_LOG)
         self._status: dict = {}
 
     def write_all(self, shape: ReportShape) -> None:
@@ -138,43 +150,51 @@ class MartRefresh:
 
     def log_and_publish(self) -> RefreshStatus:
         """Append the load to the log and show the new mart to readers."""
-        dates = {name: date.fromisoformat(self._status[name]) for name in ("previous_mark", "logged_date")}
-        self.draft.replace(LOAD_LOG, with_log_entry(self.draft.read(LOAD_LOG), dates["logged_date"]))
-        return RefreshStatus(release=self.draft.publish().number, **(self._status | dates))
+        status = dict(self._status)
+        previous, logged = map(datetime.fromisoformat, status.pop("marks"))
+        release = _log_and_publish(self.draft, logged, self._status)
+        return RefreshStatus(release=release.number, previous_mark=previous.date(), logged_date=logged.date(), **status)
 
     def _write_all(self, shape: ReportShape) -> dict:
         self.draft.clear(LOAD_LOG, AFFECTED_CUSTOMERS)
         counts = _write_whole(self.draft, self.warehouse, shape, self.rules)
-        return self._describe("full", counts, NEVER_LOADED, counts["load_date"])
+        return self._describe("full", counts, midnight(NEVER_LOADED), counts["newest"])
 
     def _write_changes(self) -> dict:
         draft, shape = self.draft, ReportShape(**self.draft.notes.get("shape", {}))
-        mark = read_mark(draft.read(LOAD_LOG))
+        mark = self.rules.mark_of(draft) if draft.has(MART) else midnight(NEVER_LOADED)
         changes = changed_since(self.warehouse, mark, "customer_id").groupBy("customer_id")
-        draft.replace(AFFECTED_CUSTOMERS, changes.agg(F.count("*").alias("changed_orders"), self.rules.load_date()))
+        draft.replace(AFFECTED_CUSTOMERS, changes.agg(F.count("*").alias("changed_orders"), self.rules.loaded_at()))
         affected = draft.read(AFFECTED_CUSTOMERS)
 
         customers = affected.select("customer_id")
-        report = customer_report(self.warehouse.joined(customers, "customer_id", "left_semi"), shape).drop("load_date")
-        counts, (number, orders, load_date) = side_by_side(
+        report = customer_report(self.warehouse.joined(customers, "customer_id", "left_semi"), shape).drop("loaded_at")
+        counts, (number, orders, newest) = side_by_side(
             draft.spark,
             partial(_write_report, draft, _restated(draft, customers, in_mart_types(report), shape), self.rules),
-            affected.agg(F.count("*"), F.sum("changed_orders"), F.max("load_date")).first,
+            affected.agg(F.count("*"), F.sum("changed_orders"), _newest_micros()).first,
         )
-        status = self._describe("incremental", counts, mark, load_date)
+        status = self._describe("incremental", counts, mark, newest)
         return {**status, "changed_orders": orders or 0, "affected_customers": number}
 
-    def _describe(self, mode: str, counts: dict, mark: date, load_date: date | None) -> dict:
+    def _describe(self, mode: str, counts: dict, mark: datetime, newest_micros: int | None) -> dict:
         return {
             "mode": mode,
-            "inserted": counts[INSERTED],
-            "updated": counts[UPDATED],
-            "rejected": counts["rejected"],
-            "previous_mark": mark.isoformat(),
-            "logged_date": self.rules.date_to_log(load_date, mark).isoformat(),
+            **{action: counts[action] for action in (INSERTED, UPDATED, _REJECTED)},
+            "marks": [mark.isoformat(), self.rules.next_mark(mark, newest_micros).isoformat()],
         }
 
 
+def _newest_micros() -> Column:
+    return F.unix_micros(F.max("loaded_at"))
+
+
+def _log_and_publish(draft: Draft, mark: datetime, status: dict | None = None) -> Release:
+    draft.replace(LOAD_LOG, with_log_entry(draft.read(LOAD_LOG), mark.date()))
+    draft.notes["mark"] = mark.isoformat()
+    return draft.publish(status)
+
+
 def _with_action(report: DataFrame, action: Column) -> DataFrame:
     return report.withColumn(ACTION, F.when(F.isnull("violations"), action).otherwise(_REJECTED))
 
@@ -198,7 +218,7 @@ def _write_whole(draft: Draft, warehouse: Warehouse, shape: ReportShape, rules:
     draft.clear(MART, MART_REJECTS)
     draft.notes["shape"] = asdict(shape)
     report = in_mart_types(customer_report(warehouse, shape, rules.stamps)).withColumn(MART.id, F.lit(None))
-    return _write_report(draft, _with_action(report, F.lit(INSERTED)), rules, load_date=F.max("load_date"))
+    return _write_report(draft, _with_action(report, F.lit(INSERTED)), rules, newest=_newest_micros())
 
 
 def _write_report(draft: Draft, report: DataFrame, rules: RefreshRules, **metrics: Column) -> dict:
@@ -270,6 +290,7 @@ def take_over_log(
     """
     draft = Store(spark, mart_dir).draft()
     draft.adopt(open_tables(spark, log_dir), LOAD_LOG)
+    draft.notes.pop("mark", None)
     reported = Warehouse.at(spark, warehouse_dir).where(~after(read_mark(draft.read(LOAD_LOG))))
     _write_whole(draft, reported, shape, RefreshRules())
     return draft.publish()
@@ -279,11 +300,9 @@ def advance_log(spark: SparkSession, warehouse_dir: str, log_dir: str, rules: Re
     """Append the next mark to a load log, for a report that is refreshed by other means."""
     draft = Store(spark, log_dir).draft()
     draft.create_missing(LOAD_LOG)
-    log = draft.read(LOAD_LOG)
-    mark = read_mark(log)
-    load_date = changed_since(Warehouse.at(spark, warehouse_dir), mark).agg(rules.load_date()).first()[0]
-    draft.replace(LOAD_LOG, with_log_entry(log, rules.date_to_log(load_date, mark)))
-    return draft.publish()
+    mark = rules.mark_of(draft)
+    changes = changed_since(Warehouse.at(spark, warehouse_dir), mark)
+    return _log_and_publish(draft, rules.next_mark(mark, changes.agg(F.unix_micros(rules.loaded_at())).first()[0]))
 
 
 def whole_report(release: Release) -> DataFrame:

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from contextlib import ExitStack
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -61,35 +63,47 @@ def bipartite_pagerank(edges: DataFrame, ranked: str, other: str, iterations: in
     previous ones, each iteration needs to compute just one of the two sides.
     """
     edges = stash(edges)
-    opposite = {ranked: other, other: ranked}
-    strength = F.sum("weight").alias("strength")
     nodes = stash(edges.groupBy(ranked).agg(F.count("*").alias("neighbours")))
-
     with ExitStack() as caches:
-        # The edges are laid out once. From then on only the scores travel.
-        def lay_out(hot: HotKeys) -> DataFrame:
-            placed = hot.salt(edges, opposite[hot.key[0]]).repartition(partitions_for(edges), *hot.salted_key)
-            placed = caches.enter_context(cached(placed.sortWithinPartitions(*hot.salted_key)))
-            # Spark relies on the layout of a cache only once that is filled.
-            placed.count()
-            return placed
-
         if measured_bytes(nodes) <= broadcast_limit(nodes):
             # Few ranked nodes can go everywhere, and no other node has more edges than there are of them.
-            hot = {side: HotKeys((side,)) for side in opposite}
-            leaving, joins = dict.fromkeys(opposite, lay_out(hot[other])), {ranked: "broadcast", other: "merge"}
+            inward = caches.enter_context(_laid_out(edges, HotKeys((other,)), ranked))
+            outward = _Direction(inward.edges, HotKeys((ranked,)), other, join="broadcast")
         else:
-            hot = {side: Skew(edges).hot([side]) for side in opposite}
-            leaving, joins = {side: lay_out(hot[side]) for side in opposite}, dict.fromkeys(opposite, "merge")
+            inward = caches.enter_context(_laid_out(edges, Skew(edges).hot([other]), ranked))
+            outward = caches.enter_context(_laid_out(edges, Skew(edges).hot([ranked]), other))
 
-        side = other if iterations % 2 else ranked
-        scores = edges.groupBy(side).agg(F.lit(1.0).alias("score"), strength)
-        score = (1 - damping + damping * F.sum(F.col("share") * F.col("weight"))).alias("score")
+        first_senders = edges.groupBy(other if iterations % 2 else ranked)
+        scores = first_senders.agg(F.lit(1.0).alias("score"), F.sum("weight").alias("strength"))
         for remaining in reversed(range(iterations)):
-            shares = hot[side].replicate(scores.selectExpr(side, "score / strength AS share"))
-            sent = leaving[side].join(shares.hint(joins[side]), hot[side].salted_key)
-            side = opposite[side]
-            scores = sent.groupBy(side).agg(score, strength)
+            scores = (outward if remaining % 2 else inward).pass_on(scores, damping)
             if remaining % ITERATIONS_PER_STASH == 0:
                 scores = stash(scores)
     return nodes.join(scores.drop("strength"), ranked)
+
+
+@dataclass(frozen=True)
+class _Direction:
+    """The way of scores from the nodes in column `senders.key` to those in `receivers`."""
+
+    edges: DataFrame
+    senders: HotKeys
+    receivers: str
+    join: str = "merge"
+
+    def pass_on(self, scores: DataFrame, damping: float) -> DataFrame:
+        """The receivers' next `score`, and the `strength` of all their edges by which they will divide it."""
+        shares = self.senders.replicate(scores.selectExpr(*self.senders.key, "score / strength AS share"))
+        received = self.edges.join(shares.hint(self.join), self.senders.salted_key).groupBy(self.receivers)
+        score = 1 - damping + damping * F.sum(F.col("share") * F.col("weight"))
+        return received.agg(score.alias("score"), F.sum("weight").alias("strength"))
+
+
+@contextmanager
+def _laid_out(edges: DataFrame, senders: HotKeys, receivers: str) -> Iterator[_Direction]:
+    """Partition and sort the edges by their senders once, so that from then on only the scores travel."""
+    placed = senders.salt(edges, receivers).repartition(partitions_for(edges), *senders.salted_key)
+    with cached(placed.sortWithinPartitions(*senders.salted_key)) as kept:
+        # Spark relies on the layout of a cache only once that is filled.
+        kept.count()
+        yield _Direction(kept, senders, receivers)

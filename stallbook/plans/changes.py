@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,9 +39,10 @@ def with_log_entry(log: DataFrame, load_date: date) -> DataFrame:
     return log.union(small_frame(log.sparkSession, [entry], LOAD_LOG.schema)).coalesce(1)
 
 
-def after(mark: date, stamp: Column | str = STAMP) -> Column:
-    """True for a stamp strictly after the mark's midnight."""
-    return (F.col(stamp) if isinstance(stamp, str) else stamp) > instant(midnight(mark))
+def after(mark: date | datetime, stamp: Column | str = STAMP) -> Column:
+    """True for a stamp strictly after the mark. A date stands for its midnight."""
+    moment = mark if isinstance(mark, datetime) else midnight(mark)
+    return (F.col(stamp) if isinstance(stamp, str) else stamp) > instant(moment)
 
 
 def newest_stamp() -> Column:
@@ -49,12 +50,12 @@ def newest_stamp() -> Column:
     return F.greatest(*ALL_STAMPS)
 
 
-def changed_since(warehouse: Warehouse, mark: date, *columns: str) -> DataFrame:
+def changed_since(warehouse: Warehouse, mark: date | datetime, *columns: str) -> DataFrame:
     """The orders with any of their four stamps after the mark: those stamps and the given columns."""
     return _sifted(warehouse, mark).orders(*columns, *ALL_STAMPS).where(after(mark, newest_stamp()))
 
 
-def _sifted(warehouse: Warehouse, mark: date) -> Warehouse:
+def _sifted(warehouse: Warehouse, mark: date | datetime) -> Warehouse:
     """The warehouse without the facts that are sure to be unchanged, if dropping them early pays.
 
     A condition over four tables cannot be pushed below their joins. But usually few dimension rows

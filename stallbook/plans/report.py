@@ -9,7 +9,7 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stallbook.functions.dates import report_period, utc_date
+from stallbook.functions.dates import report_period
 from stallbook.functions.money import mean_price, platform_fee, total
 from stallbook.operators.medians import aggregate_with_median
 from stallbook.operators.ranking import most_frequent
@@ -120,27 +120,27 @@ def customer_report(
 ) -> DataFrame:
     """The report's rows without their ids, in types wide enough for any amount.
 
-    `load_date` is the day of the newest of the `stamps` among a row's orders. Figures and favourites
-    are each reduced on their own and only then joined, so no step sees a customer's months times
-    categories times craftsmen.
+    `loaded_at` is the newest of the `stamps` among a row's orders. Figures and favourites are each
+    reduced on their own and only then joined, so no step sees a customer's months times categories
+    times craftsmen.
     """
     sale_stamps = [name for name in stamps if name != stamp_of(CUSTOMERS)]
     sales = warehouse.sales(*FIGURE_INPUTS, "product_type", "craftsman_id", *sale_stamps, shared=True)
     # Undated orders have a month of their own, and as a struct it equals itself in a join.
     any_month = F.struct("month")
-    sales = sales.withColumns({"load_date": utc_date(F.greatest(*sale_stamps)), "_month": any_month})
+    sales = sales.withColumns({"loaded_at": F.greatest(*sale_stamps), "_month": any_month})
 
     group = ["customer_id", "_month"] if shape.favourites_per == "month" else ["customer_id"]
     favourites = (
         top_categories(sales, group, shape.keep_ties)
         .join(top_craftsmen(sales, group, shape.keep_ties), group)
         .withColumnsRenamed(dict(zip(("product_type", "craftsman_id"), FAVOURITES)))
-        # Asked for by name, since all three sides are sorted by customer for their windows anyway.
+        # The favourites are sorted by customer already, and the customers are too wide to broadcast on a guess.
         .join(warehouse.customers.hint("merge"), "customer_id")
     )
-    figures = monthly_figures(sales, warehouse.skew, ["load_date"]).withColumn("_month", any_month)
-    load_date = F.greatest("load_date", utc_date(STAMP)).alias("load_date")
-    return figures.join(favourites, group).select(*MART.version_columns, load_date)
+    figures = monthly_figures(sales, warehouse.skew, ["loaded_at"]).withColumn("_month", any_month)
+    loaded_at = F.greatest("loaded_at", STAMP).alias("loaded_at")
+    return figures.join(favourites, group).select(*MART.version_columns, loaded_at)
 
 
 def violations(columns: Sequence[str]) -> Column:

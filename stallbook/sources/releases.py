@@ -207,14 +207,15 @@ class Draft(Release):
         self.tables, self.notes, result = json.loads(files.read_text(path))
         return result
 
-    def publish(self) -> Release:
-        """Make everything written so far visible at once."""
+    def publish(self, status: dict | None = None) -> Release:
+        """Make everything written so far visible at once, with the run's `status` among the notes."""
+        self.notes["status"] = status or {}
         manifest = {"tables": self.tables, "notes": self.notes, "folder": self.folder}
         try:
             self._store.files.create_text(self._store.manifest(self.number), json.dumps(manifest, indent=1))
         except FileExistsError as error:
             raise ConcurrentRunError(f"Release {self.number} was published by another run.") from error
-        _log.info("Published release %s of %s", self.number, self._store.location)
+        _log.info("Published release %s of %s: %s", self.number, self._store.location, self.notes["status"])
         return Release(self.spark, self.number, **manifest)
 
     def _point_to(self, table: Table, folder: str, label: str = ALL_MONTHS) -> None:

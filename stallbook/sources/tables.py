@@ -203,7 +203,9 @@ MART_REJECTS = Table(
 )
 
 # The customers whose rows the latest incremental refresh replaced.
-AFFECTED_CUSTOMERS = Table("affected_customers", {"customer_id": BIGINT, "changed_orders": BIGINT, "load_date": DATE})
+AFFECTED_CUSTOMERS = Table(
+    "affected_customers", {"customer_id": BIGINT, "changed_orders": BIGINT, "loaded_at": TIMESTAMP}
+)
 
 # The report's figures without its favourites, which depend on other months.
 FIGURES = Table(

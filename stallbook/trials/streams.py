@@ -1,9 +1,12 @@
-"""Trial runs of the streams: the files of a table arrive, the stream works them off and stops."""
+"""Trial runs of the streams: the files of a table arrive, the stream works them off, stops and resumes."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from stallbook.functions.dates import instant
 from stallbook.plans.star import Warehouse
@@ -30,17 +33,23 @@ def _inbox(data_dir: str, table: Table) -> str:
     return f"{data_dir}/{table.name}.parquet"
 
 
+def _run_and_resume(start: Callable[..., StreamingQuery], spark: SparkSession, *locations: str) -> None:
+    """Run a stream until it stops, then once more from its checkpoint, as a schedule would."""
+    for _ in range(2):
+        start(spark, *locations).awaitTermination()
+
+
 def stream_source_staging(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staging table after the source orders have streamed in: each distinct row once."""
     sandbox = Sandbox(spark)
-    start_order_staging(spark, _inbox(data_dir, SOURCE_ORDERS), data_dir, sandbox.location).awaitTermination()
+    _run_and_resume(start_order_staging, spark, _inbox(data_dir, SOURCE_ORDERS), data_dir, sandbox.location)
     return sandbox.read(STREAMED_ORDERS).select(*STAGED_ORDERS.columns)
 
 
 def stream_warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The facts that the streamed source orders have written into the warehouse, by their natural keys."""
     sandbox = Sandbox(spark, data_dir, *WAREHOUSE_TABLES)
-    start_warehouse_load(spark, _inbox(data_dir, SOURCE_ORDERS), data_dir, sandbox.location).awaitTermination()
+    _run_and_resume(start_warehouse_load, spark, _inbox(data_dir, SOURCE_ORDERS), data_dir, sandbox.location)
     return streamed_facts(sandbox)
 
 
@@ -55,33 +64,33 @@ def streamed_facts(sandbox: Sandbox) -> DataFrame:
 def stream_fact_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order fact after the staged facts have streamed in."""
     sandbox = Sandbox(spark, data_dir, FACTS)
-    start_fact_merge(spark, _inbox(data_dir, STAGED_FACTS), sandbox.location).awaitTermination()
+    _run_and_resume(start_fact_merge, spark, _inbox(data_dir, STAGED_FACTS), sandbox.location)
     return sandbox.read(FACTS).select(sandbox.previous_id(FACTS), *STAGED_FACTS.columns)
 
 
 def stream_customer_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customer dimension after the staged customers have streamed in."""
     sandbox = Sandbox(spark, data_dir, CUSTOMERS)
-    start_customer_merge(spark, _inbox(data_dir, STAGED_CUSTOMERS), sandbox.location).awaitTermination()
+    _run_and_resume(start_customer_merge, spark, _inbox(data_dir, STAGED_CUSTOMERS), sandbox.location)
     return sandbox.read(CUSTOMERS).select(sandbox.previous_id(CUSTOMERS), *STAGED_CUSTOMERS.columns)
 
 
 def stream_mart_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live monthly customer figures after all facts have streamed in."""
     sandbox = Sandbox(spark)
-    start_live_figures(spark, _inbox(data_dir, FACTS), data_dir, sandbox.location).awaitTermination()
+    _run_and_resume(start_live_figures, spark, _inbox(data_dir, FACTS), data_dir, sandbox.location)
     return sandbox.read(LIVE_FIGURES)
 
 
 def stream_daily_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct updates and their worth per day and status, after the staged facts have streamed in."""
     sandbox = Sandbox(spark)
-    start_status_counts(spark, _inbox(data_dir, STAGED_FACTS), data_dir, sandbox.location).awaitTermination()
+    _run_and_resume(start_status_counts, spark, _inbox(data_dir, STAGED_FACTS), data_dir, sandbox.location)
     return sandbox.read(DAILY_COUNTS)
 
 
 def stream_stalled_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The open orders unmentioned for more than 14 days, after the staged facts have streamed in."""
     sandbox = Sandbox(spark)
-    start_stalled_orders(spark, _inbox(data_dir, STAGED_FACTS), sandbox.location).awaitTermination()
+    _run_and_resume(start_stalled_orders, spark, _inbox(data_dir, STAGED_FACTS), sandbox.location)
     return sandbox.read(STALLED_ORDERS)

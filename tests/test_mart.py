@@ -155,6 +155,20 @@ def test_the_mark_can_follow_the_facts_and_rests_when_nothing_changes(spark, sto
     assert rebuild_mart(spark, warehouse, mart.location, rules=rules).logged_date == date(2024, 3, 2)
 
 
+def test_a_log_without_a_mart_hides_no_orders(spark, stored, mart):
+    warehouse = stored(one_of_each().fact().logged("2024-12-24"))
+    mart.seed(warehouse, [LOAD_LOG])
+    assert refresh_mart(spark, warehouse, mart.location).inserted == 1
+
+
+def test_an_exact_mark_spares_going_over_its_day_again(spark, stored, mart):
+    market = one_of_each().customer(2, stamp="2024-03-02 03:00").fact().fact(customer=2)
+    rebuild_mart(spark, stored(market), mart.location)
+    warehouse = stored(market.customer(3, stamp="2024-03-02 03:00:00.000001").fact(customer=3))
+    assert refresh_mart(spark, warehouse, mart.location, RefreshRules(exact_mark=True)).changed_orders == 1
+    assert refresh_mart(spark, warehouse, mart.location).changed_orders == 2
+
+
 def test_a_rebuild_logs_the_newest_stamp_of_a_dimension_row_with_orders(spark, stored, mart):
     market = one_of_each().customer(2, None, "2024-05-05 23:30").product(2, stamp="2024-09-09")
     warehouse = stored(market.fact(stamp="2024-12-12").fact(customer=2).fact(customer=9, product=2))
