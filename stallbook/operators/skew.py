@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from dataclasses import dataclass, field
 from functools import cached_property
 from threading import Lock
 
@@ -18,11 +19,12 @@ SALT = "_salt"
 # The share of a table that is looked at to find its hot keys.
 SAMPLE = 0.01
 
-# A key is hot if it alone would fill this much of an average task.
+# A key is hot if it alone would fill this much of an average task, and was seen too often for chance.
 HOT_LOAD = 0.5
+LEAST_SIGHTINGS = 20
 
-# Salted pieces are hashed to tasks at random, so they have to be small to even out.
-PIECES_PER_TASK = 16
+# The hot keys are written into the plan. A key beyond this many has at most a 20,000th of the rows.
+MAX_HOT_KEYS = 20_000
 
 
 def row_position() -> Column:
@@ -36,17 +38,16 @@ def row_position() -> Column:
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The hot values of a key, as `hashes`, and the number of `pieces` to cut each into.
+    """The hot values of a key: by the hash of each, the number of `pieces` to cut it into.
 
     They only decide where rows are processed. No result depends on which keys count as hot.
     """
 
     key: tuple[str, ...]
-    hashes: tuple[int, ...] = ()
-    pieces: int = 1
+    pieces: Mapping[int, int] = field(default_factory=dict)
 
     def __bool__(self) -> bool:
-        return bool(self.hashes)
+        return bool(self.pieces)
 
     @property
     def salted_key(self) -> list[str]:
@@ -54,24 +55,18 @@ class HotKeys:
         return [*self.key, SALT] if self else list(self.key)
 
     def is_hot(self) -> Column:
-        return F.expr(f"xxhash64({', '.join(self.key)}) IN ({', '.join(f'{value}L' for value in self.hashes)})")
+        return F.expr(self._among(self.pieces))
 
     def salt(self, rows: DataFrame, spread_by: Column | str) -> DataFrame:
         """Deal the rows of hot keys into pieces by another column, or by all ("*").
 
         Unlike a random salt, this deals them alike when a lost task is computed again.
         """
-        if not self:
-            return rows
-        piece = F.pmod(F.hash(spread_by), F.lit(self.pieces))
-        return rows.withColumn(SALT, F.when(self.is_hot(), piece).otherwise(0))
+        return rows.withColumn(SALT, F.pmod(F.hash(spread_by), self._pieces_of_row())) if self else rows
 
     def replicate(self, rows: DataFrame) -> DataFrame:
-        """Repeat the rows of hot keys once for each piece."""
-        if not self:
-            return rows
-        last_piece = F.when(self.is_hot(), self.pieces - 1).otherwise(0)
-        return rows.withColumn(SALT, F.explode(F.sequence(F.lit(0), last_piece)))
+        """Repeat the rows of hot keys once for each of their pieces."""
+        return rows.withColumn(SALT, F.explode(F.sequence(F.lit(0), self._pieces_of_row() - 1))) if self else rows
 
     def condense(self, rows: DataFrame, **measures: Callable[[str], Column]) -> DataFrame:
         """Aggregate the `measures` over those rows of hot keys that are equal in all other columns.
@@ -84,6 +79,16 @@ class HotKeys:
         condensed = cells.agg(*(aggregate(name).alias(name) for name, aggregate in measures.items()))
         return rows.where(~self.is_hot()).unionByName(condensed)
 
+    def _among(self, hashes: Iterable[int]) -> str:
+        return f"xxhash64({', '.join(self.key)}) IN ({', '.join(f'{value}L' for value in sorted(hashes))})"
+
+    def _pieces_of_row(self) -> Column:
+        tiers = defaultdict(list)
+        for value, pieces in self.pieces.items():
+            tiers[pieces].append(value)
+        cases = " ".join(f"WHEN {self._among(hashes)} THEN {pieces}" for pieces, hashes in sorted(tiers.items()))
+        return F.when(self.is_hot(), F.expr(f"CASE {cases} ELSE 1 END")).otherwise(1)
+
 
 class Skew:
     """The hot keys of a table, each key measured once and only when asked for.
@@ -111,6 +116,11 @@ class Skew:
     def _measure(self, key: tuple[str, ...]) -> HotKeys:
         counts = self._table.select(F.xxhash64(*key).alias("hash")).sample(SAMPLE, seed=0).groupBy("hash").count()
         load = F.col("count") * shuffle_tasks(counts) / counts.agg(F.sum("count")).scalar()
-        # The loads add up to the number of tasks, which bounds what is collected.
-        hot = dict(counts.select("hash", load.alias("load")).where(F.col("load") >= HOT_LOAD).collect())
-        return HotKeys(key, tuple(sorted(hot)), math.ceil(max(hot.values(), default=0) * PIECES_PER_TASK))
+        hot = counts.withColumn("load", load).where(f"load >= {HOT_LOAD} AND count >= {LEAST_SIGHTINGS}")
+        heaviest = hot.orderBy(F.desc("load")).limit(MAX_HOT_KEYS).collect()
+        return HotKeys(key, {row.hash: _pieces_for(row.load) for row in heaviest})
+
+
+def _pieces_for(load: float) -> int:
+    """More pieces than tasks' worth, as they land at random; and a power of two, which makes for few tiers."""
+    return 1 << math.ceil(math.log2(min(16 * load, 2 * load + 128)))

@@ -64,7 +64,7 @@ def staged_orders_address_as_of(spark: SparkSession, data_dir: str) -> DataFrame
     queue = tables.read(STAGED_FACTS).where(is_complete(FACTS.key))
     customers = tables.read(CUSTOMERS).select("customer_id", *CUSTOMERS.key, "customer_address")
     orders = queue.groupBy(*FACTS.key).agg(F.min(STAMP).alias("first_seen")).withColumn("order", F.xxhash64(*FACTS.key))
-    orders = salted_lookup(orders, customers, "customer_id", Skew(queue), spread_by="order")
+    orders = stash(salted_lookup(orders, customers, "customer_id", Skew(queue), spread_by="order"))
     moves = tables.read(STAGED_CUSTOMERS).groupBy(*CUSTOMERS.key, STAMP).agg(F.max("customer_address").alias("address"))
     return as_of(orders, moves, CUSTOMERS.key, at="first_seen", time=STAMP, spread_by="order").selectExpr(
         *FACTS.key,

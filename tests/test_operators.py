@@ -50,6 +50,16 @@ def test_only_the_hot_key_is_found_and_salting_evens_it_out(spark, large):
     assert pieces.agg(F.max("count")).first()[0] < 1000
 
 
+def test_on_a_large_cluster_the_replicas_of_hot_keys_stay_in_proportion_to_the_tasks(spark, large):
+    zipf = spark.range(200_000).selectExpr("id", "if(id % 3 = 0, 0, bigint(pow(5000, id / 200000))) AS key")
+    with settings(spark, {"spark.sql.shuffle.partitions": 5000, "spark.sql.adaptive.coalescePartitions.enabled": True}):
+        hot = Skew(zipf).hot(["key"])
+    side = hot.replicate(spark.range(5000).toDF("key"))
+    assert len(hot.pieces) > 500
+    assert side.count() < 20 * 5000
+    assert hot.salt(zipf, "id").join(side, hot.salted_key).count() == 200_000
+
+
 def test_small_tables_are_not_searched_for_hot_keys(rows):
     assert not Skew(rows).hot(["key"])
 
