@@ -41,7 +41,7 @@ def craftsman_takings(spend: Column) -> Column:
 def mean_price(spend: Column, priced_orders: Column) -> Column:
     """The spend per order that has a price, to the cent; null if none has.
 
-    `avg` rounds to six places first, which can tip a value just below half a cent over the edge;
+    `avg` is first rounded to six places, which can tip a value just below half a cent over the edge;
     the quotient of sum and count keeps fifteen.
     """
     return F.round(F.try_divide(spend, priced_orders), 2).cast("decimal(15,2)")

@@ -75,5 +75,5 @@ def as_if_large(spark: SparkSession, threshold: int = -1) -> Iterator[None]:
     Nothing is broadcast, or with a `threshold` of 0 only what the library has measured.
     """
     spread = settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False})
-    with broadcast_threshold(spark, threshold), spread, patch.object(skew, "SAMPLE", 1.0):
+    with broadcast_threshold(spark, threshold), spread, patch.multiple(skew, SAMPLE=1.0, LEAST_SIGHTINGS=2):
         yield

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from stallbook import reports
+from stallbook.crosscheck import sql_for
 from stallbook.operators import sizing
 from stallbook.operators.merge import merge
 from stallbook.operators.ranking import greatest_per_key
@@ -17,7 +18,7 @@ from stallbook.sources.releases import open_tables
 from stallbook.sources.scratch import stash
 from stallbook.sources.tables import FACTS, STAMP
 from tests.market import one_of_each
-from tests.support import as_if_large, broadcast_threshold, plan_of, records
+from tests.support import as_if_large, assert_matches_sql, broadcast_threshold, plan_of, records
 
 
 def shuffles(rows) -> list[str]:
@@ -50,6 +51,14 @@ def test_large_dimensions_are_joined_with_salt_and_never_broadcast(spark, odd_di
     assert re.search(r"hashpartitioning\(greatest\(customer_id.*_salt", plan)
 
 
+@pytest.mark.parametrize("query", [reports.order_details, reports.changed_orders, reports.affected_customer_history])
+def test_dimensions_that_measure_small_spare_the_facts_every_shuffle(spark, odd_dir, query):
+    with as_if_large(spark, threshold=0):
+        rows = query(spark, odd_dir)
+        assert not shuffles(rows)
+        assert_matches_sql(rows, odd_dir, sql_for(query))
+
+
 def test_unknown_ids_are_broadcast_if_the_known_ones_are_too_many(spark, odd_dir, monkeypatch):
     expected = records(Warehouse.at(spark, odd_dir).orders("order_id"))
     monkeypatch.setattr(sizing, "BROADCAST_BYTES", 200)
