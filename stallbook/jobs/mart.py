@@ -115,6 +115,9 @@ class RefreshStatus:
     changed_orders: int | None = None
     affected_customers: int | None = None
 
+    def __str__(self) -> str:
+        return ", ".join(f"{name}: {value}" for name, value in asdict(self).items() if value is not None)
+
     def summary(self, spark: SparkSession) -> DataFrame:
         """The status as a one-row DataFrame."""
         types = {"mode": "string", "previous_mark": "date", "logged_date": "date"}

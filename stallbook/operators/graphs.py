@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from stallbook.operators.execution import cached
 from stallbook.operators.joins import stored_lookup
-from stallbook.operators.sizing import broadcast_limit, measured_bytes, partitions_for
+from stallbook.operators.sizing import broadcast_limit, is_small, measured_bytes, partitions_for
 from stallbook.operators.skew import HotKeys, Skew
 from stallbook.sources.scratch import stash
 
@@ -27,18 +27,34 @@ def component_roots(links: DataFrame) -> DataFrame:
     never add links, and the number of passes grows only with the logarithm of the longest chain.
     """
     links = stash(links.distinct())
-    while not _forms_stars(links):
-        links = stash(_small_star(stash(_large_star(links))))
+    if is_small(links):
+        return _as_stars(links)
+    # Most nodes hang on a single link. They sit out the passes and then follow their parent.
+    marked = stash(stored_lookup(links, _junctions(links), "node", "left"))
+    roots = _as_stars(marked.where("is_junction").drop("is_junction"))
+    return roots.union(_skip_parents(marked.where("is_junction IS NULL"), roots))
+
+
+def _as_stars(links: DataFrame) -> DataFrame:
+    while _junctions(links).count():
+        large_star = stash(_skip_parents(links, links))
+        links = stash(_small_star(large_star))
     return links
 
 
+def _junctions(links: DataFrame) -> DataFrame:
+    """The nodes that have a parent and take part in some other link too. Stars have none."""
+    ends = links.selectExpr("stack(2, node, true, parent, false) AS (node, is_child)")
+    return ends.groupBy("node").agg(F.expr("bool_or(is_child) AND count(*) > 1 AS is_junction")).where("is_junction")
+
+
 def _lowest_parents(links: DataFrame) -> DataFrame:
     return links.groupBy("node").agg(F.min("parent").alias("lowest"))
 
 
-def _large_star(links: DataFrame) -> DataFrame:
-    """Let every link skip its parent if that has a parent of its own."""
-    grandparents = _lowest_parents(links).withColumnRenamed("node", "parent")
+def _skip_parents(links: DataFrame, further: DataFrame) -> DataFrame:
+    """Let every link skip its parent if that has a parent of its own among the `further` links."""
+    grandparents = _lowest_parents(further).withColumnRenamed("node", "parent")
     return stored_lookup(links, grandparents, "parent", "left").selectExpr("node", "coalesce(lowest, parent) AS parent")
 
 
@@ -48,13 +64,6 @@ def _small_star(links: DataFrame) -> DataFrame:
     return moved.selectExpr("if(parent = lowest, node, parent) AS node", "lowest AS parent").distinct()
 
 
-def _forms_stars(links: DataFrame) -> bool:
-    """True if no node with a parent takes part in any other link."""
-    ends = links.selectExpr("stack(2, node, true, parent, false) AS (id, is_child)")
-    nodes = ends.groupBy("id").agg(F.expr("bool_or(is_child) AND count(*) > 1 AS unsettled"))
-    return not nodes.agg(F.bool_or("unsettled")).first()[0]
-
-
 def bipartite_pagerank(edges: DataFrame, ranked: str, other: str, iterations: int, damping: float) -> DataFrame:
     """Weighted PageRank of the nodes in column `ranked`: their `score` and number of `neighbours`.
 

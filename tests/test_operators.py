@@ -149,12 +149,15 @@ def test_as_of_takes_the_latest_event_up_to_the_moment(spark, rows, events, larg
     assert records(found, "number", "event.time") == expected
 
 
-def test_components_of_a_long_chain_a_large_star_and_a_ring(spark):
+@pytest.mark.parametrize("threshold", [0, 1 << 20])
+def test_components_of_a_long_chain_a_large_star_and_a_ring(spark, threshold):
     chain = Random(2).sample(range(1000, 1120), 120)
     edges = [*zip(chain, chain[1:]), *((500, leaf) for leaf in range(300, 400)), (1, 2), (2, 3), (3, 1), (3, 1)]
+    edges += [(leaf, 500) for leaf in range(600, 700)]
     links = frame(spark, "node long, parent long", [(max(edge), min(edge)) for edge in edges])
     roots = {node: max(root for root in (1, 300, 1000) if root <= node) for edge in edges for node in edge}
-    assert records(component_roots(links)) == sorted(pair for pair in roots.items() if pair[0] != pair[1])
+    with broadcast_threshold(spark, threshold):
+        assert records(component_roots(links)) == sorted(pair for pair in roots.items() if pair[0] != pair[1])
 
 
 @pytest.mark.parametrize("threshold", [-1, 1 << 20])
