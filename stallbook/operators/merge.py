@@ -14,7 +14,7 @@ from stallbook.operators.skew import Skew
 from stallbook.sources.layout import by_month
 from stallbook.sources.tables import ACTION, INSERTED, KEPT, STAMP, UNCHANGED, UPDATED, Table
 
-# Broadcasting a batch means reading the table twice. That pays if the table is this many times larger.
+# Broadcasting a batch means reading the table twice. That pays if it spares shuffling this many times its size.
 BROADCAST_RATIO = 4
 
 
@@ -63,7 +63,8 @@ def merge(stored: DataFrame, incoming: DataFrame, table: Table, update_if: Colum
 def _paired(stored: DataFrame, incoming: DataFrame, table: Table, values: Sequence[str]) -> DataFrame:
     """The full outer join of both sides, in whichever of three ways suits their sizes and keys."""
     key, skew = list(table.key), Skew(stored)
-    lopsided = not skew.harmless and estimated_bytes(stored) >= BROADCAST_RATIO * estimated_bytes(incoming)
+    shuffles = 2 if table.monthly_by else 1
+    lopsided = not skew.harmless and shuffles * estimated_bytes(stored) >= BROADCAST_RATIO * estimated_bytes(incoming)
     few = for_broadcast(incoming) if lopsided else None
     offers = (incoming if few is None else few).select(*key, F.struct(*values).alias("incoming"))
 

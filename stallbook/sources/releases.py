@@ -22,6 +22,7 @@ from collections import defaultdict
 from collections.abc import Callable, Collection, Iterable
 from copy import deepcopy
 from functools import cached_property, reduce
+from itertools import accumulate
 from threading import Lock
 from uuid import uuid4
 
@@ -153,7 +154,8 @@ class Draft(Release):
         """List all the files of some folders in the folders' place, so that single ones can be taken."""
         contents = defaultdict(list)
         for file in sorted(files):
-            contents[file.rpartition("/")[0]].append(file)
+            for folder in accumulate(file.split("/"), "{}/{}".format):
+                contents[folder].append(file)
         for paths in self._listing(table).values():
             paths[:] = [file for path in paths for file in contents.get(path, [path])]
 

@@ -25,6 +25,7 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
         # The tests are too short to gain from the JVM's optimising compiler.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
     }
+    # Every task gets a second attempt, as it would on a cluster.
     session = build_session("local[*, 2]", options)
     session.sparkContext.setLogLevel("ERROR")
     yield session

@@ -80,6 +80,14 @@ def test_a_small_change_takes_only_its_own_files_and_the_small_ones(spark, store
     assert not draft.folders(NUMBERS)
 
 
+def test_single_files_can_be_taken_from_a_table_that_came_with_subfolders(store, numbers, tmp_path, file_by_file):
+    numbers(40).withColumn("half", F.col("n") < 20).write.partitionBy("half").parquet(f"{tmp_path}/numbers.parquet")
+    store.seed(str(tmp_path), [NUMBERS])
+    draft = store.draft()
+    assert records(rewrites.take_touched(draft, NUMBERS, numbers(1), ["n"])) == records(numbers(20))
+    assert records(draft.read(NUMBERS)) == records(numbers(20, 40))
+
+
 def test_many_appends_are_compacted(store, numbers, monkeypatch):
     monkeypatch.setattr(rewrites, "FOLDERS_PER_COMPACTION", 3)
     draft = store.draft()
