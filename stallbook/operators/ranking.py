@@ -33,6 +33,12 @@ def most_frequent(rows: DataFrame, group: Sequence[str], value: str, count: str,
     return leaders(counts, group, value, count, keep_ties)
 
 
+def count_most_frequent(rows: DataFrame, group: Sequence[str], value: str, ties: str) -> DataFrame:
+    """How many values share first place in each group. However many they are, no task has to see them all."""
+    histogram = rows.groupBy(*group, value).count().groupBy(*group, "count").agg(F.count("*").alias(ties))
+    return histogram.groupBy(*group).agg(F.max_by(ties, "count").alias(ties))
+
+
 def greatest_per_key(rows: DataFrame, key: Sequence[str], rank: Sequence[str]) -> DataFrame:
     """One row per key: the greatest by the `rank` columns in turn, null being least.
 

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from stallbook.functions.dates import report_period
 from stallbook.functions.money import total
-from stallbook.plans.report import money_figures, top_categories, top_craftsmen, violations
+from stallbook.operators.ranking import count_most_frequent
+from stallbook.plans.report import money_figures, violations
 from stallbook.plans.star import Warehouse
 from stallbook.sources.tables import MART
 
@@ -19,8 +20,13 @@ def check_mart_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     warehouse = Warehouse.at(spark, data_dir)
     sales = warehouse.sales("customer_id", "month", "product_price", "product_type", shared=True)
-    worst_favourite = F.when(F.bool_and(F.isnotnull("product_type")), "known").alias("top_product_category")
-    favourites = top_categories(sales, ["customer_id"], keep_ties=True).groupBy("customer_id").agg(worst_favourite)
+    favourites = (
+        sales.groupBy("customer_id", "product_type")
+        .count()
+        .groupBy("customer_id")
+        .agg(F.max("count").alias("most"), F.expr("max(count) FILTER (WHERE product_type IS NULL) AS untyped"))
+        .selectExpr("customer_id", "if(untyped = most, NULL, 'known') AS top_product_category")
+    )
     report = (
         sales.groupBy("customer_id", "month")
         .agg(*money_figures(total("product_price"), F.count("product_price")))
@@ -36,10 +42,8 @@ def check_report_grain(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customer months that a mart with ties kept holds more than once, and the spend so overcounted."""
     warehouse = Warehouse.at(spark, data_dir)
     sales = warehouse.sales("customer_id", "month", "product_price", "product_type", "craftsman_id", shared=True)
-    categories, craftsmen = (
-        top(sales, ["customer_id"], keep_ties=True).groupBy("customer_id").agg(F.count("*").alias(name))
-        for top, name in ((top_categories, "tied_categories"), (top_craftsmen, "tied_craftsmen"))
-    )
+    categories = count_most_frequent(sales, ["customer_id"], "product_type", "tied_categories")
+    craftsmen = count_most_frequent(sales, ["customer_id"], "craftsman_id", "tied_craftsmen")
     repeated = warehouse.of_known_customers(
         categories.join(craftsmen, "customer_id")
         .withColumn("copies", F.col("tied_categories") * F.col("tied_craftsmen"))
