@@ -46,14 +46,24 @@ class Files:
         finally:
             stream.close()
 
-    def create_text(self, path: str, text: str) -> None:
+    def rename(self, path: str, new_path: str) -> None:
+        """Give a file a name that is still free. Raises FileExistsError if it is taken."""
+        if self.exists(new_path) or not self._system.rename(self._path(path), self._path(new_path)):
+            raise FileExistsError(new_path)
+
+    def create(self, path: str, content: bytes) -> None:
         """Make a file appear whole or not at all. Raises FileExistsError if it is there already."""
-        pending = self._path(f"{path}.{uuid4().hex}.pending")
-        stream = self._system.create(pending, False)
+        pending = f"{path}.{uuid4().hex}.pending"
+        stream = self._system.create(self._path(pending), False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
-        if self.exists(path) or not self._system.rename(pending, self._path(path)):
-            self._system.delete(pending, False)
-            raise FileExistsError(path)
+        try:
+            self.rename(pending, path)
+        except FileExistsError:
+            self._system.delete(self._path(pending), False)
+            raise
+
+    def create_text(self, path: str, text: str) -> None:
+        self.create(path, text.encode())
