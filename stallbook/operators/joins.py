@@ -17,12 +17,10 @@ def _parts(on: str | Sequence[str]) -> list[str]:
 
 
 def lookup(rows: DataFrame, side: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
-    """Join `rows` to `side` by equal, non-null keys, so that a hot key never ties up one task.
+    """Join `rows` to `side` by equal, non-null keys. Rows that cannot match are dropped before the shuffle.
 
-    Spark broadcasts `side` if it finds it small enough. Otherwise adaptive execution splits the
-    oversized partitions, but only for a join that has two shuffles to itself: it gives up if
-    `side` was just grouped by the key, or if the next step groups by it. Joining on
-    `greatest(k, k)`, which equals `k` without being recognised as `k`, keeps those shuffles apart.
+    Spark broadcasts `side` if it finds it small enough, and otherwise splits oversized partitions.
+    Where one key is expected to be hot, use `salted_lookup`.
 
     `how` is inner, left, left_semi or left_anti. The columns of `rows` keep their order.
     """
@@ -31,11 +29,8 @@ def lookup(rows: DataFrame, side: DataFrame, on: str | Sequence[str], how: str =
     if how in ("inner", "left_semi"):
         rows = rows.where(is_complete(key))
     side = side.where(is_complete(key)).withColumnsRenamed(theirs)
-
-    (first, their_first), *rest = theirs.items()
-    equal = [f"greatest({first}, {first}) = greatest({their_first}, {their_first})"]
-    equal += [f"{part} = {their_part}" for part, their_part in rest]
-    return rows.join(side, F.expr(" AND ".join(equal)), how).drop(*theirs.values())
+    equal = " AND ".join(f"{part} = {their_part}" for part, their_part in theirs.items())
+    return rows.join(side, F.expr(equal), how).drop(*theirs.values())
 
 
 def salted_lookup(
