@@ -47,15 +47,15 @@ def is_small(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= _auto_broadcast_bytes(rows)
 
 
-def for_broadcast(side: DataFrame) -> DataFrame | None:
-    """`side` such that joins broadcast it, or None if it is too large for that.
+def for_broadcast(side: DataFrame, most_bytes: int = BROADCAST_BYTES) -> DataFrame | None:
+    """`side` such that joins broadcast it, or None if it takes up more than `most_bytes`.
 
     Spark's own threshold is low because it rests on a guess. Above it the rows are measured, so
     they should be cheap to compute: a stored table, or a stash.
     """
     if is_small(side):
         return side
-    limit = broadcast_limit(side)
+    limit = min(most_bytes, broadcast_limit(side))
     return F.broadcast(side) if estimated_bytes(side) <= limit and measured_bytes(side) <= limit else None
 
 
