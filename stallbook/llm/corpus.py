@@ -2,18 +2,24 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stallbook.operators.joins import lookup, salted_lookup
 from stallbook.operators.ranking import top_rows
 from stallbook.operators.sizing import for_broadcast
+from stallbook.operators.skew import Skew
 from stallbook.sources.scratch import stash
 
 # The characters that separate words, as they stand in a regular expression's brackets.
 WHITE_SPACE = r"\x20\x09-\x0D"
 
+# The most that is broadcast. Executors here share their memory with Python workers.
+BROADCAST_BYTES = 32 << 20
+
 
 def whole_text() -> Column:
     """The text, with null as empty and bytes that are not UTF-8 as U+FFFD."""
@@ -40,10 +46,18 @@ def unused_name() -> str:
 
 def broadcast_if_small(stored: DataFrame) -> DataFrame:
     """Stored rows such that a join broadcasts them if they measure small enough, and shuffles otherwise."""
-    small = for_broadcast(stored)
+    small = for_broadcast(stored, BROADCAST_BYTES)
     return stored if small is None else small
 
 
+def sized_lookup(
+    rows: DataFrame, stored: DataFrame, on: str | Sequence[str], skew: Skew, spread_by: Column | str, how: str = "inner"
+) -> DataFrame:
+    """A lookup in stored rows: by broadcast if they measure small enough, and otherwise with hot keys salted."""
+    small = for_broadcast(stored, BROADCAST_BYTES)
+    return salted_lookup(rows, stored, on, skew, spread_by, how) if small is None else lookup(rows, small, on, how)
+
+
 def kept_rows(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
     """The rows of `docs` whose id is `kept` in `verdicts`, which has one row for each of theirs.
 

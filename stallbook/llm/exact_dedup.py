@@ -8,9 +8,9 @@ from hashlib import sha256
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stallbook.llm.corpus import WHITE_SPACE, ids_and_texts, kept_rows
-from stallbook.operators.joins import stored_lookup
+from stallbook.llm.corpus import WHITE_SPACE, ids_and_texts, kept_rows, sized_lookup
 from stallbook.operators.sizing import shuffle_tasks
+from stallbook.operators.skew import Skew, row_position
 from stallbook.sources.files import Files
 from stallbook.sources.scratch import new_folder, stash
 
@@ -79,7 +79,7 @@ def exact_duplicate_groups(docs: DataFrame, index: DigestIndex | None = None) ->
     # Most texts are new and come once. Only the others need to be joined back to their rows.
     indexed = groups.withColumnRenamed("keep_id", "best_id").join(index.entries(), "digest")
     copied = stash(indexed.where("group_size > 1 OR keep_id != best_id").drop("best_id"))
-    return stored_lookup(digests, copied, "digest", "left").selectExpr(
+    return sized_lookup(digests, copied, "digest", Skew(digests), row_position(), "left").selectExpr(
         "doc_id",
         "if(doc_id IS NULL, NULL, coalesce(keep_id, doc_id)) AS keep_id",
         "if(doc_id IS NULL, 1L, coalesce(group_size, 1L)) AS group_size",

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stallbook.llm.corpus import WHITE_SPACE, doc_id, uniform, whole_text
+from stallbook.llm.corpus import BROADCAST_BYTES, WHITE_SPACE, doc_id, uniform, whole_text
 from stallbook.operators.joins import null_safe_lookup
 from stallbook.operators.ordered import sum_before, with_running
 from stallbook.operators.sizing import for_broadcast
@@ -129,7 +129,7 @@ def _words_per_weight(sources: DataFrame, budget: float) -> float:
 
 
 def _with_rates(rows: DataFrame, rates: DataFrame) -> DataFrame:
-    few = for_broadcast(rates)
+    few = for_broadcast(rates, BROADCAST_BYTES)
     if few is None:
         return null_safe_lookup(rows, rates, Skew(rows).hot(["source"]), "doc_id", "inner")
     return null_safe_lookup(rows, few, HotKeys(("source",)), "doc_id", "inner")

@@ -3,10 +3,15 @@
 Documents that share a band's bucket are candidates. Their packed signatures rule out most, and the
 rest are confirmed on their full sets. The groups are the connected components of these links.
 
-A bucket is never expanded into all its pairs, because a pair within one component cannot change
-the groups. Its members first meet its most central one, which settles nearly every real group.
-Each later pass takes some members outside the bucket's largest component as pivots, compares them
-with the members of other components and retires them, until a single component is left.
+A bucket is never expanded into all its pairs, and yet no link that matters is lost:
+
+* A pair within one component cannot change the groups. So the members of a bucket first meet its
+  most central one, which settles nearly every real group.
+* A crowded bucket that is still unsettled holds many near misses, which estimates cannot tell from
+  links. Its members are sorted anew by their rarest shingles, of which similar sets must share one
+  (the prefix and position filters of Xiao et al., "Efficient Similarity Joins", 2008).
+* Each further pass takes some members outside a bucket's largest component as pivots, compares them
+  with the members of other components and retires them, until a single component is left.
 """
 
 from __future__ import annotations
@@ -14,26 +19,33 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator
 from functools import lru_cache, partial
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stallbook.llm.components import smallest_reachable
-from stallbook.llm.corpus import broadcast_if_small, ids_and_texts, kept_rows
+from stallbook.llm.corpus import broadcast_if_small, ids_and_texts, kept_rows, sized_lookup
 from stallbook.llm.signatures import SKETCH_SCHEMA, MinHash
 from stallbook.llm.tasks import map_slices
 from stallbook.operators.execution import side_by_side
-from stallbook.operators.joins import lookup, salted_lookup, stored_lookup
-from stallbook.operators.skew import Skew
+from stallbook.operators.joins import lookup, salted_lookup
+from stallbook.operators.skew import Skew, row_position
 from stallbook.sources.frames import small_frame
 from stallbook.sources.scratch import stash
 
+# A bucket with more members is crowded.
+CROWD = 32
+
 # Each pass takes this many times the pivots of the one before, so that the largest bucket needs few passes.
-PIVOT_GROWTH = 32
+PIVOT_GROWTH = 64
 
 # The shingles of a slice are read once per permutation, so they should stay in the processor's cache.
 _SLICE_BYTES = 1 << 20
+
 _LINK_SCHEMA = "node long, parent long"
+_TRAITS = ["node", "n_shingles", "signature", "centrality", "component"]
+_MEMBER = ["bucket", "largest_partner", *_TRAITS]
 
 
 def near_duplicate_groups(docs: DataFrame, scheme: MinHash = MinHash()) -> DataFrame:
@@ -50,13 +62,13 @@ def near_duplicate_groups(docs: DataFrame, scheme: MinHash = MinHash()) -> DataF
 
     # Documents with equal sets are represented by the first of them.
     equal_sets = sketches.where("set_digest IS NOT NULL").groupBy("set_digest")
-    same_for_all = (F.first(name).alias(name) for name in ("n_shingles", "buckets", "signature"))
-    originals = stash(equal_sets.agg(F.min("doc_id").alias("node"), *same_for_all))
+    copied = stash(equal_sets.agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies")).where("copies > 1"))
+    sketches = sized_lookup(sketches, copied, "set_digest", Skew(sketches), row_position(), "left")
+    sketches = sketches.withColumn("node", F.coalesce("first_id", "doc_id"))
 
-    labelled = lookup(originals.select("set_digest", "node"), _components(originals, texts, scheme), "node", "left")
-    groups = stash(labelled.select("set_digest", F.coalesce("parent", "node").alias("first_id")))
-    return stored_lookup(sketches.select("doc_id", "n_shingles", "set_digest"), groups, "set_digest", "left").selectExpr(
-        "doc_id", "n_shingles", "coalesce(first_id, doc_id) AS component_id", "component_id <=> doc_id AS kept"
+    parents = _components(sketches.where("set_digest IS NOT NULL AND node = doc_id"), texts, scheme)
+    return sized_lookup(sketches, parents, "node", Skew(sketches), "doc_id", "left").selectExpr(
+        "doc_id", "n_shingles", "coalesce(parent, node) AS component_id", "component_id <=> doc_id AS kept"
     )
 
 
@@ -67,63 +79,108 @@ def drop_near_duplicates(docs: DataFrame, scheme: MinHash = MinHash()) -> DataFr
 
 def _components(originals: DataFrame, texts: DataFrame, scheme: MinHash) -> DataFrame:
     """Every linked `node` but the smallest of its component, with that as `parent`."""
-    spark = originals.sparkSession
+    members, texts = _bucket_members(originals, texts, scheme)
+    parents, pivots = small_frame(originals.sparkSession, [], _LINK_SCHEMA), 1
+    while (unsettled := _unsettled(members)) is not None:
+        if pivots == PIVOT_GROWTH:
+            unsettled = _without_crowds(unsettled, texts, scheme)
+        marked = _with_pivots(unsettled, pivots)
+        pairs = stash(_candidate_pairs(marked, scheme))
+        if not pairs.isEmpty() and not (links := stash(_confirmed(pairs, texts, scheme))).isEmpty():
+            parents = smallest_reachable(parents.union(links))
+
+        waiting = lookup(marked.where("NOT is_pivot AND NOT is_last_pass"), parents, "node", "left")
+        members = waiting.withColumn("component", F.coalesce("parent", "node")).select(_MEMBER)
+        pivots *= PIVOT_GROWTH
+    return parents
+
+
+def _bucket_members(originals: DataFrame, texts: DataFrame, scheme: MinHash) -> list[DataFrame]:
+    """The members of the bands' buckets that have several, and the texts of these documents alone."""
     entries = originals.select("node", F.explode("buckets").alias("bucket"))
-    buckets = Skew(entries)
     shared = stash(entries.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1"))
-    entries = stash(salted_lookup(entries, broadcast_if_small(shared), "bucket", buckets, "node"))
+    entries = stash(sized_lookup(entries, shared, "bucket", Skew(entries), row_position()).distinct())
 
     # The document that its variants were made from shares the most and the largest buckets with them.
-    nodes = stash(entries.groupBy("node").agg(F.sum("size").alias("centrality")))
-    few_nodes = broadcast_if_small(nodes)
-    traits = lookup(originals.select("node", "n_shingles", "signature"), few_nodes, "node")
-    needed_texts = lookup(texts.withColumnRenamed("doc_id", "node"), few_nodes, "node", "left_semi")
-    members, needed_texts = side_by_side(
-        spark,
-        partial(stash, lookup(entries.drop("size"), traits, "node").withColumn("component", F.col("node"))),
-        partial(stash, needed_texts.distinct()),
-    )
+    nodes = broadcast_if_small(stash(entries.groupBy("node").agg(F.sum("size").alias("centrality"))))
+    traits = lookup(originals.select("node", "n_shingles", "signature"), nodes, "node").distinct()
+    size = F.col("n_shingles")
+    traits = traits.withColumns({"component": F.col("node"), "largest_partner": scheme.largest_partner(size, size)})
+    needed_texts = lookup(texts.withColumnRenamed("doc_id", "node"), nodes, "node", "left_semi").distinct()
+    members = lookup(entries.drop("size"), traits, "node")
+    return side_by_side(texts.sparkSession, partial(stash, members), partial(stash, needed_texts))
 
-    parents, pivots = small_frame(spark, [], _LINK_SCHEMA), 1
-    while True:
-        marked = stash(_with_pivots(members, pivots, buckets))
-        pairs = stash(_candidate_pairs(marked, scheme, buckets))
-        if not pairs.isEmpty() and not (links := stash(_confirmed(pairs, needed_texts, scheme))).isEmpty():
-            parents = smallest_reachable(parents.union(links))
-        waiting = marked.where("NOT is_pivot AND NOT is_last_pass").select(members.columns)
-        if waiting.isEmpty():
-            return parents
-        relabelled = lookup(waiting, parents, "node", "left").withColumn("component", F.coalesce("parent", "node"))
-        members, pivots = stash(relabelled.drop("parent")), pivots * PIVOT_GROWTH
 
+def _unsettled(members: DataFrame) -> DataFrame | None:
+    """The members of the buckets that hold several components, if there are any.
 
-def _with_pivots(members: DataFrame, pivots: int, buckets: Skew) -> DataFrame:
-    """The members of the buckets that hold several components, about `pivots` of each bucket's with `is_pivot`."""
+    Each gets its bucket's `size`, the `main` component there and the number of `outsiders` to that.
+    """
     components = members.groupBy("bucket", "component").agg(
-        F.count("*").alias("size"), F.max("centrality").alias("centrality")
+        F.count("*").alias("members"), F.max("centrality").alias("centrality")
     )
-    unsettled = components.groupBy("bucket").agg(
-        F.max(F.struct("size", "centrality", "component"))["component"].alias("main"),
-        (F.sum("size") - F.max("size")).alias("outsiders"),
+    buckets = components.groupBy("bucket").agg(
+        F.sum("members").alias("size"),
+        F.max(F.struct("members", "centrality", "component"))["component"].alias("main"),
+        (F.sum("members") - F.max("members")).alias("outsiders"),
     )
-    rows = salted_lookup(members, stash(unsettled.where("outsiders > 0")), "bucket", buckets, "node")
+    buckets = stash(buckets.where("outsiders > 0"))
+    return None if buckets.isEmpty() else stash(sized_lookup(members, buckets, "bucket", Skew(members), "node"))
+
+
+def _without_crowds(unsettled: DataFrame, texts: DataFrame, scheme: MinHash) -> DataFrame:
+    """Replace the crowded buckets by one bucket for each of their members' rarest shingles."""
+    is_crowded = F.col("size") > CROWD
+    crowd = stash(unsettled.where(is_crowded).select(_TRAITS).distinct())
+    if crowd.isEmpty():
+        return unsettled
+    rarest = _rarest_shingles(lookup(texts, broadcast_if_small(crowd.select("node")), "node", "left_semi"), scheme)
+    regrouped = _unsettled(stash(lookup(rarest, crowd, ["node", "n_shingles"])))
+    others = unsettled.where(~is_crowded)
+    return others if regrouped is None else others.unionByName(regrouped)
+
+
+def _rarest_shingles(texts: DataFrame, scheme: MinHash) -> DataFrame:
+    """As `bucket`, each shingle that may be the rarest that a text has in common with a similar one.
+
+    The two then share at most that shingle and the text's commoner ones, which bounds the partner's size.
+    """
+
+    def spell_out(batch: pa.RecordBatch) -> list:
+        sets = scheme.hashed_sets(batch["text"])
+        sizes = np.array([len(members) for members in sets])
+        per_text = (batch["node"].to_numpy(), batch["version"].to_numpy(), sizes)
+        return [*(np.repeat(values, sizes) for values in per_text), np.concatenate(sets).view(np.int64)]
+
+    schema = "node long, version long, n_shingles long, bucket long"
+    shingles = stash(map_slices(texts.withColumn("version", F.xxhash64("text")), spell_out, schema))
+    counts = stash(shingles.groupBy("bucket").count().where("count > 1"))
+    counted = sized_lookup(shingles, counts, "bucket", Skew(shingles), "node")
+
+    shared = F.row_number().over(Window.partitionBy("node", "version").orderBy(F.desc("count"), "bucket")).cast("long")
+    rarest = counted.withColumn("shared", shared).where(f"100 * shared >= {scheme.percent} * n_shingles")
+    partner = scheme.largest_partner(F.col("n_shingles"), F.col("shared"))
+    return rarest.select("bucket", "node", "n_shingles", partner.alias("largest_partner"))
+
 
+def _with_pivots(unsettled: DataFrame, pivots: int) -> DataFrame:
+    """Mark about `pivots` members of each bucket, and the buckets in which these leave nothing to compare."""
     is_main = F.col("component") == F.col("main")
     is_drawn = F.pmod(F.xxhash64("node", F.lit(pivots)), F.col("outsiders")) < pivots
     is_pivot = is_main if pivots == 1 else ~is_main & is_drawn
-    return rows.select(*members.columns, is_pivot.alias("is_pivot"), F.expr(f"outsiders <= {pivots} AS is_last_pass"))
+    return unsettled.withColumns({"is_pivot": is_pivot, "is_last_pass": F.col("outsiders") <= pivots})
 
 
-def _candidate_pairs(marked: DataFrame, scheme: MinHash, buckets: Skew) -> DataFrame:
+def _candidate_pairs(marked: DataFrame, scheme: MinHash) -> DataFrame:
     """Pivots with the members of other components in their buckets, if sizes and signatures allow a link."""
-    pivot = F.struct("node", "component", "n_shingles", "signature").alias("pivot")
-    met = salted_lookup(marked, marked.where("is_pivot").select("bucket", pivot), "bucket", buckets, "node")
-    sizes, ends = ("n_shingles", "pivot.n_shingles"), ("node", "pivot.node")
+    compared = ("node", "component", "n_shingles", "largest_partner", "signature")
+    pivots = marked.where("is_pivot").select("bucket", *(F.col(name).alias(f"pivot_{name}") for name in compared))
     return (
-        met.where("component != pivot.component AND NOT (is_pivot AND node < pivot.node)")
-        .where(100 * F.least(*sizes) >= scheme.percent * F.greatest(*sizes))
-        .where(scheme.estimate(F.col("signature"), F.col("pivot.signature")) >= scheme.least_estimate)
-        .select(F.greatest(*ends).alias("node"), F.least(*ends).alias("parent"))
+        salted_lookup(marked, pivots, "bucket", Skew(marked), "node")
+        .where("n_shingles <= pivot_largest_partner AND pivot_n_shingles <= largest_partner")
+        .where("component != pivot_component AND NOT (is_pivot AND node < pivot_node)")
+        .where(scheme.estimate("signature", "pivot_signature") >= scheme.least_estimate)
+        .selectExpr("greatest(node, pivot_node) AS node", "least(node, pivot_node) AS parent")
         .distinct()
     )
 

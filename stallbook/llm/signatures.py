@@ -67,25 +67,28 @@ class MinHash:
 
     def sketch(self, batch: pa.RecordBatch) -> list:
         """The columns of `SKETCH_SCHEMA`. An empty set has a null digest."""
-        sets = self._hashed_sets(batch["text"])
+        sets = self.hashed_sets(batch["text"])
         sizes = np.array([len(members) for members in sets])
         digests = [xxh3_128_digest(members) if len(members) else None for members in sets]
         minima = np.zeros((len(sets), self.permutations), np.uint64)
         minima[sizes > 0] = self._minima(np.concatenate(sets), bounds_of(sizes[sizes > 0])[:-1])
         return [batch["doc_id"], sizes, digests, _as_lists(self._buckets(minima)), _as_lists(self._packed(minima))]
 
-    def estimate(self, left: Column, right: Column) -> Column:
-        """The similarity that two signatures suggest, less the agreement that `bits` bits have by chance."""
+    def estimate(self, left: str, right: str) -> Column:
+        """The similarity that two columns of signatures suggest, less the agreement that chance gives so few bits."""
         lowest_bits = np.uint64(sum(1 << place for place in range(0, 64, self.bits))).astype(np.int64)
 
-        def differing(index: int) -> Column:
-            unequal = left[index].bitwiseXOR(right[index])
-            anywhere = reduce(lambda a, b: a.bitwiseOR(b), (F.shiftrightunsigned(unequal, n) for n in range(self.bits)))
-            return F.bit_count(anywhere.bitwiseAND(int(lowest_bits)))
+        def differing_minima(index: int) -> str:
+            unequal = (f"shiftrightunsigned({left}[{index}] ^ {right}[{index}], {bit})" for bit in range(self.bits))
+            return f"bit_count(({' | '.join(unequal)}) & {lowest_bits}L)"
 
-        agreement = 1 - sum(map(differing, range(self.signature_longs))) / self.permutations
+        agreement = 1 - F.expr(" + ".join(map(differing_minima, range(self.signature_longs)))) / self.permutations
         return (agreement - self._chance) / (1 - self._chance)
 
+    def largest_partner(self, size: Column, shared: Column) -> Column:
+        """The size of the largest set that is similar to one of `size`, if they have `shared` shingles in common."""
+        return F.floor(shared * (100 + self.percent) / self.percent) - size
+
     @property
     def least_estimate(self) -> float:
         """The estimate below which a pair is not worth comparing in full."""
@@ -97,7 +100,8 @@ class MinHash:
     def _chance(self) -> float:
         return 0.5**self.bits
 
-    def _hashed_sets(self, texts: pa.Array) -> list[np.ndarray]:
+    def hashed_sets(self, texts: pa.Array) -> list[np.ndarray]:
+        """Each text's shingles as distinct 64-bit hashes, in order."""
         words, width = Words.of(pc.ascii_lower(texts)), self.shingle_words
         hashes = words.hashes()
         runs = run_hashes(hashes, width)

@@ -14,7 +14,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stallbook.llm.corpus import broadcast_if_small
+from stallbook.llm.corpus import broadcast_if_small, sized_lookup
 from stallbook.llm.tasks import SLICE_BYTES, arrow_schema, slices, supply_workers
 from stallbook.llm.warc_records import (
     DICTIONARY_MAGIC,
@@ -25,8 +25,7 @@ from stallbook.llm.warc_records import (
     read_records,
     skippable_frame,
 )
-from stallbook.operators.joins import lookup, salted_lookup, stored_lookup
-from stallbook.operators.sizing import for_broadcast
+from stallbook.operators.joins import lookup, stored_lookup
 from stallbook.operators.skew import Skew, row_position
 from stallbook.sources.files import Files
 from stallbook.sources.scratch import stash
@@ -100,10 +99,7 @@ def _with_responses(pages: DataFrame, revisit_bytes: int) -> DataFrame:
     keys = stash(pages.where(F.length("payload") >= revisit_bytes).select("key", "page"))
     by_payload = keys.groupBy("key").agg(F.max("page").alias("response"), F.count("*").alias("pages"))
     repeated = stash(by_payload.where("pages > 1").drop("pages"))
-    few = for_broadcast(repeated)
-    if few is None:
-        return salted_lookup(pages, repeated, "key", Skew(keys), row_position(), "left")
-    return lookup(pages, few, "key", "left")
+    return sized_lookup(pages, repeated, "key", Skew(keys), row_position(), "left")
 
 
 def _trained_dictionary(pages: DataFrame, date: str) -> bytes:

@@ -38,7 +38,9 @@ def numbered(first: int, last: int) -> str:
     return " ".join(f"w{number}" for number in range(first, last + 1))
 
 
-def test_groups_equal_those_from_all_pairs_when_many_pairs_lie_near_the_threshold(spark, large):
+def test_groups_equal_those_from_all_pairs_when_many_pairs_lie_near_the_threshold(spark, large, monkeypatch):
+    monkeypatch.setattr(near_dedup, "CROWD", 3)
+    monkeypatch.setattr(near_dedup, "PIVOT_GROWTH", 12)
     chance, texts = random.Random(0), []
     for family in range(3):
         # Without their common original, the variants are linked only here and there.
@@ -85,14 +87,14 @@ def test_a_large_group_is_linked_by_few_comparisons(spark, large, monkeypatch):
     assert sum(compared) < 6 * len(texts)
 
 
-@pytest.mark.parametrize("bits", [1, 2, 8])
+@pytest.mark.parametrize("bits", [1, 2, 4])
 def test_estimates_are_corrected_for_chance_collisions(spark, bits):
-    scheme = MinHash(shingle_words=1, bands=250, band_rows=7, bits=bits)
+    scheme = MinHash(shingle_words=1, bands=250 // bits, band_rows=7, bits=bits)
     shifts = (0, 50, 150, 450)
     docs = documents(spark, {shift: numbered(shift, shift + 449) for shift in shifts})
     sketches = map_slices(ids_and_texts(docs), scheme.sketch, SKETCH_SCHEMA)
     first = F.broadcast(sketches.where("doc_id = 0").select(F.col("signature").alias("first")))
-    estimates = sketches.join(first).select("doc_id", scheme.estimate(F.col("signature"), F.col("first")).alias("j"))
+    estimates = sketches.join(first).select("doc_id", scheme.estimate("signature", "first").alias("j"))
     assert dict(records(estimates)) == pytest.approx({s: (450 - s) / (450 + s) for s in shifts}, abs=0.07)
 
 
