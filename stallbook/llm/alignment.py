@@ -5,7 +5,7 @@ from __future__ import annotations
 from bisect import bisect_left
 from collections import Counter
 from collections.abc import Sequence
-from itertools import pairwise
+from itertools import pairwise, takewhile
 
 Pair = tuple[int, int]
 
@@ -34,9 +34,8 @@ def _anchors(left: Sequence[str], right: Sequence[str]) -> list[Pair]:
     unique = {word: j for j, word in enumerate(right) if in_left[word] == in_right[word] == 1}
     if unique:
         return [(i, unique[word]) for i, word in enumerate(left) if word in unique]
-    common = next((i for i, (ours, theirs) in enumerate(zip(left, right)) if ours != theirs), min(len(left), len(right)))
-    if common:
-        return [(i, i) for i in range(common)]
+    if beginning := list(takewhile(lambda i: left[i] == right[i], range(min(len(left), len(right))))):
+        return [(i, i) for i in beginning]
     rarest = min((word for word in in_right if word in in_left), key=lambda w: in_left[w] * in_right[w], default=None)
     return [] if rarest is None else [(left.index(rarest), right.index(rarest))]
 

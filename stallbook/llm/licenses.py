@@ -144,7 +144,8 @@ class _Scanner:
 
     def _best_matches(self, text: str, candidates: np.ndarray) -> list[dict]:
         words, spans = _words(text), [word.span() for word in _WORD.finditer(text)]
-        matches = (match for index in candidates for match in self._wordings[index].matches(words, spans, self._max_gap))
+        wordings = (self._wordings[index] for index in candidates)
+        matches = (match for wording in wordings for match in wording.matches(words, spans, self._max_gap))
         best, is_taken = [], np.zeros(len(text), bool)
         for match in sorted(matches):
             if not is_taken[match.start : match.end].any():

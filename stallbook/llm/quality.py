@@ -172,7 +172,8 @@ def _examples(labellers: Mapping[str, Labeller], batch: pa.RecordBatch) -> list:
     signals, hashes = measure(batch["text"])
     features = _Features.of(signals, hashes)
     as_lists = partial(pa.ListArray.from_arrays, features.bounds.astype(np.int32))
-    return [batch["draw"], _as_bytes(votes_of(signals, labellers)), as_lists(features.columns), as_lists(features.values)]
+    ballots = _as_bytes(votes_of(signals, labellers))
+    return [batch["draw"], ballots, as_lists(features.columns), as_lists(features.values)]
 
 
 def _as_bytes(votes: np.ndarray) -> pa.Array:

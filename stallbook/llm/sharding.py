@@ -135,7 +135,8 @@ def _bundled(groups: DataFrame, capacity_for: Callable[[int], int]) -> DataFrame
     draw = uniform(0, F.col("key"))
     tier = F.floor(-F.log2(1 - draw))
     dealt = groups.withColumns({"lane": F.floor(draw * lanes), "halvings": F.greatest(tier + first_halvings, F.lit(0))})
-    return dealt.groupBy("lane").applyInPandas(bundle_lane, "key binary, size long, rows long, bundle long, before long")
+    schema = "key binary, size long, rows long, bundle long, before long"
+    return dealt.groupBy("lane").applyInPandas(bundle_lane, schema)
 
 
 def _placed_bundles(bundled: DataFrame, pack: Callable[[np.ndarray], np.ndarray]) -> DataFrame:

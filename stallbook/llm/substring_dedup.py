@@ -46,8 +46,8 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 20, window_words:
     # The version tells apart different texts that were given the same id.
     texts = ids_and_texts(docs).withColumn("version", F.hash("text"))
     spans = stash(_repeated_spans(texts.where("doc_id IS NOT NULL"), min_words, window_words))
-    marked = lookup(texts, broadcast_if_small(spans), _DOCUMENT, "left").withColumn("bytes", F.col("text").cast("binary"))
-    return marked.select(
+    marked = lookup(texts, broadcast_if_small(spans), _DOCUMENT, "left")
+    return marked.withColumn("bytes", F.col("text").cast("binary")).select(
         "doc_id",
         F.when(F.isnull("spans"), F.col("text")).otherwise(_without(F.col("bytes"), F.col("spans"))).alias("text"),
         F.coalesce("removed_words", F.lit(0)).alias("removed_words"),

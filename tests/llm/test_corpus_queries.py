@@ -62,7 +62,8 @@ def test_source_mixture(spark, location, texts):
 
 
 def test_license_notices(spark, location, texts):
-    found = {row.doc_id: {match.license for match in row.matches} for row in queries.license_notices(spark, location).collect()}
+    scanned = queries.license_notices(spark, location).collect()
+    found = {row.doc_id: {match.license for match in row.matches} for row in scanned}
     written = {i: {name for notice, name in NOTICES.items() if notice in text} for i, text in texts.items()}
     assert all(written[doc_id] <= found[doc_id] for doc_id in texts)
     assert 0 < sum(map(len, found.values())) <= 1.1 * sum(map(len, written.values()))

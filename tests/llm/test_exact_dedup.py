@@ -15,7 +15,7 @@ VERDICT = ("doc_id", "keep_id", "group_size", "kept")
 
 
 def test_the_longest_text_stays_and_then_the_smallest_id(spark, large):
-    texts = {1: "ab", 2: "a b", 3: "a\x0bb", 4: "A b", 5: "a b", 6: "éé", 7: "é  é"}
+    texts = {1: "ab", 2: "a b", 3: "a\x0bb", 4: "A b", 5: "a\u00a0b", 6: "éé", 7: "é  é"}
     groups = exact_duplicate_groups(documents(spark, texts))
     assert records(groups, *VERDICT) == [
         (1, 2, 3, False),

@@ -47,7 +47,8 @@ def test_unique_words_align_as_well_as_can_be(left, right):
 
 
 def test_unique_words_anchor_and_repeated_ones_are_aligned_in_the_gaps():
-    assert patience_alignment("the cat x the dog".split(), "the cat the dog".split()) == [(0, 0), (1, 1), (3, 2), (4, 3)]
+    pairs = patience_alignment("the cat x the dog".split(), "the cat the dog".split())
+    assert pairs == [(0, 0), (1, 1), (3, 2), (4, 3)]
     assert patience_alignment("a a a once".split(), "once a a a".split()) == [(3, 0)]
 
 

@@ -65,7 +65,7 @@ def test_the_threshold_and_the_words_are_exact(spark):
         6: " lONE\x0b",
         7: "É b",
         8: "é b",
-        9: "é b",
+        9: "é\u00a0b",
         10: "x y x y x",
         11: "y x y",
     }

@@ -21,7 +21,7 @@ from tests.llm.texts import ODD_ROWS, documents, odd_documents, prose
 from tests.support import records
 
 END = 2
-AWKWARD = ["a", "the", "'s", "'", "1", "!", "é", "я", "中", "😀", "<|endoftext|>", *" \n\t\r\x0b\x1c\x85\xa0 　"]
+AWKWARD = ["a", "the", "'s", "'", "1", "!", "é", "я", "中", "😀", "<|endoftext|>", *" \n\t\r\x0b\x1c\x85\xa0\u2003\u3000"]
 
 
 @pytest.fixture(scope="module")

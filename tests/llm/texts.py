@@ -23,10 +23,11 @@ CLASHING = (
 
 def words(seed: object, count: int) -> list[str]:
     chance = random.Random(str(seed))
-    return [
-        chance.choice(_COMMON) if chance.random() < 0.25 else "".join(chance.choices(_SYLLABLES, k=chance.randint(2, 4)))
-        for _ in range(count)
-    ]
+
+    def rare_word() -> str:
+        return "".join(chance.choices(_SYLLABLES, k=chance.randint(2, 4)))
+
+    return [chance.choice(_COMMON) if chance.random() < 0.25 else rare_word() for _ in range(count)]
 
 
 def prose(seed: object, count: int = 120) -> str:
@@ -67,7 +68,7 @@ ODD_ROWS = [
     (7, prose("repeated"), "c"),
     (7, prose("repeated"), "c"),
     (None, prose("tie"), "c"),
-    (-8, "één 😀 \x00 слово 中文", "é"),
+    (-8, "één 😀 \x00 слово\u00a0中文", "é"),
 ]
 
 
