@@ -14,9 +14,8 @@ from stallbook.sources.releases import open_tables
 from stallbook.sources.scratch import stash
 from stallbook.sources.tables import FACTS, PRODUCTS
 
-# The months just before the forecast set its level; up to this many earlier years set its shape.
+# The months just before the forecast set its level; all earlier years set its shape.
 BASE_MONTHS = 3
-PAST_YEARS = 5
 
 
 def category_demand_forecast(
@@ -38,8 +37,7 @@ def category_demand_forecast(
         lookup(per_product, categories, "product_id").groupBy("category", "ahead").agg(F.sum("count").alias("orders"))
     )
 
-    past = demand.where(F.col("ahead").between(-12 * PAST_YEARS - BASE_MONTHS, -1))
-    totals = dict(past.groupBy("ahead").agg(F.sum("orders")).collect())
+    totals = dict(demand.where("ahead < 0").groupBy("ahead").agg(F.sum("orders")).collect())
     recent = F.sum(F.when(F.col("ahead").between(-BASE_MONTHS, -1), F.col("orders")).otherwise(0))
     forecasts = [
         F.struct(
@@ -64,7 +62,7 @@ def seasonal_factor(totals: Mapping[int, int], step: int) -> float:
     Without an earlier year, the forecast is the mean of the base months that have orders.
     """
     base = range(-BASE_MONTHS, 0)
-    lags = [lag for lag in range(12, 12 * PAST_YEARS + 1, 12) if all(month - lag in totals for month in base)]
+    lags = [lag for lag in range(12, -min(totals, default=0), 12) if all(month - lag in totals for month in base)]
     if not lags:
         return 1 / max(1, sum(month in totals for month in base))
     return sum(totals.get(step - lag, 0) for lag in lags) / sum(totals[month - lag] for lag in lags for month in base)

@@ -4,20 +4,20 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, IndexToString, StringIndexer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stallbook.functions.dates import instant, midnight
 from stallbook.functions.text import category
-from stallbook.operators.execution import cached
+from stallbook.operators.joins import lookup, salted_lookup
 from stallbook.operators.sizing import on_all_cores
+from stallbook.operators.skew import Skew
 from stallbook.sources.releases import open_tables
+from stallbook.sources.scratch import stash
 from stallbook.sources.tables import PRODUCTS, STAMP
 
-# The model is one weight per category and word, so the size of the vocabulary bounds it.
-VOCABULARY_SIZE = 1 << 18
+# Every category is taken to have had each word this often, beside the times that it really had it.
+SMOOTHING = 0.3
 
 
 def product_type_model(spark: SparkSession, data_dir: str, cutoff: date = date(2024, 1, 1)) -> DataFrame:
@@ -25,28 +25,46 @@ def product_type_model(spark: SparkSession, data_dir: str, cutoff: date = date(2
 
     The mart rejects customers whose favourite category is missing; these proposals can fill the gaps.
     Naive Bayes learns them from the whole names and descriptions of the earlier, labelled products.
+    A product without any known word gets the commonest category.
     `actual_type` is the product's own category, if it has one.
     """
     text = F.lower(F.concat_ws(" ", "product_name", "product_description"))
-    # Each word counts once, so a long description does not drown out the name. The empty word is in
-    # every product, which keeps the vocabulary from being empty.
-    words = F.array_distinct(F.array_append(F.split(text, r"[^\p{L}\p{M}]+"), ""))
-    products = on_all_cores(open_tables(spark, data_dir).read(PRODUCTS))
-    products = products.withColumns({"actual_type": category("product_type"), "words": words})
-    is_example = F.isnotnull("actual_type") & (F.col(STAMP) < instant(midnight(cutoff)))
-    with cached(products.where(is_example).select("words", "actual_type")) as examples:
-        predicted = _classify(examples, products.where(~is_example))
-    return predicted.select("product_id", "predicted_type", "actual_type")
-
-
-def _classify(examples: DataFrame, products: DataFrame) -> DataFrame:
-    labels = StringIndexer(inputCol="actual_type", outputCol="label").fit(examples)
-    if not labels.labels:
-        return products.withColumn("predicted_type", F.lit(None).cast("string"))
-    # A word seen once is most likely a product's own name. With two labels there are two examples.
-    least_uses = min(2, len(labels.labels))
-    counter = CountVectorizer(inputCol="words", outputCol="features", vocabSize=VOCABULARY_SIZE, minDF=least_uses)
-    vocabulary = counter.fit(examples)
-    model = NaiveBayes(smoothing=0.3).fit(vocabulary.transform(labels.transform(examples)))
-    names = IndexToString(inputCol="prediction", outputCol="predicted_type", labels=labels.labels)
-    return names.transform(model.transform(vocabulary.transform(products)))
+    # Each word counts once, so a long description does not drown out the name.
+    words = F.array_distinct(F.regexp_extract_all(text, F.lit(r"[\p{L}\p{M}]+"), 0))
+    is_example = F.isnotnull(category("product_type")) & (F.col(STAMP) < instant(midnight(cutoff)))
+    products = stash(
+        on_all_cores(open_tables(spark, data_dir).read(PRODUCTS)).select(
+            "product_id", category("product_type").alias("label"), words.alias("words"), is_example.alias("is_example")
+        )
+    )
+    examples, asked = products.where("is_example"), products.where("NOT is_example")
+    commonest = examples.groupBy("label").count().orderBy(F.desc("count"), "label").first()
+    predicted = F.coalesce("best_label", F.lit(commonest and commonest.label).cast("string"))
+    return asked.join(_best_labels(examples, asked), "product_id", "left").select(
+        "product_id", predicted.alias("predicted_type"), F.col("label").alias("actual_type")
+    )
+
+
+def _best_labels(examples: DataFrame, asked: DataFrame) -> DataFrame:
+    """For each product with a known word, the likeliest of the labels that have had one of its words.
+
+    The model stays a table of counts, however many words and labels there are. A label's score starts
+    as if it had never had any of the words, and each word that it did have adds its gain.
+    """
+    counts = stash(examples.select("label", F.explode("words").alias("word")).groupBy("word", "label").count())
+    vocabulary = counts.select("word").distinct()
+    labels = examples.groupBy("label").agg(
+        F.log(F.count("*")).alias("prior"),
+        F.log(SMOOTHING / (F.sum(F.size("words")) + SMOOTHING * max(1, vocabulary.count()))).alias("unseen"),
+    )
+
+    uses = asked.select("product_id", F.explode("words").alias("word"))
+    common = Skew(uses)
+    known = salted_lookup(uses, vocabulary, "word", common, "product_id", "left_semi").groupBy("product_id").count()
+    gains = salted_lookup(uses, counts, "word", common, "product_id").groupBy("product_id", "label")
+    gains = gains.agg(F.sum(F.log1p(F.col("count") / SMOOTHING)).alias("gain"))
+    scored = salted_lookup(gains, stash(labels), "label", Skew(examples), "product_id")
+    # Rounding keeps the order of the additions from deciding a tie.
+    loss = F.round(-F.expr("prior + count * unseen + gain"), 9)
+    best = F.min(F.struct(loss, "label"))["label"].alias("best_label")
+    return lookup(scored, known, "product_id").groupBy("product_id").agg(best)
