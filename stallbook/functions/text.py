@@ -54,8 +54,8 @@ def plain_email(email: Column | str) -> Column:
 
 
 def mailbox(email: Column | str) -> Column:
-    """An e-mail address without case, spaces, a "+tag" or dots before the "@"; null if it is none."""
-    bare = F.regexp_replace(F.lower(email), r"\s|\+[^@]*(?=@)|\.(?=[^@]*@)", "")
+    """An e-mail address without case, spaces, a "+tag" or separators before the "@"; null if it is none."""
+    bare = F.regexp_replace(F.lower(email), r"\s|\+[^@]*(?=@)|[._-](?=[^@]*@)", "")
     return _or_null(F.regexp_extract(bare, "^[^@]+@[^@]+$", 0))
 
 

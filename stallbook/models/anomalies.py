@@ -7,53 +7,71 @@ from pyspark.sql import functions as F
 
 from stallbook.functions.dates import report_period
 from stallbook.functions.money import total
-from stallbook.plans.report import count_status
+from stallbook.plans.report import count_status, status_column
 from stallbook.plans.star import Warehouse
 from stallbook.sources.scratch import stash
-from stallbook.sources.tables import DONE
+from stallbook.sources.tables import STATUSES
 
 # What counts as ordinary variation even for an account so large that chance plays no part: a quarter
 # of its orders, five points in its share of finished ones, and a quarter in the logarithm of its spend.
 ORDER_LEEWAY, STATUS_LEEWAY, SPEND_LEEWAY = 0.25, 0.05, 0.25
 
+# How much customers usually vary counts as much as this many months of a customer's own record.
+PRIOR_MONTHS = 2
+
+# Each status with its count's column. Unknown and missing statuses count together.
+_BUCKETS = {status: status_column(status) for status in (*STATUSES, "other")}
+
 
 def unusual_customer_months(spark: SparkSession, data_dir: str, threshold: float = 4.0) -> DataFrame:
     """The customer months whose spend, order count or status mix lies `threshold` deviations off.
 
-    Orders and spend are judged against the customer's other months, the status mix against all
-    orders of the same month. Both allow for what the whole marketplace did that month, so neither
-    the December peak nor the still open orders of the latest month raise a flag. The three scores are
-    signed (more spend, orders or unfinished orders is positive); `reasons` names those that are off.
+    Orders and spend are judged against the customer's other months, and spend also by how much those
+    vary. The status mix is judged against all orders of the same month, status by status, and
+    `odd_status` is the one most in excess. All allow for what the whole marketplace did that month, so
+    neither the December peak nor the still open orders of the latest month raise a flag.
+
+    More than usual scores positive. `reasons` names the scores that are off, and `nothing paid` for a
+    month whose spend is zero or less, which has no spend score.
     """
     warehouse = Warehouse.at(spark, data_dir).dated()
+    is_other = ~F.coalesce(F.col("order_status").isin(*STATUSES), F.lit(False))
     figures = (
         warehouse.sales("customer_id", "month", "order_status", "product_price")
         .groupBy("customer_id", "month")
-        .agg(F.count("*").alias("count_order"), count_status(DONE), total("product_price").alias("customer_money"))
-        .withColumn("log_spend", F.asinh(F.col("customer_money").cast("double")))
+        .agg(
+            F.count("*").alias("count_order"),
+            *map(count_status, STATUSES),
+            F.count_if(is_other).alias(_BUCKETS["other"]),
+            total("product_price").alias("customer_money"),
+        )
+        .withColumn("log_spend", F.log(F.col("customer_money").cast("double")))
     )
     months = stash(warehouse.of_known_customers(figures))
     market = months.groupBy("month").agg(
         F.sum("count_order").alias("market_orders"),
         F.exp(F.avg(F.log("count_order"))).alias("usual_orders"),
-        (F.sum("count_order_done") / F.sum("count_order")).alias("done_share"),
+        *((F.sum(name) / F.sum("count_order")).alias(f"{name}_share") for name in _BUCKETS.values()),
         F.avg("log_spend").alias("usual_spend"),
-        F.hypot(F.stddev_pop("log_spend"), SPEND_LEEWAY).alias("spend_spread"),
+        F.var_pop("log_spend").alias("market_variance"),
     )
-    scores = {"spend": _spend_score(), "orders": _order_score(), "status": _status_score()}
+    # The market has one row per calendar month.
+    months = months.join(F.broadcast(stash(market)), "month").withColumn("above", F.expr("log_spend - usual_spend"))
+
+    oddest = F.greatest(*(F.struct(_status_score(name), F.lit(status)) for status, name in _BUCKETS.items()))
+    scores = {"spend": _spend_score(_variance_per_order(months)), "orders": _order_score(), "status": oddest["col1"]}
     reasons = [F.when(F.abs(f"{name}_score") >= threshold, name) for name in scores]
     return (
-        # The market has one row per calendar month.
-        months.join(F.broadcast(market), "month")
-        .select(
+        months.select(
             "customer_id",
             report_period("month").alias("report_period"),
             "customer_money",
             "count_order",
             "count_order_done",
             *(F.round(score, 2).alias(f"{name}_score") for name, score in scores.items()),
+            oddest["col2"].alias("odd_status"),
         )
-        .withColumn("reasons", F.concat_ws(", ", *reasons))
+        .withColumn("reasons", F.concat_ws(", ", *reasons, F.when(F.col("customer_money") <= 0, "nothing paid")))
         .where("reasons <> ''")
     )
 
@@ -63,11 +81,26 @@ def _in_other_months(value: Column) -> Column:
     return F.sum(value).over(Window.partitionBy("customer_id")) - value
 
 
-def _spend_score() -> Column:
-    # One average month is counted in, which is all there is to go by for a one-time customer.
-    above_market = F.col("log_spend") - F.col("usual_spend")
-    habit = _in_other_months(above_market) / (_in_other_months(above_market.isNotNull().cast("int")) + 1)
-    return (above_market - habit) / F.col("spend_spread")
+def _variance_per_order(months: DataFrame) -> float:
+    """How much the spend of a customer with one order a month varies. With n orders it is taken to be an n-th."""
+    customers = months.where("above IS NOT NULL").groupBy("customer_id")
+    each = customers.agg(
+        (F.var_pop("above") * F.count("*")).alias("squares"),
+        ((F.count("*") - 1) / F.avg("count_order")).alias("weight"),
+    )
+    return each.agg(F.try_divide(F.sum("squares"), F.sum("weight"))).first()[0] or 0.0
+
+
+def _spend_score(variance_per_order: float) -> Column:
+    """A customer without other months can only be held against the market."""
+    above, has_spend = F.col("above"), F.isnotnull("above").cast("int")
+    others = F.nullif(_in_other_months(has_spend), F.lit(0))
+    habit = _in_other_months(above) / others
+    squares = F.greatest(_in_other_months(above * above) - others * habit * habit, F.lit(0.0))
+    expected = variance_per_order * others / F.nullif(_in_other_months(F.col("count_order") * has_spend), F.lit(0))
+    variance = (squares + PRIOR_MONTHS * expected) / (others - 1 + PRIOR_MONTHS) * (1 + 1 / others)
+    spread = F.sqrt(F.coalesce(variance, "market_variance") + SPEND_LEEWAY**2)
+    return (above - F.coalesce(habit, F.lit(0.0))) / spread
 
 
 def _order_score() -> Column:
@@ -76,8 +109,8 @@ def _order_score() -> Column:
     return (orders - expected) / F.hypot(F.sqrt(expected), ORDER_LEEWAY * expected)
 
 
-def _status_score() -> Column:
+def _status_score(bucket: str) -> Column:
     # A binomial spread, widened by one order so that a single open order is never remarkable.
-    orders, share = F.col("count_order"), F.col("done_share")
+    orders, share = F.col("count_order"), F.col(f"{bucket}_share")
     spread = F.hypot(F.sqrt(orders * share * (1 - share) + 1), STATUS_LEEWAY * orders)
-    return (orders * share - F.col("count_order_done")) / spread
+    return (F.col(bucket) - orders * share) / spread

@@ -3,6 +3,8 @@
 Two rows score the weights of the traits on which they agree. Instead of scoring pairs, each row is
 listed under every combination of its traits that would score enough. Equal combinations meet in an
 equi-join, which finds the best match exactly, however many people share a name or an address.
+The two rows are then compared letter by letter, for slips that speak for the match and for
+contradictions that speak against it.
 """
 
 from __future__ import annotations
@@ -10,7 +12,7 @@ from __future__ import annotations
 from datetime import date
 from itertools import combinations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stallbook.functions.keys import is_complete
@@ -27,8 +29,11 @@ WEIGHTS = {"email": 5, "address": 3, "birthday": 2, "given_name": 2, "surname":
 # No single trait reaches the first score, so a shared or made-up e-mail alone matches nobody.
 REVIEW_SCORE, MATCH_SCORE = 6, 9
 
+# What a trait still scores if a single letter was added, lost or mistyped.
+SLIP_WEIGHTS = {"email": 3, "address": 1, "given_name": 1, "surname": 1}
+
 # Every combination that reaches REVIEW_SCORE contains one of these.
-BLOCKS = (("email",), ("given_name", "surname"), ("address", "birthday"))
+BLOCKS = (("email",), ("given_name", "surname"), ("address", "birthday"), ("given_name", "birthday"))
 
 # What source systems enter when they do not know a birthday.
 UNKNOWN_BIRTHDAY = date(1900, 1, 1)
@@ -40,16 +45,18 @@ def customer_fuzzy_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every distinct source customer row with the warehouse customer it most likely is.
 
     `verdict` is `exact` if the load will find the row by its key, `match` if it would wrongly insert
-    it anew, `review` if the evidence is weak or fits several `candidates` equally, and else `new`.
-    `customer_id` is the smallest of the best candidates; `agrees_on` lists the traits behind `score`.
+    it anew, `review` if the evidence is weak, contradicted or fits several `candidates` equally, and
+    else `new`. `customer_id` is the smallest of the best candidates. `agrees_on` lists the traits that
+    found it, and `differs_in` a birthday or given name that is another, as among members of one
+    household. Given name and surname may stand in either order.
     """
     tables = open_tables(spark, data_dir)
     known = tables.read(CUSTOMERS)
     source = tables.read(SOURCE_CUSTOMERS).withColumnRenamed("customer_id", "source_customer_id")
     keyed = stash(stored_lookup(source, _first_and_count(known, *CUSTOMERS.key), CUSTOMERS.key, "left").distinct())
 
-    unplaced = stash(_with_traits(keyed.where("customer_id IS NULL").select(*_SOURCE)))
-    near = _sharing_a_block(stash(_with_traits(on_all_cores(known)).select("customer_id", *WEIGHTS)), unplaced)
+    unplaced = stash(_in_both_orders(_with_traits(keyed.where("customer_id IS NULL").select(*_SOURCE))))
+    near = stash(_sharing_a_block(stash(_with_traits(on_all_cores(known)).select("customer_id", *WEIGHTS)), unplaced))
     holders = _first_and_count(_with_clues(near), "clue")
     found = stored_lookup(_with_clues(unplaced), holders, "clue", "left").selectExpr(
         *_SOURCE,
@@ -57,23 +64,59 @@ def customer_fuzzy_matching(spark: SparkSession, data_dir: str) -> DataFrame:
         "candidates",
         *(f"if(customer_id IS NULL, NULL, clue.{name}) AS {name}" for name in ("score", "agrees_on")),
     )
-    per_score = found.groupBy(*_SOURCE, "score").agg(
+    per_holder = found.groupBy(*_SOURCE, "score", "customer_id").agg(
+        F.max("candidates").alias("candidates"), F.min("agrees_on").alias("agrees_on")
+    )
+    per_score = per_holder.groupBy(*_SOURCE, "score").agg(
         F.min("customer_id").alias("customer_id"),
         F.coalesce(F.sum("candidates"), F.lit(0)).alias("candidates"),
         F.min_by("agrees_on", "customer_id").alias("agrees_on"),
     )
     verdict = (
         F.when(F.isnull("score"), "new")
-        .when((F.col("score") >= MATCH_SCORE) & (F.col("candidates") == 1), "match")
+        .when((F.col("score") >= MATCH_SCORE) & (F.col("candidates") == 1) & F.isnull("differs_in"), "match")
         .otherwise("review")
     )
-    best = top_rows(per_score, _SOURCE, [F.desc("score")], 1).withColumn("verdict", verdict)
+    best = _compared(stash(top_rows(per_score, _SOURCE, [F.desc("score")], 1)), near).withColumn("verdict", verdict)
     exact = keyed.where("customer_id IS NOT NULL").withColumn("verdict", F.lit("exact"))
     return best.unionByName(exact, allowMissingColumns=True).select(
-        *_SOURCE, "verdict", "customer_id", "candidates", "score", "agrees_on"
+        *_SOURCE, "verdict", "customer_id", "candidates", "score", "agrees_on", "differs_in"
+    )
+
+
+def _compared(best: DataFrame, known: DataFrame) -> DataFrame:
+    """Score each source row against its best candidate anew, slips included, and name what it `differs_in`."""
+    theirs = known.select("customer_id", F.struct(*WEIGHTS).alias("theirs"))
+    paired = _with_traits(stored_lookup(best, theirs, "customer_id", "left"))
+    is_reversed = F.expr("given_name = theirs.surname OR surname = theirs.given_name")
+    paired = _with_names_swapped(paired, is_reversed)
+
+    def distance(trait: str) -> Column:
+        return F.levenshtein(trait, f"theirs.{trait}", 1)
+
+    points = (
+        F.when(distance(trait) == 0, weight).when(distance(trait) == 1, SLIP_WEIGHTS.get(trait, 0)).otherwise(0)
+        for trait, weight in WEIGHTS.items()
+    )
+    differences = F.when(distance("birthday") != 0, "birthday"), F.when(distance("given_name") < 0, "given_name")
+    return paired.withColumns(
+        {
+            "score": F.when(F.isnotnull("score"), F.greatest("score", sum(points))),
+            "differs_in": F.nullif(F.concat_ws(", ", *differences), F.lit("")),
+        }
     )
 
 
+def _with_names_swapped(people: DataFrame, condition: Column) -> DataFrame:
+    names = (("given_name", "surname"), ("surname", "given_name"))
+    return people.withColumns({own: F.when(condition, F.col(other)).otherwise(F.col(own)) for own, other in names})
+
+
+def _in_both_orders(people: DataFrame) -> DataFrame:
+    orders = F.when(F.expr("given_name != surname"), F.lit([False, True])).otherwise(F.lit([False]))
+    return _with_names_swapped(people.withColumn("_reversed", F.explode(orders)), F.col("_reversed")).drop("_reversed")
+
+
 def _first_and_count(known: DataFrame, *key: str) -> DataFrame:
     return known.groupBy(*key).agg(F.min("customer_id").alias("customer_id"), F.count("*").alias("candidates"))
 
@@ -107,4 +150,18 @@ def _with_clues(people: DataFrame) -> DataFrame:
                 listed = ", ".join(traits)
                 clue = f"named_struct('score', {score}, 'agrees_on', '{listed}', 'values', concat_ws('\\n', {listed}))"
                 clues.append(F.when(is_complete(traits), F.expr(clue)))
-    return people.withColumn("clue", F.explode_outer(F.array_compact(F.array(*clues))))
+    exact = F.array_compact(F.array(*clues))
+    return people.withColumn("clue", F.explode_outer(F.coalesce(F.concat(exact, _clues_despite_a_slip()), exact)))
+
+
+def _clues_despite_a_slip() -> Column:
+    """Given name, birthday and the e-mail less any one letter, which two e-mails one slip apart have in common."""
+    traits = ("birthday", "given_name")
+    score = SLIP_WEIGHTS["email"] + sum(map(WEIGHTS.get, traits))
+
+    def clue(position: Column) -> Column:
+        values = F.concat_ws("\n", *traits, F.overlay("email", F.lit(""), position, 1))
+        agrees_on = F.lit(f"similar email, {', '.join(traits)}")
+        return F.struct(F.lit(score).alias("score"), agrees_on.alias("agrees_on"), values.alias("values"))
+
+    return F.when(is_complete([*traits, "email"]), F.transform(F.sequence(F.lit(1), F.length("email") + 1), clue))

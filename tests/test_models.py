@@ -10,7 +10,7 @@ import pytest
 
 from stallbook import models, reports
 from stallbook.models.forecast import seasonal_factor
-from stallbook.sources.tables import FACTS
+from stallbook.sources.tables import CUSTOMERS, FACTS
 from tests.market import Market, odd_market, one_of_each
 from tests.support import records, run_sql
 
@@ -108,6 +108,13 @@ def test_recommendations_beat_popularity(spark, sample):
     assert recall(recommendations(spark, sample)) >= 1.5 * recall(baseline)
 
 
+def test_a_word_seen_once_counts_and_unknown_words_give_the_commonest_type(spark, tmp_path):
+    market = Market().product(1, "Bowl", description="", category="clay").product(2, "Sock", category="wool")
+    market.product(3, "Hat", category="wool").product(10, "Bowl", description=None, category=None)
+    proposed = models.product_type_model(spark, market.product(11, "Kite", description="", category="").write(tmp_path))
+    assert records(proposed) == [(10, "clay", None), (11, "wool", None)]
+
+
 def test_the_forecast_beats_repeating_the_last_month(spark, sample):
     forecasts = records(models.category_demand_forecast(spark, sample))
     september = dict(
@@ -126,6 +133,11 @@ def test_the_seasonal_factor_repeats_last_years_peak_or_else_stays_level():
     assert seasonal_factor({-2: 10, -1: 30}, step=2) == 1 / 2
 
 
+def test_a_peak_six_years_ago_still_shapes_the_forecast():
+    level = dict.fromkeys(range(-75, 0), 100)
+    assert seasonal_factor({**level, -70: 700}, step=2) == 2 * seasonal_factor(level, step=2)
+
+
 @pytest.mark.parametrize(
     ("model", "cutoff", "column", "outcomes"),
     [
@@ -165,6 +177,53 @@ def test_customers_are_matched_across_scripts_surnames_and_moves(spark, tmp_path
     ]
 
 
+def test_planted_variants_are_matched_and_relatives_are_not(spark, sample, tmp_path):
+    known = run_sql(sample, "FROM d_customer").to_pylist()
+    usable = run_sql(
+        sample,
+        """FROM d_customer WHERE customer_name LIKE '% %' AND customer_email LIKE '%___@%'
+           AND customer_address <> '' AND year(customer_birthday) > 1900
+           QUALIFY count(*) OVER (PARTITION BY customer_birthday) = 1 ORDER BY customer_id""",
+    ).to_pylist()
+    market, planted = Market(), {}
+    market.rows[CUSTOMERS] = known
+    for number, row in enumerate(usable[:600]):
+        name, address, birthday, email = (row[f"customer_{part}"] for part in ("name", "address", "birthday", "email"))
+        given, *_, surname = name.split()
+        mistyped = f"{email[:2]}q{email[2:]}"
+        variant, wanted = [
+            ((f"{given} Newname", "1 New St", birthday, f"{email[:2]}_{email[2:]}"), "match"),
+            ((f"{surname} {given}", address, birthday, f"fresh{number}@example.org"), "match"),
+            ((name, "1 New St", birthday, mistyped), "match"),
+            ((f"{given} Newname", "1 New St", birthday, mistyped), "review"),
+            ((f"Relative {surname}", address, date(1911, 1, 1), email), "review"),
+        ][number % 5]
+        market.source_customer(number, **dict(zip(("name", "address", "birthday", "email"), variant)))
+        planted[number] = (wanted, row["customer_id"])
+
+    matched = models.customer_fuzzy_matching(spark, market.write(tmp_path))
+    found = {number: tuple(rest) for number, *rest in records(matched, "source_customer_id", "verdict", "customer_id")}
+    right = Counter(number % 5 for number in planted if found[number] == planted[number])
+    assert all(found[number] == planted[number] for number in found if found[number][0] == "match")
+    assert all(right[kind] >= 0.95 * len(planted) / 5 for kind in range(5))
+
+
+def test_a_steady_customers_tenfold_month_and_a_shift_of_open_orders_are_unusual(spark, tmp_path):
+    market = one_of_each()
+    for customer in range(2, 32):
+        # The customers' prices lie up to a thousand times apart, and all order thrice as much in December.
+        market.customer(customer).product(customer, price=str(10 ** (customer % 4)))
+        for month in range(1, 13):
+            for _ in range((3 if month == 12 else 1) * (20 if customer > 25 else 1)):
+                product = 7 if (customer, month) == (6, 4) else customer
+                status = "delivery" if (customer, month) == (30, 7) else "created"
+                market.fact(customer, product, created=date(2024, month, 5), status=status)
+    flagged = models.unusual_customer_months(spark, market.write(tmp_path))
+    found = records(flagged, "customer_id", "report_period", "reasons")
+    assert found == [(6, "2024-04", "spend"), (30, "2024-07", "status")]
+    assert records(flagged.where("customer_id = 30"), "odd_status") == [("delivery",)]
+
+
 def test_only_the_planted_months_are_unusual(spark, tmp_path):
     market = one_of_each().product(2, price="900000")
     for customer in range(2, 42):
