@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
+from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stallbook.functions.keys import is_complete
 from stallbook.operators.joins import lookup, missing_from, salted_lookup
-from stallbook.operators.sizing import estimated_bytes, for_broadcast
+from stallbook.operators.sizing import broadcast_limit, estimated_bytes, for_broadcast, row_bytes, shuffle_tasks
 from stallbook.operators.skew import Skew
-from stallbook.sources.layout import by_month
+from stallbook.sources.layout import by_month, month_of
 from stallbook.sources.tables import ACTION, INSERTED, KEPT, STAMP, UNCHANGED, UPDATED, Table
 
 # Broadcasting a batch means reading the table twice. That pays if it spares shuffling this many times its size.
@@ -61,21 +63,78 @@ def merge(stored: DataFrame, incoming: DataFrame, table: Table, update_if: Colum
 
 
 def _paired(stored: DataFrame, incoming: DataFrame, table: Table, values: Sequence[str]) -> DataFrame:
-    """The full outer join of both sides, in whichever of three ways suits their sizes and keys."""
+    """The full outer join of both sides, in whichever way suits their sizes and keys."""
     key, skew = list(table.key), Skew(stored)
-    shuffles = 2 if table.monthly_by else 1
-    lopsided = not skew.harmless and shuffles * estimated_bytes(stored) >= BROADCAST_RATIO * estimated_bytes(incoming)
-    few = for_broadcast(incoming) if lopsided else None
-    offers = (incoming if few is None else few).select(*key, F.struct(*values).alias("incoming"))
+    offer = [*key, F.struct(*values).alias("incoming")]
+    if not skew.harmless and table.monthly_by:
+        offers, is_dated = incoming.select(offer), F.isnotnull(table.monthly_by)
+        paired = _month_by_month(stored, offers.where(is_dated), table, skew)
+        return paired.unionByName(by_month(offers.where(~is_dated), table), allowMissingColumns=True)
+    lopsided = not skew.harmless and estimated_bytes(stored) >= BROADCAST_RATIO * estimated_bytes(incoming)
+    if lopsided and (few := for_broadcast(incoming)) is not None:
+        return _past_few(stored, few.select(offer), table)
+    return _shuffled(stored, incoming.select(offer), table, skew)
 
-    if few is not None:
-        # The stored rows go from file to file without a shuffle, and so stay together by month.
-        new = by_month(missing_from(offers, stored, key), table)
-        return lookup(stored, offers, key, "left").unionByName(new, allowMissingColumns=True)
 
+def _past_few(stored: DataFrame, offers: DataFrame, table: Table) -> DataFrame:
+    """With the offers broadcast, the stored rows go from file to file and so stay together by month."""
+    new = by_month(missing_from(offers, stored, table.key), table)
+    return lookup(stored, offers, table.key, "left").unionByName(new, allowMissingColumns=True)
+
+
+def _shuffled(stored: DataFrame, offers: DataFrame, table: Table, skew: Skew) -> DataFrame:
+    key = list(table.key)
     if skew.hot(key):
         # Spark cannot split a hot key in a full join, and salting it would report false misses.
         joined, new = salted_lookup(stored, offers, key, skew, table.id, "left"), missing_from(offers, stored, key)
     else:
         joined, new = stored.join(offers.where(is_complete(key)), key, "full"), offers.where(~is_complete(key))
     return by_month(joined.unionByName(new, allowMissingColumns=True), table)
+
+
+def _month_by_month(stored: DataFrame, offers: DataFrame, table: Table, skew: Skew) -> DataFrame:
+    """Shuffle only the months in which the offers are dense. A few late rows for the others are broadcast."""
+    dense = _dense_months(offers, table)
+    if not dense:
+        return _past_few(stored, F.broadcast(offers), table)
+    is_dense = F.expr(" OR ".join(dense))
+    is_sparse = ~is_dense | F.isnull(table.monthly_by)
+    late = offers.where(is_sparse)
+    sparse = _past_few(stored.where(is_sparse), F.broadcast(late) if broadcast_limit(late) >= 0 else late, table)
+    stored, offers = stored.where(is_dense), offers.where(is_dense)
+    if skew.hot(table.key):
+        return sparse.unionByName(_shuffled(stored, offers, table, skew))
+    return sparse.unionByName(_in_pieces(stored, offers, table, dense))
+
+
+def _dense_months(offers: DataFrame, table: Table) -> list[str]:
+    """A condition for the offered days of each month that does not fit into a broadcast with all lighter ones."""
+    day = F.unix_date(table.monthly_by)
+    totals = offers.groupBy(month_of(table)).agg(F.sum(row_bytes(offers)), F.min(day), F.max(day)).collect()
+    months = sorted(totals, key=lambda month: (month[1], month[0]))
+    limit = broadcast_limit(offers)
+    return [
+        f"{table.monthly_by} BETWEEN date_from_unix_date({first}) AND date_from_unix_date({last})"
+        for (_, _, first, last), so_far in zip(months, accumulate(size for _, size, _, _ in months))
+        if so_far > limit
+    ]
+
+
+def _in_pieces(stored: DataFrame, offers: DataFrame, table: Table, months: Sequence[str]) -> DataFrame:
+    """Pair both sides after one shuffle, into pieces of single months, that also serves to write them."""
+    both = stored.unionByName(offers, allowMissingColumns=True)
+    sizes = both.agg(*(F.expr(f"count_if({month})") for month in months)).first()
+    pieces = [math.ceil(shuffle_tasks(both) * size / sum(sizes)) for size in sizes]
+    cases = " ".join(
+        f"WHEN {month} THEN {end - count} + pmod(xxhash64({', '.join(table.key)}), {count})"
+        for month, count, end in zip(months, pieces, accumulate(pieces))
+    )
+    same_key, can_match = Window.partitionBy("_piece", *table.key), is_complete(table.key)
+    offered = F.when(can_match, F.first("incoming", ignorenulls=True).over(same_key)).otherwise(F.col("incoming"))
+    return (
+        both.withColumn("_piece", F.expr(f"CASE {cases} END"))
+        .repartition("_piece")
+        .withColumns({"incoming": offered, "_is_stored": can_match & (F.count(table.id).over(same_key) > 0)})
+        .where(F.isnotnull(table.id) | ~F.col("_is_stored"))
+        .drop("_piece", "_is_stored")
+    )

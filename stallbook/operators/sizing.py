@@ -25,12 +25,16 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
-def measured_bytes(rows: DataFrame) -> int:
-    """An upper bound of the rows' size in memory, found by reading them."""
+def row_bytes(rows: DataFrame) -> Column:
+    """An upper bound of each row's size in memory."""
     texts = [field.name for field in rows.schema if not isinstance(field.dataType, _FIXED_WIDTH)]
     lengths = (F.coalesce(F.octet_length(F.col(name).cast("string")), F.lit(0)) for name in texts)
-    width = sum(lengths, F.lit(_SLOT_BYTES * (len(rows.columns) + 1)).cast("long"))
-    return rows.agg(F.sum(width)).first()[0] or 0
+    return sum(lengths, F.lit(_SLOT_BYTES * (len(rows.columns) + 1)).cast("long"))
+
+
+def measured_bytes(rows: DataFrame) -> int:
+    """An upper bound of the rows' size in memory, found by reading them."""
+    return rows.agg(F.sum(row_bytes(rows))).first()[0] or 0
 
 
 def _auto_broadcast_bytes(rows: DataFrame) -> int:
