@@ -18,8 +18,10 @@ from stallbook.jobs.craftsmen import CRAFTSMAN_MART, rebuild_craftsman_mart
 from stallbook.jobs.figures import backfill_figures, store_figures
 from stallbook.jobs.load import LoadResult, load_warehouse
 from stallbook.jobs.mart import RefreshRules, RefreshStatus, rebuild_mart, refresh_mart, take_over_log
+from stallbook.jobs.naming import name_tables
 from stallbook.jobs.nightly import load_and_refresh
 from stallbook.jobs.repair import repair_warehouse
+from stallbook.jobs.replay import replay_quarantine
 from stallbook.jobs.staging import stage_export
 from stallbook.plans.load import LoadRules
 from stallbook.plans.report import ReportShape
@@ -29,21 +31,27 @@ from stallbook.sources.external import External, dump_table, import_table
 from stallbook.sources.releases import Release, Store
 from stallbook.streaming.figures import LIVE_FIGURES, start_live_figures
 from stallbook.streaming.loads import start_order_staging, start_warehouse_load
-from stallbook.streaming.merges import start_customer_merge, start_fact_merge
+from stallbook.streaming.merges import start_customer_merge, start_fact_merge, start_queues
 from stallbook.streaming.monitors import DAILY_COUNTS, STALLED_ORDERS, start_stalled_orders, start_status_counts
-from stallbook.streaming.runner import Pace
+from stallbook.streaming.report import LIVE_REPORT
+from stallbook.streaming.runner import Pace, await_streams
 
 QUERIES = {name: getattr(package, name) for package in (reports, quality, models, trials) for name in package.__all__}
 
 _INPUTS = (tables.SOURCE_ORDERS, tables.SOURCE_CUSTOMERS, tables.STAGED_FACTS, tables.STAGED_CUSTOMERS, tables.LOAD_LOG)
-_REPORTS = (tables.MART, tables.FIGURES, CRAFTSMAN_MART, ADDRESS_HISTORY, LIVE_FIGURES, DAILY_COUNTS, STALLED_ORDERS)
-_SIDE_TABLES = (tables.MART_REJECTS, tables.UNLOADED_ORDERS, *(table.quarantine for table in tables.WAREHOUSE_TABLES))
-TABLES = {table.name: table for table in (*_INPUTS, *tables.WAREHOUSE_TABLES, *_REPORTS, *_SIDE_TABLES)}
+_REPORTS = (tables.MART, tables.FIGURES, CRAFTSMAN_MART, ADDRESS_HISTORY)
+_LIVE_TABLES = (LIVE_FIGURES, LIVE_REPORT, DAILY_COUNTS, STALLED_ORDERS)
+_SIDE_TABLES = (
+    *(tables.MART_REJECTS, tables.UNLOADED_ORDERS, tables.HELD_ORDERS),
+    *(side for table in tables.WAREHOUSE_TABLES for side in (table.quarantine, table.settled)),
+)
+TABLES = {table.name: table for table in (*_INPUTS, *tables.WAREHOUSE_TABLES, *_REPORTS, *_LIVE_TABLES, *_SIDE_TABLES)}
 
 # Jobs and streams that take nothing but these positional arguments.
 _PLAIN_JOBS = {
     "stage": (stage_export, "export staging"),
-    "backlog": (merge_fact_backlog, "queue warehouse"),
+    "replay": (replay_quarantine, "warehouse"),
+    "name": (name_tables, "warehouse mart database"),
     "repair": (repair_warehouse, "warehouse"),
     "audit": (audit_mart, "warehouse mart"),
     "figures": (store_figures, "warehouse figures"),
@@ -56,6 +64,7 @@ _STREAMS = {
     "stream-load": (start_warehouse_load, "inbox export warehouse"),
     "stream-facts": (start_fact_merge, "inbox warehouse"),
     "stream-customers": (start_customer_merge, "inbox warehouse"),
+    "stream-queues": (start_queues, "fact_inbox customer_inbox warehouse"),
     "stream-figures": (start_live_figures, "inbox warehouse figures"),
     "stream-counts": (start_status_counts, "inbox warehouse counts"),
     "stream-stalled": (start_stalled_orders, "inbox list"),
@@ -96,8 +105,9 @@ def build_parser() -> ArgumentParser:
     _add_refresh_rules(command("refresh", _refresh, "warehouse mart", refresh_mart))
     _add_refresh_rules(_add_load_rules(command("nightly", _nightly, "export warehouse mart", load_and_refresh)))
     _add_shape(command("take-over", _take_over, "warehouse log mart", take_over_log))
-    for name in ("load", "rebuild", "refresh"):
-        commands.choices[name].add_argument("--run-id", help="a repeated run with this id skips its finished steps")
+    command("backlog", _backlog, "queue warehouse", merge_fact_backlog)
+    for name in ("load", "rebuild", "refresh", "nightly", "backlog"):
+        commands.choices[name].add_argument("--run-id", help="a repeated run with this id skips what it has finished")
 
     for name, (job, places) in _PLAIN_JOBS.items():
         command(name, _plain_job, places, job)
@@ -126,6 +136,7 @@ def _add_load_rules(parser: ArgumentParser) -> ArgumentParser:
     parser.add_argument("--on-conflict", choices=("quarantine", "fail", "latest"), default="quarantine")
     parser.add_argument("--skip-null-keys", action="store_true", help="quarantine rows whose key holds a null")
     parser.add_argument("--stamp-changes-only", action="store_true", help="leave the stamp of unchanged rows")
+    parser.add_argument("--by-order-id", action="store_true", help="add the source's order id to the fact key")
     return parser
 
 
@@ -154,7 +165,8 @@ def _places(options: Namespace) -> list[str]:
 
 
 def _load_rules(options: Namespace) -> LoadRules:
-    return LoadRules(options.on_conflict, not options.skip_null_keys, not options.stamp_changes_only)
+    keep_null_keys, stamp_unchanged = not options.skip_null_keys, not options.stamp_changes_only
+    return LoadRules(options.on_conflict, keep_null_keys, stamp_unchanged, options.by_order_id)
 
 
 def _refresh_rules(options: Namespace) -> RefreshRules:
@@ -197,7 +209,11 @@ def _refresh(spark: SparkSession, options: Namespace) -> RefreshStatus:
 
 def _nightly(spark: SparkSession, options: Namespace) -> str:
     rules = _load_rules(options), _refresh_rules(options)
-    return "\n".join(map(str, load_and_refresh(spark, *_places(options), options.batch_time, *rules)))
+    return "\n".join(map(str, load_and_refresh(spark, *_places(options), options.batch_time, *rules, options.run_id)))
+
+
+def _backlog(spark: SparkSession, options: Namespace) -> LoadResult:
+    return merge_fact_backlog(spark, *_places(options), options.run_id)
 
 
 def _take_over(spark: SparkSession, options: Namespace) -> Release:
@@ -209,7 +225,7 @@ def _plain_job(spark: SparkSession, options: Namespace) -> object:
 
 
 def _stream(spark: SparkSession, options: Namespace) -> None:
-    options.job(spark, *_places(options), Pace(options.every)).awaitTermination()
+    await_streams(options.job(spark, *_places(options), Pace(options.every)))
 
 
 def _query(spark: SparkSession, options: Namespace) -> DataFrame | None:

@@ -6,21 +6,29 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 BLOCK = 1 << 22
-MAX_TASKS = 1 << 24
+MAX_TASKS = 1 << 22
+LANES = 8
 
 # `monotonically_increasing_id` counts a task's rows in its lower 33 bits.
 _ROW_BITS = 33
 
 
-def fresh_id(above: int, block: int = BLOCK) -> Column:
+def end_of_turn(highest: int) -> int:
+    """The last id of the turn that `highest` lies in. A turn has one block for every lane."""
+    return -(-highest // (LANES * BLOCK)) * LANES * BLOCK
+
+
+def fresh_id(above: int, lane: int = 0, block: int = BLOCK) -> Column:
     """A number greater than `above` that no other row of the same query gets.
 
-    Ids come in blocks, and task `t` owns every `MAX_TASKS`-th block from the `t`-th on. What a task
-    leaves of its block stays unused.
+    Ids come in blocks, which are dealt to the lanes in turn. So queries in different lanes never share
+    an id if each starts above some `end_of_turn`. Of a lane's blocks, task `t` owns every
+    `MAX_TASKS`-th from the `t`-th on. What a task leaves of its block stays unused.
 
     A repeated task may number its rows in another order, so use this only in the stage that writes
     them: Spark keeps the files of exactly one attempt.
     """
     row = f"(monotonically_increasing_id() % {1 << _ROW_BITS})"
-    blocks_before = f"({row} div {block} * {MAX_TASKS} + spark_partition_id())"
-    return F.expr(f"{above + 1}L + {blocks_before} * {block} + {row} % {block}")
+    first = above + 1 + lane * block
+    turns_before = f"({row} div {block} * {MAX_TASKS} + spark_partition_id())"
+    return F.expr(f"{first}L + {turns_before} * {LANES * block} + {row} % {block}")

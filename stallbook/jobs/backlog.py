@@ -17,15 +17,21 @@ from stallbook.sources.scratch import stash
 from stallbook.sources.tables import CUSTOMERS, FACTS, STAGED_CUSTOMERS, STAGED_FACTS, STAMP
 
 
-def merge_fact_backlog(spark: SparkSession, queue_dir: str, warehouse_dir: str) -> LoadResult:
+def merge_fact_backlog(
+    spark: SparkSession, queue_dir: str, warehouse_dir: str, run_id: str | None = None
+) -> LoadResult:
     """Apply all queued fact batches at once, so that an old batch never undoes a newer one.
 
     Rows with one stamp form a batch. If a batch gives a key in several states, those rows are
     quarantined. The newest remaining row of a key overwrites stored rows with an earlier stamp.
-    Undated rows match nothing and are inserted.
+    Undated rows match nothing and are inserted, so give a `run_id` if the job may be retried:
+    one that is published already changes nothing.
     """
+    store = Store(spark, warehouse_dir)
+    if earlier := store.published(run_id, "backlog"):
+        return LoadResult(earlier)
     queue = open_tables(spark, queue_dir).read(STAGED_FACTS)
-    draft = Store(spark, warehouse_dir).draft()
+    draft = store.draft(run_id, "backlog")
     admitted = admit(draft, FACTS, screen(queue.distinct(), Skew(queue).hot([*FACTS.key, STAMP])))
     usable, dated = draft.read(FACTS.incoming), is_complete(FACTS.key)
     newest = greatest_per_key(usable.where(dated), FACTS.key, [STAMP, *FACTS.attributes])

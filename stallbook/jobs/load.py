@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 
 from stallbook.functions.dates import from_micros, instant, to_micros
 from stallbook.operators.execution import side_by_side
+from stallbook.operators.joins import lookup, missing_from, salted_lookup
 from stallbook.operators.merge import merge
+from stallbook.operators.sizing import for_broadcast
 from stallbook.operators.skew import Skew
 from stallbook.plans.export import Export
 from stallbook.plans.load import CONFLICT, LoadRules, dimension_versions, fact_versions, unloaded_orders
@@ -22,6 +24,8 @@ from stallbook.sources.scratch import stash
 from stallbook.sources.tables import (
     DIMENSIONS,
     FACTS,
+    FACTS_BY_ORDER,
+    HELD_ORDERS,
     INSERTED,
     STAMP,
     UNLOADED_ORDERS,
@@ -72,18 +76,38 @@ def next_batch_time(warehouse: Release, wanted: datetime) -> datetime:
 
 
 def admit(draft: Draft, table: Table, screened: DataFrame) -> dict[str, int]:
-    """Store screened versions: those without a `reason` in `table.incoming`, the others in its quarantine."""
-    draft.clear(table.incoming, table.quarantine)
+    """Store screened versions: those without a `reason` replace `table.incoming`, the others join its quarantine."""
+    draft.clear(table.incoming)
+    screened = screened.withColumn("release", F.lit(draft.number))
     counts = draft.divide(table.incoming, table.quarantine, screened, F.isnotnull("reason"))
     return {"accepted": counts["rows"], "quarantined": counts["aside"]}
 
 
+def merged_part(draft: Draft, table: Table, incoming: DataFrame, update_if: Column | None = None) -> DataFrame:
+    """Take out of a table the part that stored or stashed rows touch, and return it with those upserted."""
+    if table is FACTS_BY_ORDER:
+        stored = _with_order_ids(take_touched(draft, table, incoming, FACTS.key), incoming)
+    else:
+        stored = take_touched(draft, table, incoming, table.key)
+    return merge(stored, incoming, table, update_if)
+
+
 def merge_into(draft: Draft, table: Table, incoming: DataFrame, update_if: Column | None = None) -> dict[str, int]:
     """Upsert stored or stashed rows into a table of a draft, rewriting only the part of it that they touch."""
-    counts = draft.add(table, merge(take_touched(draft, table, incoming, table.key), incoming, table, update_if))
+    counts = draft.add(table, merged_part(draft, table, incoming, update_if))
     return {action: counts[action] for action in (INSERTED, UPDATED)}
 
 
+def _with_order_ids(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+    """Give the stored facts that have no source order id the smallest that comes in for the rest of their key."""
+    first_ids = stash(incoming.groupBy(*FACTS.key).agg(F.min("source_order_id").alias("first_id")))
+    if (few := for_broadcast(first_ids)) is None:
+        offered = salted_lookup(stored, first_ids, FACTS.key, Skew(stored), FACTS.id, "left")
+    else:
+        offered = lookup(stored, few, FACTS.key, "left")
+    return offered.withColumn("source_order_id", F.coalesce("source_order_id", "first_id")).drop("first_id")
+
+
 class WarehouseLoad:
     """One load, step by step. Readers see nothing of it before `publish`.
 
@@ -100,7 +124,9 @@ class WarehouseLoad:
         run_id: str | None = None,
     ):
         self.export, self.batch_time, self.rules = export, batch_time, rules
-        self.draft = store.draft(run_id)
+        self.draft = store.draft(run_id, "load")
+        if rules.by_order_id:
+            self.draft.notes["facts_by_order"] = True
         self.counts: dict[str, dict[str, int]] = {}
 
     def merge_dimensions(self, dimensions: tuple[Table, ...] = DIMENSIONS) -> None:
@@ -114,6 +140,12 @@ class WarehouseLoad:
     def publish(self) -> LoadResult:
         return LoadResult(self.draft.publish(self.counts))
 
+    def run(self) -> LoadResult:
+        """All three steps."""
+        self.merge_dimensions()
+        self.merge_facts()
+        return self.publish()
+
     def _merge_dimensions(self, dimensions: tuple[Table, ...]) -> dict:
         def merge_one(table: Table) -> tuple[str, dict]:
             admitted = self._admit(table, dimension_versions(self.export, table, self.batch_time, self.rules))
@@ -122,22 +154,37 @@ class WarehouseLoad:
         return dict(side_by_side(self.draft.spark, *(partial(merge_one, table) for table in dimensions)))
 
     def _merge_facts(self) -> dict:
-        draft = self.draft
+        return side_by_side(self.draft.spark, self._merge_resolved_orders, self._hold_waiting_orders)[0]
+
+    def _merge_resolved_orders(self) -> dict:
+        draft, facts = self.draft, self.draft.facts
         resolved = stash(self.export.resolve(draft.read_all(DIMENSIONS), how="left"))
-        hot = Skew(resolved).hot(FACTS.key)
-        admitted = self._admit(FACTS, fact_versions(resolved, hot, self.batch_time, self.rules))
-        unloaded = unloaded_orders(self.export, resolved, hot, draft.read(FACTS.quarantine))
+        hot = Skew(resolved).hot(facts.key)
+        admitted = self._admit(facts, fact_versions(resolved, hot, self.batch_time, self.rules))
+        unloaded = unloaded_orders(self.export, resolved, hot, draft.read_written(facts.quarantine))
         merged, _ = side_by_side(
-            draft.spark, partial(self._merge, FACTS), partial(draft.replace, UNLOADED_ORDERS, unloaded)
+            draft.spark, partial(self._merge, facts), partial(draft.replace, UNLOADED_ORDERS, unloaded)
         )
         return admitted | merged
 
+    def _hold_waiting_orders(self) -> None:
+        """Keep the orders that lack a dimension row only because its key is in conflict, for a later replay."""
+        draft = self.draft
+        draft.create_missing(HELD_ORDERS)
+        if any(draft.own_folders(table.quarantine) for table in DIMENSIONS):
+            absent = {table: missing_from(self._conflicts(table), draft.read(table), table.key) for table in DIMENSIONS}
+            waiting = self.export.orders_waiting_for(absent).withColumnRenamed("order_id", "source_order_id")
+            draft.add(HELD_ORDERS, waiting.withColumn(STAMP, instant(self.batch_time)))
+
+    def _conflicts(self, table: Table) -> DataFrame:
+        """The keys that this load has found in several versions."""
+        held_back = self.draft.read_written(table.quarantine)
+        return held_back.where(F.col("reason") == CONFLICT).select(*table.key).distinct()
+
     def _admit(self, table: Table, screened: DataFrame) -> dict[str, int]:
         counts = admit(self.draft, table, screened)
-        if self.rules.on_conflict == "fail":
-            conflicts = self.draft.read(table.quarantine).where(F.col("reason") == CONFLICT)
-            if example := conflicts.select(*table.key).first():
-                raise MergeConflictError(f"Several versions for a key of {table.name}, such as {example.asDict()}.")
+        if self.rules.on_conflict == "fail" and (example := self._conflicts(table).first()):
+            raise MergeConflictError(f"Several versions for a key of {table.name}, such as {example.asDict()}.")
         return counts
 
     def _merge(self, table: Table) -> dict[str, int]:
@@ -154,14 +201,16 @@ def load_warehouse(
 ) -> LoadResult:
     """Merge an export into the warehouse, or create the warehouse from it, and publish the result.
 
-    The four tables are published together with this load's side tables: `<table>_incoming` for the
-    versions that were merged, `<table>_quarantine` for those held back, and `unloaded_orders` for
-    the source rows that gave no fact.
+    The four tables are published together with the side tables. `<table>_incoming` has the versions
+    that this load merged, and `unloaded_orders` its source rows that gave no fact. `<table>_quarantine`
+    and `held_orders` keep what any load has held back, until a replay settles it.
+
+    If a load with this `run_id` is published already, its result is returned and nothing changes.
     """
-    load = WarehouseLoad(Store(spark, warehouse_dir), Export.at(spark, export_dir), batch_time, rules, run_id)
-    load.merge_dimensions()
-    load.merge_facts()
-    return load.publish()
+    store = Store(spark, warehouse_dir)
+    if earlier := store.published(run_id, "load"):
+        return LoadResult(earlier)
+    return WarehouseLoad(store, Export.at(spark, export_dir), batch_time, rules, run_id).run()
 
 
 def load_dimension(

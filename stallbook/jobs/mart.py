@@ -31,12 +31,11 @@ from stallbook.plans.report import ReportShape, customer_report, in_mart_types
 from stallbook.plans.star import Warehouse
 from stallbook.sources.frames import small_frame
 from stallbook.sources.releases import Draft, Release, Store, open_tables
-from stallbook.sources.rewrites import take_touched
+from stallbook.sources.rewrites import withdraw
 from stallbook.sources.tables import (
     ACTION,
     AFFECTED_CUSTOMERS,
     INSERTED,
-    KEPT,
     LOAD_LOG,
     MART,
     MART_AMOUNTS,
@@ -115,6 +114,13 @@ class RefreshStatus:
     changed_orders: int | None = None
     affected_customers: int | None = None
 
+    @classmethod
+    def of(cls, release: Release) -> RefreshStatus:
+        """The status of the refresh that published a release."""
+        status = dict(release.notes["status"])
+        previous, logged = (datetime.fromisoformat(mark).date() for mark in status.pop("marks"))
+        return cls(release=release.number, previous_mark=previous, logged_date=logged, **status)
+
     def __str__(self) -> str:
         return ", ".join(f"{name}: {value}" for name, value in asdict(self).items() if value is not None)
 
@@ -135,7 +141,7 @@ class MartRefresh:
         self, store: Store, warehouse: Warehouse, rules: RefreshRules = RefreshRules(), run_id: str | None = None
     ):
         self.warehouse, self.rules = warehouse, rules
-        self.draft = store.draft(run_id)
+        self.draft = store.draft(run_id, "refresh")
         self.draft.create_missing(LOAD_LOG)
         self._status: dict = {}
 
@@ -147,19 +153,18 @@ class MartRefresh:
         """Report anew, from their whole history, the customers with an order changed since the mark.
 
         All of their rows are replaced, which covers new customers, new months and restated months
-        alike and gives what a full refresh would. Other customers' rows stay as they are.
+        alike and gives what a full refresh would. Other customers' rows are not written again.
         """
         self._status = self.draft.step("changed_report", self._write_changes)
 
     def log_and_publish(self) -> RefreshStatus:
         """Append the load to the log and show the new mart to readers."""
-        status = dict(self._status)
-        previous, logged = map(datetime.fromisoformat, status.pop("marks"))
-        release = _log_and_publish(self.draft, logged, self._status)
-        return RefreshStatus(release=release.number, previous_mark=previous.date(), logged_date=logged.date(), **status)
+        previous, logged = map(datetime.fromisoformat, self._status["marks"])
+        return RefreshStatus.of(_log_and_publish(self.draft, previous, logged, self._status))
 
     def _write_all(self, shape: ReportShape) -> dict:
         self.draft.clear(LOAD_LOG, AFFECTED_CUSTOMERS)
+        self.draft.notes.pop("mark", None)
         counts = _write_whole(self.draft, self.warehouse, shape, self.rules)
         return self._describe("full", counts, midnight(NEVER_LOADED), counts["newest"])
 
@@ -192,9 +197,11 @@ def _newest_micros() -> Column:
     return F.unix_micros(F.max("loaded_at"))
 
 
-def _log_and_publish(draft: Draft, mark: datetime, status: dict | None = None) -> Release:
+def _log_and_publish(draft: Draft, previous: datetime, mark: datetime, status: dict | None = None) -> Release:
+    """After a change of facts alone the logged date may be an old one, but the exact mark never goes back."""
     draft.replace(LOAD_LOG, with_log_entry(draft.read(LOAD_LOG), mark.date()))
-    draft.notes["mark"] = mark.isoformat()
+    reached = datetime.fromisoformat(draft.notes.get("mark", previous.isoformat()))
+    draft.notes["mark"] = max(reached, previous, mark).isoformat()
     return draft.publish(status)
 
 
@@ -203,18 +210,15 @@ def _with_action(report: DataFrame, action: Column) -> DataFrame:
 
 
 def _restated(draft: Draft, customers: DataFrame, report: DataFrame, shape: ReportShape) -> DataFrame:
-    """The part of the stored report that holds `customers`, with their rows replaced by `report`.
-
-    Rows that stay keep their ids.
-    """
-    mart, rejects = (take_touched(draft, table, customers, ["customer_id"]) for table in (MART, MART_REJECTS))
+    """Withdraw the stored rows of the affected `customers`, and give their new `report` the ids that it had."""
+    draft.create_missing(MART)
     if (few := for_broadcast(customers)) is not None:
         customers = few
-    earlier_ids = mart.select(*shape.row_key, MART.id).join(customers, "customer_id", "left_semi")
+    earlier_ids = draft.read(MART).select(*shape.row_key, MART.id).join(customers, "customer_id", "left_semi")
+    for table in (MART, MART_REJECTS):
+        withdraw(draft, table, AFFECTED_CUSTOMERS)
     restated = report.join(earlier_ids, shape.row_key, "left")
-    everyone = mart.unionByName(rejects, allowMissingColumns=True)
-    others = everyone.join(customers, "customer_id", "left_anti").withColumn(ACTION, F.lit(KEPT))
-    return others.unionByName(_with_action(restated, F.when(F.isnull(MART.id), INSERTED).otherwise(UPDATED)))
+    return _with_action(restated, F.when(F.isnull(MART.id), INSERTED).otherwise(UPDATED))
 
 
 def _write_whole(draft: Draft, warehouse: Warehouse, shape: ReportShape, rules: RefreshRules) -> dict:
@@ -230,7 +234,7 @@ def _write_report(draft: Draft, report: DataFrame, rules: RefreshRules, **metric
     rejected = F.count_if(F.col(ACTION) == _REJECTED)
     counts = draft.divide(MART, MART_REJECTS, report, broken, rejected=rejected, **metrics)
     if rules.on_violation == "fail" and counts["rejected"]:
-        newly_rejected = draft.read_with_actions(MART_REJECTS).where(F.col(ACTION) == _REJECTED)
+        newly_rejected = draft.read_written(MART_REJECTS).where(F.col(ACTION) == _REJECTED)
         example = newly_rejected.select(*MART.key, "violations").first().asDict(recursive=True)
         raise MartConstraintError(f"The mart cannot take {counts['rejected']} rows of the report, such as {example}.")
     check_mart(draft.scan([path for path in draft.folders(MART) if path not in untouched], MART.schema))
@@ -266,7 +270,10 @@ def rebuild_mart(
 
     Later refreshes keep the `shape` chosen here.
     """
-    refresh = MartRefresh(Store(spark, mart_dir), Warehouse.at(spark, warehouse_dir), rules, run_id)
+    store = Store(spark, mart_dir)
+    if earlier := store.published(run_id, "refresh"):
+        return RefreshStatus.of(earlier)
+    refresh = MartRefresh(store, Warehouse.at(spark, warehouse_dir), rules, run_id)
     refresh.write_all(shape)
     return refresh.log_and_publish()
 
@@ -279,22 +286,31 @@ def refresh_mart(
     run_id: str | None = None,
 ) -> RefreshStatus:
     """Bring the mart up to date from its high-water mark. A missing mart counts as never loaded."""
-    refresh = MartRefresh(Store(spark, mart_dir), Warehouse.at(spark, warehouse_dir), rules, run_id)
+    store = Store(spark, mart_dir)
+    if earlier := store.published(run_id, "refresh"):
+        return RefreshStatus.of(earlier)
+    refresh = MartRefresh(store, Warehouse.at(spark, warehouse_dir), rules, run_id)
     refresh.write_changes()
     return refresh.log_and_publish()
 
 
 def take_over_log(
-    spark: SparkSession, warehouse_dir: str, log_dir: str, mart_dir: str, shape: ReportShape = ReportShape()
+    spark: SparkSession,
+    warehouse_dir: str,
+    log_dir: str,
+    mart_dir: str,
+    shape: ReportShape = ReportShape(),
+    all_facts: bool = False,
 ) -> Release:
-    """Start a mart from an existing load log: report the facts loaded up to its mark, and keep the log.
+    """Start a mart from an existing load log: report the facts loaded up to its mark, or all, and keep the log.
 
     The first `refresh_mart` then continues where that log ends.
     """
     draft = Store(spark, mart_dir).draft()
     draft.adopt(open_tables(spark, log_dir), LOAD_LOG)
     draft.notes.pop("mark", None)
-    reported = Warehouse.at(spark, warehouse_dir).where(~after(read_mark(draft.read(LOAD_LOG))))
+    warehouse = Warehouse.at(spark, warehouse_dir)
+    reported = warehouse if all_facts else warehouse.where(~after(read_mark(draft.read(LOAD_LOG))))
     _write_whole(draft, reported, shape, RefreshRules())
     return draft.publish()
 
@@ -305,10 +321,12 @@ def advance_log(spark: SparkSession, warehouse_dir: str, log_dir: str, rules: Re
     draft.create_missing(LOAD_LOG)
     mark = rules.mark_of(draft)
     changes = changed_since(Warehouse.at(spark, warehouse_dir), mark)
-    return _log_and_publish(draft, rules.next_mark(mark, changes.agg(F.unix_micros(rules.loaded_at())).first()[0]))
+    newest = changes.agg(F.unix_micros(rules.loaded_at())).first()[0]
+    return _log_and_publish(draft, mark, rules.next_mark(mark, newest))
 
 
 def whole_report(release: Release) -> DataFrame:
-    """The mart's rows together with the rejected ones, in types wide enough for the latter."""
-    rejects = release.read(MART_REJECTS).withColumns({name: F.col(f"amounts.{name}") for name in MART_AMOUNTS})
-    return rejects.drop("amounts").unionByName(release.read(MART).drop(MART.id), allowMissingColumns=True)
+    """The mart's rows and the rejected ones, which have no id, in types wide enough for both, with their `action`."""
+    mart, rejects = map(release.read_with_actions, (MART, MART_REJECTS))
+    rejects = rejects.withColumns({name: F.col(f"amounts.{name}") for name in MART_AMOUNTS})
+    return rejects.drop("amounts").unionByName(mart, allowMissingColumns=True)

@@ -21,12 +21,14 @@ def load_and_refresh(
     batch_time: datetime | None = None,
     load_rules: LoadRules = LoadRules(),
     refresh_rules: RefreshRules = RefreshRules(),
+    run_id: str | None = None,
 ) -> tuple[LoadResult, RefreshStatus]:
     """Load the export, then bring the mart up to date, or build it if there is none yet.
 
     The refresh reads the warehouse that the load has published. If the load fails, it does not run.
+    Repeated with the same `run_id`, a night does only what it has not published yet.
     """
     stamp = next_batch_time(open_tables(spark, warehouse_dir), batch_time or datetime.now(UTC))
-    loaded = load_warehouse(spark, export_dir, warehouse_dir, stamp, load_rules)
+    loaded = load_warehouse(spark, export_dir, warehouse_dir, stamp, load_rules, run_id)
     report = refresh_mart if open_tables(spark, mart_dir).has(MART) else rebuild_mart
-    return loaded, report(spark, warehouse_dir, mart_dir, rules=refresh_rules)
+    return loaded, report(spark, warehouse_dir, mart_dir, rules=refresh_rules, run_id=run_id)

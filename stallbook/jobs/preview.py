@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from contextlib import ExitStack
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stallbook.functions.keys import is_complete
+from stallbook.operators.execution import cached
 from stallbook.operators.joins import missing_from
 from stallbook.plans.export import Export
 from stallbook.sources.releases import open_tables
@@ -22,14 +24,18 @@ def warehouse_load_preview(spark: SparkSession, data_dir: str, warehouse_dir: st
     """
     export = Export.at(spark, data_dir)
     stored = open_tables(spark, warehouse_dir or data_dir).read_all(WAREHOUSE_TABLES)
-    offered = {table: export.mentions(table) for table in DIMENSIONS}
-    offered[FACTS] = export.resolve({table: _ids_after_load(stored[table], export, table) for table in DIMENSIONS})
-    return reduce(DataFrame.union, (_outcome(stored[table], offered[table], table) for table in WAREHOUSE_TABLES))
+    with ExitStack() as caches:
+        offered = {table: caches.enter_context(cached(export.versions(table))) for table in DIMENSIONS}
+        ids = {table: _ids_after_load(stored[table], offered[table], table) for table in DIMENSIONS}
+        offered[FACTS] = export.resolve(ids)
+        outcomes = (_outcome(stored[table], offered[table], table) for table in WAREHOUSE_TABLES)
+        # The four rows are fetched while the versions are still cached.
+        return spark.createDataFrame(reduce(DataFrame.union, outcomes).toArrow())
 
 
-def _ids_after_load(stored: DataFrame, export: Export, table: Table) -> DataFrame:
+def _ids_after_load(stored: DataFrame, versions: DataFrame, table: Table) -> DataFrame:
     """The keys and ids that a dimension would have. A hash of the key stands in for an id not given out yet."""
-    undisputed = export.versions(table).groupBy(*table.key).count().where("count = 1")
+    undisputed = versions.groupBy(*table.key).count().where("count = 1")
     new = missing_from(undisputed, stored, table.key)
     return stored.select(*table.key, table.id).union(new.select(*table.key, F.xxhash64(*table.key)))
 

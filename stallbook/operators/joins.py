@@ -47,6 +47,23 @@ def salted_lookup(
     return lookup(hot.salt(rows, spread_by), hot.replicate(side), hot.salted_key, how).drop(SALT)
 
 
+def fanning_lookup(
+    rows: DataFrame, side: DataFrame, repeated: HotKeys, skew: Skew, spread_by: str, how: str = "inner"
+) -> DataFrame:
+    """An inner or left `salted_lookup` in which `side` has some keys over and over, and has been salted for them.
+
+    Those `repeated` keys are cut into pieces on that side too, so that their matches arise in many tasks.
+    """
+    if not repeated:
+        return salted_lookup(rows, side, repeated.key, skew, spread_by, how)
+    rows = repeated.replicate(rows).withColumnRenamed(SALT, "_piece")
+    side = side.withColumnRenamed(SALT, "_piece").withColumn("_found", F.lit(True))
+    hot = skew.hot(repeated.key)
+    joined = lookup(hot.salt(rows, spread_by), hot.replicate(side), [*hot.salted_key, "_piece"], how)
+    # A piece may be empty, but a repeated key has its matches in the others.
+    return joined.where(F.col("_found") | ~repeated.is_hot()).drop(SALT, "_piece", "_found")
+
+
 def stored_lookup(stored: DataFrame, side: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
     """A `salted_lookup` for rows that come straight from files, and so are cheap to search for hot keys."""
     return salted_lookup(stored, side, on, Skew(stored), row_position(), how)

@@ -8,13 +8,28 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stallbook.functions.keys import is_complete
-from stallbook.operators.joins import salted_lookup, stored_lookup
+from stallbook.operators.joins import fanning_lookup, salted_lookup, stored_lookup
 from stallbook.operators.ranking import greatest_per_key
 from stallbook.operators.skew import HotKeys, Skew, row_position
 from stallbook.sources.releases import open_tables
+from stallbook.sources.scratch import stash
 from stallbook.sources.tables import CRAFTSMEN, CUSTOMERS, PRODUCTS, SOURCE_CUSTOMERS, SOURCE_IDS, SOURCE_ORDERS, Table
 
-_POSITION = "_position"
+# Tells the export's order rows apart, exact copies too.
+POSITION = "_position"
+
+# A description may run to thousands of characters, so lookups take its digest instead.
+_DESCRIPTION_DIGEST = "_description_digest"
+
+
+def _slim_key(dimension: Table) -> list[str]:
+    return [_DESCRIPTION_DIGEST if part == "product_description" else part for part in dimension.key]
+
+
+def _with_slim_key(rows: DataFrame) -> DataFrame:
+    if "product_description" not in rows.columns:
+        return rows
+    return rows.withColumn(_DESCRIPTION_DIGEST, F.unhex(F.sha2("product_description", 256)))
 
 
 def _key_gap() -> Column:
@@ -31,7 +46,7 @@ class Export:
 
     def __init__(self, orders: DataFrame, customers: DataFrame):
         """Both tables must come straight from files, since copies of a row are told apart by position."""
-        self.orders, self._order_skew = orders.withColumn(_POSITION, row_position()), Skew(orders)
+        self.orders, self._order_skew = orders.withColumn(POSITION, row_position()), Skew(_with_slim_key(orders))
         self.customers, self._customer_skew = customers, Skew(customers)
 
     @classmethod
@@ -45,12 +60,14 @@ class Export:
 
     def staged(self) -> DataFrame:
         """Every order row with every row of its customer, repeats included."""
-        return self._lookup(self.orders, self.customers, "customer_id").drop(_POSITION)
+        repeated = self._customer_skew.hot(["customer_id"])
+        customers = repeated.salt(self.customers, row_position())
+        return fanning_lookup(self.orders, customers, repeated, self._order_skew, POSITION).drop(POSITION)
 
     def staged_once(self, how: str = "inner") -> DataFrame:
         """Every order row with each distinct row of its customer, and whether it `has_customer` at all."""
         customers = self.customers.distinct().withColumn("has_customer", F.lit(True))
-        return self._lookup(self.orders, customers, "customer_id", how).drop(_POSITION)
+        return self._lookup(self.orders, customers, "customer_id", how).drop(POSITION)
 
     def staged_keys(self) -> DataFrame:
         """Every order row with each distinct name and e-mail of its customer."""
@@ -99,15 +116,35 @@ class Export:
         cannot be found is null, and `explain_losses` can tell why. With `repeats`, an order appears
         once for each source row of its customer, as it does when staged.
 
-        The widest key is looked up first and each is dropped once used, so the rows shrink as they go.
+        No description leaves the scan, and each key is dropped once used, so the rows shrink as they go.
         """
-        ids = {table: self._ids_by_key(rows, table) for table, rows in dimensions.items()}
-        customers = self._lookup_customers(self._customer_keys(), ids[CUSTOMERS], CUSTOMERS.key).drop(*CUSTOMERS.key)
-        rows = self.orders.withColumn("key_gap", _key_gap())
+        rows = _with_slim_key(self.orders).withColumn("key_gap", _key_gap())
+        for dimension in (PRODUCTS, CRAFTSMEN):
+            rows = self._with_id(rows, dimensions[dimension], dimension, how)
+        customers = self._customer_keys().withColumn(POSITION, row_position())
+        customers = self._with_id(customers, dimensions[CUSTOMERS], CUSTOMERS, "inner")
+        if repeats and how == "inner":
+            repeated = self._customer_skew.hot(["customer_id"])
+            customers = repeated.salt(customers, POSITION).drop(POSITION)
+            rows = fanning_lookup(rows, customers, repeated, self._order_skew, POSITION)
+        else:
+            customers = customers.drop(POSITION)
+            rows = self._lookup(rows, customers if repeats else customers.distinct(), "customer_id", how)
+        found_ids = {f"_{table.id}": table.id for table in dimensions}
+        return rows.withColumnsRenamed(SOURCE_IDS).withColumnsRenamed(found_ids)
+
+    def orders_waiting_for(self, keys: Mapping[Table, DataFrame]) -> DataFrame:
+        """The staged rows with three complete natural keys, one of them among each dimension's distinct `keys`."""
+        flagged = {table: rows.withColumn(f"_{table.id}", F.lit(True)) for table, rows in keys.items()}
+        customers = self._customer_keys().where(is_complete(CUSTOMERS.key))
+        customers = self._lookup_customers(customers, flagged[CUSTOMERS], CUSTOMERS.key, "left").distinct()
+        buyers = customers.where("_customer_id").selectExpr("customer_id", "true AS _may_wait").distinct()
+
+        rows = self._lookup(self.orders.where(_key_gap().isNull()), stash(buyers), "customer_id", "left")
         for dimension in (PRODUCTS, CRAFTSMEN):
-            rows = self._lookup(rows, ids[dimension], dimension.key, how).drop(*dimension.version_columns)
-        rows = self._lookup(rows, customers if repeats else customers.distinct(), "customer_id", how)
-        return rows.withColumnsRenamed(SOURCE_IDS).withColumnsRenamed({f"_{table.id}": table.id for table in ids})
+            rows = self._lookup(rows, flagged[dimension], dimension.key, "left")
+        few = rows.where("_product_id OR _craftsman_id OR _may_wait")
+        return self._lookup(few, customers, "customer_id").where("_product_id OR _craftsman_id OR _customer_id")
 
     def lost_orders(self) -> DataFrame:
         """The whole order rows that no warehouse could match, with the first `reason` why."""
@@ -122,21 +159,25 @@ class Export:
             .otherwise("customer_key")
         )
         explained = self._lookup(orders, usable, "customer_id", "left").withColumn("reason", reason)
-        return explained.drop("_usable", "key_gap", _POSITION)
-
-    def _ids_by_key(self, stored: DataFrame, dimension: Table) -> DataFrame:
-        """A dimension's keys and ids. A key that it repeats over and over is left out unless the export has it."""
-        ids = stored.selectExpr(*dimension.key, f"{dimension.id} AS _{dimension.id}").where(is_complete(dimension.key))
-        if not Skew(ids).hot(dimension.key):
-            return ids
-        mentioned = (self.customers if dimension is CUSTOMERS else self.orders).select(*dimension.key).distinct()
-        return stored_lookup(ids, mentioned, dimension.key, "left_semi")
+        return explained.drop("_usable", "key_gap", POSITION)
+
+    def _with_id(self, rows: DataFrame, stored: DataFrame, dimension: Table, how: str) -> DataFrame:
+        """Replace what source rows say of a dimension by each `_<id>` that it has for their key."""
+        source = self.customers if dimension is CUSTOMERS else self.orders
+        skew = self._customer_skew if dimension is CUSTOMERS else self._order_skew
+        key, found_id = _slim_key(dimension), f"_{dimension.id}"
+        ids = _with_slim_key(stored.where(is_complete(dimension.key))).select(*key, F.col(dimension.id).alias(found_id))
+        if repeated := Skew(ids).hot(key):
+            # A key that the dimension repeats over and over is left out unless the export has it.
+            ids = stored_lookup(ids, _with_slim_key(source).select(*key).distinct(), key, "left_semi")
+        found = fanning_lookup(rows, repeated.salt(ids, found_id), repeated, skew, POSITION, how)
+        return found.drop(*key, *dimension.version_columns)
 
     def _customer_keys(self) -> DataFrame:
         return self.customers.select("customer_id", *CUSTOMERS.key)
 
     def _lookup(self, orders: DataFrame, side: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
-        return salted_lookup(orders, side, on, self._order_skew, _POSITION, how)
+        return salted_lookup(orders, side, on, self._order_skew, POSITION, how)
 
     def _lookup_customers(self, rows: DataFrame, side: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
         return salted_lookup(rows, side, on, self._customer_skew, row_position(), how)

@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 
 from stallbook.functions.dates import instant
 from stallbook.functions.keys import is_complete
-from stallbook.operators.joins import null_safe_lookup
+from stallbook.operators.joins import missing_from, null_safe_lookup
 from stallbook.operators.merge import conflicting_keys, differs
 from stallbook.operators.ranking import greatest_per_key
-from stallbook.operators.skew import HotKeys, row_position
-from stallbook.plans.export import Export
+from stallbook.operators.skew import HotKeys
+from stallbook.plans.export import POSITION, Export
 from stallbook.sources.tables import FACTS, SOURCE_IDS, STAMP, Table
 
 # Why a source row is held back.
@@ -33,11 +33,15 @@ class LoadRules:
         quarantines such rows instead.
     stamp_unchanged: whether a matched row gets the batch time even if nothing about it changes.
         Every order of a stamped row counts as changed, so False keeps the next refresh small.
+    by_order_id: add the source's order id to the fact key, so that like orders of one day stay
+        separate facts. A stored fact without one takes the smallest that comes for its key. The
+        warehouse then keeps the wider key for all later loads.
     """
 
     on_conflict: Literal["quarantine", "fail", "latest"] = "quarantine"
     insert_null_keys: bool = True
     stamp_unchanged: bool = True
+    by_order_id: bool = False
 
     def __post_init__(self):
         if self.on_conflict not in ("quarantine", "fail", "latest"):
@@ -65,26 +69,26 @@ def dimension_versions(export: Export, dimension: Table, batch_time: datetime, r
 
 
 def fact_versions(resolved: DataFrame, hot: HotKeys, batch_time: datetime, rules: LoadRules) -> DataFrame:
-    """The distinct facts among resolved order rows, screened and stamped. `hot` has their hot fact keys."""
-    versions = resolved.where(is_complete(FACTS.foreign_ids)).select(*FACTS.version_columns).distinct()
+    """The distinct facts among resolved order rows, screened and stamped. `hot` has the fact key and its hot values."""
+    versions = resolved.where(is_complete(FACTS.foreign_ids)).select(*hot.key, *FACTS.attributes).distinct()
     if rules.on_conflict == "latest":
-        complete = is_complete(FACTS.key)
-        latest = greatest_per_key(versions.where(complete), FACTS.key, FACTS.attributes)
+        complete = is_complete(hot.key)
+        latest = greatest_per_key(versions.where(complete), hot.key, FACTS.attributes)
         versions = latest.unionByName(versions.where(~complete))
     return screen(versions, hot, rules.insert_null_keys).withColumn(STAMP, instant(batch_time))
 
 
 def unloaded_orders(export: Export, resolved: DataFrame, hot: HotKeys, quarantined_facts: DataFrame) -> DataFrame:
-    """The resolved order rows that gave no fact, or a quarantined one, and the `reason`.
+    """Each source order row of which no fact was accepted, once, and the `reason`.
 
     Beside the reasons of `Export.lost_orders` there are `quarantined_key` (a dimension has no row
     for it because of a conflict) and `quarantined_fact`.
     """
-    refused = quarantined_facts.select(*FACTS.key, F.lit("quarantined_fact").alias("_refusal")).distinct()
-    unloaded = (
-        null_safe_lookup(resolved, refused, hot, row_position(), "left")
-        .where(F.isnotnull("_refusal") | ~is_complete(FACTS.foreign_ids))
-        .withColumns({name: F.col(renamed) for name, renamed in SOURCE_IDS.items()})
-    )
+    refused = quarantined_facts.select(*hot.key, F.lit("quarantined_fact").alias("_refusal")).distinct()
+    judged = null_safe_lookup(resolved, refused, hot, POSITION, "left")
+    is_accepted = F.isnull("_refusal") & is_complete(FACTS.foreign_ids)
+    failed = judged.where(~is_accepted).drop(*FACTS.foreign_ids).distinct()
+    unloaded = missing_from(failed, judged.where(is_accepted), POSITION)
+    unloaded = unloaded.withColumns({name: F.col(renamed) for name, renamed in SOURCE_IDS.items()})
     reason = F.coalesce("reason", "_refusal", F.lit("quarantined_key"))
     return export.explain_losses(unloaded).withColumn("reason", reason)

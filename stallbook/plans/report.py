@@ -13,7 +13,7 @@ from stallbook.functions.dates import report_period
 from stallbook.functions.money import mean_price, platform_fee, total
 from stallbook.operators.medians import aggregate_with_median
 from stallbook.operators.ranking import most_frequent
-from stallbook.operators.skew import Skew
+from stallbook.operators.skew import SALT, Skew
 from stallbook.plans.changes import DIMENSION_STAMPS
 from stallbook.plans.star import Warehouse, stamp_of
 from stallbook.sources.tables import CUSTOMERS, DONE, FIGURES, MART, MART_AMOUNTS, MART_NULLABLE, STAMP, STATUSES
@@ -131,16 +131,18 @@ def customer_report(
     sales = sales.withColumns({"loaded_at": F.greatest(*sale_stamps), "_month": any_month})
 
     group = ["customer_id", "_month"] if shape.favourites_per == "month" else ["customer_id"]
-    favourites = (
-        top_categories(sales, group, shape.keep_ties)
-        .join(top_craftsmen(sales, group, shape.keep_ties), group)
-        .withColumnsRenamed(dict(zip(("product_type", "craftsman_id"), FAVOURITES)))
-        # The favourites are sorted by customer already, and the customers are too wide to broadcast on a guess.
-        .join(warehouse.customers.hint("merge"), "customer_id")
-    )
+    categories = top_categories(sales, group, shape.keep_ties).withColumnRenamed("product_type", FAVOURITES[0])
+    craftsmen = top_craftsmen(sales, group, shape.keep_ties).withColumnRenamed("craftsman_id", FAVOURITES[1])
     figures = monthly_figures(sales, warehouse.skew, ["loaded_at"]).withColumn("_month", any_month)
-    loaded_at = F.greatest("loaded_at", STAMP).alias("loaded_at")
-    return figures.join(favourites, group).select(*MART.version_columns, loaded_at)
+    # The favourites are sorted by customer already, and the customers are too wide to broadcast on a guess.
+    customers = warehouse.customers.hint("merge")
+    if shape.keep_ties and (hot := warehouse.skew.hot(["customer_id"])):
+        # A large customer may have any number of tied craftsmen, so these are spread before they are multiplied.
+        rest = hot.replicate(figures.join(categories.join(customers, "customer_id"), group))
+        report = rest.join(hot.salt(craftsmen, FAVOURITES[1]), [*group, SALT])
+    else:
+        report = figures.join(categories.join(craftsmen, group).join(customers, "customer_id"), group)
+    return report.select(*MART.version_columns, F.greatest("loaded_at", STAMP).alias("loaded_at"))
 
 
 def violations(columns: Sequence[str]) -> Column:

@@ -10,6 +10,8 @@ Readers take the highest release. Whatever a job did not touch stays where it is
 and is only pointed to. Nothing is ever overwritten or removed, so a job that dies leaves no
 trace a reader could see, and earlier releases stay readable.
 
+A table that is restated by key also lists which keys are outdated in its earlier folders.
+
 A plain folder of `<table>.parquet` files or folders counts as release 0.
 """
 
@@ -22,7 +24,7 @@ from collections import defaultdict
 from collections.abc import Callable, Collection, Iterable
 from copy import deepcopy
 from functools import cached_property, reduce
-from itertools import accumulate
+from itertools import accumulate, pairwise
 from threading import Lock
 from uuid import uuid4
 
@@ -30,15 +32,22 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from stallbook.functions.ids import fresh_id
+from stallbook.functions.ids import end_of_turn, fresh_id
+from stallbook.operators.sizing import for_broadcast
 from stallbook.sources.files import Files
 from stallbook.sources.frames import small_frame
 from stallbook.sources.layout import by_month, month_of, write_files
-from stallbook.sources.tables import ACTION, KEPT, TABLES_WITH_IDS, TEXT, Table
+from stallbook.sources.tables import ACTION, FACTS, FACTS_BY_ORDER, KEPT, TABLES_WITH_IDS, TEXT, Table
+from stallbook.sources.views import point_views
 
 # The label of folders that are not split by month and may therefore hold any month.
 ALL_MONTHS = "*"
 
+# Followed by a number n, the label of folders whose keys no longer count in the table's first n folders.
+_OUTDATES = "outdates:"
+
+_ID_LANES = {table.name: lane for lane, table in enumerate(TABLES_WITH_IDS, 1)}
+
 Months = Collection[str] | None
 
 _log = logging.getLogger(__name__)
@@ -49,7 +58,7 @@ class ConcurrentRunError(RuntimeError):
 
 
 def _covers(label: str, months: Months) -> bool:
-    return months is None or label == ALL_MONTHS or label in months
+    return not label.startswith(_OUTDATES) and (months is None or label == ALL_MONTHS or label in months)
 
 
 def _highest_id_of_row(table: Table) -> Column:
@@ -69,6 +78,11 @@ class Release:
     def has(self, table: Table) -> bool:
         return table.name in self.tables
 
+    @property
+    def facts(self) -> Table:
+        """The fact table as it is keyed here."""
+        return FACTS_BY_ORDER if self.notes.get("facts_by_order") else FACTS
+
     def folders(self, table: Table, months: Months = None) -> list[str]:
         """The folders that may hold rows of the given months; all folders without `months`."""
         return [path for label, paths in self._listing(table).items() if _covers(label, months) for path in paths]
@@ -76,23 +90,39 @@ class Release:
     def all_folders(self) -> list[str]:
         return [path for listing in self.tables.values() for paths in listing.values() for path in paths]
 
+    def own_folders(self, table: Table) -> list[str]:
+        """The folders of a table that the run of this release wrote."""
+        return [path for path in self.folders(table) if path.startswith(f"{self.folder}/")]
+
+    def layers(self, table: Table) -> list[tuple[list[str], list[str]]]:
+        """The table's folders, oldest first, in groups; each with the folders of the keys that are outdated in it."""
+        listing, folders = self._listing(table), self.folders(table)
+        ends = sorted(int(label.removeprefix(_OUTDATES)) for label in listing if label.startswith(_OUTDATES))
+        return [
+            (folders[start:end], [path for later in ends[number:] for path in listing[f"{_OUTDATES}{later}"]])
+            for number, (start, end) in enumerate(pairwise([0, *ends, len(folders)]))
+            if start < end
+        ]
+
     def scan(self, folders: list[str], schema: StructType) -> DataFrame:
         return self.spark.read.schema(schema).parquet(*folders) if folders else small_frame(self.spark, [], schema)
 
     def read(self, table: Table, months: Months = None) -> DataFrame:
         """The table with its declared schema. With `months`, folders of other months are skipped."""
-        return self.scan(self.folders(table, months), table.schema)
+        return self._valid_rows(table, self.folders(table, months))
 
     def read_all(self, tables: Iterable[Table]) -> dict[Table, DataFrame]:
         return {table: self.read(table) for table in tables}
 
+    def read_written(self, table: Table) -> DataFrame:
+        """The rows of a table that the run of this release wrote, with their `action`."""
+        return self.scan(self.own_folders(table), table.schema.add(ACTION, TEXT)).fillna(KEPT, ACTION)
+
     def read_with_actions(self, table: Table) -> DataFrame:
         """A merged table, with what the run that made this release did to each row."""
-        folders = self.folders(table)
-        written = [path for path in folders if path.startswith(f"{self.folder}/")]
-        rows = self.scan(written, table.schema.add(ACTION, TEXT))
-        if carried := sorted(set(folders).difference(written)):
-            rows = rows.union(self.scan(carried, table.schema).withColumn(ACTION, F.lit(KEPT)))
+        rows = self.read_written(table)
+        if carried := sorted(set(self.folders(table)).difference(self.own_folders(table))):
+            rows = rows.union(self._valid_rows(table, carried).withColumn(ACTION, F.lit(KEPT)))
         return rows
 
     def months_touched(self, table: Table, rows: DataFrame) -> Months:
@@ -113,6 +143,20 @@ class Release:
         ids = [self.read(table).select(_highest_id_of_row(table)) for table in TABLES_WITH_IDS if self.has(table)]
         return (reduce(DataFrame.union, ids).groupBy().max().first()[0] or 0) if ids else 0
 
+    def _valid_rows(self, table: Table, folders: list[str]) -> DataFrame:
+        """The rows in some of a table's folders that are not outdated."""
+        if not table.restated_by or not folders:
+            return self.scan(folders, table.schema)
+        key, parts = list(table.restated_by), []
+        for layer, outdating in self.layers(table):
+            rows = self.scan([path for path in layer if path in folders], table.schema)
+            if outdating:
+                keys = self.scan(outdating, StructType([table.schema[part] for part in key]))
+                few = for_broadcast(keys)
+                rows = rows.join(keys if few is None else few, key, "left_anti").select(*table.columns)
+            parts.append(rows)
+        return reduce(DataFrame.union, parts)
+
     def _listing(self, table: Table) -> dict[str, list[str]]:
         if not self.has(table):
             raise FileNotFoundError(f"No table {table.name} here; found: {sorted(self.tables) or 'nothing'}.")
@@ -126,7 +170,7 @@ class Draft(Release):
     they are written.
     """
 
-    def __init__(self, store: Store, base: Release, run_id: str | None = None):
+    def __init__(self, store: Store, base: Release, run_id: str | None = None, job: str = "run"):
         if run_id is not None and not re.fullmatch(r"[\w.-]+", run_id):
             raise ValueError(f"A run id names a folder, so it cannot be {run_id!r}.")
         number = base.number + 1
@@ -134,6 +178,8 @@ class Draft(Release):
         super().__init__(store.spark, number, deepcopy(base.tables), deepcopy(base.notes), folder)
         self._store, self._base, self._resumable = store, base, run_id is not None
         self._lock = Lock()
+        if run_id:
+            self.notes.setdefault("runs", {})[f"{job}/{run_id}"] = number
 
     def create_missing(self, *tables: Table) -> None:
         """Declare as empty those tables that do not exist yet."""
@@ -168,6 +214,12 @@ class Draft(Release):
         self.tables[table.name] = {label: listed for label, listed in rest.items() if listed}
         return self.scan(sorted(taken), table.schema)
 
+    def outdate(self, table: Table, keys: Table) -> None:
+        """Hide the present rows of a table whose `restated_by` columns occur in `keys`. Nothing is written."""
+        if earlier := len(self.folders(table)):
+            for folder in self.folders(keys):
+                self._point_to(table, folder, f"{_OUTDATES}{earlier}")
+
     def add(self, table: Table, rows: DataFrame) -> dict:
         """Write more rows of a table. Returns the counts of `write_files`."""
         path, counts = self._write(table, table.types, rows, {"month": month_of(table)} if table.monthly_by else {}, {})
@@ -218,17 +270,21 @@ class Draft(Release):
         except FileExistsError as error:
             raise ConcurrentRunError(f"Release {self.number} was published by another run.") from error
         _log.info("Published release %s of %s: %s", self.number, self._store.location, self.notes["status"])
-        return Release(self.spark, self.number, **manifest)
+        release = Release(self.spark, self.number, **manifest)
+        point_views(release)
+        return release
 
     def _point_to(self, table: Table, folder: str, label: str = ALL_MONTHS) -> None:
         self._listing(table).setdefault(label, []).append(folder)
 
     def _write(self, table: Table, types: dict, rows: DataFrame, split: dict, metrics: dict) -> tuple[str, dict]:
+        if table is FACTS and self.facts is not FACTS:
+            raise ValueError("The facts here are keyed by their source order id, which this job would lose.")
         path = f"{self.folder}/{table.name}-{uuid4().hex[:8]}"
         if table.id:
             with self._lock:
-                above = self.notes.setdefault("highest_id", self._base.highest_id)
-            rows = rows.withColumn(table.id, F.coalesce(table.id, fresh_id(above)))
+                above = end_of_turn(self.notes.setdefault("highest_id", self._base.highest_id))
+            rows = rows.withColumn(table.id, F.coalesce(table.id, fresh_id(above, _ID_LANES.get(table.name, 0))))
             metrics = {**metrics, "highest_id": F.max(_highest_id_of_row(table))}
         counts = write_files(rows, types, path, split, metrics)
         if highest := counts.pop("highest_id", None):
@@ -262,9 +318,14 @@ class Store:
         latest = self.files.last_name(f"{self.location}/_releases", "*.json")
         return self.release(int(latest.removesuffix(".json")) if latest else 0)
 
-    def draft(self, run_id: str | None = None) -> Draft:
+    def draft(self, run_id: str | None = None, job: str = "run") -> Draft:
         """Begin the next release. Attempts that share a `run_id` share their finished steps."""
-        return Draft(self, self.current(), run_id)
+        return Draft(self, self.current(), run_id, job)
+
+    def published(self, run_id: str | None, job: str) -> Release | None:
+        """The release that a job has already published under this run id, if any."""
+        number = run_id and self.current().notes.get("runs", {}).get(f"{job}/{run_id}")
+        return self.release(number) if number else None
 
     def seed(self, location: str, tables: Iterable[Table]) -> Release:
         """Start from the tables at another location, which stays untouched.

@@ -23,6 +23,9 @@ SMALL_FILE_BYTES = 4 << 20
 # Each time appends have left this many more folders for one month, the small ones are joined.
 FOLDERS_PER_COMPACTION = 32
 
+# A restated table is folded into one piece once it has this many layers, or the later ones outweigh the first.
+MOST_LAYERS = 8
+
 
 def take_touched(draft: Draft, table: Table, changes: DataFrame, key: Sequence[str]) -> DataFrame:
     """Take out of a table a part that has every row with a `key` of the stored or stashed `changes`.
@@ -43,14 +46,33 @@ def take_touched(draft: Draft, table: Table, changes: DataFrame, key: Sequence[s
     return draft.take(table, [_as_path(url) for (url,) in touched.select("file_path").distinct().collect()])
 
 
+def withdraw(draft: Draft, table: Table, keys: Table) -> None:
+    """Remove from a restated table the rows of the keys that the draft holds in `keys`, before new ones are added.
+
+    Usually nothing is written: readers leave those rows out. That grows dearer with every layer, so
+    now and then the remaining rows are written anew.
+    """
+    draft.create_missing(table)
+    draft.outdate(table, keys)
+    sizes = [estimated_bytes(draft.scan(folders, table.schema)) for folders, _ in draft.layers(table)]
+    if len(sizes) >= MOST_LAYERS or sum(sizes[1:]) > sum(sizes[:1]):
+        draft.replace(table, draft.read(table))
+
+
 def append(draft: Draft, table: Table, rows: DataFrame) -> DataFrame:
-    """Add rows to a table that only ever grows. Returns them as read back, which is cheaper than computing them."""
+    """Add rows to a table that only ever grows. Returns them as read back."""
     draft.create_missing(table)
     crowded = (paths for paths in draft.tables[table.name].values() if len(paths) % FOLDERS_PER_COMPACTION == 0)
     if small := [path for paths in crowded for path in paths if Files(draft.spark, path).size(path) <= REWRITE_BYTES]:
         draft.add(table, by_month(draft.take(table, small), table))
+    return add_and_reread(draft, table, by_month(rows, table))
+
+
+def add_and_reread(draft: Draft, table: Table, rows: DataFrame) -> DataFrame:
+    """Add rows to a table and return them as read back, which is cheaper than computing them again."""
+    draft.create_missing(table)
     earlier = set(draft.folders(table))
-    draft.add(table, by_month(rows, table))
+    draft.add(table, rows)
     return draft.scan([path for path in draft.folders(table) if path not in earlier], table.schema)
 
 

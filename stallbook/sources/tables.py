@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql.types import (
     ArrayType,
@@ -38,7 +38,8 @@ class Table:
 
     `id` is its generated id, `key` its natural key, and `foreign_ids` point into other tables.
     If `monthly_by` names a date, stamp or period column, the table is stored month by month, so that
-    jobs can read and rewrite single months.
+    jobs can read and rewrite single months. If `restated_by` names columns, jobs replace all rows of some
+    of their values by writing the new ones beside the old.
     """
 
     name: str
@@ -47,6 +48,7 @@ class Table:
     key: tuple[str, ...] = ()
     foreign_ids: tuple[str, ...] = ()
     monthly_by: str | None = None
+    restated_by: tuple[str, ...] = ()
 
     @property
     def columns(self) -> list[str]:
@@ -78,8 +80,13 @@ class Table:
 
     @property
     def quarantine(self) -> Table:
-        """The side table for the source rows that the latest load could not merge into this one."""
-        return Table(f"{self.name}_quarantine", {**self.incoming.types, "reason": TEXT})
+        """The side table for the source rows that could not be merged into this one, each with its run's `release`."""
+        return Table(f"{self.name}_quarantine", {**self.incoming.types, "reason": TEXT, "release": BIGINT})
+
+    @property
+    def settled(self) -> Table:
+        """The side table for the versions that replays of the quarantine have chosen."""
+        return Table(f"{self.name}_settled", {**self.incoming.types, "cause": TEXT, "release": BIGINT})
 
     @property
     def set_aside(self) -> Table:
@@ -156,6 +163,20 @@ DIMENSIONS = (CRAFTSMEN, CUSTOMERS, PRODUCTS)
 WAREHOUSE_TABLES = (*DIMENSIONS, FACTS)
 DIMENSION_KEYS = tuple(part for dimension in DIMENSIONS for part in dimension.key)
 
+# The facts of a warehouse that keeps like orders of one day apart. Rows from before that have no source order id.
+FACTS_BY_ORDER = replace(FACTS, types={**FACTS.types, "source_order_id": BIGINT}, key=(*FACTS.key, "source_order_id"))
+
+# The source orders that wait for a dimension row whose versions are in quarantine.
+HELD_ORDERS = Table(
+    "held_orders",
+    {
+        "source_order_id": BIGINT,
+        **{part: STAGED_ORDERS.types[part] for part in DIMENSION_KEYS},
+        **_PROGRESS,
+        STAMP: TIMESTAMP,
+    },
+)
+
 # --- The customer report.
 
 STATUS_COUNTS = {
@@ -186,6 +207,7 @@ MART = Table(
     },
     id="id",
     key=("customer_id", "report_period"),
+    restated_by=("customer_id",),
 )
 MART_NULLABLE = ("median_time_order_completed",)
 
@@ -200,6 +222,7 @@ MART_REJECTS = Table(
         "amounts": StructType([StructField(name, kind) for name, kind in MART_AMOUNTS.items()]),
         "violations": ArrayType(StructType([StructField("column_name", TEXT), StructField("problem", TEXT)])),
     },
+    restated_by=MART.restated_by,
 )
 
 # The customers whose rows the latest incremental refresh replaced.

@@ -1,8 +1,8 @@
 """Monthly customer figures that stay current while facts stream in.
 
 A median and a favourite cannot be updated from their previous values. Two tallies can, by addition:
-orders per completion time and orders per craftsman. Each micro-batch appends to them, and the
-figures of its customers are derived anew from their tallies, without rereading any fact.
+orders per completion time and orders per craftsman. Each micro-batch restates the tallies of its
+customers and derives their figures anew, without rereading a fact or rewriting anybody else's rows.
 """
 
 from __future__ import annotations
@@ -16,13 +16,13 @@ from pyspark.sql.streaming import StreamingQuery
 from stallbook.functions.dates import report_period
 from stallbook.functions.money import platform_fee, total
 from stallbook.operators.execution import side_by_side
-from stallbook.operators.joins import stored_lookup
+from stallbook.operators.joins import lookup
 from stallbook.operators.medians import aggregate_with_median
 from stallbook.operators.ranking import leaders
 from stallbook.plans.report import FIGURE_INPUTS, MEDIAN, count_status
 from stallbook.plans.star import Warehouse
 from stallbook.sources.releases import Draft, open_tables
-from stallbook.sources.rewrites import append, take_touched
+from stallbook.sources.rewrites import add_and_reread, withdraw
 from stallbook.sources.scratch import stash
 from stallbook.sources.tables import BIGINT, DATE, DAYS, DIMENSIONS, DONE, FACTS, INT, TEXT, TOTAL, Table
 from stallbook.streaming.runner import Pace, arrivals, publish_batches
@@ -39,12 +39,23 @@ LIVE_FIGURES = Table(
         "median_time_order_completed": DAYS,
         "top_craftsman_id": BIGINT,
     },
+    restated_by=("customer_id",),
 )
 DURATION_TALLIES = Table(
     "duration_tallies",
     {"customer_id": BIGINT, "month": DATE, "days": INT, "orders": BIGINT, "count_order_done": BIGINT, "money": TOTAL},
+    key=("customer_id", "month", "days"),
+    restated_by=("customer_id",),
 )
-CRAFTSMAN_TALLIES = Table("craftsman_tallies", {"customer_id": BIGINT, "craftsman_id": BIGINT, "orders": BIGINT})
+CRAFTSMAN_TALLIES = Table(
+    "craftsman_tallies",
+    {"customer_id": BIGINT, "craftsman_id": BIGINT, "orders": BIGINT},
+    key=("customer_id", "craftsman_id"),
+    restated_by=("customer_id",),
+)
+
+# The customers of the latest micro-batch.
+BATCH_CUSTOMERS = Table("batch_customers", {"customer_id": BIGINT})
 
 
 def start_live_figures(
@@ -58,39 +69,33 @@ def start_live_figures(
     def apply(draft: Draft, facts: DataFrame) -> None:
         warehouse = Warehouse(facts, open_tables(spark, warehouse_dir).read_all(DIMENSIONS))
         orders = warehouse.dated().orders(*FIGURE_INPUTS, "craftsman_id", shared=True)
-        _restate(draft, _add_to_tallies(draft, orders))
+        number = F.count("*").alias("orders")
+        money = total("product_price").alias("money")
+        durations = orders.groupBy(*DURATION_TALLIES.key).agg(number, count_status(DONE), money)
+        craftsmen = orders.groupBy(*CRAFTSMAN_TALLIES.key).agg(number)
+        if draft.has(LIVE_FIGURES):
+            # All months of these customers are replaced, since a new favourite craftsman shows in each.
+            craftsmen = stash(craftsmen)
+            draft.replace(BATCH_CUSTOMERS, craftsmen.select("customer_id").distinct())
+            withdraw(draft, LIVE_FIGURES, BATCH_CUSTOMERS)
+        tallies = side_by_side(
+            spark,
+            partial(_add_to_tallies, draft, DURATION_TALLIES, durations),
+            partial(_add_to_tallies, draft, CRAFTSMAN_TALLIES, craftsmen),
+        )
+        draft.add(LIVE_FIGURES, _figures(*tallies))
 
     return publish_batches(arrivals(spark, inbox, FACTS, pace), "live_figures", figures_dir, apply, pace)
 
 
-def _add_to_tallies(draft: Draft, orders: DataFrame) -> DataFrame:
-    """Append the orders to both tallies and return their distinct customers."""
-    number = F.count("*").alias("orders")
-    durations = orders.groupBy("customer_id", "month", "days").agg(
-        number, count_status(DONE), total("product_price").alias("money")
-    )
-    _, craftsmen = side_by_side(
-        draft.spark,
-        partial(append, draft, DURATION_TALLIES, durations),
-        partial(append, draft, CRAFTSMAN_TALLIES, orders.groupBy("customer_id", "craftsman_id").agg(number)),
-    )
-    return craftsmen.select("customer_id").distinct()
-
-
-def _restate(draft: Draft, customers: DataFrame) -> None:
-    """Replace all months of the customers, since a new favourite craftsman shows in each."""
-    durations, craftsmen = draft.read(DURATION_TALLIES), draft.read(CRAFTSMAN_TALLIES)
-    if not draft.has(LIVE_FIGURES):
-        draft.add(LIVE_FIGURES, _figures(durations, craftsmen))
-        return
-    customers = stash(customers)
-    durations, craftsmen = (stored_lookup(rows, customers, "customer_id") for rows in (durations, craftsmen))
-    # Added up over the batches, even the largest customer has only one row per month and duration.
-    durations = durations.groupBy("customer_id", "month", "days").agg(
-        *(F.sum(name).alias(name) for name in ("orders", "count_order_done", "money"))
-    )
-    others = take_touched(draft, LIVE_FIGURES, customers, ["customer_id"]).join(customers, "customer_id", "left_anti")
-    draft.add(LIVE_FIGURES, others.union(_figures(durations, craftsmen)))
+def _add_to_tallies(draft: Draft, tallies: Table, added: DataFrame) -> DataFrame:
+    """Store the whole tallies of the batch's customers, summed anew, and return them."""
+    if draft.has(tallies):
+        earlier = lookup(draft.read(tallies), draft.read(BATCH_CUSTOMERS), "customer_id", "left_semi")
+        sums = (F.sum(name).alias(name) for name in tallies.attributes)
+        added = earlier.unionByName(added).groupBy(*tallies.key).agg(*sums)
+        withdraw(draft, tallies, BATCH_CUSTOMERS)
+    return add_and_reread(draft, tallies, added)
 
 
 def _figures(durations: DataFrame, craftsmen: DataFrame) -> DataFrame:

@@ -77,7 +77,8 @@ def start_warehouse_load(
         def upsert(table: Table, versions: DataFrame, update_if: Column | None = None) -> None:
             merge_into(draft, table, stash(versions).withColumn(STAMP, stamp), update_if)
 
-        customers = _customers(spark, export_dir)
+        # The arriving files are read once. The five steps below read their columns from the copy.
+        orders, customers = stash(orders), _customers(spark, export_dir)
         usable = Export(orders.where(is_complete(_ORDER_KEYS)), customers.where(is_complete(CUSTOMERS.key)))
         side_by_side(
             spark,

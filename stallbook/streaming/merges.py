@@ -1,4 +1,4 @@
-"""Streams that keep one warehouse table current from its queue of staged rows."""
+"""Streams that keep warehouse tables current from their queues of staged rows."""
 
 from __future__ import annotations
 
@@ -12,10 +12,11 @@ from stallbook.operators.execution import side_by_side
 from stallbook.operators.merge import outranks
 from stallbook.operators.ranking import greatest_per_key
 from stallbook.plans.load import NULL_KEY
-from stallbook.sources.releases import Draft
+from stallbook.sources.releases import Draft, Store
 from stallbook.sources.rewrites import append
 from stallbook.sources.scratch import stash
 from stallbook.sources.tables import CUSTOMERS, FACTS, STAGED_CUSTOMERS, STAGED_FACTS, STAMP, Table
+from stallbook.streaming.report import LIVE_REPORT, build_live_report, restate_live_report
 from stallbook.streaming.runner import Pace, arrivals, publish_batches
 
 
@@ -29,6 +30,28 @@ def start_customer_merge(spark: SparkSession, inbox: str, warehouse_dir: str, pa
     return _start_merge(spark, inbox, warehouse_dir, pace, STAGED_CUSTOMERS, CUSTOMERS)
 
 
+def start_queues(
+    spark: SparkSession, fact_inbox: str, customer_inbox: str, warehouse_dir: str, pace: Pace = Pace()
+) -> tuple[StreamingQuery, StreamingQuery]:
+    """Merge both queues into one warehouse at once, and keep its `live_customer_report` current.
+
+    New customers get ids above all that the fact queue names at the start, so that none of them
+    adopts an order of a customer whom the dimension lacks.
+    """
+    draft = Store(spark, warehouse_dir).draft()
+    queued = spark.read.schema(STAGED_FACTS.schema).parquet(fact_inbox)
+    highest = queued.agg(F.max(F.greatest(*FACTS.foreign_ids))).first()[0] or 0
+    if highest > draft.highest_id or not draft.has(LIVE_REPORT):
+        draft.notes["highest_id"] = max(highest, draft.highest_id)
+        if not draft.has(LIVE_REPORT):
+            build_live_report(draft)
+        draft.publish()
+    return (
+        start_fact_merge(spark, fact_inbox, warehouse_dir, pace),
+        start_customer_merge(spark, customer_inbox, warehouse_dir, pace),
+    )
+
+
 def _start_merge(
     spark: SparkSession, inbox: str, warehouse_dir: str, pace: Pace, queue: Table, table: Table
 ) -> StreamingQuery:
@@ -46,5 +69,7 @@ def _start_merge(
             lambda: merge_into(draft, table, stash(highest), outranks(rank)),
             lambda: append(draft, queue.set_aside, rows.where(~complete).withColumn("reason", F.lit(NULL_KEY))),
         )
+        if draft.has(LIVE_REPORT):
+            restate_live_report(draft, table)
 
     return publish_batches(arrivals(spark, inbox, queue, pace), f"{table.name}_merge", warehouse_dir, apply, pace)

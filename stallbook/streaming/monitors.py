@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -14,8 +14,7 @@ from stallbook.functions.money import total
 from stallbook.operators.joins import lookup
 from stallbook.operators.ranking import greatest_per_key
 from stallbook.sources.releases import Draft, open_tables
-from stallbook.sources.rewrites import take_touched
-from stallbook.sources.scratch import stash
+from stallbook.sources.rewrites import withdraw
 from stallbook.sources.tables import (
     BIGINT,
     DATE,
@@ -38,8 +37,9 @@ DAILY_COUNTS = Table(
 )
 
 _LAST_SEEN = {**{part: FACTS.types[part] for part in FACTS.key}, "order_status": TEXT, "last_seen": TIMESTAMP}
-OPEN_ORDERS = Table("open_orders", _LAST_SEEN)
-STALLED_ORDERS = Table("stalled_orders", _LAST_SEEN)
+MENTIONED_ORDERS = Table("mentioned_orders", _LAST_SEEN)
+OPEN_ORDERS = Table("open_orders", _LAST_SEEN, restated_by=FACTS.key)
+STALLED_ORDERS = Table("stalled_orders", _LAST_SEEN, restated_by=FACTS.key)
 
 
 def start_status_counts(
@@ -72,20 +72,28 @@ def start_stalled_orders(
 
     Time is told by the newest stamp in the stream. The streaming state holds the last row of every
     order, finished ones too, so that a late batch cannot reopen them; the tables hold only open ones.
+    A micro-batch writes just the orders that it mentions and those that have stalled since the last.
     """
     last_rows = greatest_per_key(arrivals(spark, inbox, STAGED_FACTS, pace), FACTS.key, [STAMP, "order_status"])
 
     def apply(draft: Draft, rows: DataFrame) -> None:
         draft.create_missing(OPEN_ORDERS, STALLED_ORDERS)
-        mentioned = stash(rows.withColumnRenamed(STAMP, "last_seen"))
+        draft.replace(MENTIONED_ORDERS, rows.withColumnRenamed(STAMP, "last_seen"))
+        mentioned = draft.read(MENTIONED_ORDERS)
         newest = mentioned.agg(F.unix_micros(F.max("last_seen"))).first()[0]
         if newest is None:
             return
+        before = draft.notes.get("stream_clock", newest)
+        clock = draft.notes["stream_clock"] = max(newest, before)
+
+        for table in (OPEN_ORDERS, STALLED_ORDERS):
+            withdraw(draft, table, MENTIONED_ORDERS)
         still_open = mentioned.where(is_complete(FACTS.key) & F.col("order_status").isin(*OPEN_STATUSES))
-        nearby = take_touched(draft, OPEN_ORDERS, mentioned, FACTS.key)
-        draft.add(OPEN_ORDERS, nearby.join(mentioned, list(FACTS.key), "left_anti").unionByName(still_open))
-        clock = draft.notes["stream_clock"] = max(newest, draft.notes.get("stream_clock", newest))
-        overdue = F.col("last_seen") < instant(from_micros(clock) - patience)
-        draft.replace(STALLED_ORDERS, draft.read(OPEN_ORDERS).where(overdue))
+        not_listed = draft.read(OPEN_ORDERS).where(~overdue_at(before)).union(still_open)
+        draft.add(STALLED_ORDERS, not_listed.where(overdue_at(clock)))
+        draft.add(OPEN_ORDERS, still_open)
+
+    def overdue_at(clock: int) -> Column:
+        return F.col("last_seen") < instant(from_micros(clock) - patience)
 
     return publish_batches(last_rows, "stalled_orders", list_dir, apply, pace)

@@ -2,19 +2,27 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from contextlib import suppress
 from dataclasses import dataclass
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from stallbook.sources.files import Files
-from stallbook.sources.releases import Draft, Store
+from stallbook.sources.releases import ConcurrentRunError, Draft, Store
 from stallbook.sources.tables import Table
 
 # Spark skips files that are a week older than the newest one it has seen. These streams never do.
 _ANY_AGE = "36500d"
 
+# How often a micro-batch is tried while other applications keep publishing at its location first.
+ATTEMPTS = 10
+
+# By location, the lock with which the streams of this application take turns.
+_turns: dict[str, Lock] = {}
+
 
 class CheckpointMismatchError(RuntimeError):
     """The stream's checkpoint is not the one that filled these tables, so rows could be lost or doubled."""
@@ -47,6 +55,17 @@ def arrivals(spark: SparkSession, inbox: str, table: Table, pace: Pace) -> DataF
     return spark.readStream.schema(table.schema).options(**options).parquet(inbox)
 
 
+def await_streams(started: StreamingQuery | Sequence[StreamingQuery]) -> None:
+    """Wait until one or several streams have ended. If one fails, the others are stopped and its error is raised."""
+    streams = [started] if isinstance(started, StreamingQuery) else started
+    try:
+        while not all([stream.awaitTermination(1) for stream in streams]):
+            continue
+    finally:
+        for stream in streams:
+            stream.stop()
+
+
 def publish_batches(
     stream: DataFrame, name: str, location: str, apply: Callable[[Draft, DataFrame], None], pace: Pace
 ) -> StreamingQuery:
@@ -54,11 +73,21 @@ def publish_batches(
 
     `apply` writes a micro-batch into a draft. The release records the batch's number, so a batch
     that was published just before a crash is recognised when Spark hands it over again.
+
+    Several streams may share a location. A batch that another run has overtaken is applied again,
+    to what that run published.
     """
     spark = stream.sparkSession
     store = Store(spark, location)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
+        with _turns.setdefault(store.location, Lock()):
+            for _ in range(ATTEMPTS - 1):
+                with suppress(ConcurrentRunError):
+                    return attempt(batch, batch_id)
+            return attempt(batch, batch_id)
+
+    def attempt(batch: DataFrame, batch_id: int) -> None:
         draft = store.draft()
         position = {"checkpoint": spark.sparkContext.getLocalProperty("sql.streaming.queryId"), "batch": batch_id}
         last = draft.notes.setdefault("streams", {}).get(name)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,19 +11,28 @@ from pyspark.sql import functions as F
 from stallbook.functions.dates import instant
 from stallbook.jobs.load import WarehouseLoad, load_warehouse
 from stallbook.jobs.repair import ID_MAPS, repair_warehouse
+from stallbook.jobs.replay import DIMENSION, replay_quarantine
 from stallbook.jobs.staging import stage_export, stage_facts, stage_lost_orders
+from stallbook.operators.joins import lookup
+from stallbook.plans.differences import table_changes
 from stallbook.plans.export import Export
+from stallbook.plans.load import LoadRules
 from stallbook.plans.star import Warehouse
 from stallbook.sources.releases import Release
+from stallbook.sources.scratch import stash
 from stallbook.sources.tables import (
     ACTION,
+    DIMENSION_KEYS,
     DIMENSIONS,
     FACTS,
+    FACTS_BY_ORDER,
+    INSERTED,
     LOST_ORDERS,
     RESOLVED_ORDERS,
     STAGED_ORDERS,
     STAMP,
     UNLOADED_ORDERS,
+    UPDATED,
     WAREHOUSE_TABLES,
 )
 from stallbook.trials.sandbox import TRIAL_TIME, Sandbox
@@ -64,14 +74,55 @@ def warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return facts.select(sandbox.previous_id(FACTS), ACTION, *_READABLE_FACT)
 
 
+def warehouse_load_by_order_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every fact after a load that has the source's order id in the fact key, so that like orders stay apart."""
+    sandbox = Sandbox(spark, data_dir, *WAREHOUSE_TABLES)
+    loaded = load_warehouse(spark, data_dir, sandbox.location, TRIAL_TIME, LoadRules(by_order_id=True)).release
+    warehouse = Warehouse(loaded.read_with_actions(FACTS_BY_ORDER), loaded.read_all(DIMENSIONS))
+    shown = ["source_order_id", ACTION, *(name for name in _READABLE_FACT if not name.endswith(("_address", "_type")))]
+    return warehouse.all_facts(FACTS.id, *shown).select(sandbox.previous_id(FACTS), *shown)
+
+
+def warehouse_load_twice(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What loading one export on two nights does to each table. Each night is also retried, which changes nothing.
+
+    The second night only renews stamps, and inserts once more the rows whose key holds a null.
+    """
+    sandbox, counts = Sandbox(spark, data_dir, *WAREHOUSE_TABLES), []
+    for night, batch_time in enumerate((TRIAL_TIME, TRIAL_TIME + timedelta(days=1)), 1):
+        before = sandbox.current()
+        for _ in range(2):
+            load_warehouse(spark, data_dir, sandbox.location, batch_time, run_id=f"night-{night}")
+        changes = (table_changes(before.read(table), sandbox.read(table), table) for table in WAREHOUSE_TABLES)
+        counts += [row.select(F.lit(night).alias("night"), "*") for row in changes]
+    return reduce(DataFrame.union, counts)
+
+
+def quarantine_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The facts that settling a load's quarantine writes, and whether a `fact` or a `dimension` conflict held them."""
+    sandbox = Sandbox(spark, data_dir, *WAREHOUSE_TABLES)
+    load_warehouse(spark, data_dir, sandbox.location, TRIAL_TIME)
+    replayed_at = TRIAL_TIME + timedelta(hours=1)
+    replayed = replay_quarantine(spark, sandbox.location, replayed_at)
+
+    written = replayed.read_written(FACTS).where(F.col(ACTION).isin(INSERTED, UPDATED))
+    written = written.where(F.col(STAMP) == instant(replayed_at))
+    causes = sandbox.read(FACTS.settled).select(*FACTS.key, "cause")
+    # An undated fact is in conflict with no other, so it can only have waited for a dimension.
+    facts = lookup(written, causes, FACTS.key, "left").fillna(DIMENSION, "cause")
+    shown = [*DIMENSION_KEYS, "order_created_date", *FACTS.attributes]
+    described = Warehouse(stash(facts), replayed.read_all(DIMENSIONS)).all_facts("cause", FACTS.id, *shown)
+    return described.select("cause", sandbox.previous_id(FACTS), *shown)
+
+
 def warehouse_load_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """What a load reports about itself: per table, the versions accepted and quarantined and the rows written."""
     return load_warehouse(spark, data_dir, Sandbox(spark, data_dir, *WAREHOUSE_TABLES).location, TRIAL_TIME).summary()
 
 
 def warehouse_unloaded_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The source orders that a load leaves without a fact, and why; conflicts included."""
-    sandbox = Sandbox(spark, data_dir, *DIMENSIONS)
+    """Each source order row that a load leaves without any fact, and why; conflicts included."""
+    sandbox = Sandbox(spark, data_dir, *WAREHOUSE_TABLES)
     return load_warehouse(spark, data_dir, sandbox.location, TRIAL_TIME).release.read(UNLOADED_ORDERS)
 
 

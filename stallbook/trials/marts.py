@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+from datetime import date, timedelta
+from functools import reduce
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stallbook.jobs.audit import audit_mart
 from stallbook.jobs.craftsmen import CRAFTSMAN_MART, rebuild_craftsman_mart
 from stallbook.jobs.figures import backfill_figures, store_figures
+from stallbook.jobs.load import WarehouseLoad
 from stallbook.jobs.mart import (
     MartRefresh,
     RefreshRules,
@@ -17,16 +22,46 @@ from stallbook.jobs.mart import (
     take_over_log,
     whole_report,
 )
+from stallbook.jobs.naming import name_tables
 from stallbook.jobs.nightly import load_and_refresh
 from stallbook.plans.changes import mark_at
+from stallbook.plans.export import Export
 from stallbook.plans.report import ReportShape
 from stallbook.plans.star import Warehouse
-from stallbook.sources.tables import FIGURES, LOAD_LOG, MART, WAREHOUSE_TABLES
+from stallbook.sources.releases import open_tables
+from stallbook.sources.scratch import stash
+from stallbook.sources.tables import (
+    ACTION,
+    FIGURES,
+    KEPT,
+    LOAD_LOG,
+    MART,
+    SOURCE_CUSTOMERS,
+    SOURCE_ORDERS,
+    WAREHOUSE_TABLES,
+)
 from stallbook.trials.sandbox import TRIAL_TIME, Sandbox
 
 # A trial in which nothing has changed logs the day it ran.
 _RULES = RefreshRules(idle_date=TRIAL_TIME.date())
 
+# What a SQL user would ask of the named tables.
+MART_TOTALS = """
+    SELECT report_period, customers, count_order, customer_money, facts,
+           (SELECT count(*) FROM {database}.load_dates) AS log_rows
+    FROM (
+        SELECT report_period, count(*) AS customers, sum(count_order) AS count_order,
+               sum(customer_money) AS customer_money
+        FROM {database}.customer_report_datamart
+        GROUP BY report_period
+    )
+    JOIN (
+        SELECT date_format(order_created_date, 'yyyy-MM') AS report_period, sum(facts) AS facts
+        FROM (SELECT order_created_date, count(*) AS facts FROM {database}.f_order GROUP BY order_created_date)
+        GROUP BY 1
+    ) USING (report_period)
+"""
+
 
 def mart_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customer mart rebuilt from the whole warehouse, with a row for every tie among the favourites."""
@@ -84,6 +119,58 @@ def load_then_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def mart_refresh_two_nights(spark: SparkSession, data_dir: str, cutoff: date = date(2025, 2, 1)) -> DataFrame:
+    """The stored report, rejected months included, as first built (night 0) and after each of two nightly runs.
+
+    The first loads the export's orders created before `cutoff`, the second all others. Each row says
+    whether that night `recomputed` it, and where the high-water `mark` stood afterwards. Ids stay.
+    """
+    warehouse, mart = Sandbox(spark, data_dir, *WAREHOUSE_TABLES), Sandbox(spark)
+    orders, customers = open_tables(spark, data_dir).read_all([SOURCE_ORDERS, SOURCE_CUSTOMERS]).values()
+    is_early = F.coalesce(F.col("order_created_date") < F.lit(cutoff), F.lit(False))
+
+    def report_after(night: int) -> DataFrame:
+        return _dated_report(mart).select(
+            F.lit(night).alias("night"),
+            MART.id,
+            "customer_id",
+            "customer_name",
+            "customer_email",
+            "report_period",
+            "count_order",
+            "customer_money",
+            (F.col(ACTION) != KEPT).alias("recomputed"),
+            F.lit(mark_at(spark, mart.location)).alias("mark"),
+        )
+
+    take_over_log(spark, warehouse.location, data_dir, mart.location, all_facts=True)
+    reports = [report_after(0)]
+    for night, delivered in enumerate((is_early, ~is_early), 1):
+        batch_time = TRIAL_TIME + timedelta(days=night - 1)
+        WarehouseLoad(warehouse, Export(orders.where(delivered), customers), batch_time).run()
+        refresh_mart(spark, warehouse.location, mart.location, RefreshRules(idle_date=batch_time.date()))
+        reports.append(report_after(night))
+    return reduce(DataFrame.union, reports)
+
+
+def published_tables_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The mart's monthly totals as plain SQL reads them by table name, `before` and `after` a refresh."""
+    warehouse, mart = Sandbox(spark, data_dir, *WAREHOUSE_TABLES), _mart_at_the_mark(spark, data_dir)
+    database = f"stallbook_trial_{uuid4().hex}"
+    spark.sql(f"CREATE DATABASE {database} LOCATION {{folder}}", folder=f"{mart.location}/_catalog")
+    name_tables(spark, warehouse.location, mart.location, database)
+
+    def totals(phase: str) -> DataFrame:
+        return stash(spark.sql(MART_TOTALS.format(database=database)).select(F.lit(phase).alias("phase"), "*"))
+
+    try:
+        before = totals("before")
+        refresh_mart(spark, warehouse.location, mart.location, _RULES)
+        return before.union(totals("after"))
+    finally:
+        spark.sql(f"DROP DATABASE {database} CASCADE")
+
+
 def mart_backfill_months(
     spark: SparkSession, data_dir: str, first: str = "2024-09", last: str = "2024-11"
 ) -> DataFrame:

@@ -6,7 +6,6 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from stallbook.functions.dates import instant
 from stallbook.plans.star import Warehouse
@@ -24,8 +23,10 @@ from stallbook.sources.tables import (
 )
 from stallbook.streaming.figures import LIVE_FIGURES, start_live_figures
 from stallbook.streaming.loads import STREAMED_ORDERS, start_order_staging, start_warehouse_load, streamed_since
-from stallbook.streaming.merges import start_customer_merge, start_fact_merge
+from stallbook.streaming.merges import start_customer_merge, start_fact_merge, start_queues
 from stallbook.streaming.monitors import DAILY_COUNTS, STALLED_ORDERS, start_stalled_orders, start_status_counts
+from stallbook.streaming.report import LIVE_REPORT
+from stallbook.streaming.runner import await_streams
 from stallbook.trials.sandbox import Sandbox
 
 
@@ -33,10 +34,10 @@ def _inbox(data_dir: str, table: Table) -> str:
     return f"{data_dir}/{table.name}.parquet"
 
 
-def _run_and_resume(start: Callable[..., StreamingQuery], spark: SparkSession, *locations: str) -> None:
+def _run_and_resume(start: Callable, spark: SparkSession, *locations: str) -> None:
     """Run a stream until it stops, then once more from its checkpoint, as a schedule would."""
     for _ in range(2):
-        start(spark, *locations).awaitTermination()
+        await_streams(start(spark, *locations))
 
 
 def stream_source_staging(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,6 +76,14 @@ def stream_customer_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return sandbox.read(CUSTOMERS).select(sandbox.previous_id(CUSTOMERS), *STAGED_CUSTOMERS.columns)
 
 
+def stream_queues_to_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The live monthly customer report after both queues have streamed into one warehouse at the same time."""
+    sandbox = Sandbox(spark, data_dir, *WAREHOUSE_TABLES)
+    inboxes = _inbox(data_dir, STAGED_FACTS), _inbox(data_dir, STAGED_CUSTOMERS)
+    _run_and_resume(start_queues, spark, *inboxes, sandbox.location)
+    return sandbox.read(LIVE_REPORT)
+
+
 def stream_mart_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live monthly customer figures after all facts have streamed in."""
     sandbox = Sandbox(spark)

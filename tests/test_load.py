@@ -12,12 +12,23 @@ from stallbook.jobs.load import MergeConflictError, WarehouseLoad, load_warehous
 from stallbook.jobs.nightly import load_and_refresh
 from stallbook.jobs.preview import warehouse_load_preview
 from stallbook.jobs.repair import removed_ids, repair_warehouse
+from stallbook.jobs.replay import replay_quarantine
 from stallbook.plans.export import Export
 from stallbook.plans.load import LoadRules
 from stallbook.quality import check_warehouse_keys
 from stallbook.sources.releases import Store, open_tables
-from stallbook.sources.tables import CRAFTSMEN, CUSTOMERS, FACTS, PRODUCTS, UNLOADED_ORDERS, WAREHOUSE_TABLES
-from tests.market import LONG_AGO, Market, one_of_each, person, utc, ware
+from stallbook.sources.tables import (
+    CRAFTSMEN,
+    CUSTOMERS,
+    FACTS,
+    FACTS_BY_ORDER,
+    HELD_ORDERS,
+    PRODUCTS,
+    STAGED_FACTS,
+    UNLOADED_ORDERS,
+    WAREHOUSE_TABLES,
+)
+from tests.market import LONG_AGO, Market, one_of_each, person, progress, utc, ware
 from tests.support import records
 
 NOW = utc("2025-03-01 03:00")
@@ -81,6 +92,60 @@ def test_every_order_without_a_fact_is_listed_with_its_reason(load):
     assert quarantined == [("clay", "conflict"), ("toys", "conflict")]
 
 
+def test_an_order_is_listed_once_and_only_if_none_of_its_facts_was_loaded(load):
+    # Max is stored twice. Source customer 1 has two e-mails, and shares the first with customer 2.
+    market = one_of_each().craftsman(2).source_customer(1).source_customer(1, email="other").source_customer(2)
+    loaded = load(market.source_order(1).source_order(2, customer=2, status="done").source_order(3, customer=9))
+    assert loaded.read(FACTS).count() == 2
+    unloaded = records(loaded.read(UNLOADED_ORDERS), "source_order_id", "reason")
+    assert unloaded == [(2, "quarantined_fact"), (3, "no_customer")]
+
+
+def test_new_ids_differ_across_tables(load):
+    loaded = load(Market().source_customer(1).source_order(1))
+    assert len({records(loaded.read(table), table.id)[0] for table in WAREHOUSE_TABLES}) == 4
+
+
+def test_a_published_night_or_backlog_is_not_applied_again(spark, store, tmp_path):
+    market = one_of_each().source_customer(1).source_order(1, created=None).source_order(2)
+    market.add(STAGED_FACTS, **dict.fromkeys(FACTS.foreign_ids, 1), **progress(None), load_dttm=NOW)
+    export, mart = market.write(tmp_path / "export"), str(tmp_path / "mart")
+    nights = [load_and_refresh(spark, export, store.location, mart, NOW, run_id="monday") for _ in range(2)]
+    assert nights[0][0].counts == nights[1][0].counts and nights[0][1] == nights[1][1]
+    for _ in range(2):
+        assert merge_fact_backlog(spark, export, store.location, "monday").release.number == 2
+    assert store.current().read(FACTS).count() == 3 and open_tables(spark, mart).number == 1
+
+
+def test_a_replay_settles_the_conflicts_of_all_nights_once_and_undoes_no_later_load(spark, store, load):
+    market = one_of_each().source_customer(1)
+    market.source_order(1, product=ware("Cup")).source_order(2, product=ware("Cup", category="clay"), created=None)
+    for created in ("2024-05-05", "2024-06-06"):
+        market.source_order(3, created=created).source_order(3, created=created, status="delivery")
+    load(market)
+    second = load(Market().source_customer(1).source_order(3, created="2024-06-06", status="done"), LATER)
+    assert records(second.read(FACTS.quarantine), "load_dttm") == [(NOW,)] * 4
+    assert records(second.read(HELD_ORDERS), "source_order_id") == [(1,), (2,)]
+
+    last = LATER + timedelta(hours=1)
+    replayed = replay_quarantine(spark, store.location, last)
+    facts = records(replayed.read(FACTS), "month(order_created_date)", "order_status", "load_dttm")
+    assert facts == [(None, "created", last), (1, "created", last), (5, "delivery", last), (6, "done", LATER)]
+    assert records(replayed.read(PRODUCTS.settled), "product_name", "product_type") == [("Cup", "toys")]
+    assert replay_quarantine(spark, store.location).number == replayed.number
+
+
+def test_like_orders_stay_apart_once_the_fact_key_has_the_order_id(spark, store, load):
+    first = load(one_of_each().fact().source_customer(1).source_order(8).source_order(7), by_order_id=True)
+    shown = ("source_order_id", "order_id = 1", "action")
+    assert records(first.read_with_actions(FACTS_BY_ORDER), *shown) == [(7, True, "updated"), (8, False, "inserted")]
+    second = load(Market().source_customer(1).source_order(8, status="done").source_order(6), LATER)
+    found = records(second.read_with_actions(FACTS_BY_ORDER), *shown)
+    assert found == [(6, False, "inserted"), (7, True, "kept"), (8, False, "updated")]
+    with pytest.raises(ValueError, match="source order id"):
+        store.draft().add(FACTS, second.read(FACTS))
+
+
 def two_addresses() -> Market:
     market = one_of_each().source_customer(1)
     market.source_order(1, craftsman=person("craftsman", "Max", address="Elm St"), created="2024-06-01")

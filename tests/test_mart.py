@@ -20,11 +20,14 @@ from stallbook.jobs.mart import (
     take_over_log,
     whole_report,
 )
+from stallbook.jobs.naming import name_tables
 from stallbook.plans.report import FAVOURITES, ReportShape
 from stallbook.plans.star import Warehouse
 from stallbook.reports import changed_orders, monthly_measures
+from stallbook.sources import rewrites
 from stallbook.sources.releases import Store
-from stallbook.sources.tables import FACTS, FIGURES, LOAD_LOG, MART, MART_REJECTS, STATUS_COUNTS
+from stallbook.sources.tables import FACTS, FIGURES, LOAD_LOG, MART, MART_REJECTS, STATUS_COUNTS, WAREHOUSE_TABLES
+from stallbook.trials import mart_refresh_two_nights
 from tests.market import Market, one_of_each
 from tests.support import records
 
@@ -123,15 +126,60 @@ def test_a_refresh_restates_and_adds_months_without_multiplying_orders(spark, st
     assert status.logged_date == date(2023, 1, 1), "by default only the dimensions' stamps move the mark"
 
 
-def test_a_small_refresh_leaves_the_files_of_other_customers(spark, stored, mart, file_by_file):
+def test_refreshes_write_only_their_customers_until_layers_are_folded(spark, stored, mart, file_by_file, monkeypatch):
+    monkeypatch.setattr(rewrites, "MOST_LAYERS", 3)
     market = one_of_each().fact()
     for customer in range(2, 101):
         market.customer(customer).fact(customer)
     rebuild_mart(spark, stored(market), mart.location)
-    status = refresh_mart(spark, stored(market.fact(50, stamp="2024-03-02")), mart.location)
-    before, after = (set(mart.release(number).read(MART).inputFiles()) for number in (1, 2))
-    assert len(before) > len(before - after) == status.updated == 1
-    assert mart.current().read(MART).agg(F.count("*"), F.sum("count_order")).first() == (100, 101)
+    ids, written = records(mart.current().read(MART), "customer_id", "id"), []
+    for day in (1, 2, 3):
+        for customer in range(5, 101, 10 * day):
+            market.fact(customer, stamp=f"2024-03-0{day}")
+        status = refresh_mart(spark, stored(market), mart.location, RefreshRules(mark_from="all"))
+        written.append((status.updated, mart.current().read_written(MART).count()))
+        assert records(mart.current().read(MART), "customer_id", "id") == ids
+        assert mart.current().read(MART).agg(F.sum("count_order")).first()[0] == len(market.rows[FACTS])
+    assert written == [(10, 10), (5, 5), (4, 100)]
+    assert len(mart.current().layers(MART)) == 1
+
+
+def test_names_show_each_published_state_and_no_unfinished_one(spark, stored, mart, tmp_path):
+    market, warehouse = one_of_each().fact(), Store(spark, str(tmp_path / "a, b"))
+    warehouse.seed(stored(market), WAREHOUSE_TABLES)
+    name_tables(spark, warehouse.location, mart.location, "shop")
+    assert spark.table("shop.f_order").dtypes == warehouse.current().read(FACTS).dtypes
+    assert spark.table("shop.customer_report_datamart").count() == 0
+
+    rebuild_mart(spark, warehouse.location, mart.location)
+    refresh = MartRefresh(mart, Warehouse.at(spark, stored(market.fact(stamp="2024-03-02"))))
+    refresh.write_changes()
+    assert records(spark.table("shop.customer_report_datamart"), "count_order") == [(1,)]
+    refresh.log_and_publish()
+    assert records(spark.table("shop.customer_report_datamart"), "count_order") == [(2,)]
+    assert spark.table("shop.load_dates").count() == 2
+
+
+def test_two_nights_move_the_mark_and_keep_the_ids(spark, stored):
+    market = two_of_each().customer(3, "Cy", address=None).logged("2024-12-24")
+    market.fact().fact(2, product=2, craftsman=2).fact(3, product=2, craftsman=2).source_customer(1)
+    market.source_customer(2, "Bob").source_order(1, created="2024-01-31").source_order(2, 2, created="2025-02-01")
+    nights = mart_refresh_two_nights(spark, stored(market))
+    assert records(nights, "night", "customer_id", "report_period", "count_order", "recomputed", "string(mark)") == [
+        (0, 1, "2024-01", 1, True, "2024-12-24"),
+        (0, 2, "2024-01", 1, True, "2024-12-24"),
+        (0, 3, "2024-01", 1, True, "2024-12-24"),
+        (1, 1, "2024-01", 2, True, "2025-03-01"),
+        (1, 2, "2024-01", 1, False, "2025-03-01"),
+        (1, 3, "2024-01", 1, False, "2025-03-01"),
+        # Ann's stamps of the first night lie after that day's midnight.
+        (2, 1, "2024-01", 2, True, "2025-03-02"),
+        (2, 2, "2024-01", 1, True, "2025-03-02"),
+        (2, 2, "2025-02", 1, True, "2025-03-02"),
+        (2, 3, "2024-01", 1, False, "2025-03-02"),
+    ]
+    ids = set(records(nights, "customer_id", "report_period", "id"))
+    assert len(ids) == len({number for *_, number in ids}) == 4 and (3, "2024-01", None) in ids
 
 
 def test_an_audit_finds_what_stamps_do_not_show(spark, stored, mart):
@@ -169,6 +217,15 @@ def test_an_exact_mark_spares_going_over_its_day_again(spark, stored, mart):
     assert refresh_mart(spark, warehouse, mart.location).changed_orders == 2
 
 
+def test_a_change_of_facts_alone_does_not_move_the_exact_mark_back(spark, stored, mart):
+    market = two_of_each().logged("2024-12-24").fact(stamp="2024-12-30").fact(customer=2, stamp="2024-06-01")
+    warehouse = stored(market)
+    take_over_log(spark, warehouse, warehouse, mart.location)
+    for _ in range(2):
+        status = refresh_mart(spark, warehouse, mart.location, RefreshRules(exact_mark=True))
+        assert (status.previous_mark, status.affected_customers) == (date(2024, 12, 24), 1)
+
+
 def test_a_rebuild_logs_the_newest_stamp_of_a_dimension_row_with_orders(spark, stored, mart):
     market = one_of_each().customer(2, None, "2024-05-05 23:30").product(2, stamp="2024-09-09")
     warehouse = stored(market.fact(stamp="2024-12-12").fact(customer=2).fact(customer=9, product=2))

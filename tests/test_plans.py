@@ -12,18 +12,19 @@ from stallbook.crosscheck import sql_for
 from stallbook.operators import sizing
 from stallbook.operators.merge import merge
 from stallbook.operators.ranking import greatest_per_key
+from stallbook.plans.export import Export
 from stallbook.plans.report import customer_report
 from stallbook.plans.star import Warehouse
 from stallbook.sources.releases import open_tables
 from stallbook.sources.scratch import stash
-from stallbook.sources.tables import FACTS, STAMP
-from tests.market import one_of_each
+from stallbook.sources.tables import DIMENSIONS, FACTS, STAMP
+from tests.market import one_of_each, ware
 from tests.support import as_if_large, assert_matches_sql, broadcast_threshold, plan_of, records
 
 
 def shuffles(rows) -> list[str]:
     """The first key of every shuffle in the plan."""
-    return re.findall(r"Exchange \w+partitioning\((?:greatest\()?(\w+)", plan_of(rows))
+    return re.findall(r"Exchange \w+partitioning\((\w+)", plan_of(rows))
 
 
 def test_the_report_reads_no_wide_column_and_stays_in_the_jvm(spark, odd_dir):
@@ -48,7 +49,7 @@ def test_date_filters_reach_the_files(spark, odd_dir):
 def test_large_dimensions_are_joined_with_salt_and_never_broadcast(spark, odd_dir, large):
     plan = plan_of(reports.order_details(spark, odd_dir))
     assert "Broadcast" not in plan
-    assert re.search(r"hashpartitioning\(greatest\(customer_id.*_salt", plan)
+    assert re.search(r"hashpartitioning\(customer_id.*_salt", plan)
 
 
 @pytest.mark.parametrize("query", [reports.order_details, reports.changed_orders, reports.affected_customer_history])
@@ -85,9 +86,51 @@ def test_all_merge_plans_agree_and_a_small_batch_leaves_the_table_unshuffled(spa
     expected = records(expected)
     with as_if_large(spark):
         merged = merge(stored, batch, FACTS)
-        assert ("_salt" if copies > 1 else "FullOuter") in plan_of(merged)
+        assert ("_salt" if copies > 1 else "_piece") in plan_of(merged)
         assert records(merged) == expected
     with as_if_large(spark, threshold=0):
         merged = merge(stored, batch, FACTS)
         assert "LeftOuter, BuildRight" in plan_of(merged)
         assert records(merged) == expected
+
+
+def test_a_large_batch_shuffles_its_dense_months_once_and_the_others_never(spark, tmp_path, monkeypatch):
+    market = one_of_each()
+    for customer in range(1200):
+        market.fact(customer, created=f"2024-{customer % 12 + 1:02}-{customer % 25 + 1:02}")
+    stored = open_tables(spark, market.fact(created=None).write(tmp_path)).read(FACTS)
+    known = stored.where("month(order_created_date) = 12 OR customer_id < 11").withColumn("order_status", F.lit("done"))
+    batch = stash(known.union(known.withColumn("product_id", F.lit(2))).drop(FACTS.id))
+    expected = records(merge(stored, batch, FACTS))
+
+    monkeypatch.setattr(sizing, "BROADCAST_BYTES", 10_000)
+    with as_if_large(spark, threshold=0):
+        merged = merge(stored, batch, FACTS)
+        plan = plan_of(merged, "formatted")
+        # Only stored rows have an id.
+        (of_stored_rows,) = re.findall(r"\) Exchange\nInput.*order_id.*", plan)
+        assert "_piece" in of_stored_rows and "GreaterThanOrEqual(order_created_date,2024-12-01)" in plan
+        assert records(merged) == expected
+
+
+def test_orders_are_resolved_without_shuffling_a_description(spark, odd_dir, large):
+    resolved = Export.at(spark, odd_dir).resolve(open_tables(spark, odd_dir).read_all(DIMENSIONS))
+    shuffled = re.findall(r"\) Exchange\nInput.*", plan_of(resolved, "formatted"))
+    assert shuffled and not any("product_description" in columns for columns in shuffled)
+
+
+def test_keys_that_the_looked_up_side_repeats_are_cut_into_pieces(spark, tmp_path):
+    market = one_of_each().source_order(1).source_order(2).source_order(3, customer=2, product=ware("Unknown"))
+    for number in range(2, 40):
+        market.product(number).source_customer(1)
+    folder = market.source_customer(2).write(tmp_path)
+
+    def both():
+        export = Export.at(spark, folder)
+        return export.staged(), export.resolve(open_tables(spark, folder).read_all(DIMENSIONS), "left")
+
+    expected = [records(rows) for rows in both()]
+    assert list(map(len, expected)) == [2 * 38 + 1, 2 * 39 + 1]
+    with as_if_large(spark):
+        assert all(re.search(r"hashpartitioning\(.*_piece", plan_of(rows)) for rows in both())
+        assert [records(rows) for rows in both()] == expected

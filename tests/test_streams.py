@@ -28,9 +28,10 @@ from stallbook.sources.tables import (
 )
 from stallbook.streaming.figures import LIVE_FIGURES, start_live_figures
 from stallbook.streaming.loads import STREAMED_ORDERS, start_order_staging, start_warehouse_load
-from stallbook.streaming.merges import start_customer_merge, start_fact_merge
+from stallbook.streaming.merges import start_customer_merge, start_fact_merge, start_queues
 from stallbook.streaming.monitors import DAILY_COUNTS, STALLED_ORDERS, start_stalled_orders, start_status_counts
-from stallbook.streaming.runner import Pace
+from stallbook.streaming.report import LIVE_REPORT
+from stallbook.streaming.runner import Pace, await_streams
 from stallbook.trials.sandbox import Sandbox
 from stallbook.trials.streams import streamed_facts
 from tests.market import odd_market, progress, write_rows
@@ -56,8 +57,11 @@ class Inbox:
         write_rows(table, rows, self.folder / f"{number}.parquet")
         os.utime(self.folder / f"{number}.parquet", (1e9 - number * 3e7,) * 2)
 
-    def feed_with_crashes(self, table: Table, start: Callable, repeats: int = 0) -> None:
-        """Deliver a table in two shuffled parts. One run dies before it publishes, another just after."""
+    def feed_with_crashes(self, table: Table, start: Callable, repeats: int = 0) -> float:
+        """Deliver a table in two shuffled parts. One run dies before it publishes, another just after.
+
+        Returns how many times the last run has read its micro-batch.
+        """
         dice, publish = Random(3), Draft.publish
         rows = ROWS[table] + dice.sample(ROWS[table], repeats)
         dice.shuffle(rows)
@@ -69,7 +73,9 @@ class Inbox:
             self.drop(table, part)
             with patch.object(Draft, "publish", crash), pytest.raises(StreamingQueryException, match="power cut"):
                 start().awaitTermination()
-        start().awaitTermination()
+        stream = start()
+        stream.awaitTermination()
+        return stream.recentProgress[0].numInputRows / len(rows[1::2])
 
 
 @pytest.fixture
@@ -87,7 +93,7 @@ def test_order_staging(spark, odd_dir, inbox):
 def test_warehouse_load(spark, odd_dir, inbox):
     sandbox = Sandbox(spark, odd_dir, *WAREHOUSE_TABLES)
     start = partial(start_warehouse_load, spark, str(inbox), odd_dir, sandbox.location)
-    inbox.feed_with_crashes(SOURCE_ORDERS, start, repeats=60)
+    assert inbox.feed_with_crashes(SOURCE_ORDERS, start, repeats=60) == 1
     assert_matches_sql(streamed_facts(sandbox), odd_dir, sql_for(trials.stream_warehouse_load))
     assert set(records(sandbox.read(STAGED_ORDERS.set_aside), "reason")) == {("no_customer",), ("null_key",)}
 
@@ -110,6 +116,32 @@ def test_merges(spark, odd_dir, inbox, queue, table, start, trial):
     assert len({row[0] for row in final}) == len(final)
 
 
+def test_two_queues_keep_one_warehouse_and_its_report_current(spark, odd_dir, tmp_path):
+    sandbox = Sandbox(spark, odd_dir, *WAREHOUSE_TABLES)
+    inboxes = {queue: Inbox(tmp_path / queue.name) for queue in (STAGED_FACTS, STAGED_CUSTOMERS)}
+    for part in (1, 0):
+        for queue, inbox in inboxes.items():
+            inbox.drop(queue, ROWS[queue][part::2] + ROWS[queue][:20])
+        await_streams(start_queues(spark, *map(str, inboxes.values()), sandbox.location))
+    assert_matches_sql(sandbox.read(LIVE_REPORT), odd_dir, sql_for(trials.stream_queues_to_report))
+
+
+def test_a_batch_that_another_run_overtakes_is_applied_again(spark, odd_dir, inbox):
+    sandbox, publish = Sandbox(spark, odd_dir, CUSTOMERS), Draft.publish
+
+    def overtaken(draft: Draft):
+        if draft.number == 2:
+            publish(sandbox.draft())
+        return publish(draft)
+
+    inbox.drop(STAGED_CUSTOMERS, ROWS[STAGED_CUSTOMERS])
+    with patch.object(Draft, "publish", overtaken):
+        start_customer_merge(spark, str(inbox), sandbox.location).awaitTermination()
+    assert sandbox.current().number == 3
+    merged = sandbox.read(CUSTOMERS).select(sandbox.previous_id(CUSTOMERS), "*")
+    assert_matches_sql(merged, odd_dir, sql_for(trials.stream_customer_merge))
+
+
 def test_live_figures(spark, odd_dir, inbox):
     sandbox = Sandbox(spark)
     inbox.feed_with_crashes(FACTS, lambda: start_live_figures(spark, str(inbox), odd_dir, sandbox.location))
