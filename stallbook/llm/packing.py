@@ -25,7 +25,7 @@ from stallbook.sources.scratch import stash
 LANE_PIECES = 65_536
 
 # Larger slices repeat more words, which are then looked up only once.
-_SLICE_BYTES = 8 << 20
+_SLICE_BYTES = 4 << 20
 _ID_BYTES = 4
 
 

@@ -75,5 +75,7 @@ def map_slices(
         for batch in batches:
             for part in slices(batch["text"], limit):
                 yield pa.record_batch(list(work(batch[part])), schema=declared)
+                # Workers are reused, and would otherwise keep their peak memory through all later stages.
+                pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(work_off, schema)
