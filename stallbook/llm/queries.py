@@ -20,6 +20,7 @@ from stallbook.llm.signatures import MinHash
 from stallbook.llm.substring_dedup import remove_repeated_passages
 from stallbook.llm.top_k import quantize, top_k_inner_products
 from stallbook.llm.warc import capture_index, read_archives, write_archives
+from stallbook.operators.sizing import on_all_cores
 from stallbook.sources.scratch import new_folder
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
@@ -33,7 +34,9 @@ QUERY_STRIDE = 50
 
 
 def read_table(spark: SparkSession, location: str, name: str = "documents") -> DataFrame:
-    return spark.read.parquet(f"{location}/{name}.parquet")
+    """A whole table. If it is a few small files, it is spread over all cores, since the work per row is heavy."""
+    rows = spark.read.parquet(f"{location}/{name}.parquet")
+    return on_all_cores(rows) if len(rows.inputFiles()) < spark.sparkContext.defaultParallelism else rows
 
 
 def packing_plan(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
