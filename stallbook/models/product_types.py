@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from stallbook.functions.dates import instant, midnight
 from stallbook.functions.text import category
-from stallbook.operators.joins import lookup, salted_lookup
+from stallbook.operators.joins import salted_lookup
 from stallbook.operators.sizing import on_all_cores
 from stallbook.operators.skew import Skew
 from stallbook.sources.releases import open_tables
@@ -67,4 +67,4 @@ def _best_labels(examples: DataFrame, asked: DataFrame) -> DataFrame:
     # Rounding keeps the order of the additions from deciding a tie.
     loss = F.round(-F.expr("prior + count * unseen + gain"), 9)
     best = F.min(F.struct(loss, "label"))["label"].alias("best_label")
-    return lookup(scored, known, "product_id").groupBy("product_id").agg(best)
+    return scored.join(known, "product_id").groupBy("product_id").agg(best)

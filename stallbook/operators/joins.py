@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stallbook.functions.keys import is_complete
-from stallbook.operators.sizing import is_small
+from stallbook.operators.sizing import is_aggregated, is_small, shuffle_tasks
 from stallbook.operators.skew import SALT, HotKeys, Skew, row_position
 
 
@@ -24,6 +24,15 @@ def lookup(rows: DataFrame, side: DataFrame, on: str | Sequence[str], how: str =
 
     `how` is inner, left, left_semi or left_anti. The columns of `rows` keep their order.
     """
+    if is_aggregated(side):
+        # Spark splits only a join whose sides both come straight from a shuffle, so it must not reuse an
+        # aggregation's. Coalescing to as many partitions as there can be moves no row, but forgets their layout.
+        side = side.coalesce(shuffle_tasks(side))
+    return _join(rows, side, on, how)
+
+
+def _join(rows: DataFrame, side: DataFrame, on: str | Sequence[str], how: str) -> DataFrame:
+    """For keys that are known not to be hot. The steps before and after it may share its shuffle."""
     key = _parts(on)
     theirs = {part: f"_side_{part}" for part in key}
     if how in ("inner", "left_semi"):
@@ -42,9 +51,9 @@ def salted_lookup(
     among the rows of one key. Nothing is measured if `side` is going to be broadcast anyway.
     """
     if skew.harmless or is_small(side):
-        return lookup(rows, side, on, how)
+        return _join(rows, side, on, how)
     hot = skew.hot(_parts(on))
-    return lookup(hot.salt(rows, spread_by), hot.replicate(side), hot.salted_key, how).drop(SALT)
+    return _join(hot.salt(rows, spread_by), hot.replicate(side), hot.salted_key, how).drop(SALT)
 
 
 def fanning_lookup(
@@ -59,7 +68,7 @@ def fanning_lookup(
     rows = repeated.replicate(rows).withColumnRenamed(SALT, "_piece")
     side = side.withColumnRenamed(SALT, "_piece").withColumn("_found", F.lit(True))
     hot = skew.hot(repeated.key)
-    joined = lookup(hot.salt(rows, spread_by), hot.replicate(side), [*hot.salted_key, "_piece"], how)
+    joined = _join(hot.salt(rows, spread_by), hot.replicate(side), [*hot.salted_key, "_piece"], how)
     # A piece may be empty, but a repeated key has its matches in the others.
     return joined.where(F.col("_found") | ~repeated.is_hot()).drop(SALT, "_piece", "_found")
 
@@ -77,7 +86,7 @@ def null_safe_lookup(rows: DataFrame, side: DataFrame, hot: HotKeys, spread_by:
     """
     whole_key = F.struct(*hot.salted_key).alias("_key")
     side = hot.replicate(side).select("*", whole_key).drop(*hot.salted_key)
-    return lookup(hot.salt(rows, spread_by).select("*", whole_key), side, "_key", how).drop("_key", SALT)
+    return _join(hot.salt(rows, spread_by).select("*", whole_key), side, "_key", how).drop("_key", SALT)
 
 
 def missing_from(rows: DataFrame, stored: DataFrame, on: str | Sequence[str]) -> DataFrame:
@@ -87,5 +96,5 @@ def missing_from(rows: DataFrame, stored: DataFrame, on: str | Sequence[str]) ->
     semi-join below the `distinct` and only streams `stored` past their keys, without shuffling it.
     """
     key = _parts(on)
-    known = lookup(stored.select(key).distinct(), rows.select(key), key, "left_semi")
-    return lookup(rows, known, key, "left_anti")
+    known = _join(stored.select(key).distinct(), rows.select(key), key, "left_semi")
+    return _join(rows, known, key, "left_anti")

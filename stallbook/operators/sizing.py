@@ -25,6 +25,11 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def is_aggregated(rows: DataFrame) -> bool:
+    """Whether computing the rows involves an aggregation. It runs no job."""
+    return "Aggregate [" in rows._jdf.queryExecution().analyzed().treeString()
+
+
 def row_bytes(rows: DataFrame) -> Column:
     """An upper bound of each row's size in memory."""
     texts = [field.name for field in rows.schema if not isinstance(field.dataType, _FIXED_WIDTH)]

@@ -81,6 +81,13 @@ def test_lookup_lets_spark_split_a_hot_key_between_two_aggregations(spark, large
     assert "skew=true" in plan_of(joined)
 
 
+def test_without_a_hot_key_a_lookup_shares_its_shuffles_with_its_neighbours(spark, large):
+    even = spark.range(6000).selectExpr("id", "id % 500 AS key")
+    side = spark.range(1000).groupBy((F.col("id") % 500).alias("key")).count()
+    plan = plan_of(salted_lookup(even, side, "key", Skew(even), "id").groupBy("key").sum("count"))
+    assert plan.count("Exchange") == 2
+
+
 def test_missing_from_counts_null_keys_as_missing(spark, rows):
     wanted = frame(spark, "key long", [(HOT,), (None,), (None,), (999,)])
     assert records(missing_from(wanted, rows, "key")) == [(None,), (None,), (999,)]
