@@ -42,5 +42,9 @@ def _scan(paths: Iterable[str], table: Table, columns: Iterable[str]) -> str:
         parent, _, name = re.sub(r"[\\{}\[\]*?,]", r"\\\g<0>", path).rpartition("/")
         names[parent].append(name)
     typed = ", ".join(f"CAST({name} AS {table.types[name].simpleString()}) AS {name}" for name in columns)
-    patterns = (f"{parent}/{{{','.join(children)}}}" for parent, children in names.items())
+    patterns = (f"{parent}/{_any_of(children)}" for parent, children in names.items())
     return " UNION ALL ".join(f"SELECT {typed} FROM parquet.{quoted(pattern)}" for pattern in patterns)
+
+
+def _any_of(names: list[str]) -> str:
+    return names[0] if len(names) == 1 else f"{{{','.join(names)}}}"
