@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, datetime
 from string import punctuation
 from urllib.parse import quote
@@ -32,6 +33,9 @@ from stallbook.sources.scratch import stash
 
 SUFFIX = ".warc.zst"
 
+# An archive ends with the record that takes it to this size. A reading task holds one archive at a time.
+ARCHIVE_BYTES = 64 << 20
+
 # The profile by which the standard marks a revisit whose payload equals an earlier record's.
 SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
@@ -49,14 +53,25 @@ RECORD_SCHEMA = (
 # Every row therefore ends in a skippable frame whose one byte of content that line feed becomes.
 _ROW_END = skippable_frame(b"\n")[:-1]
 
+# The writer starts a new file after a fixed number of rows, so every archive is handed to it as this many.
+_ARCHIVE_ROWS = 64
+
+_RENAMING_THREADS = 32
+
 
 def write_archives(
-    pages: DataFrame, folder: str, captured_at: datetime, revisit_bytes: int = 0, level: int = 3
+    pages: DataFrame,
+    folder: str,
+    captured_at: datetime,
+    revisit_bytes: int = 0,
+    level: int = 3,
+    archive_bytes: int = ARCHIVE_BYTES,
 ) -> None:
     """Write one record per row of `pages` (`page_id`, `url`, `html`) into archives in a new folder.
 
     Of pages with equal payloads of at least `revisit_bytes`, that with the largest id is a response
-    and the others revisit it. Each partition of the pages becomes one archive.
+    and the others revisit it. However large a partition of the pages is, it becomes archives of
+    about `archive_bytes`, each of which leads with the dictionary and so can be read alone.
 
     A null `html` is an empty payload, and one of any length is written whole. A null or empty `url`
     is written as `about:blank`, and control characters in one are percent-encoded. Repeated rows
@@ -77,19 +92,38 @@ def write_archives(
         trained = zstandard.ZstdCompressionDict(dictionary) if dictionary else None
         encoder = zstandard.ZstdCompressor(level, dict_data=trained, write_checksum=True)
         lead = skippable_frame(zstandard.compress(dictionary), DICTIONARY_MAGIC) if dictionary else b""
-        for batch in batches:
-            for part in slices(batch["payload"]):
-                frames = [encoder.compress(_as_record(row, date)) for row in batch[part].to_pylist()]
-                yield pa.record_batch({"frames": [b"".join([lead, *frames, _ROW_END])]})
-                lead = b""
+        rows = (row for batch in batches for part in slices(batch["payload"]) for row in batch[part].to_pylist())
+        for content in _archive_rows((encoder.compress(_as_record(row, date)) for row in rows), lead, archive_bytes):
+            yield pa.record_batch({"frames": [content]})
 
     frames = _with_responses(pages, revisit_bytes).mapInArrow(as_frames, "frames binary")
-    frames.select(F.col("frames").cast("string")).write.text(folder, compression="none", lineSep="\n")
-    files = Files(spark, folder)
-    for name in files.names(folder, "part-*.txt"):
+    writer = frames.select(F.col("frames").cast("string")).write.option("maxRecordsPerFile", _ARCHIVE_ROWS)
+    writer.text(folder, compression="none", lineSep="\n")
+    _name_archives(Files(spark, folder), folder)
+
+
+def _archive_rows(frames: Iterator[bytes], lead: bytes, archive_bytes: int) -> Iterator[bytes]:
+    """The frames as archives that start with `lead`, each cut between frames into `_ARCHIVE_ROWS` rows."""
+    for first in frames:
+        held, size = [lead, first], len(lead) + len(first)
+        for row in range(1, _ARCHIVE_ROWS + 1):
+            while size * _ARCHIVE_ROWS < row * archive_bytes and (frame := next(frames, None)):
+                held.append(frame)
+                size += len(frame)
+            yield b"".join([*held, _ROW_END])
+            held = []
+
+
+def _name_archives(files: Files, folder: str) -> None:
+    """Give the written files their suffix, many at a time, since each costs a round trip to the file system."""
+
+    def rename(name: str) -> None:
         if files.size(f"{folder}/{name}"):
             files.rename(f"{folder}/{name}", f"{folder}/{name.removesuffix('.txt')}{SUFFIX}")
 
+    with ThreadPoolExecutor(_RENAMING_THREADS) as pool:
+        list(pool.map(rename, files.names(folder, "part-*.txt")))
+
 
 def _with_responses(pages: DataFrame, revisit_bytes: int) -> DataFrame:
     """Add to the pages whose payload repeats the page that is its `response`.

@@ -16,7 +16,7 @@ from stallbook.llm.warc import capture_index, read_archives, write_archives
 from stallbook.llm.warc_records import CorruptArchive, parse_record, read_records
 from stallbook.sources.frames import small_frame
 from tests.llm.texts import LONG_TEXT, prose, with_clashing_columns
-from tests.support import records
+from tests.support import records, settings
 
 CAPTURED = datetime(2025, 1, 2, tzinfo=UTC)
 RECORD = (
@@ -58,6 +58,23 @@ def test_pages_come_back_exactly_from_archives_that_lead_with_their_dictionary(s
     assert held == len(rows)
 
 
+def test_a_large_partition_becomes_bounded_archives_that_can_each_be_read_alone(spark, tmp_path):
+    rows = [(number, f"https://example.org/{number}", f"<p>{prose(number)}</p>") for number in range(600)]
+    # The session's own limit must not part records from their dictionary.
+    with settings(spark, {"spark.sql.files.maxRecordsPerFile": 1}):
+        write_archives(pages(spark, rows).coalesce(1), f"{tmp_path}/out", CAPTURED, archive_bytes=80_000)
+    archives = [file.read_bytes() for file in sorted((tmp_path / "out").glob("*.warc.zst"))]
+    assert len(archives) > 3 and all(80_000 <= len(archive) < 82_000 for archive in archives[:-1])
+    assert [payload for archive in archives for payload in outcomes(archive)] == [html.encode() for *_, html in rows]
+
+
+def test_a_record_above_the_size_of_an_archive_is_written_whole(spark, tmp_path):
+    rows = [(1, None, LONG_TEXT), (2, None, "short")]
+    write_archives(pages(spark, rows).coalesce(1), f"{tmp_path}/out", CAPTURED, archive_bytes=1000)
+    archives = [outcomes(file.read_bytes(), 1 << 30) for file in sorted((tmp_path / "out").glob("*.warc.zst"))]
+    assert archives == [[LONG_TEXT.encode()], [b"short"]]
+
+
 def test_odd_pages_and_their_revisits(spark, large, tmp_path):
     tricky = "é\r\n\r\nWARC/1.1\r\n\r\n"
     rows = [
