@@ -21,7 +21,8 @@ class DigestIndex:
     It is a Parquet table, bucketed and sorted by digest, so joining a batch to it never shuffles
     the index. The folder describes itself and can be opened from any later session. `buckets` counts
     only when the index is new, and defaults to the session's shuffle partitions: allow one for every
-    few million texts that it will ever hold. Only one job at a time may add to an index.
+    few million texts, and go on with a `compacted` copy when they are more. Only one job at a time
+    may add to an index.
     """
 
     def __init__(self, spark: SparkSession, location: str, buckets: int | None = None):
@@ -51,6 +52,16 @@ class DigestIndex:
         """Append the unseen ones of entries with distinct digests, as one sorted file per bucket."""
         self.unseen(entries.select("digest", "keep_id")).write.insertInto(self.table)
 
+    def compacted(self, location: str, buckets: int | None = None) -> DigestIndex:
+        """A copy in a new folder, with one sorted file for each of its `buckets`, by default as many as here.
+
+        Every batch adds a file per bucket, and an index may outgrow its buckets; this mends both.
+        The index itself stays as it is, and a copy that was interrupted can be made again.
+        """
+        copy = DigestIndex(self.spark, location, buckets or self.buckets)
+        copy.add(self.entries())
+        return copy
+
 
 def exact_duplicate_groups(docs: DataFrame, index: DigestIndex | None = None) -> DataFrame:
     """Add a batch to the index, or to a new one, and tell for each of its rows which document stays.

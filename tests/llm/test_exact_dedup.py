@@ -52,6 +52,20 @@ def test_the_index_is_bucketed_and_sorted_and_never_shuffled(spark, tmp_path):
     assert re.search("SortMergeJoin .*LeftAnti", plan) and plan.count("Exchange") == 1
 
 
+def test_a_compacted_index_has_one_sorted_file_per_bucket_and_knows_every_text(spark, tmp_path):
+    index = DigestIndex(spark, f"{tmp_path}/old", buckets=2)
+    for first in (0, 100):
+        exact_duplicate_groups(documents(spark, {number: str(number) for number in range(first, first + 100)}), index)
+    for buckets in (2, 5):
+        index.compacted(f"{tmp_path}/{buckets}", buckets)
+        copy = index.compacted(f"{tmp_path}/{buckets}", buckets)
+        digests = [pq.read_table(file)["digest"].to_pylist() for file in tmp_path.glob(f"{buckets}/*.parquet")]
+        assert len(digests) == buckets and all(bucket == sorted(bucket) for bucket in digests)
+        assert records(copy.entries()) == records(index.entries())
+    later = exact_duplicate_groups(documents(spark, {500: "1 5 0", 501: "new"}), copy)
+    assert records(later, "doc_id", "keep_id") == [(500, 150), (501, 501)]
+
+
 def test_odd_rows(spark):
     groups = exact_duplicate_groups(odd_documents(spark))
     assert records(groups, *VERDICT) == [
