@@ -71,8 +71,8 @@ def plan_mixture(docs: DataFrame, recipe: Recipe) -> DataFrame:
     Returns `doc_id`, `size` (its words), `source_size`, `target` (its source's, in words), `taken`
     (its words in the mix, repeats counted), `source`, `rate` and `copies`.
     """
-    sizes = stash(_sizes(docs))
-    planned = _with_rates(sizes, _source_rates(sizes, recipe)).withColumn("copies", _copies(recipe))
+    sizes = stash(docs.select(doc_id(), _source(), _size(), _draw(recipe)))
+    planned = _with_rates(sizes, _source_rates(sizes, recipe)).withColumn("copies", _copies())
     return planned.selectExpr(
         "doc_id", "size", "source_size", "target", "size * copies AS taken", "source", "rate", "copies"
     )
@@ -83,23 +83,26 @@ def mix_sources(docs: DataFrame, recipe: Recipe) -> DataFrame:
 
     A source's rate is its target over its size. Each of its rows comes floor(rate) times, and once
     more with the probability that is left. A hash of the seed and the id decides that, so reruns
-    agree, and repeated rows, which each count, come equally often. So do all rows without an id.
+    agree, and repeated rows, which each count, come equally often. A row without an id draws by its text.
 
     Null is a source like any other. Words are counted over the whole text, and a null text has none.
     A source without words has the rate 0. An empty table gives no rows.
     """
-    rows = docs.select(doc_id(), _source(), F.struct("*").alias("document"))
-    rated = _with_rates(rows, _source_rates(_sizes(docs), recipe))
-    return rated.select("document", F.explode(F.array_repeat(F.lit(0), _copies(recipe)))).select("document.*")
+    rows = docs.select(_source(), _draw(recipe), F.struct("*").alias("document"))
+    rated = _with_rates(rows, _source_rates(docs.select(_source(), _size()), recipe))
+    return rated.select("document", F.explode(F.array_repeat(F.lit(0), _copies()))).select("document.*")
 
 
 def _source() -> Column:
     return F.col("source").cast("string").alias("source")
 
 
-def _sizes(docs: DataFrame) -> DataFrame:
-    words = F.regexp_count(whole_text(), F.lit(f"[^{WHITE_SPACE}]+"))
-    return docs.select(doc_id(), _source(), words.cast("long").alias("size"))
+def _size() -> Column:
+    return F.regexp_count(whole_text(), F.lit(f"[^{WHITE_SPACE}]+")).cast("long").alias("size")
+
+
+def _draw(recipe: Recipe) -> Column:
+    return uniform(recipe.seed, doc_id(), F.when(F.isnull("doc_id"), whole_text())).alias("draw")
 
 
 def _source_rates(sizes: DataFrame, recipe: Recipe) -> DataFrame:
@@ -131,10 +134,10 @@ def _words_per_weight(sources: DataFrame, budget: float) -> float:
 def _with_rates(rows: DataFrame, rates: DataFrame) -> DataFrame:
     few = for_broadcast(rates, BROADCAST_BYTES)
     if few is None:
-        return null_safe_lookup(rows, rates, Skew(rows).hot(["source"]), "doc_id", "inner")
-    return null_safe_lookup(rows, few, HotKeys(("source",)), "doc_id", "inner")
+        return null_safe_lookup(rows, rates, Skew(rows).hot(["source"]), "draw", "inner")
+    return null_safe_lookup(rows, few, HotKeys(("source",)), "draw", "inner")
 
 
-def _copies(recipe: Recipe) -> Column:
+def _copies() -> Column:
     whole = F.floor("rate")
-    return (whole + (uniform(recipe.seed, F.col("doc_id")) < F.col("rate") - whole).cast("int")).cast("int")
+    return (whole + (F.col("draw") < F.col("rate") - whole).cast("int")).cast("int")

@@ -53,6 +53,14 @@ def test_copies_are_the_rate_rounded_by_a_repeatable_draw(spark):
     assert mixed == Counter(dict(records(plan, "doc_id", "copies")))
 
 
+def test_rows_without_an_id_draw_each_on_their_own(spark):
+    docs = documents(spark, [(None, f"word {number}", "web" if number % 4 else "books") for number in range(4000)])
+    recipe = Recipe(weights_by_name({"books": 3, "web": 2}))
+    copies = dict(records(plan_mixture(docs, recipe).groupBy("source").sum("copies")))
+    assert copies == pytest.approx({"books": 2400, "web": 1600}, rel=0.05)
+    assert dict(records(mix_sources(docs, recipe).groupBy("source").count())) == copies
+
+
 def test_a_mix_that_its_sources_cannot_fill_stays_smaller(spark):
     docs = documents(spark, [(1, "w", None), (2, "w " * 99, "unwanted")])
     assert records(mix_sources(docs, Recipe(weights_by_name({None: 1}))), "doc_id") == [(1,)] * 3
