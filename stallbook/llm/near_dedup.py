@@ -9,7 +9,8 @@ A bucket is never expanded into all its pairs, and yet no link that matters is l
   most central one, which settles nearly every real group.
 * A crowded bucket that is still unsettled holds many near misses, which estimates cannot tell from
   links. Its members are sorted anew by their rarest shingles, of which similar sets must share one
-  (the prefix and position filters of Xiao et al., "Efficient Similarity Joins", 2008).
+  (the prefix and position filters of Xiao et al., "Efficient Similarity Joins", 2008). Those who
+  can have no partner in such a bucket leave it, so pages that only share a template never meet.
 * Each further pass takes some members outside a bucket's largest component as pivots, compares them
   with the members of other components and retires them, until a single component is left.
 """
@@ -135,7 +136,7 @@ def _without_crowds(unsettled: DataFrame, texts: DataFrame, scheme: MinHash) ->
     if crowd.isEmpty():
         return unsettled
     rarest = _rarest_shingles(lookup(texts, broadcast_if_small(crowd.select("node")), "node", "left_semi"), scheme)
-    regrouped = _unsettled(stash(lookup(rarest, crowd, ["node", "n_shingles"])))
+    regrouped = _unsettled(stash(lookup(_within_reach(stash(rarest)), crowd, ["node", "n_shingles"])))
     others = unsettled.where(~is_crowded)
     return others if regrouped is None else others.unionByName(regrouped)
 
@@ -163,6 +164,18 @@ def _rarest_shingles(texts: DataFrame, scheme: MinHash) -> DataFrame:
     return rarest.select("bucket", "node", "n_shingles", partner.alias("largest_partner"))
 
 
+def _within_reach(entries: DataFrame) -> DataFrame:
+    """The stored entries whose sizes allow a link in their bucket, told from one aggregate per bucket.
+
+    The smaller end of any link admits a partner of its own size. So each end must admit the
+    smallest of such members, and be no larger than the largest partner that any of them admits.
+    """
+    smaller_ends = entries.where("largest_partner >= n_shingles").groupBy("bucket")
+    limits = stash(smaller_ends.agg(F.min("n_shingles").alias("smallest"), F.max("largest_partner").alias("reach")))
+    limited = sized_lookup(entries, limits, "bucket", Skew(entries), "node")
+    return limited.where("largest_partner >= smallest AND n_shingles <= reach").select(entries.columns)
+
+
 def _with_pivots(unsettled: DataFrame, pivots: int) -> DataFrame:
     """Mark about `pivots` members of each bucket, and the buckets in which these leave nothing to compare."""
     is_main = F.col("component") == F.col("main")

@@ -87,6 +87,48 @@ def test_a_large_group_is_linked_by_few_comparisons(spark, large, monkeypatch):
     assert sum(compared) < 6 * len(texts)
 
 
+@pytest.fixture
+def meetings(monkeypatch) -> list[int]:
+    """For each pass, how often a member meets a pivot in a bucket, before any filter."""
+    counted, candidate_pairs = [], near_dedup._candidate_pairs
+
+    def counting(marked, scheme):
+        per_bucket = marked.groupBy("bucket").agg((F.count("*") * F.count_if("is_pivot")).alias("meetings"))
+        counted.append(per_bucket.agg(F.sum("meetings")).first()[0] or 0)
+        return candidate_pairs(marked, scheme)
+
+    monkeypatch.setattr(near_dedup, "_candidate_pairs", counting)
+    monkeypatch.setattr(near_dedup, "CROWD", 1)
+    return counted
+
+
+def test_pages_that_only_share_a_template_do_not_meet_each_other(spark, large, meetings):
+    # Any two pages have 75 % in common, but for the last, which is a near copy of page 7.
+    texts = {page: f"{numbered(0, 120)} {numbered(1000 + 20 * page, 1019 + 20 * page)}" for page in range(300)}
+    texts[300] = f"{texts[7]} more"
+    found = records(near_duplicate_groups(documents(spark, texts), MinHash(shingle_words=2)))
+    assert found == groups_from_all_pairs(texts, 2)
+    assert [(doc_id, component) for doc_id, _, component, kept in found if not kept] == [(300, 7)]
+    assert sum(meetings[1:]) < len(texts)
+
+
+def test_two_large_groups_just_short_of_each_other_do_not_meet_pairwise(spark, meetings):
+    originals = [f"{numbered(0, 140)} {numbered(first, first + 19)}" for first in (1000, 2000)]
+    texts = {number: f"{originals[number % 2]} n{number}" for number in range(300)}
+    found = records(near_duplicate_groups(documents(spark, texts), MinHash(shingle_words=2)))
+    assert [component for _, _, component, _ in found] == [0, 1] * 150
+    assert sum(meetings[1:]) < len(texts)
+
+
+def test_leaving_buckets_by_size_loses_no_pair_that_the_sizes_allow(spark):
+    chance = random.Random(0)
+    entries = [(node % 60, node, chance.randint(80, 100), chance.randint(65, 95)) for node in range(300)]
+    names = ("bucket", "node", "n_shingles", "largest_partner")
+    rows = small_frame(spark, [dict(zip(names, entry)) for entry in entries], ", ".join(f"{n} long" for n in names))
+    pairs = [(a, b) for a, b in combinations(entries, 2) if a[0] == b[0] and a[2] <= b[3] and b[2] <= a[3]]
+    assert pairs and {end for pair in pairs for end in pair} <= set(records(near_dedup._within_reach(rows))) < {*entries}
+
+
 @pytest.mark.parametrize("bits", [1, 2, 4])
 def test_estimates_are_corrected_for_chance_collisions(spark, bits):
     scheme = MinHash(shingle_words=1, bands=250 // bits, band_rows=7, bits=bits)
