@@ -11,8 +11,9 @@ A bucket is never expanded into all its pairs, and yet no link that matters is l
   links. Its members are sorted anew by their rarest shingles, of which similar sets must share one
   (the prefix and position filters of Xiao et al., "Efficient Similarity Joins", 2008). Those who
   can have no partner in such a bucket leave it, so pages that only share a template never meet.
-* Each further pass takes some members outside a bucket's largest component as pivots, compares them
-  with the members of other components and retires them, until a single component is left.
+* Each further pass takes as pivots the member that admits the most partners, and some from outside the
+  bucket's largest component. It compares them with the members of other components and retires them,
+  until a single component is left.
 """
 
 from __future__ import annotations
@@ -115,15 +116,20 @@ def _bucket_members(originals: DataFrame, texts: DataFrame, scheme: MinHash) ->
 def _unsettled(members: DataFrame) -> DataFrame | None:
     """The members of the buckets that hold several components, if there are any.
 
-    Each gets its bucket's `size`, the `main` component there and the number of `outsiders` to that.
+    Each gets its bucket's `size`, the `main` component there, the number of `outsiders` to that, and
+    the `hub`: the member that admits the largest partners for its own size.
     """
+    leeway = F.col("largest_partner") - F.col("n_shingles")
     components = members.groupBy("bucket", "component").agg(
-        F.count("*").alias("members"), F.max("centrality").alias("centrality")
+        F.count("*").alias("members"),
+        F.max("centrality").alias("centrality"),
+        F.max(F.struct(leeway, "node")).alias("hub"),
     )
     buckets = components.groupBy("bucket").agg(
         F.sum("members").alias("size"),
         F.max(F.struct("members", "centrality", "component"))["component"].alias("main"),
         (F.sum("members") - F.max("members")).alias("outsiders"),
+        F.max("hub")["node"].alias("hub"),
     )
     buckets = stash(buckets.where("outsiders > 0"))
     return None if buckets.isEmpty() else stash(sized_lookup(members, buckets, "bucket", Skew(members), "node"))
@@ -180,7 +186,7 @@ def _with_pivots(unsettled: DataFrame, pivots: int) -> DataFrame:
     """Mark about `pivots` members of each bucket, and the buckets in which these leave nothing to compare."""
     is_main = F.col("component") == F.col("main")
     is_drawn = F.pmod(F.xxhash64("node", F.lit(pivots)), F.col("outsiders")) < pivots
-    is_pivot = is_main if pivots == 1 else ~is_main & is_drawn
+    is_pivot = is_main if pivots == 1 else (~is_main & is_drawn) | (F.col("node") == F.col("hub"))
     return unsettled.withColumns({"is_pivot": is_pivot, "is_last_pass": F.col("outsiders") <= pivots})
 
 

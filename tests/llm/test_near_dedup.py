@@ -112,6 +112,17 @@ def test_pages_that_only_share_a_template_do_not_meet_each_other(spark, large, m
     assert sum(meetings[1:]) < len(texts)
 
 
+def test_the_barest_page_of_a_template_links_the_others_in_one_pass(spark, meetings, monkeypatch):
+    monkeypatch.setattr(near_dedup, "PIVOT_GROWTH", 2)
+    # Only page 0 has few enough words of its own to be similar to any other, and then not to the longest ones.
+    own_words = {page: 20 + page % 3 for page in range(1, 300)} | {0: 9}
+    template = numbered(0, 120)
+    texts = {page: f"{template} {numbered(200 + 30 * page, 199 + 30 * page + n)}" for page, n in own_words.items()}
+    found = records(near_duplicate_groups(documents(spark, texts), MinHash(shingle_words=2)))
+    assert found == groups_from_all_pairs(texts, 2) and sum(kept for *_, kept in found) == 101
+    assert len(meetings) == 2
+
+
 def test_two_large_groups_just_short_of_each_other_do_not_meet_pairwise(spark, meetings):
     originals = [f"{numbered(0, 140)} {numbered(first, first + 19)}" for first in (1000, 2000)]
     texts = {number: f"{originals[number % 2]} n{number}" for number in range(300)}
@@ -126,7 +137,8 @@ def test_leaving_buckets_by_size_loses_no_pair_that_the_sizes_allow(spark):
     names = ("bucket", "node", "n_shingles", "largest_partner")
     rows = small_frame(spark, [dict(zip(names, entry)) for entry in entries], ", ".join(f"{n} long" for n in names))
     pairs = [(a, b) for a, b in combinations(entries, 2) if a[0] == b[0] and a[2] <= b[3] and b[2] <= a[3]]
-    assert pairs and {end for pair in pairs for end in pair} <= set(records(near_dedup._within_reach(rows))) < {*entries}
+    staying = set(records(near_dedup._within_reach(rows)))
+    assert pairs and {end for pair in pairs for end in pair} <= staying < set(entries)
 
 
 @pytest.mark.parametrize("bits", [1, 2, 4])
