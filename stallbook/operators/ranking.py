@@ -33,6 +33,23 @@ def most_frequent(rows: DataFrame, group: Sequence[str], value: str, count: str,
     return leaders(counts, group, value, count, keep_ties)
 
 
+def most_frequent_of_each(rows: DataFrame, group: Sequence[str], **counts: str) -> DataFrame:
+    """One row per group with the commonest value of several columns, from a single pass over the rows.
+
+    `counts` names for each such column the one that tells how often its value came. Null competes like
+    any other value, and the smallest wins a tie (text in byte order, null last).
+    """
+    cells = rows.groupingSets([[*group, value] for value in counts], *group, *counts)
+    tallies = cells.agg(F.count("*").alias("_count"), *(F.grouping(value).alias(f"_no_{value}") for value in counts))
+
+    def winner(value: str) -> Column:
+        standing = F.struct(-F.col("_count"), F.isnull(value), value, F.col("_count").alias(counts[value]))
+        return F.min(F.when(F.col(f"_no_{value}") == 0, standing)).alias(f"_best_{value}")
+
+    winners = tallies.groupBy(*group).agg(*map(winner, counts))
+    return winners.select(*group, *(f"_best_{value}.{name}" for value in counts for name in (value, counts[value])))
+
+
 def count_most_frequent(rows: DataFrame, group: Sequence[str], value: str, ties: str) -> DataFrame:
     """How many values share first place in each group. However many they are, no task has to see them all."""
     histogram = rows.groupBy(*group, value).count().groupBy(*group, "count").agg(F.count("*").alias(ties))

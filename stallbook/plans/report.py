@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from stallbook.functions.dates import report_period
 from stallbook.functions.money import mean_price, platform_fee, total
 from stallbook.operators.medians import aggregate_with_median
-from stallbook.operators.ranking import most_frequent
+from stallbook.operators.ranking import most_frequent, most_frequent_of_each
 from stallbook.operators.skew import SALT, Skew
 from stallbook.plans.changes import DIMENSION_STAMPS
 from stallbook.plans.star import Warehouse, stamp_of
@@ -115,6 +115,11 @@ def top_craftsmen(sales: DataFrame, group: list[str], keep_ties: bool) -> DataFr
     return most_frequent(sales, group, "craftsman_id", "craftsman_orders", keep_ties)
 
 
+def sole_favourites(sales: DataFrame, group: list[str]) -> DataFrame:
+    """`top_categories` and `top_craftsmen` without ties, side by side, from one pass over the sales."""
+    return most_frequent_of_each(sales, group, product_type="category_orders", craftsman_id="craftsman_orders")
+
+
 def customer_report(
     warehouse: Warehouse, shape: ReportShape = ReportShape(), stamps: Sequence[str] = DIMENSION_STAMPS
 ) -> DataFrame:
@@ -131,20 +136,32 @@ def customer_report(
     sales = sales.withColumns({"loaded_at": F.greatest(*sale_stamps), "_month": any_month})
 
     group = ["customer_id", "_month"] if shape.favourites_per == "month" else ["customer_id"]
-    categories = top_categories(sales, group, shape.keep_ties).withColumnRenamed("product_type", FAVOURITES[0])
-    craftsmen = top_craftsmen(sales, group, shape.keep_ties).withColumnRenamed("craftsman_id", FAVOURITES[1])
     figures = monthly_figures(sales, warehouse.skew, ["loaded_at"]).withColumn("_month", any_month)
     # The favourites are sorted by customer already, and the customers are too wide to broadcast on a guess.
     customers = warehouse.customers.hint("merge")
-    if shape.keep_ties and (hot := warehouse.skew.hot(["customer_id"])):
-        # A large customer may have any number of tied craftsmen, so these are spread before they are multiplied.
-        rest = hot.replicate(figures.join(categories.join(customers, "customer_id"), group))
-        report = rest.join(hot.salt(craftsmen, FAVOURITES[1]), [*group, SALT])
+    if shape.keep_ties:
+        report = _with_tied_favourites(figures, sales, customers, group, warehouse.skew)
     else:
-        report = figures.join(categories.join(craftsmen, group).join(customers, "customer_id"), group)
+        report = figures.join(sole_favourites(sales, group).join(customers, "customer_id"), group)
+    report = report.withColumnsRenamed(dict(zip(("product_type", "craftsman_id"), FAVOURITES)))
     return report.select(*MART.version_columns, F.greatest("loaded_at", STAMP).alias("loaded_at"))
 
 
+def _with_tied_favourites(
+    figures: DataFrame, sales: DataFrame, customers: DataFrame, group: list[str], skew: Skew
+) -> DataFrame:
+    """The figures with their customer, once for every pair of a leading category and a leading craftsman.
+
+    Each favourite scans the few columns it needs, which costs less than a further shuffle of shared counts.
+    """
+    categories, craftsmen = (top(sales, group, keep_ties=True) for top in (top_categories, top_craftsmen))
+    if not (hot := skew.hot(["customer_id"])):
+        return figures.join(categories.join(craftsmen, group).join(customers, "customer_id"), group)
+    # A large customer may have any number of tied craftsmen, so these are spread before they are multiplied.
+    rest = hot.replicate(figures.join(categories.join(customers, "customer_id"), group))
+    return rest.join(hot.salt(craftsmen, "craftsman_id"), [*group, SALT])
+
+
 def violations(columns: Sequence[str]) -> Column:
     """The mart's rules that a report row breaks, as (column_name, problem) pairs; null if none."""
     rules = [(name, "null", f"{name} IS NULL") for name in columns if name not in MART_NULLABLE]

@@ -13,7 +13,7 @@ from stallbook.functions.dates import median_days, month_number, month_start, re
 from stallbook.functions.money import TOTAL_TYPE, or_zero, total
 from stallbook.operators.ordered import sum_before, with_running
 from stallbook.operators.ranking import top_rows
-from stallbook.plans.report import known_figures, top_categories, top_craftsmen
+from stallbook.plans.report import known_figures, sole_favourites, top_categories, top_craftsmen
 from stallbook.plans.star import Warehouse
 from stallbook.sources.scratch import stash
 
@@ -47,9 +47,8 @@ def customer_top_craftsmen(spark: SparkSession, data_dir: str) -> DataFrame:
 def monthly_favourites(spark: SparkSession, data_dir: str) -> DataFrame:
     """One favourite category and one favourite craftsman per customer and month. Ties go to the smallest."""
     warehouse = Warehouse.at(spark, data_dir).dated()
-    sales = warehouse.sales(*_BY_MONTH, "product_type", "craftsman_id", shared=True)
-    categories, craftsmen = (top(sales, _BY_MONTH, keep_ties=False) for top in (top_categories, top_craftsmen))
-    return warehouse.of_known_customers(categories.join(craftsmen, _BY_MONTH)).select(
+    sales = warehouse.sales(*_BY_MONTH, "product_type", "craftsman_id")
+    return warehouse.of_known_customers(sole_favourites(sales, _BY_MONTH)).select(
         "customer_id",
         report_period("month").alias("report_period"),
         F.col("product_type").alias("top_product_category"),

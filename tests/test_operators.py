@@ -16,7 +16,7 @@ from stallbook.operators.graphs import bipartite_pagerank, component_roots
 from stallbook.operators.joins import lookup, missing_from, salted_lookup
 from stallbook.operators.medians import aggregate_with_median
 from stallbook.operators.ordered import as_of, min_after, runs, sum_before, with_consecutive_ids, with_running
-from stallbook.operators.ranking import most_frequent
+from stallbook.operators.ranking import most_frequent, most_frequent_of_each
 from stallbook.operators.skew import Skew
 from stallbook.sources.frames import small_frame
 from stallbook.sources.scratch import stash
@@ -192,3 +192,13 @@ def test_side_by_side_finishes_every_step_before_it_raises(spark):
     with pytest.raises(ZeroDivisionError):
         side_by_side(spark, lambda: 1 / 0, lambda: finished.append(spark.range(3).count()))
     assert finished == [3]
+
+
+def test_the_commonest_values_of_two_columns_are_counted_apart_and_null_loses_ties(spark):
+    rows = spark.sql(
+        "FROM VALUES (1, 'b', 7), (1, 'B', 7), (1, NULL, 5), (2, NULL, 9), (2, NULL, 8), (2, 'a', NULL), "
+        "(NULL, 'a', NULL) AS orders(owner, kind, maker) SELECT *"
+    )
+    found = most_frequent_of_each(rows, ["owner"], kind="of_kind", maker="of_maker")
+    assert found.columns == ["owner", "kind", "of_kind", "maker", "of_maker"]
+    assert records(found) == [(None, "a", 1, None, 1), (1, "B", 1, 7, 2), (2, None, 2, 8, 1)]

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from stallbook import reports
 from stallbook.crosscheck import sql_for
+from stallbook.jobs import preview
 from stallbook.operators import sizing
 from stallbook.operators.merge import merge
 from stallbook.operators.ranking import greatest_per_key
@@ -41,6 +42,30 @@ def test_losers_for_a_favourite_drop_out_before_the_shuffle(spark, odd_dir):
     assert re.search(r"WindowGroupLimit .* Partial", plan_of(reports.customer_top_craftsmen(spark, odd_dir)))
 
 
+def test_both_favourites_come_from_one_pass_over_the_facts(spark, odd_dir):
+    def fact_scans(rows) -> int:
+        return len(re.findall(r"Location: .*/f_order.parquet", plan_of(rows, "formatted")))
+
+    assert fact_scans(reports.monthly_favourites(spark, odd_dir)) == 1
+    assert fact_scans(customer_report(Warehouse.at(spark, odd_dir))) == 2
+
+
+def test_the_preview_reads_the_export_once_per_table(spark, odd_dir, monkeypatch):
+    scans, outcome = {}, preview._outcome
+
+    def counting(stored, offered, table):
+        rows = outcome(stored, offered, table)
+        leaves = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+        lines = [leaves.apply(number).simpleString(100) for number in range(leaves.size())]
+        scans[table] = sum(bool(re.match(r"Relation .*craftsman_name.*product_name", line)) for line in lines)
+        return rows
+
+    monkeypatch.setattr(preview, "_outcome", counting)
+    preview.warehouse_load_preview(spark, odd_dir)
+    # A dimension's one pass fills a cache, from which its own counts and the facts' lookups read.
+    assert scans == {**dict.fromkeys(DIMENSIONS, 0), FACTS: 1}
+
+
 def test_date_filters_reach_the_files(spark, odd_dir):
     plan = plan_of(reports.cohort_retention(spark, odd_dir), "formatted")
     assert re.search(r"PushedFilters: \[.*IsNotNull\(order_created_date\)", plan)
