@@ -107,7 +107,7 @@ def _dedup(spark: SparkSession, options: Namespace) -> DataFrame:
 
 def _compact_index(spark: SparkSession, options: Namespace) -> None:
     """Copy an index of digests into one sorted file per bucket."""
-    DigestIndex(spark, options.input).compacted(options.output, options.buckets)
+    DigestIndex.existing(spark, options.input).compacted(options.output, options.buckets)
 
 
 def _near_dedup(spark: SparkSession, options: Namespace) -> DataFrame:

@@ -14,6 +14,8 @@ from stallbook.operators.skew import Skew, row_position
 from stallbook.sources.files import Files
 from stallbook.sources.scratch import new_folder, stash
 
+_LAYOUT_FILE = "_layout.json"
+
 
 class DigestIndex:
     """The `digest` of every text seen so far, with the `keep_id` of the document that stays for it.
@@ -27,7 +29,7 @@ class DigestIndex:
 
     def __init__(self, spark: SparkSession, location: str, buckets: int | None = None):
         files = Files(spark, location)
-        layout = f"{files.location}/_layout.json"
+        layout = f"{files.location}/{_LAYOUT_FILE}"
         if not files.exists(layout):
             files.create_text(layout, json.dumps({"buckets": buckets or shuffle_tasks(spark.range(0))}))
         self.spark = spark
@@ -39,6 +41,13 @@ class DigestIndex:
             f"CLUSTERED BY (digest) SORTED BY (digest) INTO {self.buckets} BUCKETS LOCATION '{quoted}'"
         )
 
+    @classmethod
+    def existing(cls, spark: SparkSession, location: str) -> DigestIndex:
+        """The index in a folder. Raises FileNotFoundError rather than starting an empty one."""
+        if not Files(spark, location).exists(f"{location}/{_LAYOUT_FILE}"):
+            raise FileNotFoundError(f"There is no digest index at {location}.")
+        return cls(spark, location)
+
     def entries(self) -> DataFrame:
         """The index as it is now, for a sort-merge join."""
         self.spark.catalog.refreshTable(self.table)

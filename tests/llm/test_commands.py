@@ -44,6 +44,8 @@ def test_a_compacted_index_goes_on_deduplicating(spark, tmp_path, step):
     step("dedup", "first", "first-kept", "--index", f"{tmp_path}/index")
     kept = step("dedup", "second", "second-kept", "--index", step("compact-index", "index", "grown", "--buckets", 7))
     assert records(spark.read.parquet(kept), "doc_id") == [(3,)]
+    with pytest.raises(FileNotFoundError):
+        step("compact-index", "mistyped", "empty")
 
 
 def test_passages_notices_and_shards(spark, tmp_path, step):
