@@ -63,6 +63,7 @@ def _parser() -> ArgumentParser:
     mixing.add_argument("--budget", type=float, default=Recipe.budget, help="the mix's words over the input's")
     mixing.add_argument("--max-repeats", type=float, default=Recipe.max_repeats)
     mixing.add_argument("--seed", type=int, default=Recipe.seed)
+    mixing.add_argument("--tries", type=int, default=Recipe.tries, help="draws per source, of which the closest counts")
 
     packing = command("pack", _pack)
     packing.add_argument("--tokenizer", required=True, help="a tokenizer file that every executor can open")
@@ -127,7 +128,8 @@ def _scan_licenses(spark: SparkSession, options: Namespace) -> DataFrame:
 
 def _mix(spark: SparkSession, options: Namespace) -> DataFrame:
     """Repeat or thin each source to its weight. Sources without a weight are left out."""
-    recipe = Recipe(weights_by_name(dict(options.weight)), options.budget, options.max_repeats, options.seed)
+    weigh = weights_by_name(dict(options.weight))
+    recipe = Recipe(weigh, options.budget, options.max_repeats, options.seed, options.tries)
     return mix_sources(spark.read.parquet(options.input), recipe)
 
 

@@ -57,12 +57,21 @@ class Recipe:
 
     No source gives more than `max_repeats` times its own words. What it cannot give is shared among
     the others by weight; if they cannot either, the mix stays smaller.
+
+    Independent draws can miss the target of a small source by far. So each source is drawn with
+    `tries` seeds, and the one that comes closest counts. That shifts the chances of documents that
+    are a large part of their source; with a single try, every chance is exactly the rate's fraction.
     """
 
     weigh: Weigher
     budget: float = 1.0
     max_repeats: float = 3.0
     seed: int = 0
+    tries: int = 32
+
+    def __post_init__(self) -> None:
+        if self.tries < 1 or min(self.budget, self.max_repeats) < 0:
+            raise ValueError("A mix needs at least one try, and neither budget nor repeats below zero.")
 
 
 def plan_mixture(docs: DataFrame, recipe: Recipe) -> DataFrame:
@@ -71,8 +80,8 @@ def plan_mixture(docs: DataFrame, recipe: Recipe) -> DataFrame:
     Returns `doc_id`, `size` (its words), `source_size`, `target` (its source's, in words), `taken`
     (its words in the mix, repeats counted), `source`, `rate` and `copies`.
     """
-    sizes = stash(docs.select(doc_id(), _source(), _size(), _draw(recipe)))
-    planned = _with_rates(sizes, _source_rates(sizes, recipe)).withColumn("copies", _copies())
+    sizes = _measured(docs, recipe)
+    planned = _with_rates(sizes, _source_plans(sizes, recipe)).withColumn("copies", _copies(F.col("best_try")))
     return planned.selectExpr(
         "doc_id", "size", "source_size", "target", "size * copies AS taken", "source", "rate", "copies"
     )
@@ -82,15 +91,21 @@ def mix_sources(docs: DataFrame, recipe: Recipe) -> DataFrame:
     """The rows of `docs`, which also has a `source`, each as often as the mix takes it. Copies keep their id.
 
     A source's rate is its target over its size. Each of its rows comes floor(rate) times, and once
-    more with the probability that is left. A hash of the seed and the id decides that, so reruns
+    more with the probability that is left. A hash of its source's seed and its id decides that, so reruns
     agree, and repeated rows, which each count, come equally often. A row without an id draws by its text.
+    Of seeds that come equally close to the target, the first counts.
 
     Null is a source like any other. Words are counted over the whole text, and a null text has none.
     A source without words has the rate 0. An empty table gives no rows.
     """
     rows = docs.select(_source(), _draw(recipe), F.struct("*").alias("document"))
-    rated = _with_rates(rows, _source_rates(docs.select(_source(), _size()), recipe))
-    return rated.select("document", F.explode(F.array_repeat(F.lit(0), _copies()))).select("document.*")
+    rated = _with_rates(rows, _source_plans(_measured(docs, recipe), recipe))
+    copies = F.array_repeat(F.lit(0), _copies(F.col("best_try")))
+    return rated.select("document", F.explode(copies)).select("document.*")
+
+
+def _measured(docs: DataFrame, recipe: Recipe) -> DataFrame:
+    return stash(docs.select(doc_id(), _source(), _size(), _draw(recipe)))
 
 
 def _source() -> Column:
@@ -105,6 +120,16 @@ def _draw(recipe: Recipe) -> Column:
     return uniform(recipe.seed, doc_id(), F.when(F.isnull("doc_id"), whole_text())).alias("draw")
 
 
+def _source_plans(sizes: DataFrame, recipe: Recipe) -> DataFrame:
+    """The `_source_rates` with each source's `best_try`. All tries are summed in one pass over the sizes."""
+    rates = _source_rates(sizes, recipe)
+    taken = F.array(*(F.sum(F.col("size") * _copies(F.lit(number))) for number in range(recipe.tries)))
+    tried = _with_rates(sizes, rates).groupBy(*rates.columns).agg(taken.alias("taken"))
+    misses = F.transform("taken", lambda words: F.abs(words - F.col("target")))
+    best = F.array_position(misses, F.array_min(misses)) - 1
+    return stash(tried.select(*rates.columns, best.cast("int").alias("best_try")))
+
+
 def _source_rates(sizes: DataFrame, recipe: Recipe) -> DataFrame:
     """Per `source` its `source_size`, `target` and `rate`. The sources may be as many as the documents."""
     sources = recipe.weigh(stash(sizes.groupBy("source").agg(F.sum("size").alias("source_size"))))
@@ -138,6 +163,6 @@ def _with_rates(rows: DataFrame, rates: DataFrame) -> DataFrame:
     return null_safe_lookup(rows, few, HotKeys(("source",)), "draw", "inner")
 
 
-def _copies() -> Column:
-    whole = F.floor("rate")
-    return (whole + (F.col("draw") < F.col("rate") - whole).cast("int")).cast("int")
+def _copies(number_of_try: Column) -> Column:
+    whole, draw = F.floor("rate"), uniform(0, F.col("draw"), number_of_try)
+    return (whole + (draw < F.col("rate") - whole).cast("int")).cast("int")

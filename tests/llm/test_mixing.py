@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 from collections import Counter
+from dataclasses import replace
 
 import pytest
 
@@ -53,6 +54,25 @@ def test_copies_are_the_rate_rounded_by_a_repeatable_draw(spark):
     assert mixed == Counter(dict(records(plan, "doc_id", "copies")))
 
 
+def test_small_sources_of_uneven_documents_come_near_their_targets(spark, large):
+    chance = random.Random(0)
+    rows = [(number, "w " * int(chance.lognormvariate(4, 1)), f"s{number % 12}") for number in range(600)]
+
+    def misses(recipe: Recipe) -> list[float]:
+        totals = plan_mixture(documents(spark, rows), recipe).groupBy("source", "target").sum("taken")
+        return [abs(taken / target - 1) for _, target, taken in records(totals)]
+
+    single, closest = misses(replace(IN_TURN, tries=1)), misses(IN_TURN)
+    assert all(best <= first for best, first in zip(closest, single))
+    assert max(closest) < 0.05 and max(single) > 0.15
+
+
+@pytest.mark.parametrize("fault", [{"tries": 0}, {"budget": -1}, {"max_repeats": -1}])
+def test_a_senseless_recipe_is_refused(fault):
+    with pytest.raises(ValueError, match="A mix needs"):
+        replace(IN_TURN, **fault)
+
+
 def test_rows_without_an_id_draw_each_on_their_own(spark):
     docs = documents(spark, [(None, f"word {number}", "web" if number % 4 else "books") for number in range(4000)])
     recipe = Recipe(weights_by_name({"books": 3, "web": 2}))
