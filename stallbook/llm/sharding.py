@@ -2,7 +2,7 @@
 
 The groups are as many as the documents, so they are packed in two steps. Lanes of bounded size
 pack theirs into bundles, side by side. The bundles, a few thousand for each doubling of the groups
-and at most about two more per shard, are then packed into shards.
+and at most about two more per shard, are then packed into shards; again in lanes if they are many.
 
 Bundles come in tiers like coins: half of the groups go into large ones, a quarter into bundles of
 half that size, and so on down to single groups. There is thus always small change to fill a shard.
@@ -12,15 +12,15 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable
+from functools import partial
 
 import numpy as np
 import pandas as pd
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stallbook.llm.bins import pack_bins
-from stallbook.llm.corpus import broadcast_if_small, doc_id, uniform, whole_text
+from stallbook.llm.corpus import broadcast_if_small, doc_id, sized_lookup, uniform, whole_text
 from stallbook.llm.tasks import supply_workers
 from stallbook.operators.joins import lookup, salted_lookup
 from stallbook.operators.ordered import sum_before, with_running
@@ -34,6 +34,9 @@ ROW_OVERHEAD = 8
 # The most groups that one task packs, and the fewest that are worth a task.
 LANE_GROUPS, LEAST_LANE_GROUPS = 250_000, 256
 
+# The most bundles that one task packs into shards of a given capacity. Each lane may leave one shard part empty.
+LANE_BUNDLES = 250_000
+
 # Each tier has between this many bundles and twice as many, unless they would exceed a shard.
 TIER_BUNDLES = 1024
 
@@ -59,7 +62,7 @@ def shard_by_capacity(
     """
     if capacity < 1:
         raise ValueError("The capacity must be positive.")
-    return _shard(docs, group, size, lambda total: capacity, lambda sizes: pack_bins(sizes, capacity))
+    return _shard(docs, group, size, lambda total: capacity, partial(_into_capacity, capacity))
 
 
 def shard_evenly(docs: DataFrame, shards: int, group: Column | None = None, size: Column | None = None) -> DataFrame:
@@ -70,7 +73,23 @@ def shard_evenly(docs: DataFrame, shards: int, group: Column | None = None, size
     """
     if shards < 1:
         raise ValueError("At least one shard is needed.")
-    return _shard(docs, group, size, lambda total: math.ceil(total / shards), lambda sizes: _fit_into(sizes, shards))
+    return _shard(docs, group, size, lambda total: math.ceil(total / shards), partial(_into_number, shards))
+
+
+def _into_capacity(capacity: int, bundles: DataFrame) -> DataFrame:
+    """The shards may be as many as the groups, so each lane opens its own, numbered after those of the lanes before."""
+    bundles = stash(bundles)
+    lanes = max(1, math.ceil(bundles.count() / LANE_BUNDLES))
+    placed = _placed_bundles(bundles, lanes, partial(pack_bins, capacity=capacity))
+    opened = stash(placed.groupBy("lane").agg((F.max("shard") + 1).alias("shards")))
+    numbered = stash(with_running(opened, [], ["lane"], earlier=sum_before("shards")))
+    placed = sized_lookup(placed, numbered, "lane", Skew(placed), "bundle")
+    return stash(placed.selectExpr("bundle", "int(earlier + shard) AS shard", "first_slot"))
+
+
+def _into_number(shards: int, bundles: DataFrame) -> DataFrame:
+    """The number of shards bounds that of the bundles, so a single lane can even them out."""
+    return _placed_bundles(bundles, 1, partial(_fit_into, shards=shards))
 
 
 def _fit_into(sizes: np.ndarray, shards: int) -> np.ndarray:
@@ -89,7 +108,7 @@ def _shard(
     group: Column | None,
     size: Column | None,
     capacity_for: Callable[[int], int],
-    pack: Callable[[np.ndarray], np.ndarray],
+    place: Callable[[DataFrame], DataFrame],
 ) -> DataFrame:
     spark = docs.sparkSession
     supply_workers(spark)
@@ -105,7 +124,8 @@ def _shard(
     )
     groups = stash(rows.groupBy("key").agg(F.sum("size").alias("size"), F.count("*").alias("rows")))
     bundled = stash(_bundled(groups, capacity_for))
-    places = broadcast_if_small(_placed_bundles(bundled, pack))
+    bundles = bundled.groupBy("bundle").agg(F.sum("size").alias("size"), F.sum("rows").alias("rows"))
+    places = broadcast_if_small(place(bundles))
     placed = stash(lookup(bundled, places, "bundle").selectExpr("key", "shard", "first_slot + before AS first_slot"))
 
     copies = Skew(rows)
@@ -139,13 +159,17 @@ def _bundled(groups: DataFrame, capacity_for: Callable[[int], int]) -> DataFrame
     return dealt.groupBy("lane").applyInPandas(bundle_lane, schema)
 
 
-def _placed_bundles(bundled: DataFrame, pack: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
-    """Each `bundle` with its `shard` and `first_slot`."""
-    totals = bundled.groupBy("bundle").agg(F.sum("size").alias("size"), F.sum("rows").alias("rows"))
-    bundles = totals.toArrow().sort_by("bundle").to_pandas()
-    bundles["shard"] = np.int32(pack(bundles["size"].to_numpy()) if len(bundles) else [])
-    bundles["first_slot"] = bundles.groupby("shard")["rows"].cumsum() - bundles["rows"]
-    return bundled.sparkSession.createDataFrame(pa.table(bundles[["bundle", "shard", "first_slot"]]))
+def _placed_bundles(bundles: DataFrame, lanes: int, pack: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
+    """Each `bundle` with its `lane`, its `shard` among those of the lane, and its `first_slot` there."""
+
+    def place_lane(lane: pd.DataFrame) -> pd.DataFrame:
+        lane = lane.sort_values("bundle", ignore_index=True)
+        lane["shard"] = pack(lane["size"].to_numpy()).astype(np.int32)
+        lane["first_slot"] = lane.groupby("shard")["rows"].cumsum() - lane["rows"]
+        return lane.drop(columns=["size", "rows"])
+
+    dealt = bundles.withColumn("lane", F.pmod(F.xxhash64("bundle"), F.lit(lanes)))
+    return stash(dealt.groupBy("lane").applyInPandas(place_lane, "bundle long, lane long, shard int, first_slot long"))
 
 
 def write_shards(sharded: DataFrame, folder: str) -> None:

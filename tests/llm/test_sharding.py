@@ -63,6 +63,24 @@ def test_fixed_capacity_shards_are_as_few_as_can_be(spark, monkeypatch):
     assert max(sizes) <= 20_000 and len(sizes) == math.ceil(sum(sizes) / 20_000)
 
 
+def test_very_many_shards_are_filled_in_lanes_and_numbered_without_gaps(spark, large, monkeypatch):
+    def bounded(sizes: np.ndarray, capacity: int) -> np.ndarray:
+        assert len(sizes) < 1200
+        return pack_bins(sizes, capacity)
+
+    monkeypatch.setattr(sharding, "LANE_BUNDLES", 1000)
+    monkeypatch.setattr(sharding, "pack_bins", bounded)
+    docs = documents(spark, {number: f"{number:052}" for number in range(4000)})
+    assert shard_bytes(shard_by_capacity(docs, 100)) == [60] * 4000
+
+
+def test_lanes_of_bundles_waste_at_most_a_shard_each(spark, monkeypatch):
+    monkeypatch.setattr(sharding, "TIER_BUNDLES", 64)
+    monkeypatch.setattr(sharding, "LANE_BUNDLES", 200)
+    sizes = shard_bytes(shard_by_capacity(documents(spark, enumerate(varied_texts(4000))), 10_000))
+    assert max(sizes) <= 10_000 and len(sizes) <= math.ceil(sum(sizes) / 10_000) + 3
+
+
 def test_a_hot_group_stays_whole_and_the_other_shards_are_even(spark, large, monkeypatch):
     monkeypatch.setattr(sharding, "TIER_BUNDLES", 64)
     docs = documents(spark, enumerate(varied_texts(4000) + ["h" * 92] * 2000))
@@ -91,4 +109,4 @@ def test_odd_rows(spark):
 
 def test_fewer_groups_than_shards_and_none(spark):
     assert shard_bytes(shard_evenly(documents(spark, {1: "a", 2: "bb"}), 24)) == [10, 9]
-    assert shard_evenly(documents(spark, []), 24).count() == 0
+    assert shard_evenly(documents(spark, []), 24).count() == shard_by_capacity(documents(spark, []), 9).count() == 0
