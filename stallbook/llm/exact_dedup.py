@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from contextlib import closing
 from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
@@ -71,6 +72,10 @@ class DigestIndex:
         copy.add(self.entries())
         return copy
 
+    def close(self) -> None:
+        """Take the index's name out of the catalog. Its files stay, and it can be opened again."""
+        self.spark.sql(f"DROP TABLE IF EXISTS {self.table}")
+
 
 def exact_duplicate_groups(docs: DataFrame, index: DigestIndex | None = None) -> DataFrame:
     """Add a batch to the index, or to a new one, and tell for each of its rows which document stays.
@@ -86,8 +91,10 @@ def exact_duplicate_groups(docs: DataFrame, index: DigestIndex | None = None) ->
     rows each count, and get the same answer. A row without an id cannot be referred to, so it is
     kept as a group of its own and is not indexed. An empty table gives no rows.
     """
-    spark = docs.sparkSession
-    index = index or DigestIndex(spark, new_folder(spark, "digests"))
+    if index is None:
+        with closing(DigestIndex(docs.sparkSession, new_folder(docs.sparkSession, "digests"))) as own:
+            return exact_duplicate_groups(docs, own)
+
     digest = F.unhex(F.sha2(F.regexp_replace("text", f"[{WHITE_SPACE}]+", ""), 256))
     digests = stash(ids_and_texts(docs).select("doc_id", F.length("text").alias("length"), digest.alias("digest")))
 

@@ -66,6 +66,15 @@ def test_a_compacted_index_has_one_sorted_file_per_bucket_and_knows_every_text(s
     assert records(later, "doc_id", "keep_id") == [(500, 150), (501, 501)]
 
 
+def test_closing_an_index_keeps_its_files_and_a_single_batch_leaves_no_name_behind(spark, tmp_path):
+    names, docs = spark.catalog.listTables(), documents(spark, {1: "a", 2: "a"})
+    index = DigestIndex(spark, str(tmp_path))
+    assert records(exact_duplicate_groups(docs)) == records(exact_duplicate_groups(docs, index))
+    index.close()
+    assert spark.catalog.listTables() == names
+    assert records(DigestIndex.existing(spark, str(tmp_path)).entries(), "keep_id") == [(1,)]
+
+
 def test_odd_rows(spark):
     groups = exact_duplicate_groups(odd_documents(spark))
     assert records(groups, *VERDICT) == [
