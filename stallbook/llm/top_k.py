@@ -9,6 +9,7 @@ once per dimension and answers one block of queries from these lists. The blocks
 from __future__ import annotations
 
 import math
+from functools import cache
 from typing import NamedTuple
 
 import numpy as np
@@ -25,6 +26,9 @@ from stallbook.sources.scratch import stash
 CANDIDATE_BLOCK = 1 << 20
 QUERY_BLOCK = 1 << 20
 
+# Number types, fastest first, with the bits up to which they hold every integer exactly.
+_EXACT_BITS = {np.float32: 24, np.float64: 53, np.int64: 63}
+
 _LEAST_BLOCK_ROWS = 1024
 _WINNER_SCHEMA = "query_id long, vec_id long, score long"
 
@@ -40,7 +44,7 @@ class Found(NamedTuple):
     """The best `rows` in order with their `scores`, and how many rows were `scored` to find them."""
 
     rows: np.ndarray
-    scores: np.ndarray
+    scores: list[int]
     scored: int
 
 
@@ -48,7 +52,7 @@ class SortedLists:
     """Integer vectors, one per row, and for each dimension the rows in the order of their values."""
 
     def __init__(self, vectors: np.ndarray):
-        self._vectors = vectors
+        self._vectors_as = cache(vectors.astype)
         self._largest = _largest_magnitude(vectors)
         ascending = np.argsort(vectors.T, axis=1, kind="stable")
         self._lists = np.stack([ascending, ascending[:, ::-1]])
@@ -60,13 +64,12 @@ class SortedLists:
         scored in full. No unseen row can score above the values that the lists have reached, so the
         search stops once the k-th score exceeds that bound. Equality is not enough, because of ties.
         """
-        # Where 64 bits might overflow, Python's own integers do the sums.
-        if self._largest * _largest_magnitude(query) * len(query) >= 1 << 63:
-            query = query.astype(object)
+        kind = _exact_type(max(1, self._largest) * sum(map(abs, query.tolist())))
+        vectors, query = self._vectors_as(kind), query.astype(kind)
         dimensions = np.flatnonzero(query) if query.any() else np.array([0])
         ends = (query[dimensions] > 0).astype(int)
 
-        seen, count = excluded.copy(), len(self._vectors)
+        seen, count = excluded.copy(), len(vectors)
         rows, scores = np.empty(0, np.int64), np.empty(0, query.dtype)
         depth, step = 0, k
         while not seen.all():
@@ -75,13 +78,18 @@ class SortedLists:
             is_met[reached] = True
             new = np.flatnonzero(is_met & ~seen)
             seen |= is_met
-            rows, scores = _best(np.append(rows, new), np.append(scores, self._vectors[new] @ query), k)
-            bound = self._vectors[reached[:, -1], dimensions] @ query[dimensions]
+            rows, scores = _best(np.append(rows, new), np.append(scores, vectors.take(new, axis=0) @ query), k)
+            bound = vectors[reached[:, -1], dimensions] @ query[dimensions]
             if len(rows) == k and scores[-1] > bound:
                 break
             # Steps grow, which keeps the calls few and reads at most a few times the necessary depth.
             depth, step = depth + step, 3 * step
-        return Found(rows, scores, int(np.count_nonzero(seen) - np.count_nonzero(excluded)))
+        return Found(rows, list(map(int, scores)), int(np.count_nonzero(seen) - np.count_nonzero(excluded)))
+
+
+def _exact_type(largest: int) -> type:
+    """The fastest type in which no sum up to this size is rounded. Python's own integers have no limit."""
+    return next((kind for kind, bits in _EXACT_BITS.items() if largest < 1 << bits), object)
 
 
 def _largest_magnitude(values: np.ndarray) -> int:
@@ -132,7 +140,7 @@ def top_k_inner_products(
             found = lists.search(query, k, (ids == query_id) & exclude_own_id)
             query_ids += [query_id] * len(found.rows)
             winners += ids[found.rows].tolist()
-            scores += found.scores.tolist()
+            scores += found.scores
         return pa.table([query_ids, winners, scores], schema=schema)
 
     asked = _dealt(queries, "query_block", query_blocks, "block", blocks).groupBy("block", "query_block")

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 
 import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -24,7 +25,7 @@ def best_of_all(query: list[int], candidates: dict[int, list[int]], k: int) -> l
 
 
 @settings(deadline=None, max_examples=300, database=None)
-@given(st.data(), st.integers(1, 4), st.integers(1, 6), st.sampled_from([2, 100, 2**62]))
+@given(st.data(), st.integers(1, 4), st.integers(1, 6), st.sampled_from([2, 100, 2**12, 2**27, 2**32, 2**62]))
 def test_a_search_is_exact_despite_ties_signs_and_huge_values(data, width, k, largest):
     vector = st.lists(st.integers(-largest, largest), min_size=width, max_size=width)
     query, rows = data.draw(vector), data.draw(st.lists(vector, max_size=60))
@@ -33,6 +34,15 @@ def test_a_search_is_exact_despite_ties_signs_and_huge_values(data, width, k, la
     assert list(zip(found.rows, found.scores)) == best_of_all(query, dict(list(enumerate(rows))[1:]), k)
 
 
+@pytest.mark.parametrize("bits", [24, 53, 63])
+def test_scores_that_differ_by_one_stay_apart_at_the_limit_of_each_number_type(bits):
+    half = 1 << (bits - 1)
+    for first in (half - 2, half):
+        lists = SortedLists(np.array([[first, first], [first, first + 1]]))
+        found = lists.search(np.array([1, 1]), 2, np.zeros(2, bool))
+        assert list(zip(found.rows, found.scores)) == [(1, 2 * first + 1), (0, 2 * first)]
+
+
 def test_the_bound_stops_a_search_early():
     lists = SortedLists(np.random.default_rng(0).normal(0, 100, (20_000, 3)).astype(np.int64))
     assert lists.search(np.array([50, -20, 70]), 5, np.zeros(20_000, bool)).scored < 2500
