@@ -6,11 +6,23 @@ use the cluster's own credentials.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
 
+def as_path(url: str) -> str:
+    """The URL by which Spark names a file, spelled like the `location` of `Files`."""
+    return unquote(url).replace(":///", ":/", 1)
+
+
+def lies_in(url: str, paths: Iterable[str]) -> bool:
+    """Whether a file is one of the paths, or below one."""
+    return f"{as_path(url)}/".startswith(tuple(f"{path}/" for path in paths))
+
+
 class Files:
     """Access to the file system that holds `location`."""
 
@@ -30,6 +42,10 @@ class Files:
         """The bytes in a file, or in all files of a folder."""
         return self._system.getContentSummary(self._path(path)).getLength()
 
+    def count(self, path: str) -> int:
+        """The number of files in a folder and below it; 1 for a file."""
+        return self._system.getContentSummary(self._path(path)).getFileCount()
+
     def names(self, folder: str, pattern: str = "*") -> list[str]:
         """The names in a folder that match a glob pattern, sorted."""
         return [status.getPath().getName() for status in self._system.globStatus(self._path(folder, pattern)) or ()]

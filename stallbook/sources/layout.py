@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
@@ -31,6 +33,12 @@ def by_month(rows: DataFrame, table: Table) -> DataFrame:
     return rows.withColumn("_month", month_of(table)).hint("rebalance", "_month").drop("_month")
 
 
+def not_from(urls: Iterable[str]) -> str:
+    """A condition in SQL by which a scan skips some of its files without opening them."""
+    literals = ("'" + url.replace("'", "\\'") + "'" for url in urls)
+    return f"_metadata.file_path NOT IN ({', '.join(literals)})"
+
+
 def writer_for(rows: DataFrame) -> DataFrameWriter:
     """A writer for a folder that nobody looks at before it is complete, and that therefore needs no marker."""
     # Ids hardly repeat within a file, so a dictionary of them would only be built to be thrown away.

@@ -11,6 +11,7 @@ and is only pointed to. Nothing is ever overwritten or removed, so a job that di
 trace a reader could see, and earlier releases stay readable.
 
 A table that is restated by key also lists which keys are outdated in its earlier folders.
+One that is merged into lists the few files of its folders that have been rewritten since.
 
 A plain folder of `<table>.parquet` files or folders counts as release 0.
 """
@@ -20,11 +21,10 @@ from __future__ import annotations
 import json
 import logging
 import re
-from collections import defaultdict
 from collections.abc import Callable, Collection, Iterable
 from copy import deepcopy
 from functools import cached_property, reduce
-from itertools import accumulate, pairwise
+from itertools import pairwise
 from threading import Lock
 from uuid import uuid4
 
@@ -34,9 +34,9 @@ from pyspark.sql.types import StructType
 
 from stallbook.functions.ids import end_of_turn, fresh_id
 from stallbook.operators.sizing import for_broadcast
-from stallbook.sources.files import Files
+from stallbook.sources.files import Files, lies_in
 from stallbook.sources.frames import small_frame
-from stallbook.sources.layout import by_month, month_of, write_files
+from stallbook.sources.layout import by_month, month_of, not_from, write_files
 from stallbook.sources.tables import ACTION, FACTS, FACTS_BY_ORDER, KEPT, TABLES_WITH_IDS, TEXT, Table
 from stallbook.sources.views import point_views
 
@@ -46,6 +46,9 @@ ALL_MONTHS = "*"
 # Followed by a number n, the label of folders whose keys no longer count in the table's first n folders.
 _OUTDATES = "outdates:"
 
+# The label of the URLs of files that no longer count in their folders.
+_RETIRED = "retired"
+
 _ID_LANES = {table.name: lane for lane, table in enumerate(TABLES_WITH_IDS, 1)}
 
 Months = Collection[str] | None
@@ -58,7 +61,7 @@ class ConcurrentRunError(RuntimeError):
 
 
 def _covers(label: str, months: Months) -> bool:
-    return not label.startswith(_OUTDATES) and (months is None or label == ALL_MONTHS or label in months)
+    return not label.startswith((_OUTDATES, _RETIRED)) and (months is None or label == ALL_MONTHS or label in months)
 
 
 def _highest_id_of_row(table: Table) -> Column:
@@ -88,7 +91,12 @@ class Release:
         return [path for label, paths in self._listing(table).items() if _covers(label, months) for path in paths]
 
     def all_folders(self) -> list[str]:
-        return [path for listing in self.tables.values() for paths in listing.values() for path in paths]
+        labelled = (entry for listing in self.tables.values() for entry in listing.items())
+        return [path for label, paths in labelled if label != _RETIRED for path in paths]
+
+    def retired(self, folders: Collection[str]) -> list[str]:
+        """The URLs of the files in some folders that readers must skip."""
+        return [url for listing in self.tables.values() for url in listing.get(_RETIRED, ()) if lies_in(url, folders)]
 
     def own_folders(self, table: Table) -> list[str]:
         """The folders of a table that the run of this release wrote."""
@@ -104,8 +112,15 @@ class Release:
             if start < end
         ]
 
-    def scan(self, folders: list[str], schema: StructType) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(*folders) if folders else small_frame(self.spark, [], schema)
+    def scan(self, folders: list[str], schema: StructType, *metadata: str) -> DataFrame:
+        """The rows in some folders, and any of the `metadata` columns that Spark offers about their files."""
+        # A table that came from outside may have partition folders, which Spark reads only on their own.
+        outside = [path for path in folders if path.endswith(tuple(f"/{name}.parquet" for name in self.tables))]
+        parts = []
+        for group in filter(None, (outside, [path for path in folders if path not in outside])):
+            rows, retired = self.spark.read.schema(schema).parquet(*group), self.retired(group)
+            parts.append((rows.where(not_from(retired)) if retired else rows).selectExpr(*schema.names, *metadata))
+        return reduce(DataFrame.union, parts) if parts else small_frame(self.spark, [], schema)
 
     def read(self, table: Table, months: Months = None) -> DataFrame:
         """The table with its declared schema. With `months`, folders of other months are skipped."""
@@ -127,7 +142,7 @@ class Release:
 
     def months_touched(self, table: Table, rows: DataFrame) -> Months:
         """The months of `table` in which `rows` fall, or None if knowing them would save nothing."""
-        if set(self._listing(table)) <= {ALL_MONTHS}:
+        if set(self._listing(table)) <= {ALL_MONTHS, _RETIRED}:
             return None
         return {row[0] for row in rows.select(month_of(table)).distinct().collect()}
 
@@ -196,23 +211,19 @@ class Draft(Release):
         for table in tables:
             self.tables[table.name] = deepcopy(other._listing(table))
 
-    def list_by_file(self, table: Table, files: Iterable[str]) -> None:
-        """List all the files of some folders in the folders' place, so that single ones can be taken."""
-        contents = defaultdict(list)
-        for file in sorted(files):
-            for folder in accumulate(file.split("/"), "{}/{}".format):
-                contents[folder].append(file)
-        for paths in self._listing(table).values():
-            paths[:] = [file for path in paths for file in contents.get(path, [path])]
-
-    def take(self, table: Table, paths: Iterable[str]) -> DataFrame:
-        """Let a table no longer point to some of its folders or files, and return their rows."""
-        taken = set(paths)
+    def take(self, table: Table, folders: Iterable[str], urls: Collection[str] = ()) -> DataFrame:
+        """Let a table no longer point to some of its folders, nor to single files of others. Returns their rows."""
+        taken = set(folders)
         if strangers := taken.difference(self.folders(table)):
             raise ValueError(f"{min(strangers)} is not listed for {table.name}.")
+        rows = self.scan(sorted(taken), table.schema)
+        if holders := [folder for folder in self.folders(table) if any(lies_in(url, [folder]) for url in urls)]:
+            singles = self.scan(holders, table.schema, "_metadata").where(f"NOT ({not_from(urls)})")
+            rows = rows.union(singles.select(*table.columns))
         rest = {label: [path for path in listed if path not in taken] for label, listed in self._listing(table).items()}
+        rest[_RETIRED] = [url for url in rest.get(_RETIRED, ()) if not lies_in(url, taken)] + list(urls)
         self.tables[table.name] = {label: listed for label, listed in rest.items() if listed}
-        return self.scan(sorted(taken), table.schema)
+        return rows
 
     def outdate(self, table: Table, keys: Table) -> None:
         """Hide the present rows of a table whose `restated_by` columns occur in `keys`. Nothing is written."""

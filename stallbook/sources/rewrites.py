@@ -3,13 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stallbook.operators.sizing import estimated_bytes, for_broadcast
-from stallbook.sources.files import Files
+from stallbook.sources.files import Files, lies_in
 from stallbook.sources.layout import by_month
 from stallbook.sources.releases import Draft
 from stallbook.sources.tables import Table
@@ -20,6 +19,12 @@ REWRITE_BYTES = 1 << 30
 # Smaller files are rewritten with every change to their month, so that they do not pile up.
 SMALL_FILE_BYTES = 4 << 20
 
+# A change that touches more files than this takes its months whole, so that their names need not be fetched.
+MOST_TOUCHED_FILES = 20_000
+
+# A folder is taken whole once more of its files than this, or than half, would have to be listed as retired.
+MOST_RETIRED_FILES = 2_000
+
 # Each time appends have left this many more folders for one month, the small ones are joined.
 FOLDERS_PER_COMPACTION = 32
 
@@ -35,15 +40,25 @@ def take_touched(draft: Draft, table: Table, changes: DataFrame, key: Sequence[s
     """
     draft.create_missing(table)
     months = draft.months_touched(table, changes)
-    stored = draft.read(table, months)
-    keys = for_broadcast(changes.select(*key)) if estimated_bytes(stored) > REWRITE_BYTES else None
+    stored, folders = draft.read(table, months), draft.folders(table, months)
+    keys = for_broadcast(changes.select(*key)) if folders and estimated_bytes(stored) > REWRITE_BYTES else None
     if keys is None:
-        return draft.take(table, draft.folders(table, months))
+        return draft.take(table, folders)
 
-    located = stored.select(*key, "_metadata.file_path", "_metadata.file_size")
+    located = draft.scan(folders, table.schema, "_metadata.file_path", "_metadata.file_size")
+    located = located.select(*key, "file_path", "file_size")
     touched = located.join(keys, list(key), "left_semi").union(located.where(F.col("file_size") < SMALL_FILE_BYTES))
-    draft.list_by_file(table, map(_as_path, stored.inputFiles()))
-    return draft.take(table, [_as_path(url) for (url,) in touched.select("file_path").distinct().collect()])
+    urls = sorted(url for (url,) in touched.select("file_path").distinct().take(MOST_TOUCHED_FILES + 1))
+    if len(urls) > MOST_TOUCHED_FILES or not all(lies_in(url, folders) for url in urls):
+        return draft.take(table, folders)
+    worn = [folder for folder in folders if _is_worn_out(draft, folder, urls)]
+    return draft.take(table, worn, [url for url in urls if not lies_in(url, worn)])
+
+
+def _is_worn_out(draft: Draft, folder: str, touched: list[str]) -> bool:
+    if not (new := sum(lies_in(url, [folder]) for url in touched)):
+        return False
+    return new + len(draft.retired([folder])) > min(MOST_RETIRED_FILES, Files(draft.spark, folder).count(folder) / 2)
 
 
 def withdraw(draft: Draft, table: Table, keys: Table) -> None:
@@ -74,8 +89,3 @@ def add_and_reread(draft: Draft, table: Table, rows: DataFrame) -> DataFrame:
     earlier = set(draft.folders(table))
     draft.add(table, rows)
     return draft.scan([path for path in draft.folders(table) if path not in earlier], table.schema)
-
-
-def _as_path(url: str) -> str:
-    """A file's URL, spelled as releases spell their folders."""
-    return unquote(url).replace(":///", ":/", 1)

@@ -7,6 +7,7 @@ from collections import defaultdict
 from collections.abc import Iterable
 from typing import TYPE_CHECKING
 
+from stallbook.sources.layout import not_from
 from stallbook.sources.tables import DIMENSIONS, LOAD_LOG, MART, Table
 
 if TYPE_CHECKING:
@@ -29,22 +30,27 @@ def point_views(release: Release) -> None:
 def _view(release: Release, table: Table) -> str:
     parts, key = [], table.restated_by
     for folders, outdating in release.layers(table) if release.has(table) else ():
-        hidden = f" ANTI JOIN ({_scan(outdating, table, key)}) USING ({', '.join(key)})" if outdating else ""
-        parts.append(f"SELECT {', '.join(table.columns)} FROM ({_scan(folders, table, table.columns)}){hidden}")
+        rows = _scan(release, folders, table, table.columns)
+        hidden = f" ANTI JOIN ({_scan(release, outdating, table, key)}) USING ({', '.join(key)})" if outdating else ""
+        parts.append(f"SELECT {', '.join(table.columns)} FROM ({rows}){hidden}")
     nothing = ", ".join(f"CAST(NULL AS {kind.simpleString()}) AS {name}" for name, kind in table.types.items())
     return " UNION ALL ".join(parts) or f"SELECT {nothing} WHERE false"
 
 
-def _scan(paths: Iterable[str], table: Table, columns: Iterable[str]) -> str:
+def _scan(release: Release, paths: Iterable[str], table: Table, columns: Iterable[str]) -> str:
     """Paths with one parent, such as the months of one write, are read by a single pattern."""
-    names = defaultdict(list)
+    by_parent = defaultdict(list)
     for path in paths:
-        parent, _, name = re.sub(r"[\\{}\[\]*?,]", r"\\\g<0>", path).rpartition("/")
-        names[parent].append(name)
+        by_parent[path.rpartition("/")[0]].append(path)
     typed = ", ".join(f"CAST({name} AS {table.types[name].simpleString()}) AS {name}" for name in columns)
-    patterns = (f"{parent}/{_any_of(children)}" for parent, children in names.items())
-    return " UNION ALL ".join(f"SELECT {typed} FROM parquet.{quoted(pattern)}" for pattern in patterns)
 
+    def select(siblings: list[str]) -> str:
+        skipping = f" WHERE {not_from(retired)}" if (retired := release.retired(siblings)) else ""
+        return f"SELECT {typed} FROM parquet.{quoted(_any_of(siblings))}{skipping}"
 
-def _any_of(names: list[str]) -> str:
-    return names[0] if len(names) == 1 else f"{{{','.join(names)}}}"
+    return " UNION ALL ".join(map(select, by_parent.values()))
+
+
+def _any_of(siblings: list[str]) -> str:
+    parents, _, names = zip(*(re.sub(r"[\\{}\[\]*?,]", r"\\\g<0>", path).rpartition("/") for path in siblings))
+    return f"{parents[0]}/{names[0]}" if len(names) == 1 else f"{parents[0]}/{{{','.join(names)}}}"

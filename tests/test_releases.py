@@ -10,9 +10,10 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from stallbook.sources import rewrites
+from stallbook.sources.files import as_path
 from stallbook.sources.releases import ConcurrentRunError, Store, publish_table
 from stallbook.sources.scratch import shared_folder, stash
-from stallbook.sources.tables import BIGINT, DATE, Table
+from stallbook.sources.tables import BIGINT, DATE, LOAD_LOG, Table
 from tests.support import records
 
 NUMBERS, OTHERS = (Table(name, {"n": BIGINT}) for name in ("numbers", "others"))
@@ -88,6 +89,53 @@ def test_single_files_can_be_taken_from_a_table_that_came_with_subfolders(store,
     assert records(draft.read(NUMBERS)) == records(numbers(20, 40))
 
 
+def test_a_column_that_names_subfolders_survives_the_rewrite_of_one_file(store, numbers, tmp_path, file_by_file):
+    halves = Table("halves", {"half": BIGINT, "n": BIGINT})
+    rows = numbers(80).selectExpr("n div 40 AS half", "n")
+    rows.write.partitionBy("half").parquet(f"{tmp_path}/halves.parquet")
+    store.seed(str(tmp_path), [halves])
+    draft = store.draft()
+    for n in (1, 79, 1):
+        assert draft.add(halves, rewrites.take_touched(draft, halves, numbers(n, n + 1), ["n"])) == {"rows": 20}
+        assert records(draft.read(halves)) == records(rows)
+
+
+def test_a_release_names_only_the_rewritten_files_and_only_so_many(spark, store, numbers, file_by_file, monkeypatch):
+    monkeypatch.setattr(rewrites, "MOST_RETIRED_FILES", 2)
+    publish_table(spark, store.location, NUMBERS, numbers(400))
+    steps = []
+    for n in (0, 100, 200):
+        draft = store.draft()
+        counts = draft.add(NUMBERS, rewrites.take_touched(draft, NUMBERS, numbers(n, n + 1), ["n"]))
+        manifest = store.files.read_text(store.manifest(draft.publish().number))
+        steps.append((counts["rows"], manifest.count("/part-")))
+    assert steps == [(20, 1), (20, 2), (360, 0)]
+    assert all(records(store.release(number).read(NUMBERS)) == records(numbers(400)) for number in (1, 2, 3, 4))
+
+
+def test_a_change_to_very_many_files_takes_their_folders(spark, store, numbers, file_by_file, monkeypatch):
+    monkeypatch.setattr(rewrites, "MOST_TOUCHED_FILES", 1)
+    publish_table(spark, store.location, NUMBERS, numbers(200))
+    draft = store.draft()
+    assert records(rewrites.take_touched(draft, NUMBERS, numbers(19, 21), ["n"])) == records(numbers(200))
+    assert draft.tables[NUMBERS.name] == {}
+
+
+def test_views_and_seeded_copies_skip_a_rewritten_file(spark, numbers, tmp_path, file_by_file):
+    store, log = Store(spark, f"{tmp_path}/it's 100% é+"), numbers(100).selectExpr("n AS id", "NULL AS load_dttm")
+    publish_table(spark, store.location, LOAD_LOG, log)
+    draft = store.draft()
+    draft.notes["views"] = {LOAD_LOG.name: "retiring"}
+    draft.add(LOAD_LOG, rewrites.take_touched(draft, LOAD_LOG, log.where("id = 77"), ["id"]).where("id != 77"))
+    (url,) = draft.publish().retired(draft.folders(LOAD_LOG))
+    # Made-up damage, which would fail any scan of that file. Only the first file is read for a view's schema.
+    Path(as_path(url).removeprefix("file:")).write_bytes(b"not Parquet")
+
+    seeded = Store(spark, f"{tmp_path}/copy").seed(store.location, [LOAD_LOG])
+    for rows in (store.current().read(LOAD_LOG), seeded.read(LOAD_LOG), spark.table("retiring.load_dates")):
+        assert records(rows, "id") == [(n,) for n in range(100) if n != 77]
+
+
 def test_many_appends_are_compacted(store, numbers, monkeypatch):
     monkeypatch.setattr(rewrites, "FOLDERS_PER_COMPACTION", 3)
     draft = store.draft()
