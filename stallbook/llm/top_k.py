@@ -14,7 +14,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from stallbook.llm.tasks import arrow_schema, supply_workers
@@ -30,6 +30,7 @@ QUERY_BLOCK = 1 << 20
 _EXACT_BITS = {np.float32: 24, np.float64: 53, np.int64: 63}
 
 _LEAST_BLOCK_ROWS = 1024
+_MOST_TASKS = 1 << 20
 _WINNER_SCHEMA = "query_id long, vec_id long, score long"
 
 
@@ -143,8 +144,8 @@ def top_k_inner_products(
             scores += found.scores
         return pa.table([query_ids, winners, scores], schema=schema)
 
-    asked = _dealt(queries, "query_block", query_blocks, "block", blocks).groupBy("block", "query_block")
-    offered = _dealt(candidates, "block", blocks, "query_block", query_blocks).groupBy("block", "query_block")
+    asked = _by_pair(_dealt(queries, "query_block", query_blocks, "block", blocks), blocks, query_blocks)
+    offered = _by_pair(_dealt(candidates, "block", blocks, "query_block", query_blocks), blocks, query_blocks)
     winners = asked.cogroup(offered).applyInArrow(search_block, _WINNER_SCHEMA)
     ranked = top_rows(winners, ["query_id"], [F.desc("score"), "vec_id"], k, "rank")
     return ranked.select("query_id", "rank", "vec_id", "score")
@@ -159,13 +160,16 @@ def _stored(vectors: DataFrame) -> tuple[DataFrame, int, int]:
 
 
 def _dealt(vectors: DataFrame, own: str, own_blocks: int, other: str, other_blocks: int) -> DataFrame:
-    """Each vector in one block of its own side, once for every block of the other.
-
-    A pair of blocks is much work for its bytes, so the number of tasks is fixed rather than adapted.
-    """
+    """Each vector in one block of its own side, once for every block of the other."""
     dealt = vectors.withColumn(own, F.pmod(F.xxhash64("vec_id"), F.lit(own_blocks)).cast("int"))
-    dealt = dealt.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(other_blocks - 1))))
-    return dealt.repartition(min(2 * own_blocks * other_blocks, 1 << 20), "block", "query_block")
+    return dealt.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(other_blocks - 1))))
+
+
+def _by_pair(dealt: DataFrame, blocks: int, query_blocks: int) -> GroupedData:
+    """A pair of blocks is much work for its bytes. So they go to the tasks in turn; a hash would leave some idle."""
+    tasks = min(blocks * query_blocks, _MOST_TASKS)
+    numbered = dealt.withColumn("task", F.expr(f"int((bigint(block) * {query_blocks} + query_block) % {tasks})"))
+    return numbered.repartitionById(tasks, "task").groupBy("task", "block", "query_block")
 
 
 def _as_matrix(vectors: pa.ChunkedArray, width: int) -> np.ndarray:

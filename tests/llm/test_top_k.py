@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 from stallbook.llm.top_k import SortedLists, quantize, top_k_inner_products
 from stallbook.sources.frames import small_frame
 from tests.llm.texts import with_clashing_columns
-from tests.support import records
+from tests.support import plan_of, records
 
 
 def vectors(spark, rows):
@@ -59,6 +59,13 @@ def test_blocks_of_candidates_and_queries_give_the_whole_answer(spark):
     ]
 
 
+def test_each_pair_of_blocks_gets_a_task_of_its_own_after_one_shuffle(spark):
+    table = vectors(spark, [(number, [number]) for number in range(60)])
+    plan = plan_of(top_k_inner_products(table, table, 1, candidate_block=20, query_block=30))
+    shuffles = [line for line in plan.partition("FlatMapCoGroups")[2].splitlines() if "Exchange" in line]
+    assert len(shuffles) == 2 and all("passthrough" in line and ", 6)" in line for line in shuffles)
+
+
 def test_quantizing_rounds_down_and_leaves_out_broken_vectors(spark):
     embeddings = [[0.5, -0.001], [], None, [None], [math.nan], [1.0, math.inf], [-math.inf]]
     rows = [{"vec_id": vec_id, "embedding": embedding} for vec_id, embedding in enumerate(embeddings)]
