@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from stallbook.functions.keys import is_complete
 from stallbook.functions.text import mailbox, plain_words
-from stallbook.operators.joins import stored_lookup
+from stallbook.operators.joins import shuffled_lookup, stored_lookup
 from stallbook.operators.ranking import top_rows
 from stallbook.operators.sizing import on_all_cores
 from stallbook.sources.releases import open_tables
@@ -58,12 +58,10 @@ def customer_fuzzy_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     unplaced = stash(_in_both_orders(_with_traits(keyed.where("customer_id IS NULL").select(*_SOURCE))))
     near = stash(_sharing_a_block(stash(_with_traits(on_all_cores(known)).select("customer_id", *WEIGHTS)), unplaced))
     holders = _first_and_count(_with_clues(near), "clue")
-    found = stored_lookup(_with_clues(unplaced), holders, "clue", "left").selectExpr(
-        *_SOURCE,
-        "customer_id",
-        "candidates",
-        *(f"if(customer_id IS NULL, NULL, clue.{name}) AS {name}" for name in ("score", "agrees_on")),
-    )
+    hits = shuffled_lookup(_with_clues(stash(_sharing_a_block(unplaced, near))), holders, "clue")
+    hits = hits.select(*_SOURCE, "customer_id", "candidates", "clue.score", "clue.agrees_on")
+    # Every source row also enters without a score, which is its best only if it has no hit.
+    found = hits.unionByName(unplaced.select(*_SOURCE), allowMissingColumns=True)
     per_holder = found.groupBy(*_SOURCE, "score", "customer_id").agg(
         F.max("candidates").alias("candidates"), F.min("agrees_on").alias("agrees_on")
     )
@@ -133,12 +131,12 @@ def _with_traits(people: DataFrame) -> DataFrame:
     ).drop("_words")
 
 
-def _sharing_a_block(known: DataFrame, others: DataFrame) -> DataFrame:
-    """The few known customers who could match one of `others` at all."""
+def _sharing_a_block(people: DataFrame, others: DataFrame) -> DataFrame:
+    """Those of the `people` who could match one of `others` at all."""
     block = F.explode(F.array(*(F.when(is_complete(traits), F.xxhash64(*traits)) for traits in BLOCKS)))
-    listed = known.withColumn("block", block).where("block IS NOT NULL")
+    listed = people.withColumn("block", block).where("block IS NOT NULL")
     wanted = others.select(block.alias("block")).distinct()
-    return stored_lookup(listed, wanted, "block", "left_semi").drop("block").distinct()
+    return shuffled_lookup(listed, wanted, "block", "left_semi").drop("block").distinct()
 
 
 def _with_clues(people: DataFrame) -> DataFrame:

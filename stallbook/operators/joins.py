@@ -52,7 +52,10 @@ def salted_lookup(
     """
     if skew.harmless or is_small(side):
         return _join(rows, side, on, how)
-    hot = skew.hot(_parts(on))
+    return _salted_join(rows, side, skew.hot(_parts(on)), spread_by, how)
+
+
+def _salted_join(rows: DataFrame, side: DataFrame, hot: HotKeys, spread_by: Column | str, how: str) -> DataFrame:
     return _join(hot.salt(rows, spread_by), hot.replicate(side), hot.salted_key, how).drop(SALT)
 
 
@@ -78,6 +81,14 @@ def stored_lookup(stored: DataFrame, side: DataFrame, on: str | Sequence[str], h
     return salted_lookup(stored, side, on, Skew(stored), row_position(), how)
 
 
+def shuffled_lookup(stored: DataFrame, side: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
+    """A `stored_lookup` that never broadcasts `side`.
+
+    Spark takes exploded rows to be as few as they were before, and would gather any number of them in one place.
+    """
+    return _salted_join(stored, side.hint("merge"), Skew(stored).hot(_parts(on)), row_position(), how)
+
+
 def null_safe_lookup(rows: DataFrame, side: DataFrame, hot: HotKeys, spread_by: Column | str, how: str) -> DataFrame:
     """A salted lookup by `hot.key` in which null equals null.
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from stallbook import reports
 from stallbook.crosscheck import sql_for
 from stallbook.jobs import preview
+from stallbook.models import matching
 from stallbook.operators import sizing
 from stallbook.operators.merge import merge
 from stallbook.operators.ranking import greatest_per_key
@@ -159,3 +160,16 @@ def test_keys_that_the_looked_up_side_repeats_are_cut_into_pieces(spark, tmp_pat
     with as_if_large(spark):
         assert all(re.search(r"hashpartitioning\(.*_piece", plan_of(rows)) for rows in both())
         assert [records(rows) for rows in both()] == expected
+
+
+def test_exploded_clues_and_blocks_are_never_broadcast(spark, odd_dir, monkeypatch):
+    plans = []
+
+    def recording(rows):
+        plans.append(plan_of(rows))
+        return stash(rows)
+
+    monkeypatch.setattr(matching, "stash", recording)
+    matching.customer_fuzzy_matching(spark, odd_dir)
+    joins = set(re.findall(r"(\w+Join) \[(clue|block)#", "".join(plans)))
+    assert joins == {("SortMergeJoin", "clue"), ("SortMergeJoin", "block")}
