@@ -24,6 +24,7 @@ from stallbook.plans.changes import (
     NEVER_LOADED,
     after,
     changed_since,
+    changes_by_customer,
     read_mark,
     with_log_entry,
 )
@@ -171,12 +172,11 @@ class MartRefresh:
     def _write_changes(self) -> dict:
         draft, shape = self.draft, ReportShape(**self.draft.notes.get("shape", {}))
         mark = self.rules.mark_of(draft) if draft.has(MART) else midnight(NEVER_LOADED)
-        changes = changed_since(self.warehouse, mark, "customer_id").groupBy("customer_id")
-        draft.replace(AFFECTED_CUSTOMERS, changes.agg(F.count("*").alias("changed_orders"), self.rules.loaded_at()))
+        draft.replace(AFFECTED_CUSTOMERS, changes_by_customer(self.warehouse, mark, self.rules.stamps))
         affected = draft.read(AFFECTED_CUSTOMERS)
 
         customers = affected.select("customer_id")
-        report = customer_report(self.warehouse.joined(customers, "customer_id", "left_semi"), shape).drop("loaded_at")
+        report = customer_report(self.warehouse.joined(customers, "customer_id", "left_semi"), shape, stamps=())
         counts, (number, orders, newest) = side_by_side(
             draft.spark,
             partial(_write_report, draft, _restated(draft, customers, in_mart_types(report), shape), self.rules),

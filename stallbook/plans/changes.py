@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,7 +13,7 @@ from stallbook.operators.sizing import broadcast_limit, is_small, measured_bytes
 from stallbook.plans.star import Warehouse, stamp_of
 from stallbook.sources.frames import small_frame
 from stallbook.sources.releases import open_tables
-from stallbook.sources.tables import DIMENSIONS, LOAD_LOG, STAMP
+from stallbook.sources.tables import CUSTOMERS, DIMENSIONS, LOAD_LOG, STAMP
 
 # The mark of a report that has never been loaded.
 NEVER_LOADED = date(1900, 1, 1)
@@ -55,6 +56,31 @@ def changed_since(warehouse: Warehouse, mark: date | datetime, *columns: str) ->
     return _sifted(warehouse, mark).orders(*columns, *ALL_STAMPS).where(after(mark, newest_stamp()))
 
 
+def changes_by_customer(warehouse: Warehouse, mark: date | datetime, stamps: Sequence[str]) -> DataFrame:
+    """The customers with orders `changed_since` the mark: how many `changed_orders`, and their newest of the `stamps`.
+
+    That stamp is `loaded_at`. The facts are reduced to a row per customer before they meet the customers, so
+    both cases are tallied: a customer's own change touches all their orders, and otherwise only some count.
+    """
+    own = stamp_of(CUSTOMERS)
+    of_sale = [name for name in ALL_STAMPS if name != own]
+    is_changed, newest = after(mark, F.greatest(*of_sale)), F.greatest(*(name for name in stamps if name != own))
+    sales = _sifted(warehouse, mark).sales(CUSTOMERS.id, *of_sale)
+    tallies = sales.groupBy(CUSTOMERS.id).agg(
+        F.count("*").alias("orders"),
+        F.max(newest).alias("newest"),
+        F.count_if(is_changed).alias("changed"),
+        F.max(F.when(is_changed, newest)).alias("newest_changed"),
+    )
+    changed = F.when(after(mark), F.col("orders")).otherwise(F.col("changed"))
+    loaded_at = F.when(after(mark), F.col("newest")).otherwise(F.col("newest_changed"))
+    affected = tallies.join(warehouse.customers.select(CUSTOMERS.id, STAMP), CUSTOMERS.id).where(changed > 0)
+    return affected.groupBy(CUSTOMERS.id).agg(
+        F.sum(changed).alias("changed_orders"),
+        F.max(F.greatest(loaded_at, STAMP) if own in stamps else loaded_at).alias("loaded_at"),
+    )
+
+
 def _sifted(warehouse: Warehouse, mark: date | datetime) -> Warehouse:
     """The warehouse without the facts that are sure to be unchanged, if dropping them early pays.
 

@@ -125,7 +125,7 @@ def customer_report(
 ) -> DataFrame:
     """The report's rows without their ids, in types wide enough for any amount.
 
-    `loaded_at` is the newest of the `stamps` among a row's orders. Figures and favourites are each
+    With `stamps`, `loaded_at` is the newest of them among a row's orders. Figures and favourites are each
     reduced on their own and only then joined, so no step sees a customer's months times categories
     times craftsmen.
     """
@@ -133,10 +133,11 @@ def customer_report(
     sales = warehouse.sales(*FIGURE_INPUTS, "product_type", "craftsman_id", *sale_stamps, shared=True)
     # Undated orders have a month of their own, and as a struct it equals itself in a join.
     any_month = F.struct("month")
-    sales = sales.withColumns({"loaded_at": F.greatest(*sale_stamps), "_month": any_month})
+    newest = {"loaded_at": F.greatest(*sale_stamps)} if stamps else {}
+    sales = sales.withColumns({**newest, "_month": any_month})
 
     group = ["customer_id", "_month"] if shape.favourites_per == "month" else ["customer_id"]
-    figures = monthly_figures(sales, warehouse.skew, ["loaded_at"]).withColumn("_month", any_month)
+    figures = monthly_figures(sales, warehouse.skew, list(newest)).withColumn("_month", any_month)
     # The favourites are sorted by customer already, and the customers are too wide to broadcast on a guess.
     customers = warehouse.customers.hint("merge")
     if shape.keep_ties:
@@ -144,7 +145,7 @@ def customer_report(
     else:
         report = figures.join(sole_favourites(sales, group).join(customers, "customer_id"), group)
     report = report.withColumnsRenamed(dict(zip(("product_type", "craftsman_id"), FAVOURITES)))
-    return report.select(*MART.version_columns, F.greatest("loaded_at", STAMP).alias("loaded_at"))
+    return report.select(*MART.version_columns, *(F.greatest(name, STAMP).alias(name) for name in newest))
 
 
 def _with_tied_favourites(

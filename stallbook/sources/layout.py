@@ -62,5 +62,7 @@ def write_files(
 
     observation = Observation()
     observed = rows.observe(observation, *(metric.alias(name) for name, metric in metrics.items()))
-    writer_for(observed.withColumns(split).selectExpr(*columns, *split)).partitionBy(*split).parquet(path)
+    writer = writer_for(observed.withColumns(split).selectExpr(*columns, *split))
+    # Every release keeps its files, so they are worth a tighter codec than Spark's default.
+    writer.partitionBy(*split).parquet(path, compression="zstd")
     return observation.get

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from stallbook.models import matching
 from stallbook.operators import sizing
 from stallbook.operators.merge import merge
 from stallbook.operators.ranking import greatest_per_key
+from stallbook.plans.changes import ALL_STAMPS, DIMENSION_STAMPS, changed_since, changes_by_customer
 from stallbook.plans.export import Export
 from stallbook.plans.report import customer_report
 from stallbook.plans.star import Warehouse
@@ -29,6 +31,12 @@ def shuffles(rows) -> list[str]:
     return re.findall(r"Exchange \w+partitioning\((\w+)", plan_of(rows))
 
 
+def shuffled_columns(rows) -> list[set[str]]:
+    """The columns that go through each shuffle in the plan."""
+    inputs = re.findall(r"\) Exchange\nInput.*", plan_of(rows, "formatted"))
+    return [set(re.findall(r"(\w+)#", columns)) for columns in inputs]
+
+
 def test_the_report_reads_no_wide_column_and_stays_in_the_jvm(spark, odd_dir):
     plan = plan_of(customer_report(Warehouse.at(spark, odd_dir)), "formatted")
     for unwanted in ("product_description", "craftsman_name", "Python", "Cartesian", "NestedLoop", "SinglePartition"):
@@ -173,3 +181,19 @@ def test_exploded_clues_and_blocks_are_never_broadcast(spark, odd_dir, monkeypat
     matching.customer_fuzzy_matching(spark, odd_dir)
     joins = set(re.findall(r"(\w+Join) \[(clue|block)#", "".join(plans)))
     assert joins == {("SortMergeJoin", "clue"), ("SortMergeJoin", "block")}
+
+
+@pytest.mark.parametrize("stamps", [ALL_STAMPS, DIMENSION_STAMPS], ids=["all stamps", "dimension stamps"])
+def test_changes_are_tallied_before_the_facts_meet_the_customers(spark, odd_dir, large, stamps):
+    warehouse, mark = Warehouse.at(spark, odd_dir), date(2024, 12, 24)
+    changes = changes_by_customer(warehouse, mark, stamps)
+    assert not re.search(r"hashpartitioning\(customer_id.*_salt", plan_of(changes))
+    orders = changed_since(warehouse, mark, "customer_id").groupBy("customer_id")
+    assert records(changes) == records(orders.agg(F.count("*"), F.max(F.greatest(*stamps)))) != []
+
+
+def test_a_report_without_stamps_carries_none(spark, odd_dir):
+    warehouse = Warehouse.at(spark, odd_dir)
+    report = customer_report(warehouse, stamps=())
+    assert STAMP not in plan_of(report, "formatted")
+    assert records(report) == records(customer_report(warehouse).drop("loaded_at"))
