@@ -42,6 +42,11 @@ def measured_bytes(rows: DataFrame) -> int:
     return rows.agg(F.sum(row_bytes(rows))).first()[0] or 0
 
 
+def measured_width(rows: DataFrame) -> float:
+    """The mean of `row_bytes`, found by reading the rows."""
+    return rows.agg(F.avg(row_bytes(rows))).first()[0] or 0.0
+
+
 def _auto_broadcast_bytes(rows: DataFrame) -> int:
     return rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 

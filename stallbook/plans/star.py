@@ -5,15 +5,22 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stallbook.functions.dates import completion_days, month_start
 from stallbook.operators.joins import salted_lookup
-from stallbook.operators.sizing import broadcast_limit, for_broadcast
+from stallbook.operators.sizing import broadcast_limit, for_broadcast, measured_bytes, measured_width
 from stallbook.operators.skew import Skew
 from stallbook.sources.releases import Months, Release, open_tables
 from stallbook.sources.scratch import stash
 from stallbook.sources.tables import CRAFTSMEN, CUSTOMERS, DIMENSIONS, FACTS, PRODUCTS, STAMP, Table
 
+# Broadcasting a part of a dimension means reading the facts twice. That pays if at least this share of it fits.
+LEAST_BROADCAST_SHARE = 1 / 3
+
+# Such a part is a whole number of this many classes of ids.
+_ID_CLASSES = 1024
+
 
 def role_of(dimension: Table) -> str:
     """What a dimension describes: craftsman, customer or product."""
@@ -92,10 +99,7 @@ class Warehouse:
 
     def all_facts(self, *columns: str, shared: bool = False) -> DataFrame:
         """Like `orders`, but a fact that a dimension does not know stays, with nulls for its columns."""
-        star = self
-        for dimension, side in self._sides(self.dimensions, columns):
-            star = star.joined(side, dimension.id, "left")
-        return star._select(columns, shared)
+        return self._joined_to_all(self._sides(self.dimensions, columns), "left")._select(columns, shared)
 
     def of_known_customers(self, per_customer: DataFrame) -> DataFrame:
         """Keep the aggregated rows whose customer is in the dimension.
@@ -104,19 +108,55 @@ class Warehouse:
         """
         return per_customer.join(self.customers.select(CUSTOMERS.id), CUSTOMERS.id)
 
-    def _sides(self, dimensions: Iterable[Table], columns: Sequence[str]) -> list[tuple[Table, DataFrame]]:
-        """Each dimension with its id and wanted columns, narrowest first, so that the facts grow wide late."""
-        sides = []
+    def _sides(self, dimensions: Iterable[Table], columns: Sequence[str]) -> dict[str, DataFrame]:
+        """By the name of its id, each dimension with that id and its wanted columns; those with fewest come first."""
+        sides = {}
         for dimension in dimensions:
             side = self.dimensions[dimension].withColumnRenamed(STAMP, stamp_of(dimension))
-            sides.append((dimension, side.select(*(name for name in side.columns if name in (dimension.id, *columns)))))
-        return sorted(sides, key=lambda pair: len(pair[1].columns))
+            sides[dimension.id] = side.select(*(name for name in side.columns if name in (dimension.id, *columns)))
+        return dict(sorted(sides.items(), key=lambda pair: len(pair[1].columns)))
 
     def _described(self, dimensions: Iterable[Table], columns: Sequence[str], shared: bool) -> DataFrame:
+        star, sides = self, self._sides(dimensions, columns)
+        for on in [on for on, side in sides.items() if side.columns == [on]]:
+            star = star._known_to(sides.pop(on), on)
+        return star._joined_to_all(sides, "inner")._select(columns, shared)
+
+    def _joined_to_all(self, sides: Mapping[str, DataFrame], how: str) -> Warehouse:
+        """Inner or left joins in the order in which the facts go through their shuffles at their narrowest.
+
+        The sides that need a shuffle come first, the one with the widest rows last. Broadcast sides follow.
+        If a good part of the first fits into a broadcast, the facts with those ids skip its shuffle.
+        """
+        few = {on: for_broadcast(side) for on, side in sides.items()}
+        large = [on for on in sides if few[on] is None]
+        if len(large) > 1:
+            large.sort(key=lambda on: measured_width(sides[on]))
+        parts = {on: fits for on in large[:1] if (fits := _broadcast_part(sides[on], on)) is not None}
         star = self
-        for dimension, side in self._sides(dimensions, columns):
-            star = star.joined(side, dimension.id) if len(side.columns) > 1 else star._known_to(side, dimension.id)
-        return star._select(columns, shared)
+        for on in large:
+            side = sides[on]
+            star = star._shuffle_rest(side, on, how, parts[on]) if on in parts else star._shuffle_join(side, on, how)
+        for on, side in sides.items():
+            if on in parts:
+                star = star._fill_in_part(side, on, how, parts[on])
+            elif on not in large:
+                star = star.with_facts(star.facts.join(few[on], on, how))
+        return star
+
+    def _shuffle_rest(self, side: DataFrame, on: str, how: str, in_part: Column) -> Warehouse:
+        """Join the facts whose id is not `in_part`. The others pass with nulls, for `_fill_in_part`."""
+        rest = self.where(~in_part)._shuffle_join(side.where(~in_part), on, how)
+        return rest.with_facts(rest.facts.unionByName(self.facts.where(in_part), allowMissingColumns=True))
+
+    def _fill_in_part(self, side: DataFrame, on: str, how: str, in_part: Column) -> Warehouse:
+        theirs = {name: f"_part_{name}" for name in side.columns}
+        part = F.broadcast(side.where(in_part).withColumnsRenamed(theirs))
+        facts = self.facts.join(part, F.col(on) == F.col(theirs[on]), "left")
+        if how == "inner":
+            facts = facts.where(~in_part | F.isnotnull(theirs[on]))
+        filled = {name: F.coalesce(name, theirs[name]) for name in side.columns if name != on}
+        return self.with_facts(facts.withColumns(filled).drop(*theirs.values()))
 
     def _known_to(self, ids: DataFrame, on: str) -> Warehouse:
         """The facts whose id is among `ids`.
@@ -139,3 +179,9 @@ class Warehouse:
         derived = {"month": month_start("order_created_date"), "days": completion_days()}
         rows = self.facts.select(*(derived[name].alias(name) if name in derived else name for name in columns))
         return stash(rows) if shared and self._shuffled else rows
+
+
+def _broadcast_part(side: DataFrame, on: str) -> Column | None:
+    """A condition for as many of a large side's ids as fit into a broadcast, or None if those are too few."""
+    share = broadcast_limit(side) / max(measured_bytes(side), 1) if broadcast_limit(side) > 0 else 0
+    return F.pmod(F.xxhash64(on), _ID_CLASSES) < int(share * _ID_CLASSES) if share >= LEAST_BROADCAST_SHARE else None

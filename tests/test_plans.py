@@ -197,3 +197,30 @@ def test_a_report_without_stamps_carries_none(spark, odd_dir):
     report = customer_report(warehouse, stamps=())
     assert STAMP not in plan_of(report, "formatted")
     assert records(report) == records(customer_report(warehouse).drop("loaded_at"))
+
+
+def market_with_large_dimensions(folder) -> str:
+    """One craftsman, 300 products and 300 customers with long addresses. Some facts point to neither."""
+    market = one_of_each()
+    for number in range(2, 301):
+        market.product(number, f"Item {number}").customer(number, address=f"{number} Long Lane " * 20)
+    for number in range(1, 331):
+        market.fact(customer=number, product=331 - number)
+    return market.write(folder)
+
+
+@pytest.mark.parametrize("described", [Warehouse.all_facts, Warehouse.orders])
+@pytest.mark.parametrize("limit", [1_000, 10_000], ids=["few products fit", "half the products fit"])
+def test_facts_are_shuffled_before_they_grow_wide(spark, tmp_path, monkeypatch, described, limit):
+    folder = market_with_large_dimensions(tmp_path)
+    columns = "order_id", "craftsman_name", "customer_address", "product_name"
+    expected = records(described(Warehouse.at(spark, folder), *columns))
+    assert len(expected) == (330 if described is Warehouse.all_facts else 270)
+
+    monkeypatch.setattr(sizing, "BROADCAST_BYTES", limit)
+    with as_if_large(spark, threshold=0):
+        rows = described(Warehouse.at(spark, folder), *columns)
+        carried = set().union(*(names for names in shuffled_columns(rows) if "order_id" in names))
+        assert carried & set(columns) == {"order_id", "product_name"}
+        assert ("_part_product_id" in plan_of(rows)) == (limit > 1_000)
+        assert records(rows) == expected
