@@ -26,6 +26,9 @@ LEAST_SIGHTINGS = 20
 # The hot keys are written into the plan. A key beyond this many has at most a 20,000th of the rows.
 MAX_HOT_KEYS = 20_000
 
+# One task sorts and aggregates this many narrow rows in a few hundred megabytes.
+ROWS_PER_TASK = 500_000
+
 
 def row_position() -> Column:
     """What to spread rows by if they may be exact copies of each other.
@@ -113,6 +116,19 @@ class Skew:
                 self._measured[key] = HotKeys(key) if self.harmless else self._measure(key)
         return self._measured[key]
 
+    def deal(self, rows: DataFrame, *key: str) -> DataFrame:
+        """Shuffle rows that come from the table into tasks whose size does not grow with it. No key may still be hot.
+
+        Adaptive execution goes by compressed bytes, of which narrow rows have very few, and never makes
+        more tasks than the session's shuffles start with.
+        """
+        return rows.repartition(*key) if self.harmless else rows.repartition(self._tasks, *key)
+
+    @cached_property
+    def _tasks(self) -> int:
+        cores = self._table.sparkSession.sparkContext.defaultParallelism
+        return max(cores, math.ceil(self._table.count() / ROWS_PER_TASK))
+
     def _measure(self, key: tuple[str, ...]) -> HotKeys:
         counts = self._table.select(F.xxhash64(*key).alias("hash")).sample(SAMPLE, seed=0).groupBy("hash").count()
         load = F.col("count") * shuffle_tasks(counts) / counts.agg(F.sum("count")).scalar()

@@ -85,7 +85,7 @@ def monthly_figures(sales: DataFrame, skew: Skew, maxima: Sequence[str] = ()) ->
         *maxima,
     )
     measures = {"orders": F.sum, "priced": F.sum, "money": F.sum, **dict.fromkeys(maxima, F.max)}
-    tallies = skew.hot(["customer_id"]).condense(tallies, **measures).repartition("customer_id")
+    tallies = skew.deal(skew.hot(["customer_id"]).condense(tallies, **measures), "customer_id")
 
     stages = {status_column(status): f"stage = {stage}" for stage, status in enumerate(STATUSES, 1)}
     stages["count_order_not_done"] = f"NOT {stages[status_column(DONE)]}"

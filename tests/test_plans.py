@@ -10,14 +10,14 @@ from pyspark.sql import functions as F
 
 from stallbook import reports
 from stallbook.crosscheck import sql_for
-from stallbook.jobs import preview
+from stallbook.jobs import figures, preview
 from stallbook.models import matching
-from stallbook.operators import sizing
+from stallbook.operators import sizing, skew
 from stallbook.operators.merge import merge
 from stallbook.operators.ranking import greatest_per_key
 from stallbook.plans.changes import ALL_STAMPS, DIMENSION_STAMPS, changed_since, changes_by_customer
 from stallbook.plans.export import Export
-from stallbook.plans.report import customer_report
+from stallbook.plans.report import customer_report, known_figures
 from stallbook.plans.star import Warehouse
 from stallbook.sources.releases import open_tables
 from stallbook.sources.scratch import stash
@@ -224,3 +224,28 @@ def test_facts_are_shuffled_before_they_grow_wide(spark, tmp_path, monkeypatch,
         assert carried & set(columns) == {"order_id", "product_name"}
         assert ("_part_product_id" in plan_of(rows)) == (limit > 1_000)
         assert records(rows) == expected
+
+
+def market_with_buyers(folder, buyers: int) -> str:
+    """Customers with two orders each, and one large customer with a fifth of all."""
+    market = one_of_each().product(2, category="wool").craftsman(2)
+    for number in range(2, buyers + 2):
+        market.customer(number).fact(number).fact(number, product=2, craftsman=number % 2 + 1)
+    for number in range(buyers // 2):
+        market.fact(product=1 + bool(number % 3), craftsman=number % 2 + 1)
+    return market.write(folder)
+
+
+def test_stored_and_rebuilt_figures_take_as_many_tasks_as_their_facts_need(spark, tmp_path, monkeypatch, large):
+    folder, tasks = market_with_buyers(tmp_path / "in", 800), []
+
+    def recording(warehouse):
+        rows = known_figures(warehouse)
+        tasks.extend(re.findall(r"hashpartitioning\(customer_id#\w+, (\d+)\), REPARTITION", plan_of(rows)))
+        return rows
+
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", 50)
+    monkeypatch.setattr(figures, "known_figures", recording)
+    figures.store_figures(spark, folder, str(tmp_path / "out"))
+    figures.backfill_figures(spark, folder, str(tmp_path / "out"), "2024-01", "2024-02")
+    assert len(tasks) == 2 and min(map(int, tasks)) >= 2000 / 50
