@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 from datetime import date
 
 import pytest
@@ -249,3 +250,17 @@ def test_stored_and_rebuilt_figures_take_as_many_tasks_as_their_facts_need(spark
     figures.store_figures(spark, folder, str(tmp_path / "out"))
     figures.backfill_figures(spark, folder, str(tmp_path / "out"), "2024-01", "2024-02")
     assert len(tasks) == 2 and min(map(int, tasks)) >= 2000 / 50
+
+
+def most_rows_in_a_task(rows) -> int:
+    return max(Counter(records(rows, "spark_partition_id()")).values())
+
+
+@pytest.mark.parametrize("buyers", [800, 2400])
+def test_tasks_for_monthly_figures_do_not_grow_with_the_facts(spark, tmp_path, monkeypatch, buyers):
+    folder = market_with_buyers(tmp_path, buyers)
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", 150)
+    with as_if_large(spark, threshold=0):
+        rows = reports.monthly_measures(spark, folder)
+        assert most_rows_in_a_task(rows) <= 150
+        assert_matches_sql(rows, folder, sql_for(reports.monthly_measures))
