@@ -28,7 +28,7 @@ from stallbook.plans.changes import (
     read_mark,
     with_log_entry,
 )
-from stallbook.plans.report import ReportShape, customer_report, in_mart_types
+from stallbook.plans.report import ReportShape, customer_report, in_mart_types, with_earlier_ids
 from stallbook.plans.star import Warehouse
 from stallbook.sources.frames import small_frame
 from stallbook.sources.releases import Draft, Release, Store, open_tables
@@ -212,12 +212,12 @@ def _with_action(report: DataFrame, action: Column) -> DataFrame:
 def _restated(draft: Draft, customers: DataFrame, report: DataFrame, shape: ReportShape) -> DataFrame:
     """Withdraw the stored rows of the affected `customers`, and give their new `report` the ids that it had."""
     draft.create_missing(MART)
+    earlier_ids = draft.read(MART).select(*shape.row_key, MART.id)
     if (few := for_broadcast(customers)) is not None:
-        customers = few
-    earlier_ids = draft.read(MART).select(*shape.row_key, MART.id).join(customers, "customer_id", "left_semi")
+        earlier_ids = earlier_ids.join(few, "customer_id", "left_semi")
     for table in (MART, MART_REJECTS):
         withdraw(draft, table, AFFECTED_CUSTOMERS)
-    restated = report.join(earlier_ids, shape.row_key, "left")
+    restated = with_earlier_ids(report, earlier_ids, shape)
     return _with_action(restated, F.when(F.isnull(MART.id), INSERTED).otherwise(UPDATED))
 
 

@@ -163,6 +163,19 @@ def _with_tied_favourites(
     return rest.join(hot.salt(craftsmen, "craftsman_id"), [*group, SALT])
 
 
+def with_earlier_ids(report: DataFrame, earlier_ids: DataFrame, shape: ReportShape) -> DataFrame:
+    """The report with the id that each row's key had before, or null.
+
+    The report lies by customer, and an equi-join by the whole key would shuffle its wide rows once more.
+    Without ties a customer has only a row per month, so the months are compared within a join by customer.
+    """
+    if shape.keep_ties:
+        return report.join(earlier_ids, shape.row_key, "left")
+    earlier_ids = earlier_ids.withColumnsRenamed({"customer_id": "_customer_id", "report_period": "_period"})
+    is_same_row = F.expr("customer_id = _customer_id AND report_period BETWEEN _period AND _period")
+    return report.join(earlier_ids.hint("merge"), is_same_row, "left").drop("_customer_id", "_period")
+
+
 def violations(columns: Sequence[str]) -> Column:
     """The mart's rules that a report row breaks, as (column_name, problem) pairs; null if none."""
     rules = [(name, "null", f"{name} IS NULL") for name in columns if name not in MART_NULLABLE]

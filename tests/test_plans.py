@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from stallbook import reports
 from stallbook.crosscheck import sql_for
-from stallbook.jobs import figures, preview
+from stallbook.jobs import figures, mart, preview
 from stallbook.models import matching
 from stallbook.operators import sizing, skew
 from stallbook.operators.merge import merge
@@ -22,7 +22,7 @@ from stallbook.plans.report import customer_report, known_figures
 from stallbook.plans.star import Warehouse
 from stallbook.sources.releases import open_tables
 from stallbook.sources.scratch import stash
-from stallbook.sources.tables import DIMENSIONS, FACTS, STAMP
+from stallbook.sources.tables import DIMENSIONS, FACTS, MART, STAMP
 from tests.market import one_of_each, ware
 from tests.support import as_if_large, assert_matches_sql, broadcast_threshold, plan_of, records
 
@@ -264,3 +264,21 @@ def test_tasks_for_monthly_figures_do_not_grow_with_the_facts(spark, tmp_path, m
         rows = reports.monthly_measures(spark, folder)
         assert most_rows_in_a_task(rows) <= 150
         assert_matches_sql(rows, folder, sql_for(reports.monthly_measures))
+
+
+def test_a_refresh_keeps_ids_without_shuffling_the_finished_report(spark, tmp_path, monkeypatch, large):
+    market = one_of_each().fact(created="2024-01-10").fact(created="2024-03-10")
+    location, shuffled, write = str(tmp_path / "mart"), [], mart._write_report
+    mart.rebuild_mart(spark, market.write(tmp_path / "before"), location)
+    before = dict(records(open_tables(spark, location).read(MART), "report_period", "id"))
+
+    def recording(draft, report, rules):
+        shuffled.extend(shuffled_columns(report))
+        return write(draft, report, rules)
+
+    monkeypatch.setattr(mart, "_write_report", recording)
+    mart.refresh_mart(spark, market.fact(created="2024-02-10", stamp="2025-01-01").write(tmp_path / "after"), location)
+    assert shuffled and not any("customer_money" in names for names in shuffled)
+    after = dict(records(open_tables(spark, location).read(MART), "report_period", "id"))
+    assert after.pop("2024-02") not in before.values()
+    assert after == before
