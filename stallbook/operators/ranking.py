@@ -50,6 +50,21 @@ def most_frequent_of_each(rows: DataFrame, group: Sequence[str], **counts: str)
     return winners.select(*group, *(f"_best_{value}.{name}" for value in counts for name in (value, counts[value])))
 
 
+def heaviest_of_each(rows: DataFrame, group: Sequence[str], **weights: str) -> DataFrame:
+    """Like `most_frequent_of_each`, but a row counts as often as the column that `weights` names for the value says.
+
+    It sorts instead of keeping a hash map, and needs no shuffle if each group lies in one task already.
+    As a task gets whole groups, large ones must be condensed first.
+    """
+    totals = {weight: F.sum(weight).over(Window.partitionBy(*group, value)) for value, weight in weights.items()}
+
+    def winner(value: str) -> Column:
+        return F.min(F.struct(-F.col(weights[value]), F.isnull(value), value, weights[value])).alias(f"_best_{value}")
+
+    winners = rows.withColumns(totals).groupBy(*group).agg(*map(winner, weights))
+    return winners.select(*group, *(f"_best_{value}.{name}" for value in weights for name in (value, weights[value])))
+
+
 def count_most_frequent(rows: DataFrame, group: Sequence[str], value: str, ties: str) -> DataFrame:
     """How many values share first place in each group. However many they are, no task has to see them all."""
     histogram = rows.groupBy(*group, value).count().groupBy(*group, "count").agg(F.count("*").alias(ties))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from stallbook.functions.dates import report_period
 from stallbook.functions.money import mean_price, platform_fee, total
 from stallbook.operators.medians import aggregate_with_median
-from stallbook.operators.ranking import most_frequent, most_frequent_of_each
+from stallbook.operators.ranking import heaviest_of_each, most_frequent, most_frequent_of_each
 from stallbook.operators.skew import SALT, Skew
 from stallbook.plans.changes import DIMENSION_STAMPS
 from stallbook.plans.star import Warehouse, stamp_of
@@ -115,9 +115,20 @@ def top_craftsmen(sales: DataFrame, group: list[str], keep_ties: bool) -> DataFr
     return most_frequent(sales, group, "craftsman_id", "craftsman_orders", keep_ties)
 
 
-def sole_favourites(sales: DataFrame, group: list[str]) -> DataFrame:
-    """`top_categories` and `top_craftsmen` without ties, side by side, from one pass over the sales."""
-    return most_frequent_of_each(sales, group, product_type="category_orders", craftsman_id="craftsman_orders")
+def sole_favourites(sales: DataFrame, group: list[str], skew: Skew) -> DataFrame:
+    """`top_categories` and `top_craftsmen` without ties, side by side.
+
+    Few sales are counted in hash maps. As those grow with the table, many are shuffled once, by customer, into
+    tasks of bounded size. The largest customers are counted beforehand and enter with only their winners.
+    """
+    counts = {"product_type": "category_orders", "craftsman_id": "craftsman_orders"}
+    if skew.harmless:
+        return most_frequent_of_each(sales, group, **counts)
+    votes = sales.select(*group, *counts, *(F.lit(1).cast("long").alias(count) for count in counts.values()))
+    if hot := skew.hot(["customer_id"]):
+        winners = most_frequent_of_each(sales.where(hot.is_hot()), group, **counts)
+        votes = votes.where(~hot.is_hot()).unionByName(winners)
+    return heaviest_of_each(skew.deal(votes, "customer_id"), group, **counts)
 
 
 def customer_report(
@@ -143,7 +154,7 @@ def customer_report(
     if shape.keep_ties:
         report = _with_tied_favourites(figures, sales, customers, group, warehouse.skew)
     else:
-        report = figures.join(sole_favourites(sales, group).join(customers, "customer_id"), group)
+        report = figures.join(sole_favourites(sales, group, warehouse.skew).join(customers, "customer_id"), group)
     report = report.withColumnsRenamed(dict(zip(("product_type", "craftsman_id"), FAVOURITES)))
     return report.select(*MART.version_columns, *(F.greatest(name, STAMP).alias(name) for name in newest))
 

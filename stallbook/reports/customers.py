@@ -48,7 +48,7 @@ def monthly_favourites(spark: SparkSession, data_dir: str) -> DataFrame:
     """One favourite category and one favourite craftsman per customer and month. Ties go to the smallest."""
     warehouse = Warehouse.at(spark, data_dir).dated()
     sales = warehouse.sales(*_BY_MONTH, "product_type", "craftsman_id")
-    return warehouse.of_known_customers(sole_favourites(sales, _BY_MONTH)).select(
+    return warehouse.of_known_customers(sole_favourites(sales, _BY_MONTH, warehouse.skew)).select(
         "customer_id",
         report_period("month").alias("report_period"),
         F.col("product_type").alias("top_product_category"),

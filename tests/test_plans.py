@@ -282,3 +282,13 @@ def test_a_refresh_keeps_ids_without_shuffling_the_finished_report(spark, tmp_pa
     after = dict(records(open_tables(spark, location).read(MART), "report_period", "id"))
     assert after.pop("2024-02") not in before.values()
     assert after == before
+
+
+@pytest.mark.parametrize("buyers", [800, 2400])
+def test_tasks_for_favourites_do_not_grow_with_the_facts(spark, tmp_path, monkeypatch, buyers):
+    folder = market_with_buyers(tmp_path, buyers)
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", 150)
+    with as_if_large(spark, threshold=0):
+        rows = reports.monthly_favourites(spark, folder)
+        assert most_rows_in_a_task(rows) <= 150
+        assert_matches_sql(rows, folder, sql_for(reports.monthly_favourites))
