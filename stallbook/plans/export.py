@@ -18,18 +18,20 @@ from stallbook.sources.tables import CRAFTSMEN, CUSTOMERS, PRODUCTS, SOURCE_CUST
 # Tells the export's order rows apart, exact copies too.
 POSITION = "_position"
 
-# A description may run to thousands of characters, so lookups take its digest instead.
-_DESCRIPTION_DIGEST = "_description_digest"
+# A description may run to thousands of characters, so lookups take one digest of it and the product's name instead.
+_PRODUCT_DIGEST = "_product_digest"
 
 
 def _slim_key(dimension: Table) -> list[str]:
-    return [_DESCRIPTION_DIGEST if part == "product_description" else part for part in dimension.key]
+    return [_PRODUCT_DIGEST, "product_price"] if dimension is PRODUCTS else list(dimension.key)
 
 
 def _with_slim_key(rows: DataFrame) -> DataFrame:
     if "product_description" not in rows.columns:
         return rows
-    return rows.withColumn(_DESCRIPTION_DIGEST, F.unhex(F.sha2("product_description", 256)))
+    # The length tells where the name ends, and a null in either text makes the whole null.
+    texts = F.expr("concat(string(octet_length(product_name)), ':', product_name, product_description)")
+    return rows.withColumn(_PRODUCT_DIGEST, F.unhex(F.sha2(texts, 256)))
 
 
 def _key_gap() -> Column:
@@ -119,7 +121,7 @@ class Export:
         No description leaves the scan, and each key is dropped once used, so the rows shrink as they go.
         """
         rows = _with_slim_key(self.orders).withColumn("key_gap", _key_gap())
-        for dimension in (PRODUCTS, CRAFTSMEN):
+        for dimension in (CRAFTSMEN, PRODUCTS):
             rows = self._with_id(rows, dimensions[dimension], dimension, how)
         customers = self._customer_keys().withColumn(POSITION, row_position())
         customers = self._with_id(customers, dimensions[CUSTOMERS], CUSTOMERS, "inner")

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from datetime import datetime
 from typing import Literal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stallbook.functions.dates import instant
@@ -14,6 +14,7 @@ from stallbook.functions.keys import is_complete
 from stallbook.operators.joins import missing_from, null_safe_lookup
 from stallbook.operators.merge import conflicting_keys, differs
 from stallbook.operators.ranking import greatest_per_key
+from stallbook.operators.sizing import is_small
 from stallbook.operators.skew import HotKeys
 from stallbook.plans.export import POSITION, Export
 from stallbook.sources.tables import FACTS, SOURCE_IDS, STAMP, Table
@@ -53,8 +54,13 @@ class LoadRules:
 
 def screen(versions: DataFrame, hot: HotKeys, insert_null_keys: bool = True) -> DataFrame:
     """Add to distinct rows the `reason` for holding them back from a merge by `hot.key`; null if there is none."""
-    conflicts = conflicting_keys(versions, hot.key).select(*hot.key, F.lit(CONFLICT).alias("reason"))
-    screened = null_safe_lookup(versions, conflicts, hot, "*", "left")
+    if hot or is_small(versions):
+        conflicts = conflicting_keys(versions, hot.key).select(*hot.key, F.lit(CONFLICT).alias("reason"))
+        screened = null_safe_lookup(versions, conflicts, hot, "*", "left")
+    else:
+        # That join would shuffle the rows and each key twice more, and no key is too large for one task.
+        is_shared = F.count("*").over(Window.partitionBy(*hot.key)) > 1
+        screened = versions.withColumn("reason", F.when(is_complete(hot.key) & is_shared, CONFLICT))
     if insert_null_keys:
         return screened
     return screened.withColumn("reason", F.when(is_complete(hot.key), F.col("reason")).otherwise(NULL_KEY))
@@ -70,7 +76,9 @@ def dimension_versions(export: Export, dimension: Table, batch_time: datetime, r
 
 def fact_versions(resolved: DataFrame, hot: HotKeys, batch_time: datetime, rules: LoadRules) -> DataFrame:
     """The distinct facts among resolved order rows, screened and stamped. `hot` has the fact key and its hot values."""
-    versions = resolved.where(is_complete(FACTS.foreign_ids)).select(*hot.key, *FACTS.attributes).distinct()
+    versions = resolved.where(is_complete(FACTS.foreign_ids)).select(*hot.key, *FACTS.attributes)
+    # Without hot keys, one shuffle by key serves to drop the repeats and to find the conflicts.
+    versions = (versions if hot or is_small(versions) else versions.repartition(*hot.key)).distinct()
     if rules.on_conflict == "latest":
         complete = is_complete(hot.key)
         latest = greatest_per_key(versions.where(complete), hot.key, FACTS.attributes)

@@ -18,12 +18,13 @@ from stallbook.operators.merge import merge
 from stallbook.operators.ranking import greatest_per_key
 from stallbook.plans.changes import ALL_STAMPS, DIMENSION_STAMPS, changed_since, changes_by_customer
 from stallbook.plans.export import Export
+from stallbook.plans.load import LoadRules, fact_versions
 from stallbook.plans.report import customer_report, known_figures
 from stallbook.plans.star import Warehouse
 from stallbook.sources.releases import open_tables
 from stallbook.sources.scratch import stash
-from stallbook.sources.tables import DIMENSIONS, FACTS, MART, STAMP
-from tests.market import one_of_each, ware
+from stallbook.sources.tables import DIMENSIONS, FACTS, FACTS_BY_ORDER, MART, STAMP
+from tests.market import one_of_each, utc, ware
 from tests.support import as_if_large, assert_matches_sql, broadcast_threshold, plan_of, records
 
 
@@ -292,3 +293,25 @@ def test_tasks_for_favourites_do_not_grow_with_the_facts(spark, tmp_path, monkey
         rows = reports.monthly_favourites(spark, folder)
         assert most_rows_in_a_task(rows) <= 150
         assert_matches_sql(rows, folder, sql_for(reports.monthly_favourites))
+
+
+def test_facts_without_hot_keys_are_screened_in_one_shuffle(spark, tmp_path, large):
+    market = one_of_each().source_customer(1).source_order(1).source_order(1)
+    for status in ("created", "done"):
+        market.source_order(2, status=status).source_order(3, created=None, status=status)
+    folder = market.write(tmp_path)
+    resolved = stash(Export.at(spark, folder).resolve(open_tables(spark, folder).read_all(DIMENSIONS), "left"))
+    screened = fact_versions(resolved, skew.HotKeys(FACTS_BY_ORDER.key), utc("2025-03-01"), LoadRules())
+    assert len(shuffles(screened)) == 1
+    assert records(screened, "source_order_id", "reason") == [(1, None), *[(2, "conflict")] * 2, *[(3, None)] * 2]
+
+
+def test_one_digest_stands_for_a_products_name_and_description(spark, tmp_path, large):
+    market = one_of_each().source_customer(1)
+    for number, (name, description) in enumerate([("ab", "c"), ("a", "bc"), ("abc", ""), ("abc", None)], 2):
+        market.product(number, name, description=description)
+        market.source_order(number, product=ware(name, description=description))
+    folder = market.write(tmp_path)
+    resolved = Export.at(spark, folder).resolve(open_tables(spark, folder).read_all(DIMENSIONS), "left")
+    assert not any("product_name" in names for names in shuffled_columns(resolved))
+    assert records(resolved, "source_order_id", "product_id") == [(2, 2), (3, 3), (4, 4), (5, None)]
