@@ -15,15 +15,24 @@ def table_changes(before: DataFrame, after: DataFrame, table: Table) -> DataFram
     `row_count` is its later size. `inserted` rows are new, and `null_key_inserted` are those of them
     whose key holds a null. `changed` rows differ beyond their stamp, `restamped` ones only there.
     """
-    # Dimension rows are wide, so their digests are compared.
-    content = digest(table.version_columns) if table in DIMENSIONS else F.struct(*table.version_columns)
-    earlier = before.select(table.id, content.alias("old_content"), F.col(STAMP).alias("old_stamp"))
-    later = after.select(table.id, content.alias("content"), STAMP, is_complete(table.key).alias("has_key"))
-    return later.join(earlier, table.id, "left").selectExpr(
+    earlier, later = _compact(before, table), _compact(after, table)
+    content = [name for name in later.columns if name not in (table.id, STAMP)]
+    is_same = " AND ".join(f"later.{name} <=> earlier.{name}" for name in content)
+    # A full join treats both sides alike, so a state that is compared with two others is shuffled only once.
+    paired = later.alias("later").join(earlier.alias("earlier"), table.id, "full")
+    in_both = "earlier.has_key IS NOT NULL AND later.has_key IS NOT NULL"
+    return paired.selectExpr(
         f"'{table.name}' AS table_name",
-        "count(*) AS row_count",
-        "count_if(old_content IS NULL) AS inserted",
-        "count_if(old_content IS NULL AND NOT has_key) AS null_key_inserted",
-        "count_if(content != old_content) AS changed",
-        f"count_if(content = old_content AND NOT {STAMP} <=> old_stamp) AS restamped",
+        "count(later.has_key) AS row_count",
+        "count_if(earlier.has_key IS NULL) AS inserted",
+        "count_if(earlier.has_key IS NULL AND NOT later.has_key) AS null_key_inserted",
+        f"count_if({in_both} AND NOT ({is_same})) AS changed",
+        f"count_if({is_same} AND NOT later.{STAMP} <=> earlier.{STAMP}) AS restamped",
     )
+
+
+def _compact(rows: DataFrame, table: Table) -> DataFrame:
+    """Each row's id, stamp and content, and whether it `has_key`, which is never null."""
+    # Dimension rows are wide, so their digests are compared.
+    content = [digest(table.version_columns).alias("content")] if table in DIMENSIONS else table.version_columns
+    return rows.select(table.id, STAMP, is_complete(table.key).alias("has_key"), *content)

@@ -17,6 +17,7 @@ from stallbook.operators import sizing, skew
 from stallbook.operators.merge import merge
 from stallbook.operators.ranking import greatest_per_key
 from stallbook.plans.changes import ALL_STAMPS, DIMENSION_STAMPS, changed_since, changes_by_customer
+from stallbook.plans.differences import table_changes
 from stallbook.plans.export import Export
 from stallbook.plans.load import LoadRules, fact_versions
 from stallbook.plans.report import customer_report, known_figures
@@ -315,3 +316,15 @@ def test_one_digest_stands_for_a_products_name_and_description(spark, tmp_path,
     resolved = Export.at(spark, folder).resolve(open_tables(spark, folder).read_all(DIMENSIONS), "left")
     assert not any("product_name" in names for names in shuffled_columns(resolved))
     assert records(resolved, "source_order_id", "product_id") == [(2, 2), (3, 3), (4, 4), (5, None)]
+
+
+def test_a_state_between_two_others_is_shuffled_once(spark, tmp_path, large):
+    markets = [
+        one_of_each().fact().fact(2).fact(3),
+        one_of_each().fact(status=None).fact(2, stamp="2025-01-01").fact(3).fact(created=None).fact(5),
+        one_of_each().fact(status=None, stamp="2025-01-02").fact(2, stamp="2025-01-02").fact(3).fact(4),
+    ]
+    states = [open_tables(spark, market.write(tmp_path / str(n))).read(FACTS) for n, market in enumerate(markets)]
+    counts = table_changes(*states[:2], FACTS).union(table_changes(*states[1:], FACTS))
+    assert counts.collect() == [("f_order", 5, 2, 1, 1, 1), ("f_order", 4, 0, 0, 1, 2)]
+    assert "ReusedExchange" in plan_of(counts)
