@@ -59,6 +59,21 @@ def _salted_join(rows: DataFrame, side: DataFrame, hot: HotKeys, spread_by: Colu
     return _join(hot.salt(rows, spread_by), hot.replicate(side), hot.salted_key, how).drop(SALT)
 
 
+def dealt_lookup(
+    rows: DataFrame, side: DataFrame, on: str | Sequence[str], skew: Skew, spread_by: Column | str, how: str = "inner"
+) -> DataFrame:
+    """A `salted_lookup` in tasks whose size does not grow with the table.
+
+    Only `side` is dealt, and Spark shuffles the rows to match. If the rows were dealt instead, it would
+    move a semi-join or anti-join ahead of that shuffle.
+    """
+    if skew.harmless or is_small(side):
+        return _join(rows, side, on, how)
+    hot = skew.hot(_parts(on))
+    side = skew.deal(hot.replicate(side), *hot.salted_key)
+    return _join(hot.salt(rows, spread_by), side, hot.salted_key, how).drop(SALT)
+
+
 def fanning_lookup(
     rows: DataFrame, side: DataFrame, repeated: HotKeys, skew: Skew, spread_by: str, how: str = "inner"
 ) -> DataFrame:

@@ -19,7 +19,7 @@ SALT = "_salt"
 # The share of a table that is looked at to find its hot keys.
 SAMPLE = 0.01
 
-# A key is hot if it alone would fill this much of an average task, and was seen too often for chance.
+# A key is hot if it alone would fill this much of an average or a dealt task, and was seen too often for chance.
 HOT_LOAD = 0.5
 LEAST_SIGHTINGS = 20
 
@@ -131,7 +131,8 @@ class Skew:
 
     def _measure(self, key: tuple[str, ...]) -> HotKeys:
         counts = self._table.select(F.xxhash64(*key).alias("hash")).sample(SAMPLE, seed=0).groupBy("hash").count()
-        load = F.col("count") * shuffle_tasks(counts) / counts.agg(F.sum("count")).scalar()
+        of_average_task = F.col("count") * shuffle_tasks(counts) / counts.agg(F.sum("count")).scalar()
+        load = F.greatest(of_average_task, F.col("count") / (SAMPLE * ROWS_PER_TASK))
         hot = counts.withColumn("load", load).where(f"load >= {HOT_LOAD} AND count >= {LEAST_SIGHTINGS}")
         heaviest = hot.orderBy(F.desc("load")).limit(MAX_HOT_KEYS).collect()
         return HotKeys(key, {row.hash: _pieces_for(row.load) for row in heaviest})

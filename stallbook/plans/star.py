@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stallbook.functions.dates import completion_days, month_start
-from stallbook.operators.joins import salted_lookup
+from stallbook.operators.joins import dealt_lookup
 from stallbook.operators.sizing import broadcast_limit, for_broadcast, measured_bytes, measured_width
 from stallbook.operators.skew import Skew
 from stallbook.sources.releases import Months, Release, open_tables
@@ -172,7 +172,7 @@ class Warehouse:
         return self.joined(stash(unknown.hint("rebalance")), on, "left_anti")
 
     def _shuffle_join(self, side: DataFrame, on: str, how: str) -> Warehouse:
-        facts = salted_lookup(self.facts, side, on, self.skew, FACTS.id, how)
+        facts = dealt_lookup(self.facts, side, on, self.skew, FACTS.id, how)
         return Warehouse(facts, self.dimensions, self.skew, shuffled=True)
 
     def _select(self, columns: Sequence[str], shared: bool) -> DataFrame:

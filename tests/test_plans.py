@@ -26,7 +26,7 @@ from stallbook.sources.releases import open_tables
 from stallbook.sources.scratch import stash
 from stallbook.sources.tables import DIMENSIONS, FACTS, FACTS_BY_ORDER, MART, STAMP
 from tests.market import one_of_each, utc, ware
-from tests.support import as_if_large, assert_matches_sql, broadcast_threshold, plan_of, records
+from tests.support import as_if_large, assert_matches_sql, broadcast_threshold, plan_of, records, settings
 
 
 def shuffles(rows) -> list[str]:
@@ -268,6 +268,31 @@ def test_tasks_for_monthly_figures_do_not_grow_with_the_facts(spark, tmp_path, m
         assert_matches_sql(rows, folder, sql_for(reports.monthly_measures))
 
 
+@pytest.mark.parametrize("products", [400, 1200])
+@pytest.mark.parametrize("column", ["product_price", "product_id"], ids=["looked up", "only checked"])
+def test_tasks_that_join_a_large_dimension_do_not_grow_with_the_facts(spark, tmp_path, monkeypatch, products, column):
+    market = one_of_each().fact(product=products + 2)
+    for number in range(2, products + 2):
+        market.product(number, f"Item {number}").fact(product=number).fact(product=number).fact()
+    folder = market.product(2, "Item 2").write(tmp_path)
+    expected = records(Warehouse.at(spark, folder).sales("order_id", column))
+
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", 100)
+    with as_if_large(spark), settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": True}):
+        sales = Warehouse.at(spark, folder).sales("order_id", column)
+        assert most_rows_in_a_task(sales) <= 250
+        assert sum("order_id" in names for names in shuffled_columns(sales)) == 2
+        assert records(sales) == expected
+
+
+def test_a_key_that_fills_a_task_is_hot_however_small_its_share(spark, monkeypatch, large):
+    facts = spark.range(4000).selectExpr("if(id < 300, 0, id) AS customer_id")
+    assert not skew.Skew(facts).hot(["customer_id"])
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", 100)
+    hot = skew.Skew(facts).hot(["customer_id"])
+    assert hot and records(facts.where(hot.is_hot()).distinct()) == [(0,)]
+
+
 def test_a_refresh_keeps_ids_without_shuffling_the_finished_report(spark, tmp_path, monkeypatch, large):
     market = one_of_each().fact(created="2024-01-10").fact(created="2024-03-10")
     location, shuffled, write = str(tmp_path / "mart"), [], mart._write_report
